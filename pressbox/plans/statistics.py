@@ -18,13 +18,14 @@ from pressbox.analytics import (
     teams,
     win_values,
 )
-from pressbox.plans.lookups import CLUB, LAST_DECADE, game_tables
+from pressbox.plans.lookups import CLUB, LAST_DECADE
+from pressbox.sources.accessors import GameTables
 from pressbox.sources.readers import read_table, read_tables
 
 
 def top_home_run_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten batters with the most regular-season home runs from 2015 to 2024."""
-    return batting.home_run_leaders(game_tables(spark, data_dir), LAST_DECADE, count=10)
+    return batting.home_run_leaders(GameTables.at(spark, data_dir), LAST_DECADE, count=10)
 
 
 def player_season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def totals_by_game_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting rows and home runs per season from 2015 to 2024: a quick check of a load."""
-    return batting.season_counts(game_tables(spark, data_dir).load("batting", LAST_DECADE))
+    return batting.season_counts(GameTables.at(spark, data_dir).load("batting", LAST_DECADE))
 
 
 def official_record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def fielding_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosswalk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regular batting line with the register's id and name of its player."""
     columns = ["gid", "id", "team", "season", "b_ab", "b_h", "b_hr"]
-    lines = game_tables(spark, data_dir).batting(all_seasons=True, columns=columns)
+    lines = GameTables.at(spark, data_dir).batting(all_seasons=True, columns=columns)
     return register.with_register_ids(lines, read_table(spark, data_dir, "people"))
 
 
@@ -157,6 +158,6 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's degrees of separation from the first player on the club's 2025 roster."""
-    games = game_tables(spark, data_dir)
+    games = GameTables.at(spark, data_dir)
     origin = games.all_players(2025, team=CLUB).agg(F.min("id")).dropna()
     return teammates.degrees_of_separation(games.all_players(), origin)

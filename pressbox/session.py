@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind each expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams run the same stages again, and more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

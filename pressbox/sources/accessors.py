@@ -1,6 +1,6 @@
 """One accessor per table, with the filters and defaults that keep totals honest.
 
->>> games = GameTables(ParquetFolder(spark, "/data/baseball"))
+>>> games = GameTables.at(spark, "/data/baseball")
 >>> games.plays(2024, team="ROV", columns=["gid", "pn", "event"])
 >>> RegisterTables(client.source("register")).teams(range(1990, 2000), lg_id="EAS")
 
@@ -13,9 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError, require_known
@@ -24,7 +24,7 @@ from pressbox.functions.arguments import Seasons
 from pressbox.functions.baseball import BEST_ESTIMATE, REGULAR_SEASON
 from pressbox.functions.text import quoted
 from pressbox.operators.joins import broadcast_if_small, keep_matching
-from pressbox.sources.readers import TableReader, TableRequest
+from pressbox.sources.readers import ParquetFolder, TableReader, TableRequest
 from pressbox.sources.specs import GAME_TABLES, REGISTER_FILTERS, REGISTER_TABLES, TableSpec
 from pressbox.workspace import materialize
 
@@ -91,6 +91,11 @@ class _Tables:
     def __init__(self, reader: TableReader):
         self.reader = reader
 
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The tables of a folder that holds one ``<table>.parquet`` for each."""
+        return cls(ParquetFolder(spark, data_dir))
+
     def load(self, table: str, seasons: Seasons | None = None, **request: Any) -> Any:
         """Any table, also one newer than this library, without default filters.
 

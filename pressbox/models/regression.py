@@ -44,7 +44,7 @@ def fit_logistic(
         fitIntercept=False,
         standardization=False,
         regParam=penalty,
-        tol=1e-10,
+        tol=1e-8,
     )
     return _weighted_sum(features, learner.fit(examples).coefficients.toArray())
 

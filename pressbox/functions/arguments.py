@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from numbers import Integral
@@ -45,7 +46,7 @@ def season_keys(seasons: Seasons | None, all_seasons: bool = False) -> list[str]
 
 def season_numbers(keys: Iterable[str]) -> list[int]:
     """The years among season keys. Other keys, such as ``undated``, equal no stored season."""
-    return [int(key) for key in keys if key.isascii() and key.isdigit()]
+    return [int(key) for key in keys if re.fullmatch("-?[0-9]+", key)]
 
 
 def require_seasons(table: str, keys: list[str] | None, all_seasons: bool) -> None:

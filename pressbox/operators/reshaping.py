@@ -41,5 +41,4 @@ def rows_from(records: Iterable[Mapping[str, Column | str]]) -> Column:
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true for the row."""
-    named = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
-    return F.array_remove(F.split(named, ","), "")
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -100,6 +100,16 @@ def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.row_count_report(read_manifests(spark, data_dir), read_files(spark, data_dir))
 
 
+def release_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published files in which the manifest's primary key repeats or is incomplete."""
+    return audit.key_report(read_manifests(spark, data_dir), read_files(spark, data_dir))
+
+
+def release_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each release added, dropped or retyped, and whether it said so."""
+    return changes.column_changes(read_manifests(spark, data_dir))
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and seasons that each release added, removed or republished."""
     return changes.file_changes(read_manifests(spark, data_dir))

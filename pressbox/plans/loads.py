@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.functions.baseball import counts_for_season
-from pressbox.functions.numbers import total
+from pressbox.functions.numbers import total, totals
 from pressbox.releases import availability, inventory
 from pressbox.releases.canary import KnownFigure, run_canary
 from pressbox.releases.catalog import SLOT
 from pressbox.releases.client import ReleaseClient
 from pressbox.releases.register_search import find_register_rows
 from pressbox.sources.mirror import Mirror
-from pressbox.sources.schemas import BATTING, SEASON_BATTING, as_declared
+from pressbox.sources.schemas import BATTING, PITCHING, SEASON_BATTING, as_declared
 from pressbox.workspace import new_folder
 
 # A player who appears in every source, and a figure of that player's that is known to be right.
@@ -118,6 +120,24 @@ def prefetch_release(spark: SparkSession, data_dir: str, cache_dir: str | None =
     return served.select(*SLOT, "outcome", "served_tag", "n_bytes")
 
 
+def load_after_prefetch(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
+    """Cache the pitching of 2024, then sum each source's regular games without any publisher."""
+    client = _caching_client(spark, data_dir, cache_dir)
+    client.prefetch(tables=["pitching"], seasons=2024)
+    load = replace(client, offline=True).load(
+        "pitching", 2024, columns=["gametype", "stattype", "p_ipouts", "p_k"], split=True
+    )
+    return (
+        load.rows(["source", "served_tag"])
+        .where(counts_for_season())
+        .select("source", "served_tag", *as_declared(["p_ipouts", "p_k"], PITCHING))
+        .groupBy("source", "served_tag")
+        .agg(F.count("*").alias("n_lines"), *totals(outs="p_ipouts", strikeouts="p_k"))
+    )
+
+
 def purge_release(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Drop each source's oldest cached release, and say what became of each cached file."""
     client = _caching_client(spark, data_dir, cache_dir)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.functions.baseball import POSTSEASON
 from pressbox.operators.reshaping import union_labelled
 from pressbox.sources.accessors import GameTables, RegisterTables
-from pressbox.workspace import materialize
 
 # The club that the standing requests follow.
 CLUB = "ROV"
@@ -30,19 +27,19 @@ def plays_by_game_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     games = GameTables.at(spark, data_dir)
     firsts = games.load("plays", all_seasons=True).groupBy("season", "gametype").agg(F.min("gid"))
-    plays = partial(
-        games.plays,
-        all_seasons=True,
-        game_id=materialize(firsts.drop("season", "gametype")),
+    variants = {
+        "omitted": {},
+        "all": {"game_type": None},
+        "regular": {"game_type": "regular"},
+        "worldseries": {"game_type": "worldseries"},
+    }
+    return games.side_by_side(
+        "plays",
+        variants,
         columns=["gid", "pn", "event", "gametype", "season"],
+        all_seasons=True,
+        game_id=firsts.drop("season", "gametype"),
     )
-    requests = {
-        "omitted": plays(),
-        "all": plays(game_type=None),
-        "regular": plays(game_type="regular"),
-        "worldseries": plays(game_type="worldseries"),
-    }
-    return union_labelled("request", requests)
 
 
 def games_for_team(spark: SparkSession, data_dir: str) -> DataFrame:

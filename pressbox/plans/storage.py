@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressbox.functions.numbers import totals
 from pressbox.plans.lookups import LAST_DECADE
 from pressbox.quality.quarantine import quarantine_batting
 from pressbox.releases.publishing import PublishedSource
+from pressbox.sources.accessors import GameTables
 from pressbox.sources.readers import read_delivery
 from pressbox.sources.season_store import SeasonStore, SeasonTable
 from pressbox.sources.specs import DECLARED_TABLES, GAME_TABLES
@@ -22,6 +24,16 @@ def materialize_seasons(
     return store.summary()
 
 
+def read_stored_seasons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store all pitching by season, then sum the two latest seasons from their files alone."""
+    store = SeasonStore(spark, out_dir or new_folder(spark, "seasons"))
+    store.store(read_delivery(spark, data_dir, ["pitching"]))
+    latest = sorted(store.table("pitching").season_folders(), key=int)[-2:]
+    return _team_pitching(GameTables(store).pitching(latest))
+
+
 def publish_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all nine tables as a release of the source ``house``, and return its manifest."""
     tag = "house-2026-11-01"
@@ -30,6 +42,15 @@ def publish_release(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return source.entries(tag)
 
 
+def load_published_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the pitching, then pin that version, verify its files and sum all its seasons."""
+    source = PublishedSource(spark, out_dir or new_folder(spark, "releases"), "staff")
+    source.publish("staff-2026-11-01", "2025", read_delivery(spark, data_dir, ["pitching"]))
+    return _team_pitching(GameTables(source).pitching(all_seasons=True, version="2025"))
+
+
 def validate_and_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -40,3 +61,7 @@ def validate_and_quarantine(
         clean=SeasonTable(spark, f"{out_dir}/batting"),
         quarantine=SeasonTable(spark, f"{out_dir}/quarantine", season_column=None),
     )
+
+
+def _team_pitching(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("season", "team").agg(*totals(outs="p_ipouts", strikeouts="p_k"))

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressbox.functions.numbers import differs, is_true
+from pressbox.functions.numbers import differs, is_true, total
+from pressbox.functions.text import row_digest
 from pressbox.operators.reshaping import rows_from
 from pressbox.releases.catalog import all_entries
 from pressbox.releases.serving import copy_fault
 from pressbox.sources.arrow_tasks import OTHER_TYPE
 from pressbox.sources.mirror import CACHE, ORIGIN, FileTable
-from pressbox.sources.payloads import content_sha256, inspect_files, read_columns
+from pressbox.sources.payloads import content_sha256, inspect_files, read_cells, read_columns
 from pressbox.workspace import materialize
 
 ENTRY = ["tag", "table_name", "season_key"]
@@ -83,14 +84,8 @@ def row_count_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
     The seasons must lie within the table's declared years, and a season file may hold no other
     season than its own. Only the season column is decoded, once per file.
     """
-    verified = materialize(
-        _published_copies(manifests, files)
-        .where(copy_fault().isNull())
-        .select(
-            *ENTRY,
-            *("path", "sha256", "season_column", "is_split", "min_year", "max_year"),
-            *("declared_rows", "n_rows"),
-        )
+    verified = _verified_copies(
+        manifests, files, "season_column", "is_split", "min_year", "max_year", "declared_rows"
     )
     file = ["path", "season_column"]
     seasons = read_columns(
@@ -117,6 +112,34 @@ def row_count_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def key_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
+    """The verified published files in which the declared primary key repeats or holds a null.
+
+    ``n_repeated`` counts the rows beyond the first of each key, and ``n_incomplete`` those with
+    a null in it. Only key columns are decoded, once per file.
+    """
+    verified = _verified_copies(manifests, files, "primary_key").where("size(primary_key) > 0")
+    requests = verified.withColumn("file", F.unhex(row_digest(["path", "primary_key"])))
+    wanted = requests.select("file", "path", "sha256", "primary_key").distinct()
+    rows = read_cells(FileTable(files).fetch(wanted), ["file"], F.col("primary_key"))
+    findings = (
+        rows.groupBy("file", F.map_values("cells").alias("key"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy("file")
+        .agg(
+            total(F.col("copies") - 1).alias("n_repeated"),
+            total("copies", F.exists("key", lambda part: part.isNull())).alias("n_incomplete"),
+        )
+        .where("n_repeated > 0 OR n_incomplete > 0")
+    )
+    return requests.join(findings, "file").select(*ENTRY, "n_rows", "n_repeated", "n_incomplete")
+
+
+def _verified_copies(manifests: DataFrame, files: DataFrame, *declared: str) -> DataFrame:
+    copies = _published_copies(manifests, files).where(copy_fault().isNull())
+    return materialize(copies.select(*ENTRY, "path", "sha256", "n_rows", *declared))
+
+
 def _published_copies(manifests: DataFrame, files: DataFrame) -> DataFrame:
     entries = all_entries(manifests).withColumnRenamed("url", "path")
     return entries.join(inspect_files(files), "path")

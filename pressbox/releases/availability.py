@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pressbox.functions.numbers import total
 from pressbox.releases.catalog import SLOT, current_manifests, declared_entries, declared_tables
 from pressbox.releases.notices import announce_outcomes, name_files
-from pressbox.releases.serving import CACHED, OFFLINE, OUTAGE, UNAVAILABLE, serve
+from pressbox.releases.serving import (
+    CACHED,
+    FALLBACK,
+    OFFLINE,
+    OUTAGE,
+    UNAVAILABLE,
+    serve,
+    with_admissibility,
+)
 from pressbox.sources.mirror import Mirror
 from pressbox.workspace import materialize
 
@@ -44,10 +52,14 @@ def outage_plan(mirror: Mirror, strict: bool = False) -> DataFrame:
     """Per entry of each current release, the copy that would serve it if every fetch failed.
 
     ``status`` is current, fallback or unavailable. Each entry is decided alone, so one table's
-    seasons may come from different releases. Strict mode raises instead of warning.
+    seasons may come from different releases. ``admissible`` says whether a fallback's release is
+    older, supported and not withdrawn. Strict mode raises instead of warning.
     """
     tables = materialize(declared_tables(current_manifests(mirror)))
     served = serve(mirror, declared_entries(tables), OUTAGE)
     announce_outcomes(served, strict)
     status = F.when(F.col("outcome") == CACHED, "current").otherwise(F.col("outcome"))
-    return served.select(*SLOT, "tag", status.alias("status"), "served_tag", "path", "admissible")
+    admissible = F.when(F.col("outcome") == FALLBACK, F.col("admissible"))
+    return with_admissibility(served, mirror.polls).select(
+        *SLOT, "tag", status.alias("status"), "served_tag", "path", admissible.alias("admissible")
+    )

@@ -90,7 +90,7 @@ class CacheStore:
 
 
 @dataclass(frozen=True)
-class _ChangedFiles:
+class _ChangedFiles(Files):
     """Files with a store's changes applied. Paths are routed before any content is read."""
 
     base: Files

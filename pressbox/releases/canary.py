@@ -91,7 +91,9 @@ def run_canary(mirror: Mirror, season: int, figure: KnownFigure) -> DataFrame:
 
 def require_healthy(report: DataFrame, examples: int = 20) -> None:
     """Raise :class:`CanaryError`, quoting the first failures, unless every check passed."""
-    failed = materialize(report.where(~F.col("ok")))
+    if report.isEmpty():
+        raise CanaryError("No source was checked.")
+    failed = report.where(~F.col("ok"))
     first = failed.orderBy("source", "check_name", "table_name").take(examples)
     if first:
         lines = (f"{r.source} {r.check_name} {r.table_name}: {r.message}" for r in first)

@@ -1,4 +1,4 @@
-"""What each release changed against its source's release before: by file, and by row."""
+"""What each release changed against its source's release before: by file, column and row."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def file_changes(manifests: DataFrame) -> DataFrame:
     )
     old_rows, new_rows = _file("old")["rows"], _file("new")["rows"]
     return (
-        _entries_side_by_side(parse_manifests(manifests))
+        _entries_side_by_side(parse_manifests(manifests), F.lit(True))
         .select(
             "tag",
             "table_name",
@@ -53,6 +53,32 @@ def file_changes(manifests: DataFrame) -> DataFrame:
     )
 
 
+def column_changes(manifests: DataFrame) -> DataFrame:
+    """The columns that each release added to, dropped from or retyped in a table that it kept.
+
+    ``announced`` says whether the schema version changed too. Without that, a dropped or retyped
+    column reaches clients that believe they can read the release.
+    """
+    fields = ["schema_version", "columns"]
+    old_type, new_type = (
+        F.try_element_at(f"{side}.columns", F.col("column_name")) for side in ("old", "new")
+    )
+    change = F.when(old_type.isNull(), "added").when(new_type.isNull(), "dropped")
+    return (
+        _tables_side_by_side(parse_manifests(manifests), fields, F.lit(True))
+        .where("old IS NOT NULL AND new IS NOT NULL")
+        .withColumn("column_name", _each_key("columns"))
+        .where(differs(old_type, new_type))
+        .select(
+            *("tag", "table_name", "column_name", "previous_tag"),
+            change.otherwise("retyped").alias("change"),
+            old_type.alias("old_type"),
+            new_type.alias("new_type"),
+            differs("old.schema_version", "new.schema_version").alias("announced"),
+        )
+    )
+
+
 def row_changes(
     mirror: Mirror,
     table: str,
@@ -118,27 +144,37 @@ def row_changes(
     )
 
 
-def _entries_side_by_side(releases: DataFrame, where: Column | None = None) -> DataFrame:
-    """Per release, table and season key on either side: the ``old`` and the ``new`` table."""
-    tables = declared_tables(releases)
-    declarations = (tables if where is None else tables.where(where)).select(
-        F.col("tag").alias("member"), "table_name", F.struct("layout", "files").alias("table")
+def _tables_side_by_side(releases: DataFrame, fields: list[str], where: Column) -> DataFrame:
+    """Per release and table on either side: ``fields`` of the ``old`` and of the ``new`` table."""
+    declarations = (
+        declared_tables(releases)
+        .where(where)
+        .select(F.col("tag").alias("member"), "table_name", F.struct(*fields).alias("table"))
     )
 
     def declared_by(tag: str) -> Column:
         return F.first(F.when(F.col("member") == F.col(tag), F.col("table")), ignorenulls=True)
 
-    keys = (F.coalesce(F.map_keys(f"{side}.files"), F.array()) for side in ("old", "new"))
     return (
         successive_releases(releases)
         .withColumn("member", F.explode(F.array("previous_tag", "tag")))
         .join(declarations, "member")
         .groupBy("tag", "previous_tag", "table_name")
         .agg(declared_by("previous_tag").alias("old"), declared_by("tag").alias("new"))
-        .withColumn("season_key", F.explode(F.array_union(*keys)))
     )
 
 
+def _entries_side_by_side(releases: DataFrame, where: Column) -> DataFrame:
+    tables = _tables_side_by_side(releases, ["layout", "files"], where)
+    return tables.withColumn("season_key", _each_key("files"))
+
+
+def _each_key(field: str) -> Column:
+    """One row for every key that the old or the new table has in the map ``field``."""
+    keys = (F.coalesce(F.map_keys(f"{side}.{field}"), F.array()) for side in ("old", "new"))
+    return F.explode(F.array_union(*keys))
+
+
 def _declares(side: str) -> Column:
     return F.map_contains_key(f"{side}.files", F.col("season_key"))
 

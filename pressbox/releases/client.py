@@ -19,8 +19,8 @@ from pressbox.errors import RequestError, require_known
 from pressbox.functions import arguments
 from pressbox.functions.arguments import Seasons
 from pressbox.releases import inventory
-from pressbox.releases.catalog import declared_entries, declared_tables
 from pressbox.releases.cache_store import CacheStore
+from pressbox.releases.catalog import declared_entries, declared_tables
 from pressbox.releases.loading import Load
 from pressbox.releases.notices import announce_outcomes
 from pressbox.releases.pointers import POINTER_TTL, SUPPORTED_SCHEMAS, listed_releases
@@ -33,6 +33,7 @@ from pressbox.workspace import materialize
 
 # An error about an unknown table offers at most this many known ones.
 _MAX_SUGGESTIONS = 200
+_KNOWN_TABLES = {**REGISTER_TABLES, **GAME_TABLES}
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ class ReleaseClient:
         publish the table by season (True) or as a whole file (False).
         """
         keys = arguments.season_keys(seasons, all_seasons)
-        spec = GAME_TABLES.get(table) or REGISTER_TABLES.get(table)
+        spec = _KNOWN_TABLES.get(table)
         request = TableRequest(table, spec, keys, all_seasons, arguments.column_names(columns))
         if split:
             arguments.require_seasons(table, keys, all_seasons)
@@ -105,8 +106,7 @@ class ReleaseClient:
             raise RequestError(f"{table} has no season column, so it takes no seasons.")
 
         releases = self.releases(source, version)
-        if spec is None:
-            _require_declared(releases, [table])
+        _refuse_unknown(releases, [table])
         chosen = materialize(choose_table(releases, request, split))
         announce_choices(chosen, source, self.strict)
         mirror = self.mirror(source)
@@ -132,7 +132,7 @@ class ReleaseClient:
         announce_choices(releases, source, self.strict)
         declared = declared_tables(_usable(releases))
         if names:
-            _require_declared(releases, names)
+            _refuse_unknown(releases, names, must_be_declared=source is not None)
             declared = declared.where(F.col("table_name").isin(names))
         return self._acquire(self.mirror(source), declared_entries(declared, keys), required=False)
 
@@ -220,11 +220,16 @@ def _usable(chosen: DataFrame) -> DataFrame:
     return chosen.where(F.col("failure").isNull()).drop("failure", "notice")
 
 
-def _require_declared(releases: DataFrame, tables: list[str]) -> None:
-    """Refuse tables that none of the releases declares, naming some that are declared."""
+def _refuse_unknown(releases: DataFrame, tables: list[str], must_be_declared: bool = False) -> None:
+    """Refuse tables that neither a release nor the library knows, naming some that are declared.
+
+    With ``must_be_declared``, it is not enough that the library knows a table.
+    """
+    doubtful = [name for name in tables if must_be_declared or name not in _KNOWN_TABLES]
+    if not doubtful:
+        return
     declared = releases.select(F.explode(F.map_keys("tables")).alias("name")).distinct()
-    known = declared.orderBy(~F.col("name").isin(tables), "name").take(
-        len(tables) + _MAX_SUGGESTIONS
-    )
+    doubtful_first = declared.orderBy(~F.col("name").isin(doubtful), "name")
+    known = sorted(row.name for row in doubtful_first.take(len(doubtful) + _MAX_SUGGESTIONS))
     if known:
-        require_known("table", tables, sorted(row.name for row in known))
+        require_known("table", doubtful, known)

@@ -109,7 +109,7 @@ def fetch_plan(mirror: Mirror) -> DataFrame:
             *SLOT, "tag", "url", "sha256", "declared_bytes", F.col("cache_path").alias("path")
         )
     )
-    copies = mirror.files.fetch(entries.select("path").distinct()).select(
+    copies = mirror.files.at(entries).select(
         "path", content_sha256().alias("actual_sha256"), F.lit(True).alias("present")
     )
     reason = F.when(F.col("present"), "damaged").otherwise("missing")

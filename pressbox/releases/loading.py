@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from pressbox.errors import require_known
 from pressbox.functions.text import parent_path
+from pressbox.operators.reshaping import union_all
 from pressbox.releases.notices import name_files
 from pressbox.releases.requests import failure, failures_of
 from pressbox.releases.serving import FALLBACK, FETCHED, UNAVAILABLE, served_files
@@ -112,16 +113,17 @@ class Load:
         )
 
     def _schema(self) -> T.StructType:
-        declared = F.map_entries("columns")
-        both = F.concat(declared, F.coalesce(F.map_entries("served_columns"), F.array()))
+        declared = self.chosen.where("failure IS NULL").select(
+            F.posexplode("columns").alias("position", "name", "type")
+        )
+        stand_ins = self.served.where(F.col("outcome") == FALLBACK).select(
+            F.explode("served_columns").alias("name", "type")
+        )
         columns = (
-            self.served.select(F.size(declared).alias("n_declared"), F.posexplode(both))
-            .groupBy(F.col("col.key").alias("name"))
-            .agg(
-                F.min(F.when(F.col("pos") < F.col("n_declared"), F.col("pos"))).alias("position"),
-                F.collect_set("col.value").alias("types"),
-            )
-            .where(F.col("position").isNotNull())
+            union_all([declared, stand_ins])
+            .groupBy("name")
+            .agg(F.min("position").alias("position"), F.collect_set("type").alias("types"))
+            .where("position IS NOT NULL")
             .collect()
         )
         ordered = sorted(columns, key=lambda column: (column.position, column.name))

@@ -30,15 +30,13 @@ from pressbox.releases.pointers import SUPPORTED_SCHEMAS
 from pressbox.releases.resolution import DATE_SHAPE
 from pressbox.sources import schemas
 from pressbox.sources.folders import CommitLog, Folder
-from pressbox.sources.mirror import FileTable, Mirror
+from pressbox.sources.mirror import MANIFEST_FILE, FileTable, Mirror, as_polls
 from pressbox.sources.payloads import content_sha256
 from pressbox.sources.readers import Reading, TableRequest, in_seasons
 from pressbox.sources.season_store import SeasonTable, require_stored
 from pressbox.sources.specs import DECLARED_TABLES, TableSpec
 from pressbox.workspace import run_together
 
-MANIFEST = "manifest.json"
-
 Document = dict[str, Any]
 
 
@@ -78,7 +76,7 @@ class PublishedSource:
             raise RequestError(f"A tag of this source has the form {self.name}-YYYY-MM-DD[-N].")
         require_known("table", tables, specs)
         release = self._release(tag)
-        if not release.holds(MANIFEST):
+        if not release.holds(MANIFEST_FILE):
             self._write_tables(tag, tables, specs)
             header = {
                 "source": self.name,
@@ -88,8 +86,8 @@ class PublishedSource:
                 "built_at": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
             }
             declared = self._declare_tables(tag, [specs[name] for name in tables])
-            release.create_document(MANIFEST, {**header, **(terms or {}), "tables": declared})
-        self._add_to_pointer(release.read_document(MANIFEST))
+            release.create_document(MANIFEST_FILE, {**header, **(terms or {}), "tables": declared})
+        self._add_to_pointer(release.read_document(MANIFEST_FILE))
 
     def entries(self, tag: str) -> DataFrame:
         """A release's manifest, read back as one row per entry."""
@@ -115,15 +113,14 @@ class PublishedSource:
         if not number:
             raise DataUnavailableError(f"Source {self.name} has published nothing.")
         pointer = self._documents(self.pointers.folder.child(CommitLog.file_name(number)))
-        poll = pointer.withColumns({"poll_id": F.lit(number), "status": F.lit(200)})
         no_files = FileTable(no_rows(self.spark, schemas.DATA_FILES))
-        mirror = Mirror(poll.to(schemas.POINTER_POLLS), self._manifests("*"), no_files)
+        mirror = Mirror(as_polls(pointer), self._manifests("*"), no_files)
         return ReleaseClient(mirror, supported=self.supported).source(self.name)
 
     def read(self, request: TableRequest, version: str | None = None) -> Reading:
         """Verify the requested seasons' checksums, then scan their files in place."""
         tag = self.catalog().version(version)
-        declared = self._release(tag).read_document(MANIFEST)["tables"]
+        declared = self._release(tag).read_document(MANIFEST_FILE)["tables"]
         require_known("table", [request.table], declared)
         table = declared[request.table]
         split, season_column = "partitions" in table, table["season_column"]
@@ -228,7 +225,7 @@ class PublishedSource:
         )
 
     def _manifests(self, tag: str) -> DataFrame:
-        return self._documents(self.folder.child(f"{tag}/{MANIFEST}")).withColumns(
+        return self._documents(self.folder.child(f"{tag}/{MANIFEST_FILE}")).withColumns(
             {"tag": F.get_json_object("body", "$.tag"), "cached": F.lit(True)}
         )
 

@@ -22,11 +22,13 @@ FALLBACK = "fallback"
 UNAVAILABLE = "unavailable"
 UNPUBLISHED = "unpublished"
 
-_COPY = (
-    "struct<outcome string, served_tag string, path string, served_sha256 string, "
-    "served_columns map<string, string>, admissible boolean, "
-    "modified_at timestamp_ltz, n_bytes bigint, n_rows bigint>"
-)
+# What the release that a copy belongs to declares of it, and the copy with these facts.
+_DECLARED = ("tag", "schema_version", "sha256", "columns")
+_COPY = """struct<
+    served_tag string, served_schema_version bigint, served_sha256 string,
+    served_columns map<string, string>,
+    outcome string, path string, modified_at timestamp_ltz, n_bytes bigint, n_rows bigint
+>"""
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Reach:
     """Where copies may come from, tried in this order.
 
     A fallback copy is the same table and season in another cached release, the greatest tag
-    first. It is *admissible* if that release is older, supported and not withdrawn.
+    first. See :func:`with_admissibility` for ``admissible_only``.
     """
 
     cache: bool = True
@@ -51,10 +53,13 @@ EMPTY_CACHE = Reach(cache=False, fallback=False)
 
 def copy_fault() -> Column:
     """Why an inspected copy fails its entry: missing, checksum or columns. Null if verified."""
-    return (
-        F.when(F.col("n_bytes").isNull(), "missing")
-        .when(~is_true(F.col("actual_sha256") == F.col("sha256")), "checksum")
-        .when(~is_true(F.col("actual_layout") == F.col("layout")), "columns")
+    return F.expr(
+        """
+        CASE WHEN n_bytes IS NULL THEN 'missing'
+             WHEN (actual_sha256 = sha256) IS NOT TRUE THEN 'checksum'
+             WHEN (actual_layout = layout) IS NOT TRUE THEN 'columns'
+        END
+        """
     )
 
 
@@ -64,7 +69,7 @@ def check_copies(files: Files, candidates: DataFrame) -> DataFrame:
     Only these files are hashed, each once however many candidates name it. ``candidates`` should
     be cheap to read again.
     """
-    facts = inspect_files(files.fetch(candidates.select("path").distinct()))
+    facts = inspect_files(files.at(candidates)).drop("actual_columns")
     return candidates.join(facts, "path", "left").withColumn("fault", copy_fault())
 
 
@@ -76,75 +81,81 @@ def serve(
 ) -> DataFrame:
     """Choose the copy that serves each entry. ``entries`` come from one release per source.
 
-    Adds ``outcome`` and, where there is a copy, its ``served_tag``, ``path``, ``served_sha256``,
-    ``served_columns``, ``modified_at``, ``n_bytes`` and ``n_rows``, and ``admissible`` for a
-    fallback. ``origin_fault`` says what was wrong with the publisher's copy, which is looked at
-    only if the cache has no verified one. ``entries`` should be cheap to read again.
+    Adds ``outcome`` and, where there is a copy, its ``path``, ``modified_at``, ``n_bytes`` and
+    ``n_rows``, and as ``served_tag`` and so on what its own release declares. ``origin_fault``
+    says what was wrong with the publisher's copy, which is looked at only if the cache has no
+    verified one. ``entries`` should be cheap to read again.
     """
-    served = entries.withColumn("copy", F.lit(None).cast(_COPY))
     if reach.cache:
         own = check_copies(mirror.files, _as_candidates(entries, CACHED, "cache_path"))
         served = materialize(own.select(*entries.columns, _verified_copy().alias("copy")))
-    served = served.withColumn("origin_fault", F.lit(None).cast("string"))
+    else:
+        served = entries.withColumn("copy", F.lit(None).cast(_COPY))
 
-    wanting = served.where(F.col("published") & F.col("copy").isNull())
-    others = [_as_candidates(wanting, FETCHED, "url")] if reach.origin else []
-    if reach.fallback:
-        fallbacks = _fallback_candidates(mirror, wanting, supported)
-        others.append(fallbacks.where("admissible") if reach.admissible_only else fallbacks)
-    if others:
-        served = materialize(
-            served.drop("origin_fault")
-            .join(_best_copies(mirror.files, others), SLOT, "left")
-            .select(*entries.columns, F.coalesce("copy", "best").alias("copy"), "origin_fault")
-        )
+    wanting = served.where("published AND copy IS NULL")
+    if (reach.origin or reach.fallback) and not wanting.isEmpty():
+        found = _best_copies(mirror.files, _further_candidates(mirror, wanting, reach, supported))
+        served = served.join(found, SLOT, "left").withColumn("copy", F.coalesce("copy", "best"))
+        served = materialize(served.drop("best"))
+    else:
+        served = served.withColumn("origin_fault", F.lit(None).cast("string"))
 
     lacking = F.when(F.col("published"), UNAVAILABLE).otherwise(UNPUBLISHED)
-    return served.select(*entries.columns, "origin_fault", "copy.*").withColumn(
-        "outcome", F.coalesce("outcome", lacking)
-    )
+    unpacked = served.select("*", "copy.*").drop("copy")
+    return unpacked.withColumn("outcome", F.coalesce("outcome", lacking))
 
 
 def served_files(mirror: Mirror, served: DataFrame, *keep: str | Column) -> DataFrame:
     """The content of the copies that :func:`serve` chose, with the columns in ``keep``."""
-    chosen = served.where(F.col("path").isNotNull())
+    chosen = served.where("path IS NOT NULL")
     return mirror.files.fetch(chosen.select("path", F.col("served_sha256").alias("sha256"), *keep))
 
 
-def _as_candidates(entries: DataFrame, outcome: str, path: str) -> DataFrame:
-    return entries.withColumns(
-        {
-            "outcome": F.lit(outcome),
-            "served_tag": F.col("tag"),
-            "path": F.col(path),
-            "admissible": F.lit(None).cast("boolean"),
-        }
-    )
-
-
-def _fallback_candidates(
-    mirror: Mirror, wanting: DataFrame, supported: Collection[int]
+def with_admissibility(
+    served: DataFrame, polls: DataFrame, supported: Collection[int] = SUPPORTED_SCHEMAS
 ) -> DataFrame:
-    withdrawn = withdrawn_releases(mirror.polls).withColumn("withdrawn", F.lit(True))
-    admissible = (
-        (F.col("tag") < F.col("wanted_tag"))
-        & is_supported("schema_version", supported)
-        & ~is_true("withdrawn")
+    """Add ``admissible``: the copy's release is older than ``tag``, supported and not withdrawn.
+
+    Any other stand-in may hold data from after a pin, or data that its publisher took back.
+    """
+    withdrawn = withdrawn_releases(polls).selectExpr(
+        "source", "tag AS served_tag", "true AS withdrawn"
     )
+    sound = is_supported("served_schema_version", supported) & ~is_true("withdrawn")
     return (
-        _as_candidates(all_entries(mirror.manifests.where("cached")), FALLBACK, "cache_path")
-        .join(wanting.select(*SLOT, F.col("tag").alias("wanted_tag")), SLOT)
-        .where(F.col("tag") != F.col("wanted_tag"))
-        .join(withdrawn, ["source", "tag"], "left")
-        .withColumn("admissible", admissible)
+        served.join(withdrawn, ["source", "served_tag"], "left")
+        .withColumn("admissible", sound & (F.col("served_tag") < F.col("tag")))
+        .drop("withdrawn")
     )
 
 
-def _best_copies(files: Files, groups: list[DataFrame]) -> DataFrame:
-    fields = [*SLOT, "outcome", "served_tag", "path", "sha256", "layout", "columns", "admissible"]
-    candidates = materialize(union_all(group.select(*fields) for group in groups))
+def _as_candidates(entries: DataFrame, outcome: str, path: str) -> DataFrame:
+    return entries.withColumns({"outcome": F.lit(outcome), "path": F.col(path)})
+
+
+def _further_candidates(
+    mirror: Mirror, wanting: DataFrame, reach: Reach, supported: Collection[int]
+) -> DataFrame:
+    groups = [_as_candidates(wanting, FETCHED, "url")] if reach.origin else []
+    if reach.fallback:
+        others = (
+            all_entries(mirror.manifests.where("cached"))
+            .withColumnRenamed("tag", "served_tag")
+            .withColumn("served_schema_version", F.col("schema_version"))
+            .join(wanting.select(*SLOT, "tag"), SLOT)
+            .where("served_tag <> tag")
+        )
+        if reach.admissible_only:
+            others = with_admissibility(others, mirror.polls, supported).where("admissible")
+        others = others.withColumn("tag", F.col("served_tag"))
+        groups.append(_as_candidates(others, FALLBACK, "cache_path"))
+    fields = [*SLOT, *_DECLARED, "layout", "outcome", "path"]
+    return materialize(union_all(group.select(*fields) for group in groups))
+
+
+def _best_copies(files: Files, candidates: DataFrame) -> DataFrame:
     from_origin = F.col("outcome") == FETCHED
-    preference = F.when(F.col("fault").isNull(), F.struct(from_origin, "served_tag"))
+    preference = F.when(F.isnull("fault"), F.struct(from_origin, "tag"))
     return (
         check_copies(files, candidates)
         .groupBy(*SLOT)
@@ -156,6 +167,5 @@ def _best_copies(files: Files, groups: list[DataFrame]) -> DataFrame:
 
 
 def _verified_copy() -> Column:
-    declared = "outcome", "served_tag", "path", "sha256", "columns", "admissible"
-    copy = F.struct(*declared, "modified_at", "n_bytes", "n_rows").cast(_COPY)
-    return F.when(F.col("fault").isNull(), copy)
+    copy = F.struct(*_DECLARED, "outcome", "path", "modified_at", "n_bytes", "n_rows")
+    return F.when(F.isnull("fault"), copy.cast(_COPY))

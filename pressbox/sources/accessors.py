@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pressbox.functions.arguments import Seasons
 from pressbox.functions.baseball import BEST_ESTIMATE, REGULAR_SEASON
 from pressbox.functions.text import quoted
 from pressbox.operators.joins import broadcast_if_small, keep_matching
+from pressbox.operators.reshaping import names_that_hold
 from pressbox.sources.readers import ParquetFolder, TableReader, TableRequest
 from pressbox.sources.specs import GAME_TABLES, REGISTER_FILTERS, REGISTER_TABLES, TableSpec
 from pressbox.workspace import materialize
@@ -110,6 +111,28 @@ class _Tables:
         offered = self._offered(table)
         return self._select(table, seasons, **{**dict.fromkeys(offered), **request})
 
+    def side_by_side(
+        self,
+        table: str,
+        variants: Mapping[str, Mapping[str, Any]],
+        columns: Iterable[str],
+        **common: Any,
+    ) -> DataFrame:
+        """Answer several variants of one request in a single scan.
+
+        Each variant adds filters, given as values or lists, to the ``common`` arguments of the
+        table's accessor. A row comes once per variant that keeps it, named in ``request``.
+        """
+        offered = self._offered(table)
+        conditions = {}
+        for name, variant in variants.items():
+            require_known(f"filter for {table}", variant, offered.keys() - common.keys())
+            wanted = settle_filters(offered, {**common, **variant})
+            own = (any_among(offered[key], wanted[key]) for key in wanted if key not in common)
+            conditions[name] = reduce(and_, own, F.lit(True))
+        request = F.explode(names_that_hold(conditions)).alias("request")
+        return self.load(table, **common).select(request, *map(quoted, columns))
+
     def _offered(self, table: str) -> Offered:
         spec = self.specs.get(table)
         return self.filters_of_new_tables if spec is None else spec.filters

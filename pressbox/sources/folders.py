@@ -6,7 +6,8 @@ import json
 import uuid
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressbox.errors import ConcurrentWriteError
 
@@ -41,6 +42,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> DataFrame:
+        """All files below the folder: relative ``path``, ``modified_at``, ``n_bytes``, ``content``.
+
+        A filter on ``path`` applies to the listing, before any file is opened.
+        """
+        root = self._files.makeQualified(self._hadoop_path(self.path)).toUri().getRawPath()
+        absolute = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
+        relative = F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(
+            F.url_decode(F.regexp_replace(relative, r"\+", "%2B")).alias("path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("n_bytes"),
+            "content",
+        )
+
     def read_document(self, name: str) -> dict[str, Any]:
         """A JSON document."""
         stream = self._files.open(self._hadoop_path(self.child(name)))

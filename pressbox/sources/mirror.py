@@ -2,48 +2,63 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import join_matching
+from pressbox.operators.joins import join_matching, keep_matching
+from pressbox.operators.reshaping import union_all
 from pressbox.sources import schemas
+from pressbox.sources.folders import Folder
 from pressbox.sources.payloads import content_size
 from pressbox.sources.readers import table_path
 
 ORIGIN = "origin"
 CACHE = "cache"
 
+POINTER_FILE = "latest.json"
+MANIFEST_FILE = "manifest.json"
+CHECKS_FILE = "metadata.json"
 
-class Files(Protocol):
-    """Published and cached files, each under a path of its own."""
 
+class Files(ABC):
+    """Published and cached files, each under a path of its own.
+
+    The tables of paths that the methods take are read more than once, so they should be cheap.
+    """
+
+    @abstractmethod
     def listing(self) -> DataFrame:
         """Every file's ``path``, ``source``, ``place``, ``modified_at`` and ``n_bytes``."""
 
+    @abstractmethod
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """The requests whose ``path`` exists, with ``modified_at`` and ``content`` added.
+        """The requests whose ``path`` exists, with ``modified_at`` and ``content`` added."""
 
-        ``requests`` is read more than once, so it should be cheap to compute.
-        """
+    def at(self, paths: DataFrame) -> DataFrame:
+        """``path``, ``modified_at`` and ``content`` of the files at these paths, each once."""
+        return self.fetch(paths.select("path").distinct())
 
 
 @dataclass(frozen=True)
-class FileTable:
-    """Files held as the rows of a table."""
+class FileTable(Files):
+    """Files as the rows of a table. Where a request can be broadcast, no content is shuffled."""
 
     rows: DataFrame
 
     def listing(self) -> DataFrame:
-        """Every file without its content."""
-        return self.rows.withColumn("n_bytes", content_size()).drop("content")
+        size = F.col("n_bytes") if "n_bytes" in self.rows.columns else content_size()
+        return self.rows.select("path", "source", "place", "modified_at", size.alias("n_bytes"))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """The requested files. Where the requests can be broadcast, no content is shuffled."""
         return join_matching(self.rows.select("path", "modified_at", "content"), requests, "path")
 
+    def at(self, paths: DataFrame) -> DataFrame:
+        return keep_matching(self.rows.select("path", "modified_at", "content"), paths, "path")
+
 
 @dataclass(frozen=True)
 class Mirror:
@@ -67,6 +82,33 @@ class Mirror:
             FileTable(read_files(spark, data_dir)),
         )
 
+    @classmethod
+    def from_folders(
+        cls, spark: SparkSession, cache: str, origins: Mapping[str, str] | None = None
+    ) -> Mirror:
+        """The mirror in plain folders.
+
+        ``cache`` holds ``<source>/latest.json``, ``<source>/<tag>/manifest.json``, the cached
+        files, and perhaps ``metadata.json`` with each source's ``etag`` and ``last_checked``.
+        ``origins`` maps the beginnings of URLs to folders that hold a copy of what is published
+        there, manifests as ``<tag>/manifest.json``.
+        """
+        cached = Folder(spark, cache).files()
+        cached = cached.withColumns(
+            {"source": F.substring_index("path", "/", 1), "place": F.lit(CACHE)}
+        )
+        published = [_published(Folder(spark, f), url) for url, f in (origins or {}).items()]
+        everything = union_all([cached, *published])
+        manifests = (
+            _documents(everything, MANIFEST_FILE)
+            .groupBy(F.split_part("path", F.lit("/"), F.lit(-2)).alias("tag"))
+            .agg(F.max(F.struct((F.col("place") == CACHE).alias("cached"), "source", "body")))
+            .toDF("tag", "copy")
+            .select("tag", "copy.source", "copy.cached", "copy.body")
+        )
+        data = everything.where(F.col("path").endswith(".parquet"))
+        return cls(_polls_from(cached), manifests, FileTable(data))
+
     def of_source(self, source: str | None) -> Mirror:
         """The mirror narrowed to one source; None keeps all."""
         if source is None:
@@ -88,3 +130,36 @@ def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's table of published and cached files."""
     return spark.read.schema(schemas.DATA_FILES).parquet(table_path(data_dir, "data_files"))
+
+
+def as_polls(pointers: DataFrame) -> DataFrame:
+    """Stored pointers, one ``body`` per ``source``, as the polls that delivered them."""
+    delivered = pointers.withColumns({"poll_id": F.xxhash64("source"), "status": F.lit(200)})
+    return delivered.to(schemas.POINTER_POLLS)
+
+
+def _published(folder: Folder, url: str) -> DataFrame:
+    source = F.regexp_extract("path", r"([^/]+)-\d{4}-\d{2}-\d{2}(-\d+)?/[^/]+\z", 1)
+    return folder.files().withColumns(
+        {
+            "path": F.concat(F.lit(f"{url.rstrip('/')}/"), "path"),
+            "source": source,
+            "place": F.lit(ORIGIN),
+        }
+    )
+
+
+def _documents(files: DataFrame, name: str) -> DataFrame:
+    named = files.where(F.substring_index("path", "/", -1) == name)
+    return named.withColumn("body", F.col("content").cast("string"))
+
+
+def _polls_from(cached: DataFrame) -> DataFrame:
+    by_source = F.from_json("body", "map<string, struct<etag string, last_checked string>>")
+    checks = (
+        _documents(cached.where(F.col("path") == CHECKS_FILE), CHECKS_FILE)
+        .select(F.explode(by_source).alias("source", "check"))
+        .select("source", "check.etag", F.col("check.last_checked").alias("checked_at"))
+    )
+    pointers = _documents(cached, POINTER_FILE).select("source", "body")
+    return as_polls(pointers.join(checks, "source", "left"))

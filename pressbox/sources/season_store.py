@@ -23,7 +23,7 @@ from pressbox.operators.reshaping import no_rows, union_all, union_labelled
 from pressbox.sources.folders import Commit, CommitLog, Folder
 from pressbox.sources.readers import Reading, TableRequest, in_seasons
 from pressbox.sources.schemas import require_schema
-from pressbox.sources.specs import DECLARED_TABLES
+from pressbox.sources.specs import DECLARED_TABLES, SPLIT_TABLES
 from pressbox.workspace import run_together
 
 # The season key of a table that is stored whole.
@@ -203,6 +203,11 @@ class SeasonStore:
             writes.append(partial(table.write, rows, keys if table.season_column else None))
         run_together(self.spark, writes)
 
+    def sync(self, name: str, delivery: DataFrame) -> DataFrame:
+        """Check a delivery of a split table, then take it in with :meth:`SeasonTable.sync`."""
+        require_known("split table", [name], SPLIT_TABLES)
+        return self.table(name).sync(require_schema(delivery, DECLARED_TABLES[name].schema, name))
+
     def read(self, request: TableRequest) -> Reading:
         """The requested seasons of a table. A split table must have them all in store."""
         table = self.table(request.table)

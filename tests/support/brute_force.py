@@ -229,6 +229,16 @@ def prefetch_release(archive: Archive) -> Rows:
                 yield archive.releases[tag]["source"], name, key, *verdict
 
 
+def load_after_prefetch(archive: Archive) -> Rows:
+    for tag in archive.current:
+        copy = archive.serve(archive.entries(tag, "pitching").get("2024"))
+        if copy and copy.outcome != "fallback":
+            lines = list(filter(_counts, archive.rows(copy.path)))
+            sums = len(lines), _total(lines, "p_ipouts"), _total(lines, "p_k")
+            if lines:
+                yield archive.releases[tag]["source"], tag, *sums
+
+
 def season_table_accessors(archive: Archive) -> Rows:
     registers = [tag for tag in archive.current if not archive.has_split_table(tag)]
     for entry in archive.all_entries(registers):
@@ -291,6 +301,15 @@ def row_count_check(archive: Archive) -> Rows:
         yield entry.tag, entry.name, entry.key, declared, len(rows), declared == len(rows), *span
 
 
+def release_key_violations(archive: Archive) -> Rows:
+    for entry in archive.all_entries(archive.releases):
+        if entry.table.get("primary_key") and not archive.fault(entry, entry.url):
+            keys = [tuple(map(r.get, entry.table["primary_key"])) for r in archive.rows(entry.url)]
+            findings = len(keys) - len(set(keys)), sum(None in key for key in keys)
+            if any(findings):
+                yield entry.tag, entry.name, entry.key, len(keys), *findings
+
+
 def release_row_changes(archive: Archive) -> Rows:
     def grouped(entry: Entry) -> dict[tuple, list[dict]]:
         groups = defaultdict(list)
@@ -337,10 +356,12 @@ JOBS = (
     load_offline,
     partition_fallback,
     prefetch_release,
+    load_after_prefetch,
     season_table_accessors,
     canary_report,
     file_schema_diff,
     row_count_check,
+    release_key_violations,
     release_row_changes,
     incremental_ingest_stream,
 )

@@ -159,7 +159,8 @@ def test_the_declared_schemas_are_those_of_the_sample_tables(spark, tiny_dir):
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = physical_plan(lookups.plays_for_team(spark, tiny_dir))
-    assert "EqualTo(season,2024), Or(EqualTo(batteam,ROV),EqualTo(pitteam,ROV))" in plan
+    assert "EqualTo(season,2024)" in plan and "EqualTo(gametype,regular)" in plan
+    assert "Or(EqualTo(batteam,ROV),EqualTo(pitteam,ROV))" in plan
     assert "Exchange" not in plan
 
     plan = physical_plan(statistics.top_home_run_hitters(spark, tiny_dir))

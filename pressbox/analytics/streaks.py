@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.functions.baseball import counts_for_season
 from pressbox.functions.numbers import is_true
-from pressbox.operators.reshaping import rows_from
 
 _PLAYER_SEASON = ["id", "season"]
 _DAY = [*_PLAYER_SEASON, "date"]
@@ -29,7 +28,7 @@ def longest_streaks(batting: DataFrame) -> DataFrame:
     # Pieces with the same number of hitless games before them belong to one streak.
     pieces = (
         days.withColumn("misses_before", F.coalesce(F.sum("misses").over(earlier_days), F.lit(0)))
-        .select("*", rows_from({"piece": name} for name in ("opening", "inner", "closing")))
+        .withColumn("piece", F.explode("pieces"))
         .where(F.col("piece.games") > 0)
     )
     streaks = pieces.groupBy(*_PLAYER_SEASON, F.col("misses_before") + F.col("piece.misses")).agg(
@@ -62,36 +61,25 @@ def _games(batting: DataFrame) -> DataFrame:
 
 
 def _summarize_days(games: DataFrame) -> DataFrame:
-    """Per day, its hitless games and the only three pieces of a streak that can matter.
+    """Per day, its hitless games as ``misses``, and the ``pieces`` of streaks that can matter.
 
-    The ``opening`` piece may continue an earlier day's streak, the ``closing`` one may be
-    continued later, and ``inner`` is the longest of those that begin and end within the day.
+    These are at most three: the first may continue an earlier day's streak, the last may be
+    continued later, and of the rest only the longest counts.
     """
-    day = Window.partitionBy(*_DAY)
-    miss = ~F.col("hit")
-    pieces = (
-        games.withColumns(
-            {
-                "misses": F.count_if(miss).over(day.orderBy("gid")),
-                "day_misses": F.count_if(miss).over(day),
-            }
-        )
-        .groupBy(*_DAY, "misses", "day_misses")
+    misses_so_far = F.count_if(~F.col("hit")).over(Window.partitionBy(*_DAY).orderBy("gid"))
+    piece = F.struct("misses", "games", "first_gid", "last_gid")
+    longest = F.min_by(piece, F.struct(-F.col("games"), "misses"))
+    return (
+        games.withColumn("misses", misses_so_far)
+        .groupBy(*_DAY, "misses")
         .agg(
             F.count_if("hit").alias("games"),
             F.min(F.when(F.col("hit"), F.col("gid"))).alias("first_gid"),
-            F.max(F.when(F.col("hit"), F.col("gid"))).alias("last_gid"),
+            F.max("gid").alias("last_gid"),
+        )
+        .groupBy(*_DAY)
+        .agg(
+            F.max("misses").alias("misses"),
+            F.array_distinct(F.array(F.min(piece), longest, F.max(piece))).alias("pieces"),
         )
-    )
-
-    def longest(among: Column) -> Column:
-        piece = F.struct("misses", "games", "first_gid", "last_gid")
-        return F.min_by(piece, F.when(among, F.struct(-F.col("games"), "misses")))
-
-    opens, closes = F.col("misses") == 0, F.col("misses") == F.col("day_misses")
-    return pieces.groupBy(*_DAY).agg(
-        F.max("misses").alias("misses"),
-        longest(opens).alias("opening"),
-        longest(~opens & ~closes).alias("inner"),
-        longest(~opens & closes).alias("closing"),
     )

@@ -18,8 +18,8 @@ def or_zero(counter: Column | str) -> Column:
 
 def total(counter: Column | str, where: Column | None = None) -> Column:
     """The sum of a counter, over the rows that meet ``where``. The sum of nothing is 0."""
-    value = as_column(counter)
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    value = counter if where is None else F.when(where, as_column(counter))
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def totals(**counters: Column | str) -> list[Column]:

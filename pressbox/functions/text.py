@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def joined_text(columns: Iterable[str]) -> Column:
     """The values of ``columns`` separated by ``|``, with ``<null>`` for null."""
     values = ", ".join(f"coalesce(string({quoted(name)}), '{NULL_TEXT}')" for name in columns)
@@ -45,12 +50,13 @@ def sum_modulo(number: Column, bits: int) -> Column:
     return (F.sum(number.cast("decimal(28, 0)")) % F.lit(2**bits)).cast("bigint")
 
 
-def combined_digest(digest: str) -> Column:
+def combined_digest(digest: str, bits: int = 256) -> Column:
     """Aggregate: many SHA-256 values folded into one of the same form, in any order.
 
     Each 32-bit word is summed on its own, so repeats count and a single digest is unchanged.
+    Only the first ``bits`` are kept.
     """
-    words = [sum_modulo(hex_number(digest, start, 8), 32) for start in range(0, 64, 8)]
+    words = [sum_modulo(hex_number(digest, start, 8), 32) for start in range(0, bits // 4, 8)]
     return F.format_string("%08x" * len(words), *words)
 
 
@@ -65,36 +71,26 @@ def parent_path(path: Column | str) -> Column:
     return F.regexp_replace(as_column(path), r"/[^/]*\z", "")
 
 
-def describe_seasons(keys: Column | str) -> Column:
-    """An array of season keys as text such as ``1999-2001, 2023, 2024``.
+def describe_seasons(keys: str) -> Column:
+    """An array of season keys, named or given in SQL, as text such as ``1999-2001, 2023, 2024``.
 
     Years come first, in numeric order. Three or more consecutive years become a range, unless
     some key, such as ``undated``, is not a year.
     """
-
-    def sortable(key: Column) -> Column:
-        year = F.when(key.rlike(r"\A[0-9]+\z"), key.try_cast("bigint"))
-        return F.struct(year.isNull().alias("is_text"), year.alias("year"), key.alias("key"))
-
-    def describe(ordered: Column) -> Column:
-        return F.when(
-            F.array_contains(ordered["is_text"], True), F.array_join(ordered["key"], ", ")
-        ).otherwise(_year_ranges(ordered))
-
+    year = "if(translate(key, '0123456789', '') = '', try_cast(key AS bigint), NULL)"
+    ordered = f"""sort_array(transform(
+        {keys}, key -> struct({year} IS NULL AS is_text, {year} AS year, key AS key)
+    ))"""
+    pieces = """transform(items, (item, i) -> CASE
+        WHEN get(items, i + 1).year - get(items, i - 1).year = 2 THEN ''
+        WHEN item.year - get(items, i - 2).year = 2 THEN '-' || item.year
+        ELSE if(i = 0, '', ', ') || item.year
+    END)"""
     # Passing the sorted keys through a one-element array sorts them once, not once per use.
-    return F.transform(F.array(F.sort_array(F.transform(as_column(keys), sortable))), describe)[0]
-
-
-def _year_ranges(ordered: Column) -> Column:
-    def piece(item: Column, index: Column) -> Column:
-        def in_run(offset: int) -> Column:
-            return F.get(ordered, index + offset)["year"] - item["year"] == offset
-
-        return (
-            F.when(in_run(-1) & in_run(1), "")
-            .when(in_run(-2), F.format_string("-%d", item["year"]))
-            .when(index == 0, F.format_string("%d", item["year"]))
-            .otherwise(F.format_string(", %d", item["year"]))
-        )
-
-    return F.array_join(F.transform(ordered, piece), "")
+    return F.expr(
+        f"""transform(array({ordered}), items -> if(
+            array_contains(items.is_text, true),
+            array_join(items.key, ', '),
+            array_join({pieces}, '')
+        ))[0]"""
+    )

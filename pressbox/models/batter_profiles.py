@@ -18,7 +18,8 @@ from pressbox.workspace import materialize, run_together
 
 RATES = {"k_rate": "b_k", "walk_rate": "b_w", "hit_rate": "b_h", "hr_rate": "b_hr"}
 MIN_APPEARANCES = 50
-PROFILES_PER_TASK = 500_000
+PROFILES_PER_TASK = 200_000
+MIN_TASKS = 4
 
 # Sums of floats vary in their last bits with the order of tasks; this many decimals don't.
 _STEADY_DECIMALS = 9
@@ -57,8 +58,9 @@ def with_styles(profiles: DataFrame, n_styles: int = 4, restarts: int = 4) -> Da
         return profiles.withColumn("style", F.lit(0))
 
     # Seeding depends on the rows' layout, so it is made to depend on the rows alone.
+    n_tasks = max(MIN_TASKS, math.ceil(n_batters / PROFILES_PER_TASK))
     points = materialize(
-        profiles.repartition(math.ceil(n_batters / PROFILES_PER_TASK), "id")
+        profiles.repartition(n_tasks, "id")
         .sortWithinPartitions("id")
         .select(array_to_vector(F.array(*scaled)).alias("features"))
     )

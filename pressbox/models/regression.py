@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +29,18 @@ def fit_logistic(
     rows: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float
 ) -> Column:
     """The log odds of a boolean ``label``, without intercept. No rows give even odds."""
+    observed = rows.select(F.array(*features), label.cast("double"), weight.cast("double"))
+    # The solver wants to see both labels. Examples without features show it them and teach nothing.
+    blanks = rows.sparkSession.range(0, 2, numPartitions=1).select(
+        F.lit([0.0] * len(features)), "id", F.lit(1.0)
+    )
     examples = materialize(
-        rows.select(
-            array_to_vector(F.array(*features)).alias("features"),
-            label.cast("double").alias("label"),
-            weight.cast("double").alias("weight"),
-        )
+        observed.union(blanks)
+        .toDF("features", "label", "weight")
+        .withColumn("features", array_to_vector(F.col("features")))
     )
-    if examples.isEmpty():
-        return F.lit(0.0)
-    learner = LogisticRegression(
-        family="binomial",
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=penalty,
-        tol=1e-8,
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", fitIntercept=False, regParam=penalty
     )
     return _weighted_sum(features, learner.fit(examples).coefficients.toArray())
 

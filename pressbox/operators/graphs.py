@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import broadcast_if_small, measure, sized_hint
+from pressbox.operators.joins import broadcast_if_small, measure
 from pressbox.operators.reshaping import rows_from, union_all
 from pressbox.workspace import materialize
 
@@ -58,7 +58,7 @@ def linked_through_groups(memberships: DataFrame) -> DataFrame:
     # A group is represented by its smallest member, and a member by its smallest group's.
     heads = memberships.groupBy("group").agg(F.min("member").alias("head"))
     headed = materialize(memberships.join(broadcast_if_small(heads), "group").drop("group"))
-    homes = headed.groupBy("member").agg(F.min("head").alias("node"))
+    homes = materialize(headed.groupBy("member").agg(F.min("head").alias("node")))
     components = connected_components(headed.join(homes, "member").select("node", "head"))
 
     labelled = materialize(homes.join(broadcast_if_small(components), "node"))
@@ -78,13 +78,16 @@ def hops_through_groups(memberships: DataFrame, origins: DataFrame) -> DataFrame
     """
     memberships = materialize(memberships.toDF("member", "group").distinct())
     no_member = F.lit(None).cast(memberships.schema["member"].dataType)
-    levels = [materialize(origins.toDF("member").distinct().withColumn("via", no_member))]
-    while (size := measure(levels[-1])).rows:
-        frontier = sized_hint(levels[-1].select("member"), size)
+    everyone = memberships.select("member").distinct()
+    levels = [materialize(everyone.intersect(origins).withColumn("via", no_member))]
+    # No frontier is larger than the memberships, so if those are small none needs measuring.
+    join_side = F.broadcast if measure(memberships).fits_broadcast else broadcast_if_small
+    while not levels[-1].isEmpty():
+        frontier = join_side(levels[-1].select("member"))
         groups = (
             memberships.join(frontier, "member").groupBy("group").agg(F.min("member").alias("via"))
         )
-        reached = memberships.join(broadcast_if_small(groups), "group").select("member", "via")
+        reached = memberships.join(join_side(groups), "group").select("member", "via")
         # A neighbour of this level lies in it, in the level before, or in the next.
         seen = [level.select("member", F.lit(True).alias("seen")) for level in levels[-2:]]
         levels.append(
@@ -97,7 +100,6 @@ def hops_through_groups(memberships: DataFrame, origins: DataFrame) -> DataFrame
             )
         )
     found = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    everyone = memberships.select("member").distinct()
     return everyone.join(found, "member", "left").select("member", "hops", "via")
 
 

@@ -4,6 +4,10 @@ Spark cannot tell beforehand that an aggregate or an exploded document is small.
 adaptive execution finds out, it has already shuffled the large side, which is the cost to avoid
 when that side holds file contents or 178 columns. The limit throughout is the session's
 ``spark.sql.autoBroadcastJoinThreshold``.
+
+A side beyond the limit is joined from its checkpoint. That matters for a hot key: adaptive
+execution splits one only if both sides come straight from a shuffle, and an aggregate that is
+already grouped by the join key does not.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressbox.functions.numbers import total
 from pressbox.functions.text import quoted
 from pressbox.workspace import materialize
 
@@ -44,8 +47,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measure(rows: DataFrame) -> Size:
     """Count rows and bytes in one pass. ``rows`` should be cheap to read again."""
-    width = sum(map(_field_bytes, rows.schema), F.lit(8 * len(rows.columns)).cast("bigint"))
-    count, n_bytes = rows.agg(F.count("*"), total(width)).first()
+    width = " + ".join(map(_field_bytes, rows.schema))
+    count, n_bytes = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first()
     return Size(count, n_bytes <= broadcast_limit(rows.sparkSession))
 
 
@@ -67,7 +70,7 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if size.rows <= PUSHDOWN_KEYS:
         return rows.where(_is_listed(keys, key))
     if not size.fits_broadcast:
-        rows, keys = sieve(rows, keys, [key]), keys.distinct()
+        rows, keys = sieve(rows, keys, [key]), materialize(keys.distinct())
     return rows.join(sized_hint(keys, size), key, "left_semi").select(*map(quoted, rows.columns))
 
 
@@ -101,10 +104,10 @@ def _is_listed(few: DataFrame, key: str) -> Column:
     return F.col(key).isin(list({row[0] for row in few.select(key).collect()}))
 
 
-def _field_bytes(field: T.StructField) -> Column:
-    value = F.col(quoted(field.name))
+def _field_bytes(field: T.StructField) -> str:
+    value = quoted(field.name)
     if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-        value = F.to_json(value)
+        value = f"to_json({value})"
     elif not isinstance(field.dataType, T.StringType | T.BinaryType):
-        return F.lit(0)
-    return F.coalesce(F.octet_length(value), F.lit(0))
+        return "8L"
+    return f"8L + coalesce(octet_length({value}), 0)"

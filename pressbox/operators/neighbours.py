@@ -51,7 +51,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("near", lambda near: near["id"] != F.col("id")), 1, count)
     return (
-        everyone.join(nearest, "point")
+        everyone.join(materialize(nearest), "point")
         .select("id", F.posexplode(others).alias("index", "other"))
         .select(
             "id",
@@ -76,9 +76,8 @@ def _divide(
         cells_to_make /= slabs
         blurred = F.col("point")[axis] + F.xxhash64("id", F.lit(axis)) * (_BLUR / 2.0**64)
         shares = [slab / slabs for slab in range(1, slabs)]
-        cuts = broadcast_if_small(
-            filed.groupBy("cell").agg(F.percentile_approx(blurred, shares, 20 * slabs).alias("cuts"))
-        )
+        quantiles = F.percentile_approx(blurred, shares, accuracy=20 * slabs)
+        cuts = broadcast_if_small(filed.groupBy("cell").agg(quantiles.alias("cuts")))
         cuts_by_axis.append(cuts)
         filed = filed.join(cuts, "cell").withColumn("cell", _subcell(blurred)).drop("cuts")
     return materialize(filed), cuts_by_axis

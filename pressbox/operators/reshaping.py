@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressbox.functions.numbers import as_column
-
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -28,15 +26,14 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rows_from(records: Iterable[Mapping[str, Column | str]]) -> Column:
-    """For ``select``: one output row per record, each a mapping from column name to value."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(*(as_column(value).alias(name) for name, value in record.items()))
-                for record in records
-            )
-        )
-    )
+    """For ``select``: one output row per record, each a mapping from column name to value.
+
+    All records have the same names, with the same types.
+    """
+    records = list(records)
+    names = list(records[0])
+    values = (record[name] for record in records for name in names)
+    return F.stack(F.lit(len(records)), *values).alias(*names)
 
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:

@@ -1,4 +1,4 @@
-"""Reports on sources, releases and the cache. None of them writes anything."""
+"""Reports on sources, releases and the cache. None of them changes anything."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pressbox.releases import audit, catalog, changes, inventory, pointers, resolution
 from pressbox.sources.mirror import Mirror, read_files, read_manifests, read_polls
 from pressbox.sources.specs import GAME_TABLES
+from pressbox.workspace import materialize
 
 REPORT_TIME = datetime(2026, 11, 1, tzinfo=UTC)
 
@@ -38,10 +39,9 @@ def resolve_version_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_date_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source gives for each of its release dates, and for the last day of 2025."""
-    states = pointers.current_pointers(read_polls(spark, data_dir))
+    states = materialize(pointers.current_pointers(read_polls(spark, data_dir)))
     pins = (
         resolution.release_dates(read_manifests(spark, data_dir))
-        .distinct()
         .join(states, "source", "left_semi")
         .union(states.select("source", F.lit("2025-12-31")))
         .distinct()

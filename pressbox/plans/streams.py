@@ -23,7 +23,8 @@ def refresh_pointers_stream(
 ) -> DataFrame:
     """Each source's pointer and check record, from its polls."""
     polls = arriving_files(spark, table_path(data_dir, "pointer_polls"), schemas.POINTER_POLLS)
-    return pointer_records(polls, out_dir or new_folder(spark, "pointers")).catch_up()
+    records = pointer_records(polls, out_dir or new_folder(spark, "pointers")).catch_up()
+    return records.drop("checked_at", "body")
 
 
 def incremental_ingest_stream(

@@ -25,7 +25,8 @@ _OUTCOME_FLAGS = {
     "fc": ["fielders_choice"],
     "bk": ["balk"],
 }
-_AT_BATS = ("single", "double", "triple", "home_run", "error", "fielders_choice", "strikeout", "out")
+_FREE_PASSES = ("walk", "intentional_walk", "hit_by_pitch", "interference")
+_FIELDED = ("out", "fielders_choice", "caught_stealing", "pickoff")
 # The flag columns whose name, in capitals, is a modifier, and those where it is in the basic play.
 _MODIFIER_FLAGS = ("sh", "sf", "gdp")
 _PLAY_FLAGS = ("wp", "pb", "sb2", "sb3", "sbh", "cs2", "cs3", "csh")
@@ -41,56 +42,61 @@ def checked_events(plays: DataFrame) -> DataFrame:
 
     Each different notation is parsed once.
     """
-    implied = _implied_columns()
+    implied = _implied_counters()
+    fielded_out = F.col("outcome").isin(*_FIELDED) & (F.col("outs_made") > 0)
     readings = with_parsed_event(plays.select("event").dropna().distinct()).select(
         *("event", "outcome", "fielders", "runs_scored", "outs_made"),
         F.array_join("modifiers", "/").alias("modifiers"),
         F.array_join("advances", ";").alias("advances"),
-        F.struct(*(value.alias(name) for name, value in implied.items())).alias("implied"),
+        F.array(*implied.values()).cast("array<tinyint>").alias("implied"),
+        # The fielders of an out on the bases are not among those of the basic play.
+        F.when(fielded_out & ~F.col("event").contains("X"), F.col("fielders")).alias("sequence"),
         *(_arrival(base).alias(f"to_{base}") for base in _BASES),
     )
-    contradictions = {
-        **{name: F.col(name) != F.col("implied")[name] for name in implied},
-        "outs": F.col("outs_post").cast("int") - F.col("outs_pre") != F.col("outs_made"),
-        "runners": _misplaced(1) | _misplaced(2) | _misplaced(3),
-    }
-    names = F.concat_ws(",", *(F.when(found, name) for name, found in contradictions.items()))
-    return plays.join(broadcast_if_small(readings), "event", "left").select(
-        *("gid", "pn", "event", "outcome", "fielders", "modifiers", "advances"),
-        *("runs_scored", "outs_made"),
-        F.when(F.col("outcome") != UNREADABLE, names).alias("disagreements"),
+
+    def if_contradicted(name: Column, index: Column) -> Column:
+        return F.when(F.col("recorded")[index] != F.col("implied")[index], name)
+
+    counters = F.transform(F.lit(list(implied)), if_contradicted)
+    names = F.concat_ws(
+        ",",
+        F.when(F.col("recorded") != F.col("implied"), counters),
+        F.when(F.col("fseq") != F.col("sequence"), "fseq"),
+        F.when(F.col("outs_post").cast("int") - F.col("outs_pre") != F.col("outs_made"), "outs"),
+        F.when(_misplaced(1) | _misplaced(2) | _misplaced(3), "runners"),
+    )
+    return (
+        plays.withColumn("recorded", F.array(*implied))
+        .join(broadcast_if_small(readings), "event", "left")
+        .select(
+            *("gid", "pn", "event", "outcome", "fielders", "modifiers", "advances"),
+            *("runs_scored", "outs_made"),
+            F.when(F.col("outcome") != UNREADABLE, names).alias("disagreements"),
+        )
     )
 
 
-def _implied_columns() -> dict[str, Column]:
-    """The values that a parsed notation implies for columns of plays; null where it is silent."""
-    outcome = F.col("outcome")
+def _implied_counters() -> dict[str, Column]:
+    """The values that a parsed notation implies for the counters of plays."""
+    outcome, basic_play = F.col("outcome"), F.col("basic_play")
     flags = {
         **{name: outcome.isin(outcomes) for name, outcomes in _OUTCOME_FLAGS.items()},
         **{name: F.array_contains("modifiers", name.upper()) for name in _MODIFIER_FLAGS},
-        **{name: F.col("basic_play").contains(name.upper()) for name in _PLAY_FLAGS},
-    }
-    flags["ab"] = outcome.isin(*_AT_BATS) & ~flags["sh"] & ~flags["sf"]
-    fielded_out = outcome.isin("out", "fielders_choice", "caught_stealing", "pickoff")
-    return {
-        **{name: flag.cast("tinyint") for name, flag in flags.items()},
-        "runs": F.col("runs_scored"),
-        "fseq": F.when(
-            fielded_out & (F.col("outs_made") > 0) & ~F.col("event").contains("X"),
-            F.col("fielders"),
-        ),
+        **{name: basic_play.contains(name.upper()) for name in _PLAY_FLAGS},
     }
+    flags["ab"] = flags["pa"] & ~outcome.isin(*_FREE_PASSES) & ~flags["sh"] & ~flags["sf"]
+    counters = {name: flag.cast("int") for name, flag in flags.items()}
+    return {**counters, "runs": F.col("runs_scored")}
 
 
 def _arrival(base: int) -> Column:
     """Who, ``B`` or the base they left, advances safely to a base."""
-    arrivals = F.filter("advances", lambda advance: advance.endswith(f"-{base}"))
-    return F.left(F.get(arrivals, 0), F.lit(1))
+    return F.expr(f"left(get(filter(advances, advance -> advance LIKE '_-{base}'), 0), 1)")
 
 
 def _misplaced(base: int) -> Column:
-    starts = {"B": "batter", **{str(start): f"br{start}_pre" for start in _BASES}}
-    runner = F.coalesce(
-        *(F.when(F.col(f"to_{base}") == start, F.col(column)) for start, column in starts.items())
+    runner = F.expr(
+        f"""CASE to_{base} WHEN 'B' THEN batter
+            WHEN '1' THEN br1_pre WHEN '2' THEN br2_pre WHEN '3' THEN br3_pre END"""
     )
     return runner.isNotNull() & differs(runner, f"br{base}_post")

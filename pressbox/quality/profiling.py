@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressbox.functions.numbers import total
-from pressbox.functions.text import hex_number, joined_text, quoted, sum_modulo
-from pressbox.operators.reshaping import rows_from, union_all
+from pressbox.functions.text import hex_number, joined_text, literal, quoted, sum_modulo
+from pressbox.operators.reshaping import union_all
 
 FINGERPRINT_BITS = 48
 # With three aggregates each, this many columns stay within the 100 fields up to which Spark
@@ -20,25 +19,11 @@ COLUMNS_PER_SCAN = 30
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, nulls and the exact number of different values, of which null is one."""
-
-    def grouped_by(column: str) -> Column:
-        return F.col("_column") == column
-
-    which = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+    labels = ", ".join(f"if(grouping({quoted(c)}) = 0, {literal(c)}, NULL)" for c in columns)
     values = rows.groupingSets([[column] for column in columns], *columns).agg(
-        which.alias("_column"), F.count("*").alias("_rows")
-    )
-    return values.select(
-        rows_from(
-            {
-                "column_name": F.lit(column),
-                "n_rows": total("_rows", grouped_by(column)),
-                "n_null": total("_rows", grouped_by(column) & F.isnull(column)),
-                "n_distinct": F.count_if(grouped_by(column)),
-            }
-            for column in columns
-        )
+        F.expr(f"coalesce({labels}) AS _column"), F.expr("count(*) AS _rows")
     )
+    return values.selectExpr(f"inline(array({', '.join(map(_value_summary, columns))}))")
 
 
 def coverage(rows: DataFrame, by: str = "season") -> DataFrame:
@@ -72,12 +57,21 @@ def fingerprints(rows: DataFrame, by: str = "season") -> DataFrame:
     )
 
 
+def _value_summary(name: str) -> str:
+    own = f"_column = {literal(name)}"
+    return f"""struct(
+        {literal(name)} AS column_name,
+        coalesce(sum(_rows) FILTER (WHERE {own}), 0) AS n_rows,
+        coalesce(sum(_rows) FILTER (WHERE {own} AND {quoted(name)} IS NULL), 0) AS n_null,
+        count_if({own}) AS n_distinct
+    )"""
+
+
 def _profile(field: T.StructField) -> str:
     column = quoted(field.name)
-    name = field.name.replace("\\", "\\\\").replace("'", "\\'")
     is_integer = isinstance(field.dataType, T.ByteType | T.ShortType | T.IntegerType)
     low, high = (f"min({column})", f"max({column})") if is_integer else ("NULL", "NULL")
-    return (
-        f"struct('{name}' AS column_name, count(*) AS n_rows, count({column}) AS n_filled, "
-        f"int({low}) AS min_value, int({high}) AS max_value)"
-    )
+    return f"""struct(
+        {literal(field.name)} AS column_name, count(*) AS n_rows, count({column}) AS n_filled,
+        int({low}) AS min_value, int({high}) AS max_value
+    )"""

@@ -17,6 +17,7 @@ from pressbox.functions.numbers import differs, total
 from pressbox.functions.text import row_digest, whole_number
 from pressbox.operators.reshaping import rows_from, union_all
 from pressbox.sources.schemas import INNING_COLUMNS
+from pressbox.workspace import materialize
 
 # The counters of batting, pitching and fielding that are checked against the team's line.
 TEAM_COUNTERS = (("b_ab", "b_r", "b_h", "b_hr"), ("p_er", "p_k"), ("d_po", "d_e"))
@@ -58,9 +59,8 @@ def plays_against_box_scores(plays: DataFrame, batting: DataFrame) -> DataFrame:
         [_side("from_plays", from_plays, key, flags), _side("from_box", from_box, key, flags)]
     )
     sums = stacked.groupBy(*key).agg(*(total(c).alias(c) for c in stacked.drop(*key).columns))
-    return _disagreements(sums, key, flags, "from_plays", "from_box").join(
-        plays.select("gid").distinct(), "gid"
-    )
+    with_plays = materialize(plays.select("gid").distinct())
+    return _disagreements(sums, key, flags, "from_plays", "from_box").join(with_plays, "gid")
 
 
 def games_against_register(

@@ -101,7 +101,7 @@ def row_count_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
         foreign = F.col("is_split") & (bound.cast("string") != F.col("season_key"))
         return (bound < F.col("min_year")) | (bound > F.col("max_year")) | foreign
 
-    return verified.join(spans, file, "left").select(
+    return verified.join(materialize(spans), file, "left").select(
         *ENTRY,
         "declared_rows",
         F.col("n_rows").alias("actual_rows"),
@@ -122,7 +122,7 @@ def key_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
     requests = verified.withColumn("file", F.unhex(row_digest(["path", "primary_key"])))
     wanted = requests.select("file", "path", "sha256", "primary_key").distinct()
     rows = read_cells(FileTable(files).fetch(wanted), ["file"], F.col("primary_key"))
-    findings = (
+    findings = materialize(
         rows.groupBy("file", F.map_values("cells").alias("key"))
         .agg(F.count("*").alias("copies"))
         .groupBy("file")

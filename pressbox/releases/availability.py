@@ -43,8 +43,9 @@ def offline_tables(mirror: Mirror) -> DataFrame:
             F.count("season_key").alias("n_files"),
             F.count_if(missing).alias("n_missing"),
             F.when(F.count_if(missing) == 0, total("n_rows")).alias("n_rows"),
-            name_files(F.collect_list(F.when(missing, F.col("season_key")))).alias("missing"),
+            F.collect_list(F.when(missing, F.col("season_key"))).alias("missing"),
         )
+        .withColumn("missing", name_files("missing"))
     )
 
 

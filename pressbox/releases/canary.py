@@ -20,6 +20,8 @@ from pressbox.sources.mirror import Mirror
 from pressbox.sources.payloads import read_columns
 from pressbox.workspace import materialize
 
+_TABLE = ["source", "table_name"]
+
 
 @dataclass(frozen=True)
 class KnownFigure:
@@ -56,37 +58,13 @@ def run_canary(mirror: Mirror, season: int, figure: KnownFigure) -> DataFrame:
             "is_golden": F.col("is_split") & (F.col("table_name") == figure.table),
         }
     )
-    measured = served.join(
-        _measure(mirror, served, season, figure), ["source", "table_name"], "left"
-    ).fillna(0, ["in_season", "figure"])
+    sums = materialize(_measure(mirror, served, season, figure))
+    measured = served.join(sums, _TABLE, "left").fillna(0, ["in_season", "figure"])
 
-    n_tables = F.coalesce(F.array_size(F.map_keys("tables")), F.lit(0))
-    n_rows = F.when(F.col("is_filtered"), F.col("in_season")).otherwise(F.col("n_rows"))
-    loaded = F.col("outcome") == FETCHED
-    not_loaded = F.when(F.col("outcome") == UNPUBLISHED, f"Season {season} is not published.").when(
-        ~loaded, F.format_string("The published file fails verification: %s.", "origin_fault")
-    )
-    wrong_figure = F.when(
-        F.col("figure") != figure.expected,
-        F.format_string(f"The known figure is {figure.expected}, but the file gives %d.", "figure"),
-    )
-    return union_all(
-        [
-            _check(
-                "resolve",
-                releases.withColumn("table_name", F.lit("")),
-                F.when(resolved, n_tables),
-                F.col("failure.message"),
-            ),
-            _check("load", measured, F.when(loaded, n_rows), not_loaded),
-            _check(
-                "golden",
-                measured.where("is_golden"),
-                F.when(loaded, F.col("figure")),
-                F.coalesce(not_loaded, wrong_figure),
-            ),
-        ]
-    )
+    n_tables = F.when(resolved, F.coalesce(F.array_size(F.map_keys("tables")), F.lit(0)))
+    sources = releases.withColumn("table_name", F.lit(""))
+    resolutions = _check("resolve", sources, n_tables, F.col("failure.message"))
+    return union_all([resolutions, *_table_checks(measured, season, figure)])
 
 
 def require_healthy(report: DataFrame, examples: int = 20) -> None:
@@ -102,22 +80,43 @@ def require_healthy(report: DataFrame, examples: int = 20) -> None:
 
 def _measure(mirror: Mirror, served: DataFrame, season: int, figure: KnownFigure) -> DataFrame:
     """Per table whose footer isn't enough: its rows in the season, and the figure's sum."""
-    table = ["source", "table_name"]
     columns = [figure.counter, *figure.where]
-    files = served_files(mirror, served.where("is_filtered OR is_golden"), *table, "season_column")
+    to_decode = served.where("is_filtered OR is_golden")
+    files = served_files(mirror, to_decode, *_TABLE, "season_column")
     rows = read_columns(
         files,
-        table,
+        _TABLE,
         T.StructType([T.StructField(name, T.StringType()) for name in [*columns, "_season"]]),
         names=F.array_append(F.lit(columns), F.col("season_column")),
     )
     matches = F.array(*figure.where) == F.lit(list(figure.where.values()))
-    return rows.groupBy(*table).agg(
+    return rows.groupBy(*_TABLE).agg(
         F.count_if(F.col("_season") == str(season)).alias("in_season"),
         total(F.col(figure.counter).try_cast("bigint"), matches).alias("figure"),
     )
 
 
+def _table_checks(measured: DataFrame, season: int, figure: KnownFigure) -> list[DataFrame]:
+    n_rows = F.when(F.col("is_filtered"), F.col("in_season")).otherwise(F.col("n_rows"))
+    loaded = F.col("outcome") == FETCHED
+    not_loaded = F.when(F.col("outcome") == UNPUBLISHED, f"Season {season} is not published.").when(
+        ~loaded, F.format_string("The published file fails verification: %s.", "origin_fault")
+    )
+    wrong_figure = F.when(
+        F.col("figure") != figure.expected,
+        F.format_string(f"The known figure is {figure.expected}, but the file gives %d.", "figure"),
+    )
+    return [
+        _check("load", measured, F.when(loaded, n_rows), not_loaded),
+        _check(
+            "golden",
+            measured.where("is_golden"),
+            F.when(loaded, F.col("figure")),
+            F.coalesce(not_loaded, wrong_figure),
+        ),
+    ]
+
+
 def _check(name: str, subjects: DataFrame, observed: Column, message: Column) -> DataFrame:
     return subjects.select(
         "source",

@@ -29,6 +29,10 @@ MANIFEST_SCHEMA = f"""
 WHOLE_FILE = ""
 # The folder, within a source's cache, of the season files that its releases share.
 OBJECTS = "objects"
+# A season file is named by its checksum, so that releases share it; a whole file isn't.
+_CACHE_PATH = f"""
+    source || if(is_split, '/{OBJECTS}/' || sha256, '/' || tag || '/' || table_name) || '.parquet'
+"""
 
 RELEASE = ["source", "tag"]
 # What names the same file across a source's releases.
@@ -50,21 +54,15 @@ def describe_table(releases: DataFrame) -> DataFrame:
 
     Both layouts get ``files``, a map from season key to file, so later steps treat them alike.
     """
-    split = is_true("table.partitioned")
-    whole_file = F.create_map(
-        F.lit(WHOLE_FILE), F.struct("table.url", "table.sha256", "table.rows", "table.bytes")
-    )
-    files = F.when(split, F.coalesce("table.partitions", F.create_map())).otherwise(whole_file)
+    whole_file = f"map('{WHOLE_FILE}', struct(table.url, table.sha256, table.rows, table.bytes))"
+    files = f"if(table.partitioned, coalesce(table.partitions, map()), {whole_file})"
     return releases.select(
         *(name for name in releases.columns if name not in ("table", "tables")),
-        split.alias("is_split"),
-        "table.columns",
+        *("table.columns", "table.primary_key"),
+        *("table.season_column", "table.min_year", "table.max_year"),
         layout_signature(F.map_entries("table.columns")).alias("layout"),
-        "table.primary_key",
-        "table.season_column",
-        "table.min_year",
-        "table.max_year",
-        files.alias("files"),
+        F.expr("table.partitioned IS TRUE AS is_split"),
+        F.expr(f"{files} AS files"),
     )
 
 
@@ -100,20 +98,16 @@ def declared_entries(tables: DataFrame, seasons: Sequence[str] | None = None) ->
     without a file), the declared ``url``, ``sha256``, ``declared_rows`` and ``declared_bytes``,
     and ``cache_path``, where the cache keeps the file.
     """
-    entry = F.try_element_at("files", F.col("season_key"))
-    keyed = tables.select(
-        "*", F.posexplode(requested_keys(seasons)).alias("request_pos", "season_key")
-    ).withColumns(
-        {
-            "request_pos": F.col("request_pos") + 1,
-            "published": F.map_contains_key("files", F.col("season_key")),
-            "url": entry["url"],
-            "sha256": entry["sha256"],
-            "declared_rows": entry["rows"],
-            "declared_bytes": entry["bytes"],
-        }
-    )
-    return keyed.withColumn("cache_path", _cache_path()).drop("files")
+    keyed = tables.select("*", F.posexplode(requested_keys(seasons)).alias("index", "season_key"))
+    return keyed.selectExpr(
+        "* EXCEPT (files, index)",
+        "index + 1 AS request_pos",
+        "map_contains_key(files, season_key) AS published",
+        "files[season_key].url AS url",
+        "files[season_key].sha256 AS sha256",
+        "files[season_key].rows AS declared_rows",
+        "files[season_key].bytes AS declared_bytes",
+    ).withColumn("cache_path", F.expr(_CACHE_PATH))
 
 
 def all_entries(manifests: DataFrame) -> DataFrame:
@@ -160,10 +154,3 @@ def unpublished_requests(mirror: Mirror, seasons: Seasons) -> DataFrame:
         .where(~F.col("published"))
         .select(*SLOT, "request_pos", "tag", "n_available")
     )
-
-
-def _cache_path() -> Column:
-    """A season file is named by its checksum, so that releases share it; a whole file isn't."""
-    folder = F.when(F.col("is_split"), OBJECTS).otherwise(F.col("tag"))
-    name = F.when(F.col("is_split"), F.col("sha256")).otherwise(F.col("table_name"))
-    return F.concat("source", F.lit("/"), folder, F.lit("/"), name, F.lit(".parquet"))

@@ -18,6 +18,9 @@ from pressbox.sources.mirror import Mirror
 from pressbox.sources.payloads import read_cells
 from pressbox.workspace import materialize
 
+_SEASON = ["tag", "season_key"]
+_OLD, _NEW = -1, 1
+
 
 def successive_releases(releases: DataFrame) -> DataFrame:
     """Each readable release's ``tag`` with the ``previous_tag`` in its source's build order."""
@@ -93,43 +96,19 @@ def row_changes(
     reordering rows or columns changes nothing. Keys come as text. ``deltas`` maps output columns
     to the counters whose change they sum.
     """
-    releases = parse_manifests(mirror.manifests).where(is_supported("schema_version", supported))
-    season = ["tag", "season_key"]
-    both_sides = rows_from(
-        {
-            "sign": F.lit(sign),
-            "path": _file(side)["url"],
-            "sha256": _file(side)["sha256"],
-            "layout": f"{side}.layout",
-        }
-        for side, sign in (("old", -1), ("new", 1))
-    )
-    republished = materialize(
-        _entries_side_by_side(releases, (F.col("table_name") == table) & F.col("is_split"))
-        .where(_file("old")["sha256"] != _file("new")["sha256"])
-        .select(*season, both_sides)
-    )
-    comparable = materialize(
-        check_copies(mirror.files, republished)
-        .where(F.col("fault").isNull())
-        .groupBy(*season)
-        .agg(F.collect_list(F.struct("sign", "path", "sha256")).alias("sides"))
-        .where(F.size("sides") == 2)
-        .select(*season, F.inline("sides"))
-    )
-
     cells = F.col("cells")
-    rows = read_cells(mirror.files.fetch(comparable), [*season, "sign"]).select(
-        *season,
+    files = mirror.files.fetch(_republished_files(mirror, table, supported))
+    rows = read_cells(files, [*_SEASON, "sign"]).select(
+        *_SEASON,
         *(cells[name].alias(name) for name in key),
-        row_digest(["cells"]).alias("digest"),
+        F.unhex(row_digest(["cells"])).alias("digest"),
         "sign",
         *((cells[c].try_cast("bigint") * F.col("sign")).alias(name) for name, c in deltas.items()),
     )
     summed = [total(name).alias(name) for name in deltas]
-    versions = rows.groupBy(*season, *key, "digest").agg(
-        F.count_if(F.col("sign") < 0).alias("n_old"),
-        F.count_if(F.col("sign") > 0).alias("n_new"),
+    versions = rows.groupBy(*_SEASON, *key, "digest").agg(
+        F.count_if(F.col("sign") == _OLD).alias("n_old"),
+        F.count_if(F.col("sign") == _NEW).alias("n_new"),
         *summed,
     )
     change = (
@@ -138,12 +117,39 @@ def row_changes(
         .when(F.bool_or(F.col("n_old") != F.col("n_new")), "update")
     )
     return (
-        versions.groupBy(*season, *key)
+        versions.groupBy(*_SEASON, *key)
         .agg(change.alias("change"), *summed)
         .where(F.col("change").isNotNull())
     )
 
 
+def _republished_files(mirror: Mirror, table: str, supported: Collection[int]) -> DataFrame:
+    """The old and the new file, told apart by ``sign``, of each season where both verify."""
+    releases = parse_manifests(mirror.manifests).where(is_supported("schema_version", supported))
+    both_sides = rows_from(
+        {
+            "sign": F.lit(sign),
+            "path": _file(side)["url"],
+            "sha256": _file(side)["sha256"],
+            "layout": f"{side}.layout",
+        }
+        for side, sign in (("old", _OLD), ("new", _NEW))
+    )
+    republished = materialize(
+        _entries_side_by_side(releases, (F.col("table_name") == table) & F.col("is_split"))
+        .where(_file("old")["sha256"] != _file("new")["sha256"])
+        .select(*_SEASON, both_sides)
+    )
+    return materialize(
+        check_copies(mirror.files, republished)
+        .where("fault IS NULL")
+        .groupBy(*_SEASON)
+        .agg(F.collect_list(F.struct("sign", "path", "sha256")).alias("sides"))
+        .where(F.size("sides") == 2)
+        .select(*_SEASON, F.inline("sides"))
+    )
+
+
 def _tables_side_by_side(releases: DataFrame, fields: list[str], where: Column) -> DataFrame:
     """Per release and table on either side: ``fields`` of the ``old`` and of the ``new`` table."""
     declarations = (

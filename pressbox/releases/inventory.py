@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.numbers import is_true
 from pressbox.functions.text import describe_seasons, parent_path
+from pressbox.operators.joins import broadcast_if_small
 from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import (
     OBJECTS,
@@ -56,7 +57,7 @@ def cache_contents(mirror: Mirror, ttl: timedelta = POINTER_TTL) -> DataFrame:
     )
     return (
         union_all([split_tables, whole_files])
-        .join(check_times(mirror.polls, ttl), "source", "left")
+        .join(broadcast_if_small(check_times(mirror.polls, ttl)), "source", "left")
         .select(*split_tables.columns, "last_checked", "next_check")
     )
 
@@ -87,14 +88,15 @@ def season_ranges(mirror: Mirror) -> DataFrame:
         .groupBy(*table)
         .agg(F.collect_list("season_key").alias("stored"))
     )
-    keys = {"published": F.col("published"), "stored": F.coalesce("stored", F.array())}
+    kinds = ("published", "stored")
     return (
         tables.select(*table, F.map_keys("files").alias("published"))
         .join(stored, table, "left")
+        .withColumn("stored", F.coalesce("stored", F.array()))
         .select(
             *table,
-            *(describe_seasons(some).alias(name) for name, some in keys.items()),
-            *(F.size(some).cast("bigint").alias(f"n_{name}") for name, some in keys.items()),
+            *(describe_seasons(kind).alias(kind) for kind in kinds),
+            *(F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         )
     )
 
@@ -142,7 +144,7 @@ def purge_plan(mirror: Mirror, targets: DataFrame) -> tuple[DataFrame, DataFrame
     release's own folder goes with it, and so does every season file that no remaining release
     declares.
     """
-    targets = targets.select("source", F.col("tag").alias("purged_tag"))
+    targets = broadcast_if_small(targets.select("source", F.col("tag").alias("purged_tag")))
     everything = F.col("purged_tag").isNull()
     releases = mirror.manifests.where("cached").join(targets, "source")
     purged = everything | (F.col("tag") == F.col("purged_tag"))

@@ -41,6 +41,7 @@ class Load:
 
     def files(self) -> DataFrame:
         """The served entries of the sources that lack none."""
+        # A source's entries all come from one manifest, which bounds this window.
         complete = F.bool_and(F.col("outcome") != UNAVAILABLE).over(Window.partitionBy("source"))
         return (
             self.served.withColumn("complete", complete)
@@ -51,9 +52,7 @@ class Load:
 
     def failures(self) -> DataFrame:
         """Every source that gives no rows, with its ``reason`` and a ``message``."""
-        lacking = failure(
-            UNAVAILABLE, "%s has no verified copy of %s", "tag", name_files(F.col("keys"))
-        )
+        lacking = failure(UNAVAILABLE, "%s has no verified copy of %s", "tag", name_files("keys"))
         unserved = (
             self.served.where(F.col("outcome") == UNAVAILABLE)
             .groupBy("source", "tag")

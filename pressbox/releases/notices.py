@@ -23,10 +23,9 @@ from pressbox.releases.serving import FALLBACK, UNAVAILABLE
 MAX_WARNINGS = 100
 
 
-def name_files(keys: Column) -> Column:
-    """An array of season keys in words."""
-    named = F.transform(keys, lambda key: F.when(key == WHOLE_FILE, "whole file").otherwise(key))
-    return describe_seasons(named)
+def name_files(keys: str) -> Column:
+    """An array of season keys, named or given in SQL, in words."""
+    return describe_seasons(f"transform({keys}, k -> if(k = '{WHOLE_FILE}', 'whole file', k))")
 
 
 def announce_stale(message: str, strict: bool) -> None:
@@ -51,7 +50,7 @@ def announce_outcomes(served: DataFrame, strict: bool = False, required: bool =
     summary = (
         served.where(F.col("outcome").isin(FALLBACK, UNAVAILABLE))
         .groupBy("outcome", "table_name")
-        .agg(name_files(F.collect_set("season_key")), F.count("*"), F.min("source"))
+        .agg(name_files("collect_set(season_key)"), F.count("*"), F.min("source"))
         .orderBy("outcome", "table_name")
         .take(MAX_WARNINGS + 1)
     )

@@ -32,8 +32,8 @@ def is_readable(body: str = "body") -> Column:
 
     Parsing alone cannot tell, because Spark salvages the first fields of a document cut short.
     """
-    closed = F.rtrim(F.col(body), F.lit(" \t\r\n")).endswith("}")
-    return is_true(closed & F.json_object_keys(body).isNotNull())
+    closed = f"endswith(trim(TRAILING ' \t\r\n' FROM {body}), '}}')"
+    return F.expr(f"({closed} AND json_object_keys({body}) IS NOT NULL) IS TRUE")
 
 
 def brings_pointer() -> Column:

@@ -110,7 +110,7 @@ def choose_table(releases: DataFrame, request: TableRequest, split: bool | None)
                 "%s has no %s for %s, only for %s",
                 *("tag", "table_name"),
                 F.array_join(absent, ", "),
-                describe_seasons(F.map_keys("files")),
+                describe_seasons("map_keys(files)"),
             ),
         )
     )

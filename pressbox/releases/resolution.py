@@ -88,7 +88,8 @@ def resolve_dates(
     """Resolve rows of ``source`` and ``pin`` to the tag ``<source>-<pin>``.
 
     Withdrawn and unlisted releases resolve too, so that old work stays reproducible. Only a
-    release that the pointer lists with an unsupported schema version is refused.
+    release that the pointer lists with an unsupported schema version is refused. ``states`` is
+    read twice.
     """
     listings = (
         states.select("source", F.posexplode("releases").alias("position", "release"))

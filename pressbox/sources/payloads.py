@@ -104,6 +104,6 @@ def _decode(
 
 def _footer() -> Column:
     """The tail of a file that holds its footer, so that only this much is handed to Python."""
-    length_bytes = [F.substring("content", place - _TRAILER_BYTES, 1) for place in (3, 2, 1, 0)]
-    tail = F.conv(F.hex(F.concat(*length_bytes)), 16, 10).try_cast("bigint") + _TRAILER_BYTES
-    return F.when(tail <= F.length("content"), F.substr("content", (-tail).try_cast("int")))
+    length = " || ".join(f"substr(content, {at - _TRAILER_BYTES}, 1)" for at in (3, 2, 1, 0))
+    tail = f"try_cast(conv(hex({length}), 16, 10) AS bigint) + {_TRAILER_BYTES}"
+    return F.expr(f"if({tail} <= length(content), substr(content, -try_cast({tail} AS int)), NULL)")

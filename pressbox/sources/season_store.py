@@ -116,7 +116,7 @@ class SeasonTable:
         seasons = (
             rows.select(self.season_column, row_digest(rows.columns).alias("_digest"))
             .groupBy(self.season_column)
-            .agg(F.count("*"), combined_digest("_digest"))
+            .agg(F.count("*"), combined_digest("_digest", bits=128))
             .collect()
         )
         contents = {str(season): {"rows": n, "digest": digest} for season, n, digest in seasons}

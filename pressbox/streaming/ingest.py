@@ -146,7 +146,7 @@ def _with_refusals(
 
 def _with_faults(releases: DataFrame, accepted: DataFrame, files: Files) -> DataFrame:
     """The releases' entries, with a ``reason`` where the file fails. Known files aren't opened."""
-    known = accepted.select(*_FILE).distinct().withColumn("known", F.lit(True))
+    known = materialize(accepted.select(*_FILE).distinct()).withColumn("known", F.lit(True))
     entries = materialize(
         declared_entries(declared_tables(releases))
         .select(*_VERSION, "tag", F.col("url").alias("path"), "layout")

@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 from pressbox.sources.folders import Folder
 
 # Without watermarks, state grows with history. RocksDB keeps it off the heap, and with a change
-# log each batch uploads only what it changed.
+# log each batch uploads only what it changed. Counting its rows would cost a lookup per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A backlog is worked off in batches of this size, so that a stop loses little.
 BYTES_PER_BATCH = 64 * 2**30

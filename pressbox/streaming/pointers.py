@@ -12,30 +12,33 @@ from pressbox.streaming.jobs import StreamJob, first_arrivals
 
 
 def pointer_records(polls: DataFrame, path: str) -> StreamJob:
-    """Keep each source's ``etag``, ``latest_tag``, ``last_checked`` and tallies of its polls.
+    """Keep each source's pointer, its last check, and tallies of its polls.
 
     Only ``poll_id`` orders polls, so a late one never overwrites a newer one. A poll that finds
-    the pointer unchanged moves only the check time, and a failed one moves nothing.
+    the pointer unchanged moves only the check time, and a failed one moves nothing. Through
+    :func:`pressbox.sources.mirror.as_polls`, the result can stand in for the whole log of polls.
     """
 
     def latest(column: str, among: str) -> Column:
         return F.max_by(column, F.when(F.col(among), F.col("poll_id")))
 
     facts = polls.select(
-        *("poll_id", "source", "etag", "checked_at"),
-        F.from_json("body", POINTER_SCHEMA)["latest"].alias("latest_tag"),
+        *("poll_id", "source", "etag", "checked_at", "body"),
         brings_pointer().alias("is_update"),
         is_good_poll().alias("is_good"),
     )
+    body, checked_at = latest("body", among="is_update"), latest("checked_at", among="is_good")
     updates = (
         first_arrivals(facts, "poll_id")
         .groupBy("source")
         .agg(
             latest("etag", among="is_update").alias("etag"),
-            latest("latest_tag", among="is_update").alias("latest_tag"),
-            parse_instant(latest("checked_at", among="is_good")).alias("last_checked"),
+            F.from_json(body, POINTER_SCHEMA)["latest"].alias("latest_tag"),
+            parse_instant(checked_at).alias("last_checked"),
             F.count_if("is_update").alias("n_updates"),
             F.count_if(~F.col("is_good")).alias("n_failed"),
+            checked_at.alias("checked_at"),
+            body.alias("body"),
         )
     )
     table = UpsertTable(polls.sparkSession, f"{path}/sources", updates.schema, ["source"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,7 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+@cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()
@@ -49,13 +51,13 @@ def query(data_dir: str, sql: str) -> list[tuple]:
     return database(data_dir).execute(sql).fetchall()
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, with times in UTC and without a zone."""
-    columns = [column.to_pylist() for column in result.toArrow().columns]
-    return _normalized(zip(*columns))
+    computed = result.toArrow() if isinstance(result, DataFrame) else result
+    return _normalized(zip(*(column.to_pylist() for column in computed.columns)))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows the same number of times, in any order; floats agree to nine digits."""
     found, wanted = rows_of(result), _normalized(expected)
     wrong = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_same, a, b))]

@@ -21,9 +21,10 @@ def _stop(place: str, after_writing: bool) -> Iterator[None]:
         if stops:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create_document", create_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def stop_before(place: str):

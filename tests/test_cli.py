@@ -38,7 +38,8 @@ def test_a_refusal_is_a_message_and_a_status(tiny_dir, capsys):
 def test_the_canary_signals_failure(mirror_dir, capsys):
     assert cli.main(["canary", mirror_dir, "--source", "good"]) == 0
     assert cli.main(["canary", mirror_dir]) == 1
-    assert "bad golden batting: The known figure is 4, but the file gives 5." in capsys.readouterr().err
+    message = capsys.readouterr().err
+    assert "bad golden batting: The known figure is 4, but the file gives 5." in message
 
 
 def test_prefetch_load_offline_and_purge(spark, mirror_dir, tmp_path):

@@ -100,8 +100,9 @@ def test_a_damaged_cached_copy_is_replaced(spark, publisher, tmp_path):
 def test_each_fault_of_a_publisher_falls_back_and_is_cited(spark):
     publisher = Publisher()
     for source in ("missing", "checksum", "columns"):
-        publisher.release(f"{source}-2026-01-01", {"batting": {2024: batting(2024, 1)}}, cached=True)
-        publisher.release(f"{source}-2026-02-01", {"batting": {2024: batting(2024, 2)}})
+        old, new = ({"batting": {2024: batting(2024, home_runs)}} for home_runs in (1, 2))
+        publisher.release(f"{source}-2026-01-01", old, cached=True)
+        publisher.release(f"{source}-2026-02-01", new)
     del publisher.files[publisher.entry("missing-2026-02-01", "batting", 2024)["url"]]
     publisher.files[publisher.entry("checksum-2026-02-01", "batting", 2024)["url"]] = ERROR_PAGE
     publisher.entry("columns-2026-02-01", "batting")["columns"]["b_hr"] = "Int16"

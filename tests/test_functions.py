@@ -120,7 +120,7 @@ def test_large_empty_and_mismatched_files_are_decoded_whole(spark):
         [("large", 40_000, sum(range(40_000)), 0), ("small", 3, 3, 0), ("other", 2, None, 0)],
     )
     cells = payloads.read_cells(stored.where("path = 'other'"), [], F.lit(["z", "a"]))
-    assert_rows(cells.select(F.to_json("cells")), [('{"z":"x","a":null}',), ('{"z":null,"a":null}',)])
+    assert [row.cells for row in cells.collect()] == [{"z": z, "a": None} for z in ("x", None)]
 
 
 def test_differing_types_are_widened():

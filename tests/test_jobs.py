@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from pressbox.plans.registry import jobs
@@ -32,17 +35,29 @@ def expected_rows(name: str, data_dir: str) -> list[tuple]:
     return list(BRUTE_FORCE[name](brute_force.Archive(data_dir)))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_job_equals_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    statement = database(data_dir).execute(SQL[name])
-    assert result.columns == [column[0] for column in statement.description]
-    assert_rows(result, statement.fetchall())
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected jobs' results to come. Each job is too small to keep the machine busy alone."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.originalname == "test_job"]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_equals_brute_force(spark, data_dir, name):
-    assert_rows(JOBS[name](spark, data_dir), expected_rows(name, data_dir))
+@pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
+@pytest.mark.parametrize("name", [*SQL, *BRUTE_FORCE])
+def test_job(request, runs, name, tables):
+    data_dir, result = request.getfixturevalue(tables), runs[name, tables].result()
+    assert_rows(result, expected_rows(name, data_dir))
+    if name in SQL:
+        assert result.column_names == database(data_dir).sql(SQL[name]).columns
+    if tables == "small_dir":
+        assert result.num_rows > 0
 
 
 @pytest.mark.parametrize("name", MEASURING_JOBS)
@@ -50,9 +65,5 @@ def test_job_gives_the_same_without_broadcasts(spark, small_dir, no_broadcasts,
     assert_rows(JOBS[name](spark, small_dir), expected_rows(name, small_dir))
 
 
-def test_the_sample_tables_exercise_every_comparison(small_dir):
-    assert [name for name in (*SQL, *BRUTE_FORCE) if not expected_rows(name, small_dir)] == []
-
-
 def test_every_job_says_what_it_does():
     assert [name for name, job in JOBS.items() if not job.__doc__] == []

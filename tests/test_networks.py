@@ -50,14 +50,14 @@ def true_distances(rosters: list[dict], origin: str) -> list[tuple]:
 
 
 def chain_and_islands(length: int) -> list[dict]:
-    """A chain of two-player rosters, one huge roster, a loner, repeats and look-alike teams."""
+    """A chain of two-player rosters, one huge roster, repeats, and loners on look-alike teams."""
     chain = [
         {"id": f"c{(link + end) * 37 % 101:03}", "team": "A", "season": 1900 + link}
         for link in range(length)
         for end in (0, 1)
     ]
     crowd = [{"id": f"r{number}", "team": "ROV", "season": 2025} for number in range(200)]
-    others = [{"id": "loner", "team": "A ", "season": 1900}, {"id": "b", "team": "a", "season": 1900}]
+    others = [{"id": f"loner {team}", "team": team, "season": 1900} for team in ("A ", "a")]
     return [*chain, *crowd, *others, *chain[:3]]
 
 

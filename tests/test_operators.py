@@ -111,7 +111,8 @@ def true_neighbours(points: list[tuple], count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("shape", "points_per_cell"), [("spread", 4), ("lattice", 20), ("a third alike", 20), ("line", 20)]
+    ("shape", "points_per_cell"),
+    [("spread", 4), ("lattice", 20), ("a third alike", 20), ("line", 20)],
 )
 def test_neighbours_are_exact_across_cells(spark, shape, points_per_cell):
     points = frame(spark, "id string, x double, y double, z double", cloud(shape))

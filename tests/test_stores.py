@@ -41,7 +41,8 @@ def test_stored_tables_read_back_unchanged(spark, tiny_dir, tmp_path):
 
 def test_a_rerun_replaces_its_seasons_and_leaves_the_others(spark, tmp_path):
     def batting(home_runs: int, *seasons: int):
-        return {"batting": table(spark, "batting", [{"season": s} for s in seasons], b_hr=home_runs)}
+        lines = [{"season": season, "b_hr": home_runs} for season in seasons]
+        return {"batting": table(spark, "batting", lines)}
 
     store = SeasonStore(spark, str(tmp_path))
     store.store(batting(1, 2022, 2023, 2024))

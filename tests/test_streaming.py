@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from pressbox.plans import streams
 from pressbox.plans.sql import equivalent_sql
+from pressbox.releases.pointers import listed_releases
 from pressbox.sources import schemas
+from pressbox.sources.mirror import as_polls
 from pressbox.streaming import games
 from pressbox.streaming.ingest import IngestStore
 from pressbox.streaming.jobs import STATE_SETTINGS, arriving_files
+from pressbox.streaming.pointers import pointer_records
 from tests.support import brute_force
 from tests.support.frames import assert_rows, frame, query, table
 from tests.support.publisher import Publisher, batting
@@ -60,7 +63,8 @@ def test_a_stream_resumes_without_losing_or_recounting(spark, messy_dir, tmp_pat
 def test_a_followed_stream_starts_empty_and_takes_files_as_they_come(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = games.player_totals(arriving_files(spark, landing, schemas.BATTING), str(tmp_path / "out"))
+    lines = arriving_files(spark, str(landing), schemas.BATTING)
+    job = games.player_totals(lines, str(tmp_path / "out"))
     running = job.follow("100 milliseconds")
     try:
         running.processAllAvailable()
@@ -73,6 +77,13 @@ def test_a_followed_stream_starts_empty_and_takes_files_as_they_come(spark, tmp_
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_the_stored_pointers_can_stand_in_for_the_log_of_polls(spark, messy_dir, tmp_path):
+    path = f"{messy_dir}/pointer_polls.parquet"
+    polls = arriving_files(spark, path, schemas.POINTER_POLLS, files_per_batch=1)
+    stored = as_polls(pointer_records(polls, str(tmp_path)).catch_up())
+    assert_rows(listed_releases(stored), query(messy_dir, equivalent_sql()["catalog_releases"]))
+
+
 def test_ingest_stores_each_good_version_once_and_records_the_rest(spark, tmp_path):
     publisher = Publisher()
     for month, home_runs in enumerate([1, 2, 3, 4, 5, 6], start=1):

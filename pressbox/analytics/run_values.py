@@ -38,18 +38,17 @@ def run_expectancy(plays: DataFrame) -> DataFrame:
 def runs_added(plays: DataFrame) -> DataFrame:
     """Per batter and season, the runs scored on their plays plus the change in expected runs.
 
-    The plays are read once, into counts of moves between states, which give both the season's
-    expectations and the batters' credits.
+    A play into a state from which no play of that season starts has no value, and is skipped.
     """
     credited = F.when(ends_appearance(), F.col("batter")).alias("batter")
     moves = materialize(
-        _with_remaining_runs(plays, credited)
-        .groupBy("season", "batter", "before", "after")
-        .agg(F.count("*").alias("n_plays"), *totals(runs="runs", remaining="remaining"))
+        _with_remaining_runs(plays, credited).select(
+            "season", "batter", "before", "after", "runs", "remaining"
+        )
     )
     expectations = (
         moves.groupBy("season", "before")
-        .agg((F.sum("remaining") / F.sum("n_plays")).alias("runs"))
+        .agg(F.avg("remaining").alias("runs"))
         .groupBy("season")
         .agg(F.map_from_entries(F.collect_list(F.struct("before", "runs"))).alias("expected"))
     )
@@ -58,13 +57,14 @@ def runs_added(plays: DataFrame) -> DataFrame:
         known = F.try_element_at("expected", F.col(state))
         return F.when(F.col(state) == _INNING_OVER, 0.0).otherwise(known)
 
-    worth = F.col("runs") + F.col("n_plays") * (expected("after") - expected("before"))
+    worth = F.col("runs") + expected("after") - expected("before")
     return (
-        moves.join(broadcast_if_small(expectations), "season")
+        moves.where(F.col("batter").isNotNull())
+        .join(broadcast_if_small(expectations), "season")
         .withColumn("worth", worth)
-        .dropna(subset=["batter", "worth"])
         .groupBy("batter", "season")
-        .agg(*totals(n_plays="n_plays", run_value="worth"))
+        .agg(F.count("worth").alias("n_plays"), F.sum("worth").alias("run_value"))
+        .where(F.col("n_plays") > 0)
     )
 
 

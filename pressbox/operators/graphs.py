@@ -7,12 +7,10 @@ checkpointed, and a lost executor costs at most that step.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import broadcast_if_small, measure
+from pressbox.operators.joins import broadcast_if_small, measure, sized_hint
 from pressbox.operators.reshaping import rows_from, union_all
 from pressbox.workspace import materialize
 
@@ -26,29 +24,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_both_ways(edges))
     merges = []
-    for step in count():
-        if step and edges.isEmpty():
-            break
-        lowest = F.least(
-            *(
-                F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node"))
-                for end in ("node", "other")
-            )
-        )
-        leaders = materialize(edges.groupBy("node").agg(F.min(lowest)["node"].alias("component")))
-        merges.append(leaders)
-        moved = edges.join(leaders, "node").join(leaders.toDF("other", "across"), "other")
+    while (size := measure(edges)).rows:
+        # There are no more nodes than edges, so the edges' size bounds all that is derived below.
+        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        merges.append((leaders, size))
+        side = sized_hint(leaders, size)
         edges = materialize(
-            moved.where(F.col("component") != F.col("across"))
-            .select(F.col("component").alias("node"), F.col("across").alias("other"))
+            edges.join(side, "node")
+            .join(side.toDF("other", "across"), "other")
+            .where("component <> across")
+            .selectExpr("component AS node", "across AS other")
             .distinct()
         )
 
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+    labels = edges.toDF("node", "component").limit(0)
+    for leaders, own_size in reversed(merges):
+        later = sized_hint(labels.toDF("component", "final"), size)
+        labels = leaders.join(later, "component", "left").selectExpr(
+            "node", "coalesce(final, component) AS component"
         )
+        size = own_size
     return labels
 
 
@@ -103,6 +98,11 @@ def hops_through_groups(memberships: DataFrame, origins: DataFrame) -> DataFrame
     return everyone.join(found, "member", "left").select("member", "hops", "via")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (f"struct(xxhash64({end}, {seed}) AS hash, {end} AS id)" for end in ("node", "other"))
+    return edges.groupBy("node").agg(F.expr(f"min(least({', '.join(ends)})).id AS component"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     ends = [{"node": first, "other": second}, {"node": second, "other": first}]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -18,13 +18,10 @@ from pressbox.releases.serving import FALLBACK, FETCHED, UNAVAILABLE, served_fil
 from pressbox.sources.mirror import Mirror
 from pressbox.sources.payloads import read_columns
 from pressbox.sources.readers import TableRequest
-from pressbox.sources.schemas import MANIFEST_TYPES
+from pressbox.sources.schemas import merged_types
 
 LABELS = ("source", "served_tag", "season_key", "from_cache")
 
-# Within each family, a type holds all values of the types before it.
-_WIDENINGS = (("Int8", "Int16", "Int32", "Int64"), ("Float32", "Float64"))
-
 
 @dataclass(frozen=True)
 class Load:
@@ -118,25 +115,8 @@ class Load:
         stand_ins = self.served.where(F.col("outcome") == FALLBACK).select(
             F.explode("served_columns").alias("name", "type")
         )
-        columns = (
-            union_all([declared, stand_ins])
-            .groupBy("name")
-            .agg(F.min("position").alias("position"), F.collect_set("type").alias("types"))
-            .where("position IS NOT NULL")
-            .collect()
-        )
-        ordered = sorted(columns, key=lambda column: (column.position, column.name))
-        types = {column.name: common_type(column.types) for column in ordered}
+        types = merged_types(union_all([declared, stand_ins]))
         names = list(types) if self.request.columns is None else self.request.columns
         if types:
             require_known(f"column of {self.request.table}", names, types)
         return T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
-
-
-def common_type(names: Collection[str]) -> T.DataType:
-    """The narrowest type that holds every value of the named types; text if nothing else does."""
-    families = [*_WIDENINGS, *((name,) for name in MANIFEST_TYPES)]
-    for family in families:
-        if names and set(names) <= set(family):
-            return MANIFEST_TYPES[max(names, key=family.index)]
-    return T.StringType()

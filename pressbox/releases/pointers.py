@@ -36,14 +36,16 @@ def is_readable(body: str = "body") -> Column:
     return F.expr(f"({closed} AND json_object_keys({body}) IS NOT NULL) IS TRUE")
 
 
-def brings_pointer() -> Column:
-    """Whether a poll delivered a usable pointer."""
-    return is_true((F.col("status") == _NEW_BODY) & is_readable())
+def with_poll_results(polls: DataFrame) -> DataFrame:
+    """Add ``is_update`` (a usable pointer came) and ``is_good`` (or the one held was confirmed)."""
+    is_update = F.expr(f"status <=> {_NEW_BODY}") & is_readable()
+    is_good = F.expr(f"is_update OR status <=> {_UNCHANGED}")
+    return polls.withColumn("is_update", is_update).withColumn("is_good", is_good)
 
 
-def is_good_poll() -> Column:
-    """Whether a poll delivered a pointer or confirmed the one already held."""
-    return is_true(F.col("status") == _UNCHANGED) | brings_pointer()
+def latest_among(kind: str, column: str) -> Column:
+    """Aggregate: ``column`` of the poll with the greatest ``poll_id`` for which ``kind`` holds."""
+    return F.expr(f"max_by({column}, if({kind}, poll_id, NULL))")
 
 
 def is_supported(schema_version: Column | str, supported: Collection[int]) -> Column:
@@ -54,18 +56,21 @@ def is_supported(schema_version: Column | str, supported: Collection[int]) -> Co
 def source_states(polls: DataFrame) -> DataFrame:
     """One row per polled source, from its latest good polls; failed polls change nothing.
 
-    Returns ``checked_at`` as text, ``has_pointer``, and the pointer's ``latest``, ``by_schema``
-    and ``releases``. Only the one body that counts is parsed.
+    Returns ``checked_at`` as text, ``reachable`` (the very last poll was good), ``has_pointer``,
+    and the pointer's ``latest``, ``by_schema`` and ``releases``. Only that one body is parsed.
     """
     return (
-        polls.groupBy("source")
+        with_poll_results(polls)
+        .groupBy("source")
         .agg(
-            F.max_by("body", F.when(brings_pointer(), F.col("poll_id"))).alias("body"),
-            F.max_by("checked_at", F.when(is_good_poll(), F.col("poll_id"))).alias("checked_at"),
+            latest_among("is_update", "body").alias("body"),
+            latest_among("is_good", "checked_at").alias("checked_at"),
+            F.max_by("is_good", "poll_id").alias("reachable"),
         )
         .select(
             "source",
             "checked_at",
+            "reachable",
             F.col("body").isNotNull().alias("has_pointer"),
             F.inline_outer(F.array(F.from_json("body", POINTER_SCHEMA))),
         )

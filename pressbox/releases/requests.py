@@ -56,10 +56,7 @@ def failure(reason: str, template: str, *details: Column | str) -> Column:
 def choose_releases(
     mirror: Mirror, version: str | None, supported: Collection[int], offline: bool = False
 ) -> DataFrame:
-    """One row per source: its chosen release's parsed manifest, or a ``failure``.
-
-    ``notice`` is set where the release can be used but the caller should know something of it.
-    """
+    """Per source, its chosen release's parsed manifest and ``notice``, or a ``failure``."""
     resolved = resolution.resolve(mirror, version, supported)
     failures = [
         *(
@@ -69,15 +66,8 @@ def choose_releases(
         F.when(~F.col("readable"), failure(NO_MANIFEST, "%s has no readable manifest", "tag")),
         F.when(F.lit(offline) & ~F.col("cached"), failure(NOT_CACHED, "%s is not cached", "tag")),
     ]
-    notice = F.when(F.col("withdrawn"), F.format_string("%s was withdrawn.", "tag")).when(
-        F.lit(version is None) & ~F.col("is_latest"),
-        F.format_string("%s is the newest readable release, but not the newest.", "tag"),
-    )
-    return (
-        parse_manifests(resolved.join(mirror.manifests, RELEASE, "left"))
-        .withColumns({"failure": F.coalesce(*failures), "notice": notice})
-        .drop("status", "is_latest", "withdrawn", "readable")
-    )
+    releases = parse_manifests(resolved.join(mirror.manifests, RELEASE, "left"))
+    return releases.withColumn("failure", F.coalesce(*failures)).drop("status", "readable")
 
 
 def choose_table(releases: DataFrame, request: TableRequest, split: bool | None) -> DataFrame:

@@ -33,24 +33,13 @@ INCOMPATIBLE = "incompatible"
 def resolve_latest(states: DataFrame, clients: Mapping[str, Collection[int]]) -> DataFrame:
     """Per source and named client, the newest release of the highest schema version it supports."""
     requests = rows_from(
-        {"client": F.lit(client), "supported": F.lit(sorted(versions)).cast("array<bigint>")}
-        for client, versions in clients.items()
+        {"client": F.lit(client), "supported": _versions(supported)}
+        for client, supported in clients.items()
     )
-    published = F.filter("supported", lambda v: F.map_contains_key("by_schema", v.cast("string")))
-    found = F.col("schema_version").isNotNull()
-    return (
-        states.select("*", requests)
-        .withColumn("schema_version", F.array_max(published))
-        .withColumn("tag", F.try_element_at("by_schema", F.col("schema_version").cast("string")))
-        .select(
-            "source",
-            "client",
-            F.when(found, OK).otherwise(_unless_no_pointer(UNSUPPORTED)).alias("status"),
-            "schema_version",
-            "tag",
-            F.when(found, _is_latest()).alias("is_latest"),
-            F.col("latest").alias("latest_tag"),
-        )
+    return _with_newest_supported(states.select("*", requests)).select(
+        *("source", "client", "status", "schema_version", "tag"),
+        F.when(F.col("status") == OK, _is_latest()).alias("is_latest"),
+        F.col("latest").alias("latest_tag"),
     )
 
 
@@ -124,26 +113,46 @@ def release_dates(manifests: DataFrame) -> DataFrame:
 
 def current_releases(polls: DataFrame, supported: Collection[int] = SUPPORTED_SCHEMAS) -> DataFrame:
     """The ``source`` and ``tag`` of the release that an unpinned load uses, where there is one."""
-    resolved = resolve_latest(current_pointers(polls), {"": supported})
-    return resolved.select("source", "tag").dropna()
+    pointers = current_pointers(polls).withColumn("supported", _versions(supported))
+    return _with_newest_supported(pointers).select("source", "tag").dropna()
 
 
 def resolve(
     mirror: Mirror, version: str | None = None, supported: Collection[int] = SUPPORTED_SCHEMAS
 ) -> DataFrame:
-    """Each source's ``tag``, ``status``, ``is_latest`` and ``withdrawn`` for any pin, or none."""
+    """Each source's ``tag`` and ``status`` for any pin, or for none.
+
+    ``notice`` is set where the release can be used but may not be what the caller expects.
+    """
     states = source_states(mirror.polls)
-    if version is not None and re.fullmatch(DATE_SHAPE, str(version)):
+    if version is None:
+        resolved = _with_newest_supported(states.withColumn("supported", _versions(supported)))
+        notice = F.when(~_is_latest(), "is the newest readable release, but not the newest.").when(
+            ~F.col("reachable"), "may be outdated: the last check for a newer release failed."
+        )
+    elif re.fullmatch(DATE_SHAPE, str(version)):
         sources = mirror.polls.select("source").union(mirror.manifests.select("source")).distinct()
         resolved = resolve_dates(states, sources.withColumn("pin", F.lit(str(version))), supported)
+        notice = F.when(F.col("withdrawn"), "was withdrawn.")
     else:
-        chosen = (
-            resolve_latest(states, {"": supported})
-            if version is None
-            else resolve_versions(states, [str(version)], supported)
-        )
-        resolved = chosen.withColumn("withdrawn", F.lit(False))
-    return resolved.select("source", "tag", "status", "is_latest", "withdrawn")
+        resolved = resolve_versions(states, [str(version)], supported)
+        notice = F.lit(None)
+    return resolved.select(
+        "source", "tag", "status", F.concat("tag", F.lit(" "), notice).alias("notice")
+    )
+
+
+def _versions(supported: Collection[int]) -> Column:
+    return F.lit(sorted(supported)).cast("array<bigint>")
+
+
+def _with_newest_supported(states: DataFrame) -> DataFrame:
+    """Add the greatest published ``schema_version`` among ``supported``, its tag and the status."""
+    newest = "array_max(filter(supported, known -> map_contains_key(by_schema, string(known))))"
+    status = F.when(F.isnotnull("schema_version"), OK).otherwise(_unless_no_pointer(UNSUPPORTED))
+    return states.withColumn("schema_version", F.expr(newest)).withColumns(
+        {"tag": F.expr("by_schema[string(schema_version)]"), "status": status}
+    )
 
 
 def _is_latest() -> Column:

@@ -105,7 +105,9 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the scan."""
         rows = self.journal.read(self._TABLE, self.schema)
-        return latest_per_key(rows, self.key).select(*self.schema.names)
+        if len(self.journal.folders(self._TABLE)) > 1:
+            rows = latest_per_key(rows, self.key)
+        return rows.select(*self.schema.names)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key. Repeating a batch changes nothing."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ MANIFEST_TYPES = {
     "Boolean": T.BooleanType(),
     "Date": T.DateType(),
 }
+# Within each family, a type holds all values of the types before it.
+_WIDENINGS = (("Int8", "Int16", "Int32", "Int64"), ("Float32", "Float64"))
 
 _TEXT, _TINY, _SMALL, _INT, _DATE = (
     MANIFEST_TYPES[name] for name in ("String", "Int8", "Int16", "Int32", "Date")
@@ -199,6 +201,30 @@ def manifest_type(kind: T.DataType) -> str:
     raise SchemaMismatchError(f"A manifest cannot declare the type {kind.simpleString()}.")
 
 
+def common_type(names: Collection[str]) -> T.DataType:
+    """The narrowest type that holds every value of the named types; text if nothing else does."""
+    families = [*_WIDENINGS, *((name,) for name in MANIFEST_TYPES)]
+    for family in families:
+        if names and set(names) <= set(family):
+            return MANIFEST_TYPES[max(names, key=family.index)]
+    return T.StringType()
+
+
+def merged_types(declarations: DataFrame) -> dict[str, T.DataType]:
+    """One table's columns in order, from many releases' ``position``, ``name`` and ``type``.
+
+    A declaration without a position can widen a column, but not add one.
+    """
+    columns = (
+        declarations.groupBy("name")
+        .agg(F.min("position").alias("position"), F.collect_set("type").alias("types"))
+        .where("position IS NOT NULL")
+        .collect()
+    )
+    ordered = sorted(columns, key=lambda column: (column.position, column.name))
+    return {column.name: common_type(column.types) for column in ordered}
+
+
 def as_declared(columns: Iterable[str], declared: T.StructType) -> list[Column]:
     """The named columns cast to the types that a schema declares for them."""
     return [F.col(name).cast(declared[name].dataType) for name in columns]

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pressbox.operators.joins import broadcast_if_small, keep_matching
 from pressbox.operators.reshaping import union_all
@@ -23,6 +22,7 @@ from pressbox.releases.serving import check_copies
 from pressbox.sources.journal import COMMIT, Journal
 from pressbox.sources.mirror import Files
 from pressbox.sources.payloads import read_cells
+from pressbox.sources.schemas import merged_types
 from pressbox.streaming.jobs import StreamJob
 from pressbox.workspace import materialize
 
@@ -33,7 +33,7 @@ _FILE = ["path", "sha256", "layout"]
 _VERSION_SCHEMA = "source string, table_name string, season_key string, sha256 string"
 _SCHEMAS = {
     "accepted": f"{_VERSION_SCHEMA}, tag string, path string, layout string",
-    "stored": _VERSION_SCHEMA,
+    "stored": f"{_VERSION_SCHEMA}, columns map<string, string>",
     "rows": f"{_VERSION_SCHEMA}, cells map<string, string>",
     "rejected": "source string, tag string, table_name string, season_key string, reason string",
 }
@@ -63,7 +63,12 @@ class IngestStore:
 
     def current(self) -> DataFrame:
         """Per source, table and season: its ``tag``, ``sha256`` and how many versions were good."""
-        return _newest(self._read("accepted")).select(*SLOT, "tag", "sha256", "n_versions")
+        slots = self._read("accepted").groupBy(*SLOT)
+        return slots.agg(
+            F.max("tag").alias("tag"),
+            F.max_by("sha256", "tag").alias("sha256"),
+            F.count_distinct("sha256").alias("n_versions"),
+        )
 
     def summary(self) -> DataFrame:
         """:meth:`current` with ``n_rows``, counted from the stored rows."""
@@ -75,9 +80,11 @@ class IngestStore:
             .select(*SLOT, "tag", "sha256", "n_rows", "n_versions")
         )
 
-    def rows(self, table: str, schema: StructType) -> DataFrame:
-        """A table's current rows from all sources: ``source``, ``season_key`` and ``schema``."""
-        typed = (F.col("cells")[f.name].cast(f.dataType).alias(f.name) for f in schema)
+    def rows(self, table: str) -> DataFrame:
+        """A table's current rows from all sources, as declared, after source and season key."""
+        versions = self._current_part("stored", table)
+        types = merged_types(versions.selectExpr("posexplode(columns) AS (position, name, type)"))
+        typed = (F.col("cells")[name].cast(kind).alias(name) for name, kind in types.items())
         return self._current_part("rows", table).select("source", "season_key", *typed)
 
     def rejected(self) -> DataFrame:
@@ -102,12 +109,15 @@ class IngestStore:
         releases = materialize(_with_refusals(manifests, withdrawn, supported))
         earlier = keep_matching(self._read("accepted"), releases, "source")
         judged = materialize(_with_faults(releases.where("reason IS NULL"), earlier, files))
-        accepted = judged.where("reason IS NULL").select(*earlier.columns)
+        good = judged.where("reason IS NULL")
+        accepted = good.select(*earlier.columns)
 
+        newest = earlier.union(accepted).groupBy(*SLOT).agg(F.max("tag").alias("tag"))
         needed = materialize(
-            _newest(earlier.union(accepted))
+            good.join(newest, [*SLOT, "tag"], "left_semi")
+            .select(*_VERSION, "path", "columns")
             .join(self._read("stored"), _VERSION, "left_anti")
-            .select(*_VERSION, "path")
+            .dropDuplicates(SLOT)
         )
         # Sorting keeps a table's rows together, so that reading one table skips the others.
         contents = files.fetch(needed).sortWithinPartitions("table_name", "source", "season_key")
@@ -115,7 +125,7 @@ class IngestStore:
         self.journal.commit(
             append={
                 "accepted": accepted,
-                "stored": needed.select(*_VERSION),
+                "stored": needed.drop("path"),
                 "rows": read_cells(contents, _VERSION),
                 "rejected": rejected.select(*RELEASE, "table_name", "season_key", "reason"),
             },
@@ -149,21 +159,10 @@ def _with_faults(releases: DataFrame, accepted: DataFrame, files: Files) -> Data
     known = materialize(accepted.select(*_FILE).distinct()).withColumn("known", F.lit(True))
     entries = materialize(
         declared_entries(declared_tables(releases))
-        .select(*_VERSION, "tag", F.col("url").alias("path"), "layout")
+        .select(*_VERSION, "tag", F.col("url").alias("path"), "layout", "columns")
         .join(known, _FILE, "left")
     )
     checked = check_copies(files, entries.where("known IS NULL"))
     return union_all(
         [entries.where("known"), checked.select(*entries.columns, F.col("fault").alias("reason"))]
     )
-
-
-def _newest(accepted: DataFrame) -> DataFrame:
-    return (
-        accepted.groupBy(*SLOT)
-        .agg(
-            F.max(F.struct("tag", "sha256", "path")).alias("newest"),
-            F.count_distinct("sha256").alias("n_versions"),
-        )
-        .select(*SLOT, "newest.*", "n_versions")
-    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.functions.times import parse_instant
-from pressbox.releases.pointers import POINTER_SCHEMA, brings_pointer, is_good_poll
+from pressbox.releases.pointers import POINTER_SCHEMA, latest_among, with_poll_results
 from pressbox.sources.journal import UpsertTable
 from pressbox.streaming.jobs import StreamJob, first_arrivals
 
@@ -18,21 +18,13 @@ def pointer_records(polls: DataFrame, path: str) -> StreamJob:
     the pointer unchanged moves only the check time, and a failed one moves nothing. Through
     :func:`pressbox.sources.mirror.as_polls`, the result can stand in for the whole log of polls.
     """
-
-    def latest(column: str, among: str) -> Column:
-        return F.max_by(column, F.when(F.col(among), F.col("poll_id")))
-
-    facts = polls.select(
-        *("poll_id", "source", "etag", "checked_at", "body"),
-        brings_pointer().alias("is_update"),
-        is_good_poll().alias("is_good"),
-    )
-    body, checked_at = latest("body", among="is_update"), latest("checked_at", among="is_good")
+    facts = with_poll_results(polls).drop("status")
+    body, checked_at = latest_among("is_update", "body"), latest_among("is_good", "checked_at")
     updates = (
         first_arrivals(facts, "poll_id")
         .groupBy("source")
         .agg(
-            latest("etag", among="is_update").alias("etag"),
+            latest_among("is_update", "etag").alias("etag"),
             F.from_json(body, POINTER_SCHEMA)["latest"].alias("latest_tag"),
             parse_instant(checked_at).alias("last_checked"),
             F.count_if("is_update").alias("n_updates"),

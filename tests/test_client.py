@@ -22,7 +22,7 @@ from pressbox.errors import (
 )
 from pressbox.releases import availability
 from pressbox.sources.mirror import Files
-from tests.support.frames import assert_rows, rows_of
+from tests.support.frames import assert_rows, frame, rows_of
 from tests.support.publisher import DOWNLOADS, START, Publisher, batting
 
 OLD, NEW = "east-a-2026-01-01", "east-a-2026-02-01"
@@ -173,6 +173,18 @@ def test_offline_loads_never_ask_the_publisher(spark, publisher):
     assert client.base.files.asked_publisher() == []
 
 
+def test_a_failed_check_keeps_the_old_pointer_and_says_so(spark, publisher):
+    mirror = publisher.mirror(spark)
+    failed_poll = frame(spark, mirror.polls.schema, [(99, "east-a", None, 503)])
+    client = ReleaseClient(replace(mirror, polls=mirror.polls.union(failed_poll)))
+    with pytest.warns(StaleDataWarning, match="last check"):
+        assert client.source("east-a").version() == NEW
+    strict = replace(client, strict=True).source("east-a")
+    assert strict.version("2025") == NEW
+    with pytest.raises(StaleDataError, match="last check"):
+        strict.version()
+
+
 def test_pins_choose_the_release(spark, publisher):
     publisher.release("east-a-2026-02-01-2", {}, version="2024", withdrawn=True)
     publisher.release("east-a-2026-02-15", {}, withdrawn=True)

@@ -14,7 +14,6 @@ from pyspark.sql.types import DataType
 from pressbox.errors import PressboxError
 from pressbox.functions.text import describe_seasons, parent_path, whole_number
 from pressbox.functions.times import date_from_digits, parse_instant
-from pressbox.releases.loading import common_type
 from pressbox.releases.pointers import is_readable, staleness
 from pressbox.sources import payloads, schemas
 from pressbox.workspace import new_folder, shared_folder
@@ -124,7 +123,7 @@ def test_large_empty_and_mismatched_files_are_decoded_whole(spark):
 
 
 def test_differing_types_are_widened():
-    found = map(common_type, [["Int8", "Int32"], ["Date"], ["Int8", "Date"], ["Other"]])
+    found = map(schemas.common_type, [["Int8", "Int32"], ["Date"], ["Int8", "Date"], ["Other"]])
     assert [kind.simpleString() for kind in found] == ["int", "date", "string", "string"]
 
 

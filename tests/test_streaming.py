@@ -6,7 +6,6 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import StructType
 
 from pressbox.plans import streams
 from pressbox.plans.sql import equivalent_sql
@@ -102,7 +101,7 @@ def test_ingest_stores_each_good_version_once_and_records_the_rest(spark, tmp_pa
         return store.job(stream, mirror.polls, mirror.files).catch_up()
 
     take(2)
-    summary = take(1, 2, 3, 4, 5, 6, 7).select("season_key", "tag", "n_rows", "n_versions")
+    summary = take(1, 2, 3, 3, 4, 5, 6, 7).select("season_key", "tag", "n_rows", "n_versions")
     expected = [("2023", "04", 2, 1), ("2024", "03", 1, 3), ("2025", "04", 0, 1)]
     assert_rows(summary, [(key, f"s-2026-{month}-01", *rest) for key, month, *rest in expected])
     assert_rows(
@@ -117,5 +116,6 @@ def test_ingest_stores_each_good_version_once_and_records_the_rest(spark, tmp_pa
     assert store.journal.read("rows").count() == 4
     store.compact()
     assert store.journal.read("rows").count() == 3
-    typed = store.rows("batting", StructType().add("b_hr", "byte"))
+    typed = store.rows("batting").select("source", "season_key", "b_hr")
+    assert typed.dtypes[-1] == ("b_hr", "tinyint")
     assert_rows(typed, [("s", "2023", 9), ("s", "2023", 9), ("s", "2024", 3)])

@@ -7,6 +7,8 @@ checkpointed, and a lost executor costs at most that step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +17,24 @@ from pressbox.operators.reshaping import rows_from, union_all
 from pressbox.workspace import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Label every ``node`` of a two-column edge table with one node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the
     neighbour, or itself, that hashes lowest, until no edge is left. Each step removes a constant
-    share of the nodes, so even a long chain needs only logarithmically many steps.
+    share of the nodes, so even a long chain needs only logarithmically many steps. ``keep``
+    saves each step's result.
     """
-    edges = materialize(_both_ways(edges))
+    edges = keep(_both_ways(edges))
     merges = []
     while (size := measure(edges)).rows:
         # There are no more nodes than edges, so the edges' size bounds all that is derived below.
-        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        leaders = keep(_lowest_neighbours(edges, seed=len(merges)))
         merges.append((leaders, size))
         side = sized_hint(leaders, size)
-        edges = materialize(
+        edges = keep(
             edges.join(side, "node")
             .join(side.toDF("other", "across"), "other")
             .where("component <> across")

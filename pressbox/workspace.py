@@ -39,9 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """An unused path in the given folder, by default the shared one."""
+    return f"{str(within or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,6 +50,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str = "table") -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table.
+
+    Later steps then read only the columns that they need, in tasks that suit the table's size,
+    and Spark knows that size when it chooses a join.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from pressbox.llm import jobs
 from pressbox.llm.decontamination import drop_leaks
-from pressbox.llm.frames import boxed, stored, unboxed
+from pressbox.llm.frames import boxed, unboxed
 from pressbox.llm.near_duplicates import NearDuplicates
 from pressbox.llm.packing import pack_pieces
 from pressbox.llm.secret_scan import SecretLedger, redacted
 from pressbox.llm.toxicity import score_toxicity
-from pressbox.workspace import new_folder
+from pressbox.workspace import new_folder, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

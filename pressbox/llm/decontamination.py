@@ -21,8 +21,7 @@ from pressbox.llm.frames import (
 )
 from pressbox.llm.tasks import alignment
 from pressbox.llm.tasks.alignment import MATCH, SCREEN_BITS
-from pressbox.operators.joins import broadcast_if_small
-from pressbox.workspace import materialize
+from pressbox.workspace import stored
 
 # An n-gram is rare if at most so many texts have it, or at most this share of all documents.
 RARE_TEXTS, RARE_SHARE = 20, 1e-5
@@ -59,7 +58,7 @@ def drop_leaks(
     """The rows of ``docs``, unchanged, in which :func:`find_leaks` finds no item."""
     leaked = _matches(docs, benchmark, seed_words, min_similarity).select(*DOCUMENT_KEY).distinct()
     rows = boxed(docs, *document_key())
-    return unboxed(join_documents(rows, broadcast_if_small(leaked), "left_anti"))
+    return unboxed(join_documents(rows, stored(leaked), "left_anti"))
 
 
 def _matches(
@@ -71,11 +70,11 @@ def _matches(
     grams = items.select("item", F.posexplode("seeds").alias("offset", "seed"))
     hits = _hits(docs, grams, seed_words)
     seeds = _rare_seeds(grams, hits, max(RARE_TEXTS, RARE_SHARE * docs.count()))
-    candidates = materialize(
-        hits.join(broadcast_if_small(seeds), "seed")
+    candidates = stored(
+        hits.join(stored(seeds), "seed")
         .groupBy(*DOCUMENT_KEY, "item")
         .agg(F.collect_set(F.col("position") - F.col("offset")).alias("origins"))
-        .join(broadcast_if_small(items.drop("seeds")), "item")
+        .join(items.drop("seeds"), "item")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("item_id", "words", "needs", "origins")).alias("candidates"))
     )
@@ -100,7 +99,7 @@ def _items(benchmark: DataFrame, seed_words: int, min_similarity: float) -> Data
     texts = benchmark.select("item_id", "text").distinct()
     length = F.size("words")
     share = F.greatest(length * min_similarity, F.lit(FEWEST_WORDS))
-    return materialize(
+    return stored(
         annotate(texts, describe, "words array<long>, seeds array<long>").select(
             F.monotonically_increasing_id().alias("item"),
             "item_id",
@@ -121,7 +120,7 @@ def _hits(docs: DataFrame, grams: DataFrame, seed_words: int) -> DataFrame:
     cells, bits = (column.to_numpy() for column in screen.columns)
     scan = partial(alignment.screened_seeds, seed_words=seed_words, cells=cells, bits=bits)
     schema = "doc_id long, variant long, seed long, position long"
-    return materialize(keyed_texts(docs).mapInArrow(scan, schema))
+    return stored(keyed_texts(docs).mapInArrow(scan, schema))
 
 
 def _rare_seeds(grams: DataFrame, hits: DataFrame, rare_texts: float) -> DataFrame:

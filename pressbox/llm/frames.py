@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pressbox.llm.tasks.words import text_blocks
 from pressbox.operators.joins import sieve
-from pressbox.workspace import new_folder
 
 # With the id, a hash of the text tells documents apart, also where ids repeat or are null.
 DOCUMENT_KEY = ("doc_id", "variant")
@@ -85,11 +84,3 @@ def annotate(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], schema: s
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` written to the shared folder and read back; unlike a checkpoint, by column."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

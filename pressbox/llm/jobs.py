@@ -26,7 +26,7 @@ from pressbox.llm.text_statistics import COUNTS, measure_texts
 from pressbox.llm.token_counts import count_tokens
 from pressbox.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from pressbox.sources.readers import table_path
-from pressbox.workspace import materialize, new_folder
+from pressbox.workspace import new_folder, stored
 
 SHARDS = 24
 TOKEN_LIMIT = 512
@@ -131,7 +131,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by cutoffs that lose at most 5 % of the good ones in any language."""
     docs = read(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    measured = materialize(measure_texts(docs).drop("text"))
+    measured = stored(measure_texts(docs).drop("text"))
     calibration = calibrate(measured, read(spark, data_dir, "labels"), stratum="lang")
     judged = apply_cutoffs(measured, calibration, stratum="lang")
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")

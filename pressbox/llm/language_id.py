@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pressbox.errors import RequestError
 from pressbox.llm.frames import annotate, whole_text
 from pressbox.llm.tasks.compression import LanguageGuesser, normalized
-from pressbox.workspace import materialize
+from pressbox.workspace import stored
 
 # Every task holds all dictionaries and tries each on each text.
 MAX_LANGUAGES = 512
@@ -30,7 +30,7 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 2**17) -> di
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     digest = F.xxhash64("text")
-    languages = materialize(texts.groupBy("lang").agg(F.approx_count_distinct(digest).alias("n")))
+    languages = stored(texts.groupBy("lang").agg(F.approx_count_distinct(digest).alias("n")))
     n_languages = languages.count()
     if n_languages > MAX_LANGUAGES:
         raise RequestError(f"There are {n_languages} languages; {MAX_LANGUAGES} can be compared.")

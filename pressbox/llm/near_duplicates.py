@@ -19,7 +19,6 @@ from pressbox.llm.frames import (
     boxed,
     document_key,
     keyed_texts,
-    stored,
     texts_of,
     unboxed,
 )
@@ -27,7 +26,7 @@ from pressbox.llm.tasks import minhash
 from pressbox.llm.tiles import spanning_links
 from pressbox.operators.graphs import connected_components
 from pressbox.operators.joins import broadcast_if_small, join_matching
-from pressbox.workspace import materialize
+from pressbox.workspace import materialize, stored
 
 # In a tile, each set counts as this many shingles more than it has.
 _SET_WEIGHT = 512

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
-from pressbox.llm.frames import boxed, stored, unboxed, whole_text
+from pressbox.llm.frames import boxed, unboxed, whole_text
 from pressbox.llm.tasks.bins import pack_group
 from pressbox.llm.tasks.pieces import PieceCutter
+from pressbox.workspace import stored
 
 _GROUP_SHIFT = 32
 
@@ -26,8 +27,9 @@ def cut_pieces(
     full. A null or empty text is the end id alone, and each of repeated rows has its own pieces.
 
     ``tokenizer_file`` is the tokenizers library's JSON, and travels with the tasks. If that
-    tokenizer drops white space and never looks across it, ``by_word`` gives the same ids several
-    times faster, by encoding each distinct word once.
+    tokenizer ignores case, drops white space and keeps letters apart from punctuation, as those
+    with word-end tokens do, ``by_word`` gives the same ids many times faster, by encoding each
+    distinct word once.
     """
     if capacity < 1:
         raise RequestError("A sequence must hold at least one token.")
@@ -48,7 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384) -> D
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     items = stored(boxed(pieces, length, F.monotonically_increasing_id().alias("item")), "pieces")
-    count, misfits = items.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
+    fits = F.col("length").between(0, capacity)
+    count, misfits = items.agg(F.count("*"), F.count_if(~fits)).first()
     if misfits:
         raise RequestError(f"{misfits} lengths do not lie between 0 and {capacity}.")
 
@@ -56,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384) -> D
         return pack_group(group, capacity)
 
     groups = max(-(-count // group_size), 1)
-    schema = items.select("row").schema.add("group", "long").add("bin", "long").add("offset", "long")
+    schema = items.selectExpr("row", "0L AS group", "0L AS bin", "0L AS offset").schema.toNullable()
     placed = (
         items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups)))
         .groupBy("group")

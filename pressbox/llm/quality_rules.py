@@ -14,7 +14,7 @@ from pressbox.errors import RequestError
 from pressbox.llm.distributions import binomial_cdf
 from pressbox.llm.frames import boxed, unboxed
 from pressbox.operators.joins import broadcast_if_small
-from pressbox.workspace import materialize
+from pressbox.workspace import stored
 
 # Proposed cutoffs are multiples of one over this.
 GRID = 200
@@ -44,12 +44,12 @@ def calibrate(
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise RequestError("max_false_rejection and confidence must lie between 0 and 1.")
-    examples = materialize(_examples(measured, labels, stratum))
+    examples = stored(_examples(measured, labels, stratum))
     proposes = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     ladder = _ladder(_propose(examples.where(proposes)))
 
     rejections = [F.count_if(F.size(_exceeded(F.col("signals"), rung)) > 0) for rung in ladder]
-    holdouts = materialize(
+    holdouts = stored(
         examples.where(~proposes & F.col("good"))
         .groupBy("stratum")
         .agg(F.count("*").alias("n_good"), F.array(*rejections).alias("rejections"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
 from pressbox.llm.frames import boxed, let, unboxed, whole_text
-from pressbox.operators.joins import broadcast_if_small, join_matching
+from pressbox.operators.joins import join_matching
 from pressbox.sources.folders import Folder
-from pressbox.workspace import materialize
+from pressbox.workspace import stored
 
 _LEDGER_SCHEMA = "blob binary, rule string, spans array<struct<start long, end long>>"
 _FINDINGS_TYPE = "array<struct<kind string, start long, end long>>"
@@ -87,7 +87,7 @@ class SecretLedger:
         text has none, and repeated rows each get their blob's.
         """
         self._spans(self.unseen(versions)).write.mode("append").parquet(self.folder.path)
-        rows = boxed(versions, _blob()).join(broadcast_if_small(self._findings()), "blob", "left")
+        rows = boxed(versions, _blob()).join(stored(self._findings()), "blob", "left")
         return unboxed(rows, F.coalesce("findings", F.array()).alias("findings"))
 
     def entries(self) -> DataFrame:
@@ -111,7 +111,7 @@ class SecretLedger:
             )
             .where(F.col("present") & (F.size("rules") > 0))
         )
-        return join_matching(texts, materialize(due.drop("present")), "blob").dropDuplicates(["blob"])
+        return join_matching(texts, stored(due.drop("present")), "blob").dropDuplicates(["blob"])
 
     def _spans(self, unseen: DataFrame) -> DataFrame:
         """The ledger's rows for these blobs. A running sum turns distances into positions."""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
 from pressbox.llm.distributions import array_sum, multivariate_hypergeometric
-from pressbox.llm.frames import boxed, let, stored, unboxed
+from pressbox.llm.frames import boxed, let, unboxed
 from pressbox.operators.joins import broadcast_if_small
+from pressbox.workspace import stored
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _RANK_BITS = 33
@@ -43,7 +44,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         ),
         "permuted",
     )
-    sizes = permuted.groupBy("partition").agg(F.count("*").alias("size"))
+    sizes = stored(permuted.groupBy("partition").agg(F.count("*").alias("size")), "sizes")
     partitions = max(sizes.count(), 1)
     cuts = communication_matrix(sizes, partitions, shards, seed).select(
         "partition", _running_totals(F.col("quotas")).alias("cuts")

@@ -24,11 +24,11 @@ from pressbox.llm.tasks.words import (
 CUE_BYTES = (5, 6, 7)
 CUE_BITS = 22
 
-STEPS, STEP_SIZE = 400, 0.15
-# The cost of one unit of weight, in units of log-likelihood.
-SPARSITY = 0.25
-# With next to no examples, the two intercepts stay near these logits.
-PRIOR_BIAS, PRIOR_LEAK, PRIOR_STRENGTH = -9.0, -5.0, 0.05
+STEPS, STEP_SIZE = 400, 0.1
+# The logits of the two intercepts before any example is seen.
+PRIOR_BIAS, PRIOR_LEAK = -9.0, -5.0
+# One over the variance of the normal priors on the intercepts and the weights.
+PRIOR_STRENGTH = 1.0
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +58,8 @@ class ToxicityModel(NamedTuple):
         blamed = np.flatnonzero(toxic[owner] & (chance >= np.minimum(worst, threshold)[owner]))
         edges = offsets_of(pc.utf8_length(sentences).to_numpy())
         base = edges[offsets[owner[blamed]]]
-        spans = struct(start=edges[blamed] - base, end=edges[blamed + 1] - base, score=chance[blamed])
+        start, end = edges[blamed] - base, edges[blamed + 1] - base
+        spans = struct(start=start, end=end, score=chance[blamed])
         offending = lists(spans, np.searchsorted(blamed, offsets))
         return struct(score=score, toxic=toxic, offending=offending)
 
@@ -91,8 +92,12 @@ def bags(texts: pa.Array, cues: np.ndarray) -> pa.StructArray:
     )
 
 
-def fit(cues: np.ndarray, examples: pa.Table) -> ToxicityModel:
-    """Maximise the likelihood of the documents' ``label`` by Adam, keeping weights non-negative."""
+def fit(cues: np.ndarray, prior_weights: np.ndarray, examples: pa.Table) -> ToxicityModel:
+    """The most probable model given the documents' ``label``, by Adam. No weight is negative.
+
+    A toxic document usually offends in several ways, so a few cues could explain all the labels.
+    The priors keep the others from being dropped unless clean documents speak against them.
+    """
     labels = examples["label"].to_numpy()
     by_document = examples["instances"].combine_chunks()
     instances = by_document.flatten()
@@ -107,11 +112,13 @@ def fit(cues: np.ndarray, examples: pa.Table) -> ToxicityModel:
         hazard = hazard + np.bincount(owner, _softplus(logits), len(labels))
         by_hazard = np.where(labels, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[owner] * _sigmoid(logits)
-        intercepts = by_logit.sum() + by_hazard @ plain * _sigmoid(bias), by_hazard.sum() * _sigmoid(leak)
-        pull = PRIOR_STRENGTH * (values[:2] - (PRIOR_BIAS, PRIOR_LEAK))
-        return np.append(intercepts + pull, np.bincount(cue, by_logit[instance], len(cues)) + SPARSITY)
+        by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
+        by_weight = np.bincount(cue, by_logit[instance], len(cues))
+        by_value = np.append([by_bias, by_hazard.sum() * _sigmoid(leak)], by_weight)
+        return by_value + PRIOR_STRENGTH * (values - prior)
 
-    values = np.append([PRIOR_BIAS, PRIOR_LEAK], np.zeros(len(cues)))
+    prior = np.append([PRIOR_BIAS, PRIOR_LEAK], prior_weights)
+    values = prior.copy()
     mean, square = np.zeros((2, len(values)))
     for step in range(1, STEPS + 1):
         slope = gradient(values)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.llm.frames import annotate, whole_text
 from pressbox.llm.tasks import noisy_or
 from pressbox.llm.tasks.noisy_or import ToxicityModel
-from pressbox.workspace import materialize
+from pressbox.workspace import stored
 
 # A cue is offered to the model if toxic texts have it this many times as often as clean ones,
 MIN_RATE_RATIO = 4
@@ -43,17 +43,17 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = materialize(
+    examples = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max(whole_text()).alias("text"))
         .where(F.octet_length("text") <= max_example_bytes)
     )
-    cues = _telling_cues(examples, max_cues)
+    cues, priors = (column.to_numpy() for column in _telling_cues(examples, max_cues).columns)
     schema = "n_sentences long, instances array<array<int>>"
     bags = annotate(examples, partial(noisy_or.bags, cues=cues), schema).drop("text")
-    return noisy_or.fit(cues, bags.toArrow().sort_by("doc_id"))
+    return noisy_or.fit(cues, priors, bags.toArrow().sort_by("doc_id"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -67,26 +67,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     A null or empty text has the small score that the model gives for no reason. Nothing but the
     text is looked at, so equal texts have equal scores.
     """
-    schema = "score double, toxic boolean, offending array<struct<start long, end long, score double>>"
+    sentence = "struct<start long, end long, score double>"
+    schema = f"score double, toxic boolean, offending array<{sentence}>"
     return annotate(docs, partial(model.score, threshold=threshold), schema)
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    counts = materialize(
+def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Table:
+    """Each ``cue`` with a ``prior`` weight: its log rate ratio, shrunk where evidence is slight."""
+    counts = stored(
         examples.mapInArrow(noisy_or.count_cues, "cue long, clean int, toxic int")
         .groupBy("cue")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
-    all_clean, all_toxic = ((n or 0) + 1 for n in counts.agg(F.sum("clean"), F.sum("toxic")).first())
+    totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    all_clean, all_toxic = ((count or 0) + 1 for count in totals)
     clean, toxic = F.col("clean"), F.col("toxic")
+    ratio = ((toxic + 0.5) / all_toxic) / ((clean + 0.5) / all_clean)
     rate = (clean + toxic) / (all_clean + all_toxic)
     evidence = toxic * F.log(toxic / all_toxic / rate) + F.coalesce(
         clean * F.log(clean / all_clean / rate), F.lit(0)
     )
-    best = (
-        counts.where(toxic / all_toxic >= MIN_RATE_RATIO * clean / all_clean)
-        .where(evidence >= MIN_EVIDENCE)
+    return (
+        counts.where((ratio >= MIN_RATE_RATIO) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
         .limit(max_cues)
+        .select("cue", (F.log(ratio) * (1 - MIN_EVIDENCE / evidence)).alias("prior"))
+        .toArrow()
+        .sort_by("cue")
     )
-    return np.sort(best.toArrow()["cue"].to_numpy())

@@ -11,7 +11,7 @@ from pressbox.analytics.records import distinct_plays
 from pressbox.functions.baseball import ends_appearance, is_regular
 from pressbox.functions.numbers import clamp, total
 from pressbox.models.regression import COEFFICIENT_DECIMALS, chance
-from pressbox.operators.joins import broadcast_if_small
+from pressbox.operators.joins import measure, sized_hint
 from pressbox.operators.reshaping import rows_from
 from pressbox.workspace import materialize
 
@@ -39,13 +39,15 @@ def predict_strikeouts(plays: DataFrame, season: int) -> DataFrame:
         history.where(F.col("factor") == "hands").agg(total("k"), total("n")).first()
     )
     league = (strikeouts + 1) / (appearances + 2)
-    shifts = broadcast_if_small(_shifts(history, league))
+    shifts = materialize(_shifts(history, league))
 
     scored = _appearances(plays.where(F.col("season") == season))
     log_odds = F.lit(math.log(league / (1 - league)))
     for name in _FACTORS:
         own = shifts.where(F.col("factor") == name).drop("factor").toDF(name, f"{name}_shift")
-        scored = scored.join(own, name, "left")
+        # There are nine pairs of hands at most, each of them far too hot a key for a shuffle.
+        side = F.broadcast(own) if name == "hands" else sized_hint(own, measure(own))
+        scored = scored.join(side, name, "left")
         log_odds += F.coalesce(f"{name}_shift", F.lit(0.0))
     return scored.select(
         "gid", "pn", (F.col("k") == 1).alias("struck_out"), chance(log_odds).alias("p_strikeout")

@@ -4,22 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pressbox.operators import numeric_tasks
-from pressbox.operators.joins import broadcast_if_small, measure, sized_hint
+from pressbox.operators.joins import measure, sized_hint
 from pressbox.workspace import materialize
 
-# A system with at most this many links is solved within one task, in some tens of megabytes.
-LINKS_PER_TASK = 250_000
+_NODE = ["system", "node"]
 
 
-def solve_damped(
-    links: DataFrame,
-    damping: float,
-    tolerance: float = 1e-6,
-    links_per_task: int = LINKS_PER_TASK,
-) -> DataFrame:
+def solve_damped(links: DataFrame, damping: float, tolerance: float = 1e-6) -> DataFrame:
     """Find x with ``damping * x[node] + sum(weight * (x[node] - x[other])) = sum(target)``.
 
     ``links`` has ``system``, ``node``, ``other``, a positive ``weight`` and ``target``, with each
@@ -27,64 +19,45 @@ def solve_damped(
     ``x`` within ``tolerance``: the matrix is diagonally dominant by ``damping``, so no error
     exceeds the largest residual divided by it.
 
-    Small systems are solved side by side, one per task, and the others as joins and aggregations.
+    All systems are solved as one, by joins and aggregations. Only a few sums leave the executors
+    in each iteration.
     """
-    max_residual = tolerance * damping
-
-    def solve_system(system):
-        return numeric_tasks.solve_damped(system, damping, max_residual)
-
-    def within_tasks(small: DataFrame) -> DataFrame:
-        schema = T.StructType([links.schema["system"], links.schema["node"]]).add("x", "double")
-        return small.groupBy("system").applyInArrow(solve_system, schema.toNullable())
-
-    large = broadcast_if_small(
-        links.groupBy("system").count().where(F.col("count") > links_per_task)
-    )
-    if large.isEmpty():
-        return within_tasks(links)
-    return within_tasks(links.join(large, "system", "left_anti")).unionByName(
-        _across_tasks(links.join(large, "system", "left_semi"), damping, max_residual)
-    )
-
-
-def _across_tasks(links: DataFrame, damping: float, max_residual: float) -> DataFrame:
-    """Solve all the systems as one. Only a few sums leave the executors in each iteration."""
-    node = ["system", "node"]
-    scaled = F.col("residual") / F.col("diagonal")
     state = materialize(
-        links.groupBy(*node)
+        links.groupBy(*_NODE)
         .agg(
             (F.sum("weight") + damping).alias("diagonal"),
             F.sum("target").cast("double").alias("residual"),
         )
-        .withColumns({"x": F.lit(0.0), "direction": F.lit(0.0)})
+        .withColumns({"x": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     )
-    size = measure(state.select(*node, "direction"))
-    energy = 1.0
-    while True:
-        previous_energy = energy
-        energy, largest = state.agg(
-            F.sum(F.col("residual") * scaled), F.max(F.abs("residual"))
-        ).first()
-        if largest <= max_residual:
-            return state.select(*node, "x")
-
-        turned = state.withColumn(
-            "direction", scaled + F.col("direction") * (energy / previous_energy)
-        )
-        others = turned.select("system", F.col("node").alias("other"), "direction")
+    size = measure(state.select(*_NODE, "direction"))
+    while size.rows:
+        others = state.select("system", F.col("node").alias("other"), "direction")
         pulls = (
             links.join(sized_hint(others, size), ["system", "other"])
-            .groupBy(*node)
-            .agg(F.sum(F.col("weight") * F.col("direction")).alias("pull"))
+            .groupBy(*_NODE)
+            .agg(F.expr("sum(weight * direction) AS pull"))
         )
-        image = F.col("diagonal") * F.col("direction") - F.col("pull")
-        applied = materialize(turned.join(pulls, node))
-        step = energy / applied.agg(F.sum(F.col("direction") * image)).first()[0]
-        state = applied.withColumns(
+        image = F.expr("diagonal * direction - pull")
+        state = materialize(state.join(pulls, _NODE).withColumn("image", image).drop("pull"))
+        largest, energy, curvature, overlap, image_energy = state.selectExpr(
+            "max(abs(residual))",
+            "sum(residual * residual / diagonal)",
+            "sum(direction * image)",
+            "sum(residual * image / diagonal)",
+            "sum(image * image / diagonal)",
+        ).first()
+        if largest <= tolerance * damping:
+            break
+        step = energy / curvature
+        # The next residual's energy follows from these sums, which saves a pass.
+        turn = 1 + step * (step * image_energy - 2 * overlap) / energy
+        residual = F.col("residual") - step * F.col("image")
+        state = state.withColumns(
             {
                 "x": F.col("x") + step * F.col("direction"),
-                "residual": F.col("residual") - step * image,
+                "residual": residual,
+                "direction": residual / F.col("diagonal") + turn * F.col("direction"),
             }
-        ).drop("pull")
+        )
+    return state.select(*_NODE, "x")

@@ -14,25 +14,6 @@ import pyarrow.compute as pc
 _PAIRS_AT_ONCE = 2**18
 
 
-def solve_damped(links: pa.Table, damping: float, max_residual: float) -> pa.Table:
-    """Solve one system of :func:`pressbox.operators.equations.solve_damped`."""
-    links = links.sort_by([("node", "ascending"), ("other", "ascending")])
-    nodes = links["node"].unique()
-    node, other = (pc.index_in(links[end], nodes).to_numpy() for end in ("node", "other"))
-    weight = links["weight"].to_numpy()
-    diagonal = np.bincount(node, weight) + damping
-    residual = np.bincount(node, links["target"].to_numpy())
-
-    x, direction, energy = np.zeros(len(nodes)), np.zeros(len(nodes)), 1.0
-    while np.abs(residual).max() > max_residual:
-        previous_energy, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + direction * (energy / previous_energy)
-        image = diagonal * direction - np.bincount(node, weight * direction[other])
-        step = energy / (direction @ image)
-        x, residual = x + step * direction, residual - step * image
-    return pa.table({"system": pa.repeat(links["system"][0], len(nodes)), "node": nodes, "x": x})
-
-
 def nearest_in_cell(seekers: pa.Table, residents: pa.Table, count: int) -> pa.Table:
     """For each seeking ``point``, its ``count`` nearest residents by ``distance``, then ``id``."""
     if not seekers.num_rows or not residents.num_rows:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pressbox.models import batter_profiles, home_runs, strikeouts, win_chance
 from pressbox.plans import forecasts
 from pressbox.sources.readers import read_table, read_tables
-from tests.support.frames import assert_rows, frame, query, rows_of, table
+from tests.support.frames import assert_rows, frame, physical_plan, query, rows_of, table
 
 DECIDED_PLAYS = """
     SELECT DISTINCT gid, pn, hruns > vruns AS home_won, p.season
@@ -69,6 +69,11 @@ def test_strikeout_chances_rank_and_are_calibrated(spark, sample_dir):
     assert abs(scored.p_strikeout.mean() - scored.struck_out.mean()) < 0.04
 
 
+def test_plays_are_never_shuffled_by_their_hands(spark, tiny_dir, no_broadcasts):
+    plan = physical_plan(forecasts.strikeout_model(spark, tiny_dir))
+    assert "hashpartitioning(batter" in plan and "hashpartitioning(hands" not in plan
+
+
 def test_projections_beat_last_years_rate(spark, sample_dir):
     result = forecasts.home_run_projection(spark, sample_dir)
     rates = f"""

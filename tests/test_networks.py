@@ -121,11 +121,11 @@ def test_ratings_solve_their_equations(spark, data_dir):
         assert rating == pytest.approx(100 + strengths[season, team], abs=1e-5)
 
 
-def test_a_system_too_large_for_a_task_is_solved_by_joins(spark):
+def test_systems_of_very_unequal_weights_are_solved_together(spark):
     hub = [(1, "hub", f"n{spoke}", 500 * spoke, 90 * spoke - 200) for spoke in range(1, 5)]
     links = [*hub, (1, "n1", "n2", 3, -7), (2, "a", "b", 4, 9)]
     links += [(system, other, node, n, -target) for system, node, other, n, target in links]
     schema = "system int, node string, other string, weight bigint, target bigint"
-    solved = solve_damped(frame(spark, schema, links), damping=10.0, links_per_task=2)
+    solved = solve_damped(frame(spark, schema, links), damping=10.0)
     found = {(system, node): x for system, node, x in rows_of(solved)}
     assert found == pytest.approx(dense_solution(links, damping=10), abs=1e-6)

@@ -24,16 +24,11 @@ def keys(spark, values):
     return frame(spark, "key bigint", [(value,) for value in values])
 
 
-def test_a_few_keys_reach_the_scan(spark, numbers):
-    kept = joins.keep_matching(numbers, keys(spark, [3, 3, 5, None, -1]), "key")
-    assert "PushedFilters: [In(key" in physical_plan(kept)
-    assert_rows(kept, [(3,), (5,)])
-
-
-def test_more_keys_are_broadcast(spark, numbers):
-    kept = joins.keep_matching(numbers, keys(spark, range(0, 20_000, 20)), "key")
+@pytest.mark.parametrize("values", [[3, 3, 5, None, -1], range(0, 20_000, 20)])
+def test_few_keys_and_many_are_broadcast_alike(spark, numbers, values):
+    kept = joins.keep_matching(numbers, keys(spark, values), "key")
     assert "BroadcastHashJoin" in physical_plan(kept)
-    assert kept.count() == 500
+    assert_rows(kept, [(key,) for key in set(range(10_000)).intersection(values)])
 
 
 def test_keys_beyond_the_limit_are_sieved_and_then_joined(spark, numbers, no_broadcasts):

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,9 @@ from pressbox.workspace import materialize
 
 Arguments = argparse.Namespace
 
+_MODES = ("offline", "strict", "refresh", "admissible_only")
+_CLIENT_SETTINGS = ("cache_dir", "report_dir", "ttl", *_MODES)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it is refused or a check fails."""
@@ -55,7 +59,7 @@ def _run(arguments: Arguments) -> None:
 
 def _load(arguments: Arguments) -> None:
     """Load a verified table from one source's releases, or from all."""
-    load = _client(arguments, offline=arguments.offline, strict=arguments.strict).load(
+    load = _client(arguments).load(
         arguments.table,
         arguments.seasons,
         source=arguments.source,
@@ -64,6 +68,7 @@ def _load(arguments: Arguments) -> None:
         version=arguments.version,
     )
     _deliver(load.rows(), arguments)
+    print(f"Failed sources and fallbacks are listed in {load.report}")
 
 
 def _prefetch(arguments: Arguments) -> None:
@@ -81,7 +86,7 @@ def _purge(arguments: Arguments) -> None:
 
 def _canary(arguments: Arguments) -> None:
     """Check sources from end to end, and fail if any check does."""
-    mirror = Mirror.from_tables(build_session(), arguments.data_dir).of_source(arguments.source)
+    mirror = _client(arguments).mirror(arguments.source)
     report = materialize(run_canary(mirror, CANARY_SEASON, CANARY_FIGURE))
     _deliver(report, arguments)
     require_healthy(report)
@@ -103,9 +108,17 @@ def _sync(arguments: Arguments) -> None:
     _deliver(SeasonStore(spark, arguments.store).sync(arguments.table, delivery), arguments)
 
 
-def _client(arguments: Arguments, **modes: bool) -> ReleaseClient:
-    mirror = Mirror.from_tables(build_session(), arguments.data_dir)
-    return ReleaseClient(mirror, arguments.cache_dir, **modes)
+def _client(arguments: Arguments) -> ReleaseClient:
+    given = vars(arguments)
+    settings = {name: given[name] for name in _CLIENT_SETTINGS if given.get(name) is not None}
+    spark = build_session()
+    if arguments.publisher:
+        return ReleaseClient.following(spark, arguments.data_dir, url=arguments.url, **settings)
+    return ReleaseClient(Mirror.from_tables(spark, arguments.data_dir), **settings)
+
+
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
@@ -135,15 +148,20 @@ def _parser() -> argparse.ArgumentParser:
     load, prefetch, purge = add("load", _load), add("prefetch", _prefetch), add("purge", _purge)
     for command in (load, prefetch, purge, add("canary", _canary)):
         command.add_argument("--source", help="default: all sources")
+        command.add_argument("--publisher", action="store_true", help="data_dir is a publisher's")
+        command.add_argument("--url", help="the address by which manifests know that folder")
     for command in (load, prefetch, purge):
         command.add_argument("--cache-dir", required=command is not load)
     for command in (load, prefetch):
         command.add_argument("--seasons", nargs="+")
         command.add_argument("--version", help="an upstream version or a release date")
+        command.add_argument("--ttl", type=_days, help="how many days a pointer is trusted")
+        command.add_argument("--report-dir", help="where failures and fallbacks are listed")
+        for mode in _MODES:
+            command.add_argument(f"--{mode.replace('_', '-')}", action="store_true")
     load.add_argument("table")
     load.add_argument("--columns", nargs="+")
-    for mode in ("--all-seasons", "--offline", "--strict"):
-        load.add_argument(mode, action="store_true")
+    load.add_argument("--all-seasons", action="store_true")
     prefetch.add_argument("--tables", nargs="+", help="default: all tables")
     purge.add_argument("--tag", help="default: all of the source's releases")
 

@@ -22,10 +22,6 @@ class UnsupportedReleaseError(DataUnavailableError):
     """The release has a schema version that this client cannot read."""
 
 
-class ChecksumError(DataUnavailableError):
-    """Stored bytes differ from what their manifest declares."""
-
-
 class StaleDataError(PressboxError):
     """Strict mode refused to serve anything but the release that was asked for."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.releases import audit, catalog, changes, inventory, pointers, resolution
-from pressbox.sources.mirror import Mirror, read_files, read_manifests, read_polls
+from pressbox.sources.mirror import Mirror, read_manifests, read_polls
 from pressbox.sources.specs import GAME_TABLES
 from pressbox.workspace import materialize
 
@@ -87,22 +87,22 @@ def orphan_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published and cached file's bytes against its declared checksum."""
-    return audit.checksum_report(read_manifests(spark, data_dir), read_files(spark, data_dir))
+    return audit.checksum_report(Mirror.from_tables(spark, data_dir))
 
 
 def file_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns on which a published file and its manifest disagree."""
-    return audit.schema_differences(read_manifests(spark, data_dir), read_files(spark, data_dir))
+    return audit.schema_differences(Mirror.from_tables(spark, data_dir))
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published file's row count and seasons against its manifest."""
-    return audit.row_count_report(read_manifests(spark, data_dir), read_files(spark, data_dir))
+    return audit.row_count_report(Mirror.from_tables(spark, data_dir))
 
 
 def release_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published files in which the manifest's primary key repeats or is incomplete."""
-    return audit.key_report(read_manifests(spark, data_dir), read_files(spark, data_dir))
+    return audit.key_report(Mirror.from_tables(spark, data_dir))
 
 
 def release_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:

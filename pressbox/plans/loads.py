@@ -6,25 +6,30 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pressbox.functions.baseball import counts_for_season
-from pressbox.functions.numbers import total, totals
-from pressbox.releases import availability, inventory
+from pressbox.functions.baseball import BEST_ESTIMATE, REGULAR_SEASON
+from pressbox.functions.numbers import totals
+from pressbox.plans.lookups import CLUB
+from pressbox.releases import availability, box_scores, inventory
 from pressbox.releases.canary import KnownFigure, run_canary
 from pressbox.releases.catalog import SLOT
 from pressbox.releases.client import ReleaseClient
 from pressbox.releases.register_search import find_register_rows
 from pressbox.sources.mirror import Mirror
-from pressbox.sources.schemas import BATTING, PITCHING, SEASON_BATTING, as_declared
+from pressbox.sources.payloads import read_columns
+from pressbox.sources.schemas import BATTING, PITCHING, SEASON_BATTING, declared_part
 from pressbox.workspace import new_folder
 
+# The stat rows that make up a season's totals.
+SEASON_LINES = {"gametype": REGULAR_SEASON, "stattype": BEST_ESTIMATE}
 # A player who appears in every source, and a figure of that player's that is known to be right.
 KNOWN_PLAYER = "quorlve01"
 CANARY_SEASON = 2001
 CANARY_FIGURE = KnownFigure(
     table="batting",
     counter="b_hr",
-    where={"id": KNOWN_PLAYER, "gametype": "regular", "stattype": "value"},
+    where={"id": KNOWN_PLAYER, **SEASON_LINES},
     expected=4,
 )
 
@@ -38,34 +43,32 @@ def load_season_partitions(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None
 ) -> DataFrame:
     """Regular batting lines of 2024 and 2023 from each source that can serve both seasons."""
-    columns = ["gid", "id", "team", "b_h", "b_hr"]
+    columns = declared_part(BATTING, ["gid", "id", "team", "b_h", "b_hr"])
     load = _caching_client(spark, data_dir, cache_dir).load(
-        "batting", [2024, "2023", "2024"], columns=[*columns, "gametype", "stattype"], split=True
+        "batting", [2024, "2023", "2024"], columns=columns, where=SEASON_LINES, split=True
     )
-    labels = ["source", "served_tag", "season_key"]
-    lines = load.rows(labels).where(counts_for_season())
-    return lines.select(*labels, *as_declared(columns, BATTING))
+    return load.rows(["source", "served_tag", "season_key"])
 
 
 def load_whole_file_table(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None
 ) -> DataFrame:
     """Three seasons of season-level batting from each source that publishes it as one file."""
-    columns = ["player_id", "year_id", "stint", "team_id", "lg_id", "hr"]
+    columns = declared_part(SEASON_BATTING, "player_id year_id stint team_id lg_id hr".split())
     load = _caching_client(spark, data_dir, cache_dir).load(
         "season_batting", [1850, 2001, 2024], columns=columns, split=False
     )
-    labels = ["source", "served_tag", "from_cache"]
-    return load.rows(labels).select(*labels, *as_declared(columns, SEASON_BATTING))
+    return load.rows(["source", "served_tag", "from_cache"])
 
 
 def load_pinned_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting rows and home runs per season, as each source's version 2024 had them."""
+    columns = StructType().add("b_hr", "long")
     load = ReleaseClient(Mirror.from_tables(spark, data_dir)).load(
-        "batting", all_seasons=True, columns=["b_hr"], version="2024", split=True
+        "batting", all_seasons=True, columns=columns, version="2024", split=True
     )
     season = ["source", "season_key"]
-    sums = load.rows(season).groupBy(*season).agg(total(F.col("b_hr").cast("bigint")).alias("hr"))
+    sums = load.rows(season).groupBy(*season).agg(*totals(hr="b_hr"))
     return (
         load.files()
         .join(sums, season, "left")
@@ -74,6 +77,29 @@ def load_pinned_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_team_box_scores(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
+    """The club's box scores of 2024 from each source that can serve games, batting and pitching."""
+    client = ReleaseClient(Mirror.from_tables(spark, data_dir), cache_dir)
+    return box_scores.team_box_scores(client, 2024, CLUB)
+
+
+def load_with_admissible_fallback(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
+    """Rows and home runs of each batting file, if only older, standing releases may stand in."""
+    client = replace(_caching_client(spark, data_dir, cache_dir), admissible_only=True)
+    served = client.acquire(tables=["batting", "season_batting"])
+    counter = F.array(F.when(F.col("table_name") == "batting", "b_hr").otherwise("hr"))
+    lines = read_columns(served.copies(*SLOT), SLOT, StructType().add("hr", "string"), counter)
+    sums = lines.groupBy(*SLOT).agg(*totals(hr=F.col("hr").try_cast("bigint")))
+    return served.entries.join(sums, SLOT, "left").select(
+        *(*SLOT, "tag", F.col("outcome").alias("status"), "served_tag", "n_rows"),
+        F.when(F.isnotnull("path"), F.coalesce("hr", F.lit(0))).alias("hr"),
+    )
+
+
 def load_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each source's batting of 2024 and 2023 comes from, beside the whole load's citation."""
     client = ReleaseClient(Mirror.from_tables(spark, data_dir))
@@ -126,13 +152,12 @@ def load_after_prefetch(
     """Cache the pitching of 2024, then sum each source's regular games without any publisher."""
     client = _caching_client(spark, data_dir, cache_dir)
     client.prefetch(tables=["pitching"], seasons=2024)
+    columns = declared_part(PITCHING, ["p_ipouts", "p_k"])
     load = replace(client, offline=True).load(
-        "pitching", 2024, columns=["gametype", "stattype", "p_ipouts", "p_k"], split=True
+        "pitching", 2024, columns=columns, where=SEASON_LINES, split=True
     )
     return (
         load.rows(["source", "served_tag"])
-        .where(counts_for_season())
-        .select("source", "served_tag", *as_declared(["p_ipouts", "p_k"], PITCHING))
         .groupBy("source", "served_tag")
         .agg(F.count("*").alias("n_lines"), *totals(outs="p_ipouts", strikeouts="p_k"))
     )

@@ -14,10 +14,15 @@ CLUB = "ROV"
 LAST_DECADE = range(2015, 2025)
 
 
+def _games(spark: SparkSession, data_dir: str) -> GameTables:
+    """A standing request takes whichever of its seasons the folder has."""
+    return GameTables.at(spark, data_dir, check_seasons=False)
+
+
 def plays_for_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play of the club's regular games in 2024, whether it bats or pitches."""
     columns = ["event", "gid", "pn", "batter", "pitcher", "hr"]
-    return GameTables.at(spark, data_dir).plays(2024, team=CLUB, columns=columns)
+    return _games(spark, data_dir).plays(2024, team=CLUB, columns=columns)
 
 
 def plays_by_game_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +30,7 @@ def plays_by_game_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids switch the regular-season default off, but a game type that is given still applies.
     """
-    games = GameTables.at(spark, data_dir)
+    games = _games(spark, data_dir)
     firsts = games.load("plays", all_seasons=True).groupBy("season", "gametype").agg(F.min("gid"))
     variants = {
         "omitted": {},
@@ -44,7 +49,7 @@ def plays_by_game_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_for_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club's regular and world-series games in chosen seasons, home or away."""
-    return GameTables.at(spark, data_dir).game_info(
+    return _games(spark, data_dir).game_info(
         [1850, 2001, 2024, 2025],
         team=CLUB,
         game_type=["regular", "worldseries"],
@@ -55,12 +60,12 @@ def games_for_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club's own line for each regular game of 2023 and 2024."""
     columns = "gid team opp date inn1 inn9 lob mgr b_r b_h p_er d_e win season".split()
-    return GameTables.at(spark, data_dir).team_stats([2023, 2024], team=CLUB, columns=columns)
+    return _games(spark, data_dir).team_stats([2023, 2024], team=CLUB, columns=columns)
 
 
 def batting_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-career game logs, estimated and official, of everyone on the club's 2024 roster."""
-    games = GameTables.at(spark, data_dir)
+    games = _games(spark, data_dir)
     return games.batting(
         all_seasons=True,
         player_id=games.all_players(2024, team=CLUB, columns=["id"]),
@@ -73,13 +78,13 @@ def batting_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pitching_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postseason pitching lines from 2015 to 2024."""
     columns = "gid id team gametype p_seq p_ipouts p_h p_er p_k wp lp save season".split()
-    games = GameTables.at(spark, data_dir)
+    games = _games(spark, data_dir)
     return games.pitching(LAST_DECADE, game_type=POSTSEASON, columns=columns)
 
 
 def fielding_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club's fielding lines at positions given as a mix of numbers and abbreviations."""
-    return GameTables.at(spark, data_dir).fielding(
+    return _games(spark, data_dir).fielding(
         all_seasons=True,
         team=CLUB,
         position=["ss", 2, "Cf", "1b", 6, 12],
@@ -90,7 +95,7 @@ def fielding_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club's rosters from 2020 to 2025, with names, hands and games by position."""
     columns = "id last first bat throw g g_p g_c g_of first_g last_g season".split()
-    return GameTables.at(spark, data_dir).all_players(range(2020, 2026), team=CLUB, columns=columns)
+    return _games(spark, data_dir).all_players(range(2020, 2026), team=CLUB, columns=columns)
 
 
 def season_batting_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.analytics import (
+    aging,
+    baserunning,
     batting,
     estimates,
     fielding,
@@ -25,7 +27,8 @@ from pressbox.sources.readers import read_table, read_tables
 
 def top_home_run_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten batters with the most regular-season home runs from 2015 to 2024."""
-    return batting.home_run_leaders(GameTables.at(spark, data_dir), LAST_DECADE, count=10)
+    games = GameTables.at(spark, data_dir, check_seasons=False)
+    return batting.home_run_leaders(games, LAST_DECADE, count=10)
 
 
 def player_season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,8 @@ def totals_by_game_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting rows and home runs per season from 2015 to 2024: a quick check of a load."""
-    return batting.season_counts(GameTables.at(spark, data_dir).load("batting", LAST_DECADE))
+    games = GameTables.at(spark, data_dir, check_seasons=False)
+    return batting.season_counts(games.load("batting", LAST_DECADE))
 
 
 def official_record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +57,16 @@ def platoon_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting.splits_by_pitcher_hand(read_table(spark, data_dir, "plays"))
 
 
+def baserunning_advancement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's steals and extra bases on hits per season, against the average runner's."""
+    return baserunning.runner_advancement(read_table(spark, data_dir, "plays"))
+
+
+def batting_aging_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rates of hits, home runs, walks and strikeouts change with age."""
+    return aging.aging_curves(*read_tables(spark, data_dir, "season_batting", "people"))
+
+
 def hitting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's longest run of games with a hit in each season."""
     return streaks.longest_streaks(read_table(spark, data_dir, "batting"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.sources import schemas
-from pressbox.sources.mirror import FileTable, read_files, read_polls
+from pressbox.sources.files import FileTable
+from pressbox.sources.mirror import read_files, read_polls
 from pressbox.sources.readers import read_table, table_path
 from pressbox.streaming import games
 from pressbox.streaming.ingest import IngestStore

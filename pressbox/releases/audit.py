@@ -12,8 +12,9 @@ from pressbox.operators.reshaping import rows_from
 from pressbox.releases.catalog import all_entries
 from pressbox.releases.serving import copy_fault
 from pressbox.sources.arrow_tasks import OTHER_TYPE
-from pressbox.sources.mirror import CACHE, ORIGIN, FileTable
-from pressbox.sources.payloads import content_sha256, inspect_files, read_cells, read_columns
+from pressbox.sources.files import CACHE, ORIGIN
+from pressbox.sources.mirror import Mirror
+from pressbox.sources.payloads import checksums, inspect_files, read_cells, read_columns
 from pressbox.workspace import materialize
 
 ENTRY = ["tag", "table_name", "season_key"]
@@ -21,7 +22,7 @@ ENTRY = ["tag", "table_name", "season_key"]
 RECORD_TYPES = ("String", "Int8", "Int16", "Int32", "Date")
 
 
-def checksum_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
+def checksum_report(mirror: Mirror) -> DataFrame:
     """Per entry, whether its published copy, and a cached release's cached copy, is intact.
 
     ``status`` is ok, mismatch or missing. Each file is hashed once, where it is read.
@@ -29,24 +30,23 @@ def checksum_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
     copies = rows_from(
         [{"place": F.lit(ORIGIN), "path": "url"}, {"place": F.lit(CACHE), "path": "cache_path"}]
     )
-    hashed = files.select(
-        "path", content_sha256().alias("actual_sha256"), F.lit(True).alias("present")
+    expected = (
+        all_entries(mirror.manifests)
+        .select(*ENTRY, "cached", F.col("sha256").alias("declared_sha256"), copies)
+        .where(F.col("cached") | (F.col("place") == ORIGIN))
     )
+    hashed = checksums(mirror.files.covering(expected)).withColumn("present", F.lit(True))
     status = (
         F.when(F.col("present").isNull(), "missing")
         .when(F.col("actual_sha256") == F.col("declared_sha256"), "ok")
         .otherwise("mismatch")
     )
-    return (
-        all_entries(manifests)
-        .select(*ENTRY, "cached", F.col("sha256").alias("declared_sha256"), copies)
-        .where(F.col("cached") | (F.col("place") == ORIGIN))
-        .join(hashed, "path", "left")
-        .select(*ENTRY, "place", "declared_sha256", "actual_sha256", status.alias("status"))
+    return expected.join(hashed, "path", "left").select(
+        *ENTRY, "place", "declared_sha256", "actual_sha256", status.alias("status")
     )
 
 
-def schema_differences(manifests: DataFrame, files: DataFrame) -> DataFrame:
+def schema_differences(mirror: Mirror) -> DataFrame:
     """The columns that are missing, unexpected or retyped in intact published Parquet files."""
 
     def type_in(columns: Column) -> Column:
@@ -63,7 +63,7 @@ def schema_differences(manifests: DataFrame, files: DataFrame) -> DataFrame:
         F.col("actual_type")
     )
     return (
-        _published_copies(manifests, files)
+        _published_copies(mirror, decode=False)
         .where((copy_fault() == "columns") & actual.isNotNull())
         .withColumn("column_name", F.explode(F.array_union(declared["key"], actual["key"])))
         .withColumns({"declared_type": type_in(declared), "actual_type": type_in(actual)})
@@ -78,18 +78,18 @@ def schema_differences(manifests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def row_count_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
+def row_count_report(mirror: Mirror) -> DataFrame:
     """Per verified published file, whether its rows and seasons are the declared ones.
 
     The seasons must lie within the table's declared years, and a season file may hold no other
     season than its own. Only the season column is decoded, once per file.
     """
     verified = _verified_copies(
-        manifests, files, "season_column", "is_split", "min_year", "max_year", "declared_rows"
+        mirror, "season_column", "is_split", "min_year", "max_year", "declared_rows"
     )
     file = ["path", "season_column"]
     seasons = read_columns(
-        FileTable(files).fetch(verified.select(*file, "sha256").dropna().distinct()),
+        mirror.files.fetch(verified.select(*file).dropna().distinct()),
         file,
         T.StructType().add("season", "string"),
         names=F.array("season_column"),
@@ -112,16 +112,16 @@ def row_count_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def key_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
+def key_report(mirror: Mirror) -> DataFrame:
     """The verified published files in which the declared primary key repeats or holds a null.
 
     ``n_repeated`` counts the rows beyond the first of each key, and ``n_incomplete`` those with
     a null in it. Only key columns are decoded, once per file.
     """
-    verified = _verified_copies(manifests, files, "primary_key").where("size(primary_key) > 0")
+    verified = _verified_copies(mirror, "primary_key").where("size(primary_key) > 0")
     requests = verified.withColumn("file", F.unhex(row_digest(["path", "primary_key"])))
-    wanted = requests.select("file", "path", "sha256", "primary_key").distinct()
-    rows = read_cells(FileTable(files).fetch(wanted), ["file"], F.col("primary_key"))
+    wanted = requests.select("file", "path", "primary_key").distinct()
+    rows = read_cells(mirror.files.fetch(wanted), ["file"], F.col("primary_key"))
     findings = materialize(
         rows.groupBy("file", F.map_values("cells").alias("key"))
         .agg(F.count("*").alias("copies"))
@@ -135,11 +135,11 @@ def key_report(manifests: DataFrame, files: DataFrame) -> DataFrame:
     return requests.join(findings, "file").select(*ENTRY, "n_rows", "n_repeated", "n_incomplete")
 
 
-def _verified_copies(manifests: DataFrame, files: DataFrame, *declared: str) -> DataFrame:
-    copies = _published_copies(manifests, files).where(copy_fault().isNull())
-    return materialize(copies.select(*ENTRY, "path", "sha256", "n_rows", *declared))
+def _verified_copies(mirror: Mirror, *declared: str) -> DataFrame:
+    copies = _published_copies(mirror, decode=True).where(copy_fault().isNull())
+    return materialize(copies.select(*ENTRY, "path", "n_rows", *declared))
 
 
-def _published_copies(manifests: DataFrame, files: DataFrame) -> DataFrame:
-    entries = all_entries(manifests).withColumnRenamed("url", "path")
-    return entries.join(inspect_files(files), "path")
+def _published_copies(mirror: Mirror, decode: bool) -> DataFrame:
+    entries = all_entries(mirror.manifests).withColumnRenamed("url", "path")
+    return entries.join(inspect_files(mirror.files.covering(entries), decode), "path")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.numbers import total
 from pressbox.releases.catalog import SLOT, current_manifests, declared_entries, declared_tables
-from pressbox.releases.notices import announce_outcomes, name_files
+from pressbox.releases.notices import announce, entry_findings, name_files
 from pressbox.releases.serving import (
     CACHED,
     FALLBACK,
     OFFLINE,
     OUTAGE,
     UNAVAILABLE,
-    serve,
+    cached_copies,
     with_admissibility,
 )
 from pressbox.sources.mirror import Mirror
@@ -31,8 +31,8 @@ def offline_tables(mirror: Mirror) -> DataFrame:
     """
     cached = replace(mirror, manifests=mirror.manifests.where("cached"))
     tables = materialize(declared_tables(current_manifests(cached)))
-    served = serve(cached, declared_entries(tables), OFFLINE)
-    announce_outcomes(served)
+    served = cached_copies(cached, declared_entries(tables), OFFLINE)
+    announce([entry_findings(served)])
     table = ["source", "table_name", "tag"]
     missing = F.col("outcome") == UNAVAILABLE
     return (
@@ -57,8 +57,8 @@ def outage_plan(mirror: Mirror, strict: bool = False) -> DataFrame:
     older, supported and not withdrawn. Strict mode raises instead of warning.
     """
     tables = materialize(declared_tables(current_manifests(mirror)))
-    served = serve(mirror, declared_entries(tables), OUTAGE)
-    announce_outcomes(served, strict)
+    served = cached_copies(mirror, declared_entries(tables), OUTAGE)
+    announce([entry_findings(served)], strict)
     status = F.when(F.col("outcome") == CACHED, "current").otherwise(F.col("outcome"))
     admissible = F.when(F.col("outcome") == FALLBACK, F.col("admissible"))
     return with_admissibility(served, mirror.polls).select(

@@ -2,91 +2,112 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import join_matching
 from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import RELEASE
-from pressbox.releases.serving import FETCHED
+from pressbox.releases.serving import FETCHED, Served
+from pressbox.sources.files import CACHE, Files
+from pressbox.sources.folders import Folder
 from pressbox.sources.journal import COMMIT, Journal, latest_per_key
-from pressbox.sources.mirror import CACHE, Files, Mirror
-from pressbox.sources.payloads import content_sha256, content_size
+from pressbox.sources.mirror import Mirror
+from pressbox.sources.payloads import PARTS, copy_files, parts_at
 from pressbox.workspace import materialize
 
 _FILES = "files"
 _MANIFESTS = "manifests"
+_POLLS = "polls"
+_KEYS = {_FILES: ["path"], _MANIFESTS: ["tag"], _POLLS: ["source"]}
 
 
 class CacheStore:
-    """The files and manifests that were added to, or removed from, a mirror's cache.
+    """The pointers, manifests and files that were added to, or removed from, a mirror's cache.
 
-    Each change is one commit, so no reader sees a half-written file, and the latest change of a
-    path wins. A removal is a row without content.
+    Files are kept as they were published, and count only once a commit names them, so no reader
+    sees a half-written one. The latest change of a path wins; a removal is one without parts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.journal = Journal(spark, path)
+        self.journal = Journal(spark, path, _KEYS)
+        self.copies = Folder(spark, f"{path}/copies")
 
     def over(self, mirror: Mirror) -> Mirror:
         """The mirror as it is with this store's changes."""
+        if self.journal.folders(_POLLS):
+            polls = self.journal.read(_POLLS).drop(COMMIT)
+            mirror = replace(mirror, polls=mirror.polls.unionByName(polls))
         if self.journal.folders(_FILES):
-            mirror = replace(mirror, files=_ChangedFiles(mirror.files, self.journal.read(_FILES)))
+            mirror = replace(mirror, files=_ChangedFiles(mirror.files, self._latest(_FILES)))
         if self.journal.folders(_MANIFESTS):
-            changed = latest_per_key(self.journal.read(_MANIFESTS), ["tag"]).drop(COMMIT)
+            changed = self._latest(_MANIFESTS)
             unchanged = mirror.manifests.join(changed, "tag", "left_anti")
             mirror = replace(mirror, manifests=unchanged.unionByName(changed))
         return mirror
 
-    def keep(self, mirror: Mirror, served: DataFrame) -> None:
+    def record(self, polls: DataFrame) -> None:
+        """Store polls that delivered a pointer, and with them the time of the check."""
+        if not polls.isEmpty():
+            self.journal.commit(append={_POLLS: polls})
+
+    def keep_manifests(self, mirror: Mirror, releases: DataFrame) -> None:
+        """Store the manifests of those ``releases`` that are not ``cached`` yet."""
+        if not releases.where("NOT cached").isEmpty():
+            changes = _manifest_changes(mirror, releases, cached=True)
+            self.journal.commit(append={_MANIFESTS: changes})
+
+    def keep(self, mirror: Mirror, served: Served) -> None:
         """Store the files that were fetched for ``served`` and the manifests that declare them.
 
         Season files with one checksum are stored once per source. A damaged copy at the same
         path is thereby replaced.
         """
         was_fetched = F.col("outcome") == FETCHED
-        new_files, new_manifests = served.agg(
+        new_files, new_manifests = served.entries.agg(
             F.bool_or(was_fetched), F.bool_or(~F.col("cached"))
         ).first()
         changes = {}
         if new_files:
-            wanted = (
-                served.where(was_fetched)
-                .groupBy("cache_path")
-                .agg(F.min(F.struct("path", "source", "sha256")).alias("origin"))
-                .select("cache_path", "origin.*")
+            copy = ["cache_path", "source"]
+            fetched = served.entries.where(was_fetched)
+            wanted = fetched.groupBy(*copy).agg(F.min("path").alias("path"))
+            stem = F.concat(F.lit(f"{self.copies.uri}/{uuid.uuid4().hex}/"), F.md5("cache_path"))
+            changes[_FILES] = _file_changes(
+                copy_files(served.files.fetch(wanted), copy, stem)
+                .groupBy(F.col("cache_path").alias("path"), "source")
+                .agg(F.sort_array(F.collect_list("part")).alias("parts"))
             )
-            intact = mirror.files.fetch(wanted).where(content_sha256() == F.col("sha256"))
-            changes[_FILES] = _file_changes(intact.withColumn("path", F.col("cache_path")))
         if new_manifests:
-            changes[_MANIFESTS] = _manifest_changes(mirror, served, cached=True)
+            changes[_MANIFESTS] = _manifest_changes(mirror, served.entries, cached=True)
         if changes:
             self.journal.commit(append=changes)
 
     def remove(self, mirror: Mirror, files: DataFrame, releases: DataFrame) -> None:
         """Drop files (``path``, ``source``) and the manifests of releases (``source``, ``tag``)."""
         changes = {
-            _FILES: _file_changes(files.withColumn("content", F.lit(None).cast("binary"))),
+            _FILES: _file_changes(files.withColumn("parts", F.lit(None).cast(PARTS))),
             _MANIFESTS: _manifest_changes(mirror, releases, cached=False),
         }
         if not all(rows.isEmpty() for rows in changes.values()):
             self.journal.commit(append=changes)
 
-    def compact(self) -> list[str]:
-        """Rewrite the store without removed and replaced content.
+    def unused_files(self) -> DataFrame:
+        """The ``location`` and ``n_bytes`` of each purged, replaced or abandoned copy.
 
-        Returns the folders that it no longer uses. Deleting them, which frees the space, is
-        left to whoever knows that no job still reads them.
+        Deleting them frees the space, and nothing has to be rewritten for it. That is left to
+        whoever knows that no job still reads them.
         """
-        if self.journal.folders(_FILES):
-            changes = self.journal.read(_FILES)
-            latest = changes.groupBy("path").agg(F.max(COMMIT).alias("_latest"))
-            current = join_matching(changes, materialize(latest), "path")
-            kept = current.where(F.col(COMMIT) == F.col("_latest")).select(*changes.columns)
-            self.journal.commit(replace={_FILES: kept})
-        return self.journal.unused_folders()
+        location = F.concat(F.lit(f"{self.copies.uri}/"), "path").alias("location")
+        stored = self.copies.files().select(location, "n_bytes")
+        if not self.journal.folders(_FILES):
+            return stored
+        return stored.join(self._latest(_FILES).select(F.inline("parts")), "location", "left_anti")
+
+    def _latest(self, table: str) -> DataFrame:
+        return latest_per_key(self.journal.read(table), _KEYS[table]).drop(COMMIT)
 
 
 @dataclass(frozen=True)
@@ -97,38 +118,24 @@ class _ChangedFiles(Files):
     changes: DataFrame
 
     def listing(self) -> DataFrame:
-        unchanged = self.base.listing().join(self.changes.select("path"), "path", "left_anti")
-        stored = self._latest().where(~F.col("removed")).withColumn("place", F.lit(CACHE))
-        return unchanged.unionByName(stored.select(*unchanged.columns))
+        unchanged = self.base.listing().join(self.changes, "path", "left_anti")
+        size = F.expr("aggregate(parts, 0L, (total, part) -> total + part.n_bytes)")
+        stored = self.changes.withColumns({"place": F.lit(CACHE), "n_bytes": size})
+        return unchanged.unionByName(stored.dropna(subset="parts").select(*unchanged.columns))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        latest = self._latest().select("path", F.col(COMMIT).alias("_latest"))
-        routed = materialize(requests.join(latest, "path", "left"))
-        changed = F.col("_latest").isNotNull()
-        contents = self.changes.where(~F.col("removed")).select(
-            "path", "modified_at", "content", COMMIT
-        )
-        from_store = join_matching(contents, routed.where(changed), "path")
-        return union_all(
-            [
-                self.base.fetch(routed.where(~changed).drop("_latest")),
-                from_store.where(F.col(COMMIT) == F.col("_latest")).drop(COMMIT, "_latest"),
-            ]
-        )
-
-    def _latest(self) -> DataFrame:
-        return latest_per_key(self.changes.drop("content"), ["path"])
+        routed = materialize(requests.join(self.changes.drop("source"), "path", "left"))
+        unchanged = routed.where("modified_at IS NULL").drop("modified_at", "parts")
+        present = parts_at(F.col("parts.location"))
+        stored = routed.dropna(subset="parts").withColumn("parts", present)
+        return union_all([self.base.fetch(unchanged), stored.dropna(subset="parts")])
+
+    def cache_only(self) -> Files:
+        return replace(self, base=self.base.cache_only())
 
 
 def _file_changes(files: DataFrame) -> DataFrame:
-    return files.select(
-        "path",
-        "source",
-        F.current_timestamp().alias("modified_at"),
-        content_size().alias("n_bytes"),
-        F.col("content").isNull().alias("removed"),
-        "content",
-    )
+    return files.select("path", "source", F.current_timestamp().alias("modified_at"), "parts")
 
 
 def _manifest_changes(mirror: Mirror, releases: DataFrame, cached: bool) -> DataFrame:

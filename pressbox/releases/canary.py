@@ -15,7 +15,7 @@ from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import declared_entries, declared_tables, has_split_table
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS
 from pressbox.releases.requests import choose_releases
-from pressbox.releases.serving import EMPTY_CACHE, FETCHED, UNPUBLISHED, serve, served_files
+from pressbox.releases.serving import EMPTY_CACHE, FETCHED, UNPUBLISHED, Served, serve
 from pressbox.sources.mirror import Mirror
 from pressbox.sources.payloads import read_columns
 from pressbox.workspace import materialize
@@ -52,14 +52,15 @@ def run_canary(mirror: Mirror, season: int, figure: KnownFigure) -> DataFrame:
     tables = declared_tables(
         releases.where(resolved).drop("failure").withColumn("by_season", has_split_table())
     )
-    served = serve(mirror, declared_entries(tables, [str(season)]), EMPTY_CACHE).withColumns(
+    entries = declared_entries(tables, [str(season)]).withColumns(
         {
             "is_filtered": F.col("by_season") & ~F.col("is_split"),
             "is_golden": F.col("is_split") & (F.col("table_name") == figure.table),
         }
     )
-    sums = materialize(_measure(mirror, served, season, figure))
-    measured = served.join(sums, _TABLE, "left").fillna(0, ["in_season", "figure"])
+    served = serve(mirror, entries, EMPTY_CACHE)
+    sums = materialize(_measure(served, season, figure))
+    measured = served.entries.join(sums, _TABLE, "left").fillna(0, ["in_season", "figure"])
 
     n_tables = F.when(resolved, F.coalesce(F.array_size(F.map_keys("tables")), F.lit(0)))
     sources = releases.withColumn("table_name", F.lit(""))
@@ -78,13 +79,11 @@ def require_healthy(report: DataFrame, examples: int = 20) -> None:
         raise CanaryError("\n".join([f"{failed.count()} checks failed.", *lines]))
 
 
-def _measure(mirror: Mirror, served: DataFrame, season: int, figure: KnownFigure) -> DataFrame:
+def _measure(served: Served, season: int, figure: KnownFigure) -> DataFrame:
     """Per table whose footer isn't enough: its rows in the season, and the figure's sum."""
     columns = [figure.counter, *figure.where]
-    to_decode = served.where("is_filtered OR is_golden")
-    files = served_files(mirror, to_decode, *_TABLE, "season_column")
     rows = read_columns(
-        files,
+        served.where("is_filtered OR is_golden").copies(*_TABLE, "season_column"),
         _TABLE,
         T.StructType([T.StructField(name, T.StringType()) for name in [*columns, "_season"]]),
         names=F.array_append(F.lit(columns), F.col("season_column")),

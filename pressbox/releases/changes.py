@@ -97,8 +97,7 @@ def row_changes(
     to the counters whose change they sum.
     """
     cells = F.col("cells")
-    files = mirror.files.fetch(_republished_files(mirror, table, supported))
-    rows = read_cells(files, [*_SEASON, "sign"]).select(
+    rows = read_cells(_republished_files(mirror, table, supported), [*_SEASON, "sign"]).select(
         *_SEASON,
         *(cells[name].alias(name) for name in key),
         F.unhex(row_digest(["cells"])).alias("digest"),
@@ -140,14 +139,16 @@ def _republished_files(mirror: Mirror, table: str, supported: Collection[int]) -
         .where(_file("old")["sha256"] != _file("new")["sha256"])
         .select(*_SEASON, both_sides)
     )
-    return materialize(
-        check_copies(mirror.files, republished)
+    files = mirror.files.narrowed(republished)
+    verified = materialize(
+        check_copies(files, republished)
         .where("fault IS NULL")
         .groupBy(*_SEASON)
-        .agg(F.collect_list(F.struct("sign", "path", "sha256")).alias("sides"))
+        .agg(F.collect_list(F.struct("sign", "path")).alias("sides"))
         .where(F.size("sides") == 2)
         .select(*_SEASON, F.inline("sides"))
     )
+    return files.fetch(verified)
 
 
 def _tables_side_by_side(releases: DataFrame, fields: list[str], where: Column) -> DataFrame:

@@ -2,37 +2,37 @@
 
 >>> client = ReleaseClient(Mirror.from_tables(spark, "/data/mirror"), cache_dir="/data/cache")
 >>> client.load("batting", [2023, 2024], columns=["id", "b_hr"]).rows()   # from every source
+>>> client = ReleaseClient.following(spark, "/data/published", cache_dir="/data/cache")
 >>> GameTables(client.source("house")).batting(2024, team="ROV", version="2025")
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
-from typing import ClassVar
+from datetime import UTC, datetime, timedelta
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pressbox.errors import RequestError, require_known
 from pressbox.functions import arguments
 from pressbox.functions.arguments import Seasons
-from pressbox.releases import inventory
+from pressbox.releases import inventory, pointers, requests
 from pressbox.releases.cache_store import CacheStore
 from pressbox.releases.catalog import declared_entries, declared_tables
-from pressbox.releases.loading import Load
-from pressbox.releases.notices import announce_outcomes
-from pressbox.releases.pointers import POINTER_TTL, SUPPORTED_SCHEMAS, listed_releases
-from pressbox.releases.requests import announce_choices, choose_releases, choose_table
-from pressbox.releases.serving import OFFLINE, Reach, serve
+from pressbox.releases.loading import Load, unserved_sources, with_misfits
+from pressbox.releases.notices import announce, announce_stale, entry_findings
+from pressbox.releases.pointers import POINTER_TTL, SUPPORTED_SCHEMAS
+from pressbox.releases.serving import OFFLINE, Reach, Served, serve
+from pressbox.sources.folders import Folder
 from pressbox.sources.mirror import Mirror
 from pressbox.sources.readers import Reading, TableRequest
 from pressbox.sources.specs import GAME_TABLES, REGISTER_TABLES
 from pressbox.workspace import materialize
 
-# An error about an unknown table offers at most this many known ones.
-_MAX_SUGGESTIONS = 200
 _KNOWN_TABLES = {**REGISTER_TABLES, **GAME_TABLES}
 
 
@@ -40,12 +40,15 @@ _KNOWN_TABLES = {**REGISTER_TABLES, **GAME_TABLES}
 class ReleaseClient:
     """Loads verified tables from one source or from all of them, and looks after the cache.
 
-    cache_dir: where fetched files are kept and purges recorded. Without it nothing is written.
-    offline: use cached manifests and files only.
+    cache_dir: where pointers, manifests and fetched files are kept, and purges recorded.
+    offline: use only what is cached, and touch no publisher.
     strict: raise where a warning would announce a fallback, an outdated release or a failure.
     admissible_only: fall back only to older, supported releases that were not withdrawn.
     supported: the schema versions that the caller can read.
-    ttl: how long a pointer is trusted after a check.
+    ttl: how long a pointer is trusted before the publisher's folder is checked again.
+    refresh: check at once, however recent the last check is.
+    now: the time that counts as the present; by default the clock's.
+    report_dir: where the reports of failures and fallbacks go; by default the shared folder.
     """
 
     base: Mirror
@@ -55,15 +58,47 @@ class ReleaseClient:
     admissible_only: bool = False
     supported: Collection[int] = SUPPORTED_SCHEMAS
     ttl: timedelta = POINTER_TTL
+    refresh: bool = False
+    now: datetime | None = None
+    report_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.ttl <= timedelta(0):
             raise RequestError(f"A pointer must be trusted for some time, not for {self.ttl}.")
 
+    @classmethod
+    def following(
+        cls,
+        spark: SparkSession,
+        publisher_dir: str,
+        cache_dir: str | None = None,
+        url: str | None = None,
+        **settings: Any,
+    ) -> ReleaseClient:
+        """A client of the sources in a publisher's folder, whose cache starts empty.
+
+        ``url`` is the address by which the manifests know that folder, if it is not its own.
+        """
+        origins = {url or Folder(spark, publisher_dir).uri: publisher_dir}
+        return cls(Mirror.from_folders(spark, None, origins), cache_dir, **settings)
+
     def mirror(self, source: str | None = None) -> Mirror:
-        """The mirror with all that this client's cache has gained and lost."""
-        mirror = self.base if self.cache_dir is None else self.store().over(self.base)
-        return mirror.of_source(source)
+        """The mirror with this client's cache and, when online, with what is published by now.
+
+        Pointers that are absent or due are read from the publishers' folders, and then cached.
+        """
+        mirror = self._cached()
+        if self.offline or not mirror.publishers:
+            return mirror.of_source(source)
+        mirror = mirror.with_published_manifests().of_source(source)
+        published = mirror.published_pointers()
+        if source is not None:
+            published = published.where(F.col("source") == source)
+        now, ttl = self.now or datetime.now(UTC), None if self.refresh else self.ttl
+        polls = materialize(pointers.poll_due(mirror.polls, published, now, ttl))
+        if self.cache_dir is not None:
+            self.store().record(polls.where(pointers.is_readable()))
+        return replace(mirror, polls=mirror.polls.unionByName(polls))
 
     def store(self) -> CacheStore:
         """The writable cache."""
@@ -76,8 +111,12 @@ class ReleaseClient:
         return SourceReader(self, name)
 
     def releases(self, source: str | None = None, version: str | None = None) -> DataFrame:
-        """Each source's chosen release with its parsed manifest, or why it has none."""
-        return choose_releases(self.mirror(source), version, self.supported, self.offline)
+        """Each source's release with its parsed manifest, now cached, or why it has none."""
+        mirror = self.mirror(source)
+        releases = materialize(self._choose(mirror, version))
+        if self.cache_dir is not None:
+            self.store().keep_manifests(mirror, _usable(releases))
+        return releases
 
     def load(
         self,
@@ -86,62 +125,104 @@ class ReleaseClient:
         *,
         source: str | None = None,
         all_seasons: bool = False,
-        columns: Iterable[str] | None = None,
+        columns: Iterable[str] | StructType | None = None,
+        where: Mapping[str, Any] | None = None,
         version: str | None = None,
         split: bool | None = None,
     ) -> Load:
         """Resolve, verify and if need be fetch a table; rows are decoded only when they are used.
 
         With a ``source``, anything that keeps it from being served is an error. Without one, the
-        table is loaded from all sources that can serve it and the rest are reported. ``version``
-        pins an upstream version or a release date. ``split`` limits the load to sources that
-        publish the table by season (True) or as a whole file (False).
+        table is loaded from all sources that can serve it and the rest are reported.
+
+        columns: names, or a schema; a source with a value that the schema cannot hold then fails.
+        where: for some columns, the value or values to keep.
+        version: an upstream version or a release date to pin.
+        split: only sources that publish the table by season (True) or as a whole file (False).
         """
-        keys = arguments.season_keys(seasons, all_seasons)
-        spec = _KNOWN_TABLES.get(table)
-        request = TableRequest(table, spec, keys, all_seasons, arguments.column_names(columns))
-        if split:
-            arguments.require_seasons(table, keys, all_seasons)
-        if spec and spec.season_column is None and keys is not None:
-            raise RequestError(f"{table} has no season column, so it takes no seasons.")
-
-        releases = self.releases(source, version)
-        _refuse_unknown(releases, [table])
-        chosen = materialize(choose_table(releases, request, split))
-        announce_choices(chosen, source, self.strict)
+        schema = columns if isinstance(columns, StructType) else None
+        request = TableRequest(
+            table,
+            _KNOWN_TABLES.get(table),
+            arguments.season_keys(seasons, all_seasons),
+            all_seasons,
+            arguments.column_names(columns if schema is None else schema.names),
+            filters=[([name], arguments.one_or_many(kept)) for name, kept in (where or {}).items()],
+            schema=schema,
+            split=split,
+        )
+        return self.load_together([request], source, version)[table]
+
+    def load_together(
+        self, wanted: Sequence[TableRequest], source: str | None = None, version: str | None = None
+    ) -> dict[str, Load]:
+        """Load different tables from one release of each source, which serves all or none."""
+        for request in wanted:
+            requests.require_sound(request)
         mirror = self.mirror(source)
-        entries = declared_entries(_usable(chosen), keys)
-        return Load(mirror, request, chosen, self._acquire(mirror, entries, source is not None))
+        releases = self._choose(mirror, version)
+        _refuse_unknown(releases, [r.table for r in wanted if r.table not in _KNOWN_TABLES])
+        chosen = materialize(requests.choose_tables(releases, wanted))
+        if source is not None:
+            requests.require_served(chosen, source)
+        elif any(r.seasons is None and not r.all_seasons and r.split is None for r in wanted):
+            requests.raise_first(requests.failures_of(chosen), requests.SEASONS_REQUIRED)
 
-    def prefetch(
+        entries = requests.requested_entries(_usable(chosen), wanted)
+        served = with_misfits(self._serve(mirror, entries), wanted)
+        unserved = unserved_sources(served.entries)
+        if source is not None:
+            requests.raise_first(unserved)
+        report = self._announce(chosen, served, requests.as_findings(unserved))
+        return {request.table: Load(request, chosen, served, report, source) for request in wanted}
+
+    def acquire(
         self,
         source: str | None = None,
         tables: Iterable[str] | None = None,
         version: str | None = None,
         seasons: Seasons | None = None,
-    ) -> DataFrame:
-        """Copy tables (none given: all) into the cache, so that later loads need no publisher.
+    ) -> Served:
+        """Find, and if need be fetch, a verified copy of each entry of some tables (none: all).
 
-        ``seasons`` narrows split tables only. Returns each entry with its ``outcome``; one file's
-        failure doesn't stop the others, and a rerun fetches nothing that is already stored.
+        ``seasons`` narrows split tables only. Each entry is judged alone, so one file's failure
+        doesn't stop the others.
         """
-        self.store()
         keys = arguments.season_keys(seasons)
         names = [] if tables is None else arguments.one_or_many(tables)
-        releases = materialize(self.releases(source, version))
-        announce_choices(releases, source, self.strict)
+        mirror = self.mirror(source)
+        releases = materialize(self._choose(mirror, version))
+        if source is not None:
+            requests.require_served(releases, source)
         declared = declared_tables(_usable(releases))
         if names:
-            _refuse_unknown(releases, names, must_be_declared=source is not None)
+            _refuse_unknown(releases, [n for n in names if source or n not in _KNOWN_TABLES])
             declared = declared.where(F.col("table_name").isin(names))
-        return self._acquire(self.mirror(source), declared_entries(declared, keys), required=False)
+        served = self._serve(mirror, declared_entries(declared, keys))
+        self._announce(releases, served)
+        return served
+
+    def prefetch(
+        self,
+        source: str | None = None,
+        tables: Iterable[str] | None = None,
+        version: str | None = None,
+        seasons: Seasons | None = None,
+    ) -> DataFrame:
+        """Copy tables into the cache as :meth:`acquire` does, so that loads need no publisher.
+
+        Returns each entry with its ``outcome``. A rerun fetches nothing that is already stored.
+        """
+        self.store()
+        return self.acquire(source, tables, version, seasons).entries
 
     def purge(self, source: str | None = None, tag: str | None = None) -> DataFrame:
         """Drop one release, one source or everything from the cache; see :meth:`purge_releases`."""
         if source is None and tag is not None:
             raise RequestError("Name the source whose release is to be purged.")
-        mirror = self.mirror()
-        sources = mirror.manifests.select("source").union(mirror.files.listing().select("source"))
+        mirror = self._cached()
+        files = mirror.files.cache_only().listing()
+        sources = mirror.manifests.select("source").union(files.select("source"))
         if source is not None:
             sources = sources.where(F.col("source") == source)
         return self.purge_releases(sources.distinct().withColumn("tag", F.lit(tag).cast("string")))
@@ -152,27 +233,36 @@ class ReleaseClient:
         Returns what happened to each of those sources' cached files. Pointers and check times
         stay, and purging the same release again changes nothing.
         """
-        store, mirror = self.store(), self.mirror()
+        store, mirror = self.store(), self._cached()
         files, releases = map(materialize, inventory.purge_plan(mirror, targets))
         store.remove(mirror, files.where(F.col("action") != inventory.KEPT), releases)
         return files
 
     def cache_contents(self) -> DataFrame:
         """What the cache holds per source, release and table."""
-        return inventory.cache_contents(self.mirror(), self.ttl)
+        return inventory.cache_contents(self._cached(), self.ttl)
 
     def status(self) -> DataFrame:
-        """Per source, the newest cached and the newest published release."""
-        return inventory.source_overview(self.mirror())
+        """Per source, the newest cached release and the newest published one at the last check."""
+        return inventory.source_overview(self._cached())
+
+    def _cached(self) -> Mirror:
+        return self.base if self.cache_dir is None else self.store().over(self.base)
 
-    def _acquire(self, mirror: Mirror, entries: DataFrame, required: bool) -> DataFrame:
+    def _choose(self, mirror: Mirror, version: str | None) -> DataFrame:
+        return requests.choose_releases(mirror, version, self.supported, self.offline)
+
+    def _serve(self, mirror: Mirror, entries: DataFrame) -> Served:
         reach = OFFLINE if self.offline else Reach(admissible_only=self.admissible_only)
         served = serve(mirror, entries, reach, self.supported)
         if self.cache_dir is not None:
             self.store().keep(mirror, served)
-        announce_outcomes(served, self.strict, required)
         return served
 
+    def _announce(self, chosen: DataFrame, served: Served, *further: DataFrame) -> str:
+        findings = [requests.source_findings(chosen), entry_findings(served.entries), *further]
+        return announce(findings, self.strict, self.report_dir)
+
 
 @dataclass(frozen=True)
 class SourceReader:
@@ -181,7 +271,7 @@ class SourceReader:
     client: ReleaseClient
     name: str
 
-    options: ClassVar[tuple[str, ...]] = ("version", "offline")
+    options: ClassVar[tuple[str, ...]] = ("version", "offline", "refresh")
 
     def version(self, pin: str | None = None) -> str:
         """The tag that a load would use."""
@@ -193,26 +283,20 @@ class SourceReader:
 
     def releases(self) -> DataFrame:
         """Every release that the source's pointer lists."""
-        return listed_releases(self.client.mirror(self.name).polls, self.client.supported)
+        return pointers.listed_releases(self.client.mirror(self.name).polls, self.client.supported)
 
     def read(
-        self, request: TableRequest, version: str | None = None, offline: bool | None = None
+        self, request: TableRequest, version: str | None = None, **modes: bool | None
     ) -> Reading:
         """A table's verified rows and their provenance."""
-        client = self.client if offline is None else replace(self.client, offline=offline)
-        load = client.load(
-            request.table,
-            request.seasons,
-            source=self.name,
-            all_seasons=request.all_seasons,
-            columns=request.columns,
-            version=version,
-        )
+        client = replace(self.client, **{mode: on for mode, on in modes.items() if on is not None})
+        load = client.load_together([request], self.name, version)[request.table]
         return Reading(load.rows(labels=()), load.provenance())
 
     def _release(self, pin: str | None) -> DataFrame:
-        release = materialize(self.client.releases(self.name, pin))
-        announce_choices(release, self.name, self.client.strict)
+        release = self.client.releases(self.name, pin)
+        if notice := requests.require_served(release, self.name):
+            announce_stale(notice, self.client.strict)
         return release
 
 
@@ -220,16 +304,12 @@ def _usable(chosen: DataFrame) -> DataFrame:
     return chosen.where(F.col("failure").isNull()).drop("failure", "notice")
 
 
-def _refuse_unknown(releases: DataFrame, tables: list[str], must_be_declared: bool = False) -> None:
-    """Refuse tables that neither a release nor the library knows, naming some that are declared.
-
-    With ``must_be_declared``, it is not enough that the library knows a table.
-    """
-    doubtful = [name for name in tables if must_be_declared or name not in _KNOWN_TABLES]
-    if not doubtful:
+def _refuse_unknown(releases: DataFrame, tables: list[str]) -> None:
+    """Refuse tables that no release declares. Only then are the declared names gathered."""
+    if not tables:
         return
     declared = releases.select(F.explode(F.map_keys("tables")).alias("name")).distinct()
-    doubtful_first = declared.orderBy(~F.col("name").isin(doubtful), "name")
-    known = sorted(row.name for row in doubtful_first.take(len(doubtful) + _MAX_SUGGESTIONS))
-    if known:
-        require_known("table", doubtful, known)
+    if declared.where(F.col("name").isin(tables)).count() == len(set(tables)):
+        return
+    if known := sorted(row.name for row in declared.collect()):
+        require_known("table", tables, known)

@@ -22,8 +22,8 @@ from pressbox.releases.catalog import (
     parse_manifests,
 )
 from pressbox.releases.pointers import POINTER_TTL, check_times, source_states
-from pressbox.sources.mirror import CACHE, Mirror
-from pressbox.sources.payloads import content_sha256
+from pressbox.sources.mirror import Mirror
+from pressbox.sources.payloads import checksums
 from pressbox.workspace import materialize
 
 KEPT = "kept"
@@ -38,7 +38,7 @@ def cache_contents(mirror: Mirror, ttl: timedelta = POINTER_TTL) -> DataFrame:
     ``n_partitions`` is null for a whole file.
     """
     cached = mirror.manifests.where("cached")
-    sizes = materialize(mirror.files.listing().select("path", "n_bytes"))
+    sizes = materialize(mirror.files.cache_only().listing().select("path", "n_bytes"))
     folders = cached.select(*RELEASE, F.concat_ws("/", *RELEASE).alias("folder"))
     whole_files = (
         sizes.where(F.col("path").endswith(".parquet"))
@@ -81,7 +81,7 @@ def season_ranges(mirror: Mirror) -> DataFrame:
     """Per release and split table, the published and the cached seasons as compact text."""
     table = [*RELEASE, "table_name"]
     tables = declared_tables(parse_manifests(mirror.manifests)).where("is_split")
-    present = mirror.files.listing().select(F.col("path").alias("cache_path"))
+    present = mirror.files.cache_only().listing().select(F.col("path").alias("cache_path"))
     stored = (
         declared_entries(tables)
         .join(present, "cache_path", "left_semi")
@@ -111,9 +111,7 @@ def fetch_plan(mirror: Mirror) -> DataFrame:
             *SLOT, "tag", "url", "sha256", "declared_bytes", F.col("cache_path").alias("path")
         )
     )
-    copies = mirror.files.at(entries).select(
-        "path", content_sha256().alias("actual_sha256"), F.lit(True).alias("present")
-    )
+    copies = checksums(mirror.files.cache_only().at(entries)).withColumn("present", F.lit(True))
     reason = F.when(F.col("present"), "damaged").otherwise("missing")
     return (
         entries.join(copies, "path", "left")
@@ -174,7 +172,7 @@ def _objects_in_use(manifests: DataFrame) -> DataFrame:
 
 
 def _cached_files(mirror: Mirror) -> DataFrame:
-    files = mirror.files.listing().where(F.col("place") == CACHE)
+    files = mirror.files.cache_only().listing()
     return files.withColumn("object_name", _object_name())
 
 

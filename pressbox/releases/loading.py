@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressbox.errors import require_known
+from pressbox.functions.arguments import season_numbers
 from pressbox.functions.text import parent_path
-from pressbox.operators.reshaping import union_all
+from pressbox.operators.reshaping import no_rows, union_all
 from pressbox.releases.notices import name_files
-from pressbox.releases.requests import failure, failures_of
-from pressbox.releases.serving import FALLBACK, FETCHED, UNAVAILABLE, served_files
-from pressbox.sources.mirror import Mirror
-from pressbox.sources.payloads import read_columns
-from pressbox.sources.readers import TableRequest
-from pressbox.sources.schemas import merged_types
+from pressbox.releases.requests import VALUE_RANGE, failure, failures_of
+from pressbox.releases.serving import FALLBACK, FETCHED, UNAVAILABLE, UNSERVED, Served
+from pressbox.sources.folders import as_pattern
+from pressbox.sources.payloads import choice, misfits, read_columns
+from pressbox.sources.readers import TableRequest, any_among
+from pressbox.sources.schemas import as_types, manifest_schema, manifest_type, merged_types
+from pressbox.workspace import materialize
 
 LABELS = ("source", "served_tag", "season_key", "from_cache")
 
@@ -27,58 +32,51 @@ LABELS = ("source", "served_tag", "season_key", "from_cache")
 class Load:
     """One table from any number of sources. A source is served whole or not at all.
 
-    chosen: one row per source, with its release or its failure.
-    served: one row per requested entry, with the copy that serves it.
+    chosen: per source and table loaded with this one, its release or the source's failure.
+    served: their requested entries, each with the copy that serves it and any ``misfit``.
+    report: the folder of the table that lists every failed source and every fallback.
+    source: the one source that was asked for, if any.
     """
 
-    mirror: Mirror
     request: TableRequest
     chosen: DataFrame
-    served: DataFrame
+    served: Served
+    report: str
+    source: str | None = None
 
     def files(self) -> DataFrame:
-        """The served entries of the sources that lack none."""
+        """The table's served entries of the sources that lack none."""
+        usable = ~F.col("outcome").isin(*UNSERVED) & F.col("misfit").isNull()
         # A source's entries all come from one manifest, which bounds this window.
-        complete = F.bool_and(F.col("outcome") != UNAVAILABLE).over(Window.partitionBy("source"))
+        complete = F.bool_and(usable).over(Window.partitionBy("source"))
         return (
-            self.served.withColumn("complete", complete)
-            .where("complete")
-            .drop("complete")
+            self.served.entries.withColumn("complete", complete)
+            .where(F.col("complete") & self._is_own())
+            .drop("complete", "misfit")
             .withColumn("from_cache", F.col("outcome") != FETCHED)
         )
 
     def failures(self) -> DataFrame:
         """Every source that gives no rows, with its ``reason`` and a ``message``."""
-        lacking = failure(UNAVAILABLE, "%s has no verified copy of %s", "tag", name_files("keys"))
-        unserved = (
-            self.served.where(F.col("outcome") == UNAVAILABLE)
-            .groupBy("source", "tag")
-            .agg(F.collect_list("season_key").alias("keys"))
-            .withColumn("failure", lacking)
-        )
-        return failures_of(self.chosen).unionByName(failures_of(unserved))
+        return failures_of(self.chosen).unionByName(unserved_sources(self.served.entries))
 
     def rows(self, labels: Sequence[str] = LABELS) -> DataFrame:
-        """The requested columns, after the columns of :meth:`files` that ``labels`` names.
+        """The requested rows and columns, after the columns of :meth:`files` that ``labels`` names.
 
-        Only those columns are decoded. Where releases disagree on a column's type, it gets one
-        that holds all their values; where a release lacks the column, it is null.
+        One source's plain files are scanned by Spark itself, so any later filter reaches them.
+        Otherwise tasks decode the requested columns of the row groups that the request's filters
+        allow. Where releases disagree on a column's type, it gets one that holds all their values;
+        where a release lacks the column, it is null.
         """
         schema = self._schema()
-        # A season file is taken as it is; a whole file is filtered on its declared season column.
-        filtered = F.lit(self.request.seasons is not None) & ~F.col("is_split")
-        files = served_files(
-            self.mirror, self.files(), *labels, filtered.alias("_filtered"), "season_column"
-        )
-        season_column = F.when(F.col("_filtered"), F.col("season_column"))
-        rows = read_columns(
-            files,
-            [*labels, "_filtered"],
-            T.StructType([*schema, T.StructField("_season", T.StringType())]),
-            names=F.array_append(F.lit(schema.names), season_column),
-        )
-        wanted = ~F.col("_filtered") | F.col("_season").isin(self.request.seasons or [])
-        return rows.where(wanted).drop("_filtered", "_season")
+        facts = dict.fromkeys([*labels, "is_split", "season_column", "served_columns"])
+        copies = replace(self.served, entries=self.files()).copies(*facts)
+        if self.source is not None and "parts" in copies.columns:
+            # These are the entries of one manifest.
+            entries = copies.drop("content").collect()
+            if all(entry.parts for entry in entries):
+                return self._scan(entries, copies.select(*labels).schema, schema)
+        return read_columns(copies, labels, schema, choices=_choices(self.request))
 
     def provenance(self) -> DataFrame:
         """One citation per served source, with its files in request order as ``partitions``.
@@ -108,15 +106,98 @@ class Load:
             )
         )
 
+    def _is_own(self) -> Column:
+        return F.col("table_name") == self.request.table
+
     def _schema(self) -> T.StructType:
-        declared = self.chosen.where("failure IS NULL").select(
+        if self.request.schema is not None:
+            return self.request.schema
+        declared = self.chosen.where(F.isnull("failure") & self._is_own()).select(
             F.posexplode("columns").alias("position", "name", "type")
         )
-        stand_ins = self.served.where(F.col("outcome") == FALLBACK).select(
-            F.explode("served_columns").alias("name", "type")
-        )
+        fallbacks = self.served.entries.where((F.col("outcome") == FALLBACK) & self._is_own())
+        stand_ins = fallbacks.select(F.explode("served_columns").alias("name", "type"))
         types = merged_types(union_all([declared, stand_ins]))
         names = list(types) if self.request.columns is None else self.request.columns
         if types:
             require_known(f"column of {self.request.table}", names, types)
         return T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
+
+    def _scan(self, entries: list[Row], labels: T.StructType, schema: T.StructType) -> DataFrame:
+        """One Parquet scan for each set of entries that agree in their columns and labels."""
+        spark, seasons = self.chosen.sparkSession, self.request.seasons
+        alike = defaultdict(list)
+        for entry in entries:
+            key = frozenset(entry.served_columns.items()), *(entry[name] for name in labels.names)
+            alike[key].append(entry)
+
+        def scan(group: list[Row]) -> DataFrame:
+            first = group[0]
+            paths = (as_pattern(part.location) for entry in group for part in entry.parts)
+            rows = spark.read.schema(manifest_schema(first.served_columns)).parquet(*paths)
+            filters = list(self.request.filters)
+            if seasons is not None and not first.is_split:
+                is_text = first.served_columns.get(first.season_column) == "String"
+                years = seasons if is_text else season_numbers(seasons)
+                filters.append(([first.season_column], years))
+            for columns, values in filters:
+                rows = rows.where(any_among([c for c in columns if c in rows.columns], values))
+            return rows.select(
+                *(F.lit(first[f.name]).cast(f.dataType).alias(f.name) for f in labels),
+                *as_types(rows, {field.name: field.dataType for field in schema}),
+            )
+
+        nothing = no_rows(spark, T.StructType([*labels, *schema]))
+        return reduce(lambda rows, group: rows.union(scan(group)), alike.values(), nothing)
+
+
+def with_misfits(served: Served, requests: Sequence[TableRequest]) -> Served:
+    """Add ``misfit``: why an entry's rows do not fit the types that its request insists on.
+
+    Only files that declare another type for such a column are decoded for this.
+    """
+    typed = [request for request in requests if request.schema]
+    doubts = [_declares_other_types(request) for request in typed]
+    if not doubts or served.entries.where(reduce(or_, doubts)).isEmpty():
+        return replace(served, entries=served.entries.selectExpr("*", "string(NULL) AS misfit"))
+    file = ["path", "table_name"]
+    copies = (served.where(d).copies("table_name", "is_split", "season_column") for d in doubts)
+    errors = union_all(
+        misfits(files, file, request.schema, _choices(request))
+        for files, request in zip(copies, typed, strict=True)
+    )
+    first_errors = errors.groupBy(*file).agg(F.min("error").alias("misfit"))
+    return replace(served, entries=materialize(served.entries.join(first_errors, file, "left")))
+
+
+def unserved_sources(entries: DataFrame) -> DataFrame:
+    """The ``reason`` and ``message`` of each source with an entry that has no copy or a misfit."""
+    lacks, table = F.col("outcome").isin(*UNSERVED), ("table_name", "tag")
+    lacking = failure(
+        UNAVAILABLE, "%s of %s has no verified copy of %s", *table, name_files("keys")
+    )
+    unfit = failure(VALUE_RANGE, "%s of %s does not fit its types: %s", *table, "misfit")
+    return failures_of(
+        entries.where(lacks | F.col("misfit").isNotNull())
+        .groupBy("source", *table)
+        .agg(
+            F.collect_list(F.when(lacks, F.col("season_key"))).alias("keys"),
+            F.min("misfit").alias("misfit"),
+        )
+        .withColumn("failure", F.when(F.size("keys") > 0, lacking).otherwise(unfit))
+    )
+
+
+def _declares_other_types(request: TableRequest) -> Column:
+    served = F.col("served_columns")
+    differences = (served[f.name] != manifest_type(f.dataType) for f in request.schema)
+    return (F.col("table_name") == request.table) & reduce(or_, differences)
+
+
+def _choices(request: TableRequest) -> list[Column]:
+    """A season file is taken as it is; a whole file is filtered on its declared season column."""
+    choices = [choice(F.lit(list(columns)), values) for columns, values in request.filters]
+    if request.seasons is not None:
+        in_seasons = choice(F.array("season_column"), request.seasons)
+        choices.append(F.when(~F.col("is_split"), in_seasons))
+    return choices

@@ -1,11 +1,13 @@
 """Telling the caller what a job over many sources had to skip or substitute.
 
-The full account is always a DataFrame. Warnings and errors carry a summary of bounded size.
+The full account is written as a table, the *report*, with ``source``, ``table_name``,
+``season_key``, ``kind``, ``reason`` and ``message``. Warnings sum it up and name its folder.
 """
 
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,22 @@ from pressbox.errors import (
     UnservedDataWarning,
 )
 from pressbox.functions.text import describe_seasons
-from pressbox.releases.catalog import WHOLE_FILE
-from pressbox.releases.serving import FALLBACK, UNAVAILABLE
+from pressbox.operators.reshaping import union_all
+from pressbox.releases.catalog import SLOT, WHOLE_FILE
+from pressbox.releases.serving import FALLBACK, REFUSED, UNAVAILABLE
+from pressbox.workspace import new_folder
 
-MAX_WARNINGS = 100
+# A whole source gave nothing, does not publish what was asked for, or has a doubtful release.
+FAILED = "failed"
+SKIPPED = "skipped"
+DOUBTFUL = "doubtful"
+
+_REPORT = (*SLOT, "kind", "reason", "message")
+_ENTRY_TEXTS = {
+    FALLBACK: "another cached release stands in for",
+    REFUSED: "only an inadmissible release could stand in for",
+    UNAVAILABLE: "no verified copy of",
+}
 
 
 def name_files(keys: str) -> Column:
@@ -42,23 +56,44 @@ def announce_unserved(message: str, strict: bool) -> None:
     warnings.warn(message, UnservedDataWarning, stacklevel=3)
 
 
-def announce_outcomes(served: DataFrame, strict: bool = False, required: bool = False) -> None:
-    """Warn once per table about seasons that fell back, and once about those without a copy.
+def entry_findings(served: DataFrame) -> DataFrame:
+    """The report's rows for the entries that fell back or have no copy."""
+    texts = F.create_map(*(F.lit(word) for pair in _ENTRY_TEXTS.items() for word in pair))
+    details = "tag", "table_name", texts[F.col("outcome")], name_files("array(season_key)")
+    stand_in = F.concat(F.lit("It is "), "served_tag", F.lit("."))
+    return served.where(F.col("outcome").isin(*_ENTRY_TEXTS)).select(
+        *SLOT,
+        F.col("outcome").alias("kind"),
+        F.coalesce("origin_fault", "cache_fault").alias("reason"),
+        F.concat_ws(" ", F.format_string("%s %s: %s %s.", *details), stand_in).alias("message"),
+    )
+
 
-    ``strict`` makes an error of either, ``required`` only of the latter.
+def announce(findings: Iterable[DataFrame], strict: bool = False, folder: str | None = None) -> str:
+    """Write the report to a new path within ``folder`` or the shared folder, and return that path.
+
+    There is one warning for each table whose seasons fell back, were refused or have no copy, and
+    one for each reason for which sources failed. In strict mode, the first is an error.
     """
+    rows = union_all(findings)
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "report", folder)
+    absent = {name: F.lit(None).cast("string") for name in _REPORT if name not in rows.columns}
+    report = rows.withColumns(absent).select(*_REPORT)
+    report.write.parquet(path)
+
+    of_entry = F.col("kind").isin(*_ENTRY_TEXTS)
     summary = (
-        served.where(F.col("outcome").isin(FALLBACK, UNAVAILABLE))
-        .groupBy("outcome", "table_name")
-        .agg(name_files("collect_set(season_key)"), F.count("*"), F.min("source"))
-        .orderBy("outcome", "table_name")
-        .take(MAX_WARNINGS + 1)
+        spark.read.schema(report.schema)
+        .parquet(path)
+        .where(F.col("kind") != SKIPPED)
+        .groupBy("kind", F.when(of_entry, F.col("table_name")).otherwise(F.col("reason")))
+        .agg(name_files("collect_set(season_key)"), F.count("*"), F.min("message"))
     )
-    for outcome, table, seasons, n_files, source in summary[:MAX_WARNINGS]:
-        extent = f"{seasons} ({n_files} files, the first of source {source})"
-        if outcome == FALLBACK:
-            announce_stale(f"{table}: another cached release stands in for {extent}.", strict)
+    for kind, subject, seasons, count, example in sorted(summary.collect()):
+        if kind in _ENTRY_TEXTS:
+            text = f"{subject}: {_ENTRY_TEXTS[kind]} {seasons}. All such files ({count})"
         else:
-            announce_unserved(f"{table}: no verified copy of {extent}.", strict or required)
-    if len(summary) > MAX_WARNINGS:
-        announce_unserved("More tables are affected; the job's result lists them all.", strict)
+            text = f"{example} All such sources ({count})"
+        tell = announce_stale if kind in (FALLBACK, DOUBTFUL) else announce_unserved
+        tell(f"{text} are listed in {path}", strict)
+    return path

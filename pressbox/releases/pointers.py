@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.numbers import as_column, is_true
 from pressbox.functions.times import after, parse_instant
+from pressbox.sources.payloads import document_at
+from pressbox.sources.schemas import POINTER_POLLS
 
 SUPPORTED_SCHEMAS = (1,)
 # How long a pointer is trusted after a successful check.
@@ -25,6 +27,7 @@ POINTER_SCHEMA = """
 
 _NEW_BODY = 200
 _UNCHANGED = 304
+_NOT_FOUND = 404
 
 
 def is_readable(body: str = "body") -> Column:
@@ -107,6 +110,30 @@ def check_times(polls: DataFrame, ttl: timedelta = POINTER_TTL) -> DataFrame:
 
 def staleness(polls: DataFrame, now: datetime, ttl: timedelta = POINTER_TTL) -> DataFrame:
     """:func:`check_times` with ``stale``: due at ``now`` (UTC if naive), or never checked."""
-    instant = now if now.tzinfo else now.replace(tzinfo=UTC)
-    fresh = is_true(F.col("next_check") > F.lit(instant.isoformat()).cast("timestamp_ltz"))
+    fresh = is_true(F.col("next_check") > parse_instant(_as_text(now)))
     return check_times(polls, ttl).withColumn("stale", ~fresh)
+
+
+def poll_due(
+    polls: DataFrame, published: DataFrame, now: datetime, ttl: timedelta | None
+) -> DataFrame:
+    """A new poll of each source that is unknown or stale, or without a ``ttl`` of all of them.
+
+    ``published`` has the ``location`` of each ``source``'s pointer. Only those that are due are
+    opened, and the poll of a known source that has none fails.
+    """
+    known = polls.groupBy("source").agg(F.max("poll_id").alias("poll_id"))
+    due = known.join(published, "source", "full")
+    if ttl is not None:
+        due = due.join(staleness(polls, now, ttl).where("NOT stale"), "source", "left_anti")
+    answers = {
+        "poll_id": F.coalesce(F.col("poll_id") + 1, F.lit(0)),
+        "checked_at": _as_text(now),
+        "status": F.when(F.isnull("body"), _NOT_FOUND).otherwise(_NEW_BODY),
+    }
+    read = due.withColumn("body", document_at(F.col("location")))
+    return read.withColumns(answers).to(POINTER_POLLS)
+
+
+def _as_text(instant: datetime) -> Column:
+    return F.lit((instant.astimezone(UTC) if instant.tzinfo else instant).isoformat())

@@ -1,8 +1,8 @@
-"""Publishing tables of any size as immutable releases, and reading those releases back.
+"""Publishing tables of any size as immutable releases, in the form that any client reads.
 
-    <root>/<source>/pointer/0000000002.json      the greatest number is the current pointer
+    <root>/<source>/latest-0000000002.json       the greatest number is the current pointer
     <root>/<source>/<tag>/manifest.json          present only when the release is complete
-    <root>/<source>/<tag>/tables/<table>/...     Parquet, by season for a split table
+    <root>/<source>/<tag>/<table>-<run>/...      Parquet, by season for a split table
 
 A season may be far too large for one task, so an entry's ``url`` names a folder of files, and
 its ``sha256`` combines theirs. For a single file, that is the file's own SHA-256.
@@ -11,37 +11,40 @@ its ``sha256`` combines theirs. For a single file, that is the file's own SHA-25
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pressbox.errors import ChecksumError, DataUnavailableError, RequestError, require_known
-from pressbox.functions.arguments import require_seasons
-from pressbox.functions.text import combined_digest
-from pressbox.operators.reshaping import no_rows, union_labelled
+from pressbox.errors import RequestError, require_known
+from pressbox.functions.text import combined_digest, row_digest
 from pressbox.releases.catalog import WHOLE_FILE, all_entries
 from pressbox.releases.client import ReleaseClient, SourceReader
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS
 from pressbox.releases.resolution import DATE_SHAPE
-from pressbox.sources import schemas
 from pressbox.sources.folders import CommitLog, Folder
-from pressbox.sources.mirror import MANIFEST_FILE, FileTable, Mirror, as_polls
-from pressbox.sources.payloads import content_sha256
+from pressbox.sources.mirror import MANIFEST_FILE, POINTER_STEM
+from pressbox.sources.payloads import inspect_files
 from pressbox.sources.readers import Reading, TableRequest, in_seasons
-from pressbox.sources.season_store import SeasonTable, require_stored
+from pressbox.sources.schemas import manifest_type
 from pressbox.sources.specs import DECLARED_TABLES, TableSpec
 from pressbox.workspace import run_together
 
 Document = dict[str, Any]
 
+# A split table's files are divided by this copy of the season column, and so keep the original.
+_SEASON_KEY = "season_key"
+
 
 class PublishedSource:
-    """One source's releases in a folder. Accessors can read from it, with any pin."""
+    """One source's releases in a publisher's folder. Accessors can read from it, with any pin.
+
+    ``url`` is the address under which clients know ``root``, if that is not its own.
+    """
 
     options: ClassVar[tuple[str, ...]] = ("version",)
 
@@ -51,12 +54,14 @@ class PublishedSource:
         root: str,
         name: str,
         supported: tuple[int, ...] = SUPPORTED_SCHEMAS,
+        url: str | None = None,
     ):
         self.spark = spark
         self.name = name
         self.supported = supported
-        self.folder = Folder(spark, f"{root}/{name}")
-        self.pointers = CommitLog(spark, self.folder.child("pointer"))
+        self.root = Folder(spark, root)
+        self.url = (url or self.root.uri).removesuffix("/")
+        self.pointers = CommitLog(spark, self.root.child(name), f"{POINTER_STEM}-")
 
     def publish(
         self,
@@ -69,15 +74,19 @@ class PublishedSource:
     ) -> None:
         """Write the tables, then the manifest, and only then the pointer.
 
-        A stopped run can be started again with the same arguments, and does only what is left.
-        A finished release is never altered. ``terms`` holds ``license`` and ``attribution``.
+        A season or whole table with the same rows as in the release before is not written again:
+        its entry keeps that release's location and checksum, so clients keep their copies.
+
+        A stopped run can be started again, and then trusts nothing that it had written before
+        the manifest. A finished release is never altered. ``terms`` holds ``license`` and
+        ``attribution``.
         """
         if not re.fullmatch(rf"{re.escape(self.name)}-{DATE_SHAPE}(-[0-9]+)?", tag):
             raise RequestError(f"A tag of this source has the form {self.name}-YYYY-MM-DD[-N].")
         require_known("table", tables, specs)
         release = self._release(tag)
         if not release.holds(MANIFEST_FILE):
-            self._write_tables(tag, tables, specs)
+            declared = self._write_tables(tag, {specs[name]: rows for name, rows in tables.items()})
             header = {
                 "source": self.name,
                 "tag": tag,
@@ -85,10 +94,18 @@ class PublishedSource:
                 "schema_version": schema_version,
                 "built_at": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
             }
-            declared = self._declare_tables(tag, [specs[name] for name in tables])
             release.create_document(MANIFEST_FILE, {**header, **(terms or {}), "tables": declared})
         self._add_to_pointer(release.read_document(MANIFEST_FILE))
 
+    def withdraw(self, tag: str) -> None:
+        """Take a release back. Its files stay, so that work pinned to its date can be repeated."""
+        base = self.pointers.latest()
+        listed = base.state.get("releases", [])
+        require_known("release", [tag], (release["tag"] for release in listed))
+        marked = [{**r, "withdrawn": True} if r["tag"] == tag else r for r in listed]
+        if marked != listed:
+            self.pointers.advance(base, self._pointer(marked))
+
     def entries(self, tag: str) -> DataFrame:
         """A release's manifest, read back as one row per entry."""
 
@@ -96,7 +113,8 @@ class PublishedSource:
             own = F.when(F.col("is_split"), F.col("season_key").try_cast("bigint"))
             return F.coalesce(own, bound).cast("smallint").alias(bound)
 
-        return all_entries(self._manifests(tag)).select(
+        manifests = self.client().base.with_published_manifests().manifests
+        return all_entries(manifests.where(F.col("tag") == tag)).select(
             "table_name",
             "season_key",
             F.col("declared_rows").alias("n_rows"),
@@ -107,163 +125,139 @@ class PublishedSource:
             F.col("sha256").alias("checksum"),
         )
 
+    def client(self, cache_dir: str | None = None, **settings: Any) -> ReleaseClient:
+        """An ordinary client of the publisher's folder."""
+        settings = {"url": self.url, "supported": self.supported, **settings}
+        return ReleaseClient.following(self.spark, self.root.path, cache_dir, **settings)
+
     def catalog(self) -> SourceReader:
-        """The source's pointer and manifests: its ``releases()``, ``version()``, ``tables()``."""
-        number = self.pointers.latest().number
-        if not number:
-            raise DataUnavailableError(f"Source {self.name} has published nothing.")
-        pointer = self._documents(self.pointers.folder.child(CommitLog.file_name(number)))
-        no_files = FileTable(no_rows(self.spark, schemas.DATA_FILES))
-        mirror = Mirror(as_polls(pointer), self._manifests("*"), no_files)
-        return ReleaseClient(mirror, supported=self.supported).source(self.name)
+        """The source as that client sees it: its ``releases()``, ``version()``, ``tables()``."""
+        return self.client().source(self.name)
 
     def read(self, request: TableRequest, version: str | None = None) -> Reading:
-        """Verify the requested seasons' checksums, then scan their files in place."""
-        tag = self.catalog().version(version)
-        declared = self._release(tag).read_document(MANIFEST_FILE)["tables"]
-        require_known("table", [request.table], declared)
-        table = declared[request.table]
-        split, season_column = "partitions" in table, table["season_column"]
-        entries = table["partitions"] if split else {WHOLE_FILE: table}
-        if split:
-            require_seasons(request.table, request.seasons, request.all_seasons)
-            require_stored(request.table, request.seasons, entries)
-        keys = request.seasons if split and request.seasons is not None else list(entries)
-
-        found = self._measure([entries[key]["url"] for key in keys])
-        for entry in (entries[key] for key in keys):
-            if found.get(entry["url"], {}).get("sha256") != entry["sha256"]:
-                raise ChecksumError(f"{entry['url']} does not have its declared checksum.")
-        rows = self._table(tag, request.table, season_column if split else None).read(keys)
-        provenance = self.entries(tag).where(
-            (F.col("table_name") == request.table) & F.col("season_key").isin(keys)
-        )
-        return Reading(
-            in_seasons(rows, request.table, season_column, request.seasons),
-            provenance.withColumn("tag", F.lit(tag)),
-        )
-
-    def _write_tables(
-        self, tag: str, tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
-    ) -> None:
-        writes = []
-        for name, rows in tables.items():
-            _declared_columns(rows.schema)
-            stored = self._table_of(tag, specs[name])
-            if not stored.exists():
-                writes.append(partial(stored.write, rows))
-        run_together(self.spark, writes)
-
-    def _declare_tables(self, tag: str, specs: list[TableSpec]) -> Document:
-        """Describe what was written, from the files themselves."""
-        stored = {spec: self._table_of(tag, spec) for spec in specs}
-        rows = dict(zip(specs, run_together(self.spark, [t.read for t in stored.values()])))
-        urls = {
-            spec: {
-                key: folder.removeprefix(self.folder.child(""))
-                for key, folder in table.season_folders().items()
-            }
-            for spec, table in stored.items()
+        """Verify the requested seasons' checksums and columns, then scan their files in place."""
+        return self.catalog().read(request, version)
+
+    def _write_tables(self, tag: str, tables: Mapping[TableSpec, DataFrame]) -> Document:
+        """Write what has changed, and describe it from the files themselves."""
+        columns = {
+            spec: {field.name: manifest_type(field.dataType) for field in rows.schema}
+            for spec, rows in tables.items()
         }
-        every_url = [url for by_key in urls.values() for url in by_key.values()]
-        files, counts = run_together(
-            self.spark, [partial(self._measure, every_url), partial(_rows_by_season, rows)]
+        measuring = [partial(_contents, spec, rows) for spec, rows in tables.items()]
+        contents = dict(zip(tables, run_together(self.spark, measuring), strict=True))
+        earlier, run = self._latest_tables(), uuid.uuid4().hex
+        entries, new_entries, writes = {}, [], []
+        for spec, rows in tables.items():
+            entries[spec] = _unchanged(earlier.get(spec.name), columns[spec], contents[spec])
+            changed = [key for key in contents[spec] if key not in entries[spec]]
+            folder = f"{self.name}/{tag}/{spec.name}-{run}"
+            for key in changed:
+                url = f"{self.url}/{folder}" + (f"/{_SEASON_KEY}={key}" if spec.split else "")
+                entries[spec][key] = {"url": url, "content_sha256": contents[spec][key].digest}
+                new_entries.append(entries[spec][key])
+            if changed:
+                writes.append(partial(_write, spec, rows, changed, self.root.child(folder)))
+        run_together(self.spark, writes)
+        self._measure(new_entries)
+        return {s.name: _declare(s, columns[s], contents[s], entries[s]) for s in tables}
+
+    def _measure(self, entries: list[Document]) -> None:
+        """Fill in each entry's checksum and size, as a client will find them."""
+        by_url = {entry["url"]: entry for entry in entries}
+        urls = F.explode(F.lit(list(by_url)).cast("array<string>")).alias("path")
+        written = self.client().base.files.fetch(self.spark.range(0, 1, 1, 1).select(urls))
+        facts = inspect_files(written, decode=False).selectExpr(
+            "path", "struct(actual_sha256 AS sha256, n_bytes AS bytes, n_rows AS rows)"
         )
-        return {
-            spec.name: _declare(
-                spec,
-                rows[spec].schema,
-                counts.get(spec.name, {}),
-                {key: {"url": url, **files[url]} for key, url in urls[spec].items()},
-            )
-            for spec in specs
-        }
+        for url, found in facts.collect():
+            by_url[url].update(found.asDict())
 
-    def _measure(self, urls: list[str]) -> dict[str, Document]:
-        """The combined checksum and the size of the files in each entry's folder."""
-        present = [self.folder.child(url) for url in urls if self.folder.holds(url)]
-        if not present:
-            return {}
-        files = self.spark.read.load(
-            present, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
-        )
-        url = F.regexp_extract("path", r"([^/]+/tables/[^/]+/data/[^/]+(/[^/]+)?)/[^/]+\z", 1)
-        measured = (
-            files.select(url.alias("url"), content_sha256().alias("sha256"), "length")
-            .groupBy("url")
-            .agg(combined_digest("sha256"), F.sum("length"))
-        )
-        return {url: {"sha256": sha, "bytes": size} for url, sha, size in measured.collect()}
+    def _latest_tables(self) -> Document:
+        tag = self.pointers.latest().state.get("latest")
+        return self._release(tag).read_document(MANIFEST_FILE)["tables"] if tag else {}
 
     def _add_to_pointer(self, manifest: Document) -> None:
         base = self.pointers.latest()
         listed = base.state.get("releases", [])
-        if any(release["tag"] == manifest["tag"] for release in listed):
-            return
-        added = {key: manifest[key] for key in ("tag", "version", "schema_version", "built_at")}
-        releases = sorted([*listed, {**added, "withdrawn": False}], key=lambda r: r["built_at"])
-        pointer = {
+        if all(release["tag"] != manifest["tag"] for release in listed):
+            added = {key: manifest[key] for key in ("tag", "version", "schema_version", "built_at")}
+            self.pointers.advance(base, self._pointer([*listed, {**added, "withdrawn": False}]))
+
+    def _pointer(self, listed: list[Document]) -> Document:
+        releases = sorted(listed, key=lambda release: release["built_at"])
+        standing = [release for release in releases if not release["withdrawn"]]
+        return {
             "source": self.name,
-            "latest": releases[-1]["tag"],
-            "by_schema": {str(release["schema_version"]): release["tag"] for release in releases},
+            "latest": standing[-1]["tag"] if standing else None,
+            "by_schema": {str(release["schema_version"]): release["tag"] for release in standing},
             "releases": releases,
         }
-        self.pointers.advance(base, pointer)
 
     def _release(self, tag: str) -> Folder:
-        return Folder(self.spark, self.folder.child(tag))
-
-    def _table(self, tag: str, name: str, divided_by: str | None) -> SeasonTable:
-        return SeasonTable(self.spark, self.folder.child(f"{tag}/tables/{name}"), divided_by)
-
-    def _table_of(self, tag: str, spec: TableSpec) -> SeasonTable:
-        return self._table(tag, spec.name, spec.season_column if spec.split else None)
-
-    def _documents(self, path: str) -> DataFrame:
-        return self.spark.read.text(path, wholetext=True).select(
-            F.lit(self.name).alias("source"), F.col("value").alias("body")
-        )
-
-    def _manifests(self, tag: str) -> DataFrame:
-        return self._documents(self.folder.child(f"{tag}/{MANIFEST_FILE}")).withColumns(
-            {"tag": F.get_json_object("body", "$.tag"), "cached": F.lit(True)}
+        return Folder(self.spark, self.root.child(f"{self.name}/{tag}"))
+
+
+def _contents(spec: TableSpec, rows: DataFrame) -> dict[str, Row]:
+    """Per season key, its ``first`` and ``last`` year and a ``digest`` of its rows in any order."""
+    season = F.col(spec.season_column) if spec.season_column else F.lit(None).cast("int")
+    key = season.cast("string") if spec.split else F.lit(WHOLE_FILE)
+    found = (
+        rows.select(key.alias("key"), season.alias("year"), row_digest(rows.columns).alias("row"))
+        .groupBy("key")
+        .agg(
+            F.min("year").alias("first"),
+            F.max("year").alias("last"),
+            combined_digest("row").alias("digest"),
         )
-
-
-def _rows_by_season(tables: Mapping[TableSpec, DataFrame]) -> dict[str, dict[int | None, int]]:
-    seasons = {
-        spec.name: rows.select(
-            (F.col(spec.season_column) if spec.season_column else F.lit(None)).alias("season")
-        )
-        for spec, rows in tables.items()
+        .collect()
+    )
+    if any(row.key is None for row in found):
+        raise RequestError(f"Every row of {spec.name} needs a year in {spec.season_column}.")
+    if not found and not spec.split:
+        found = [Row(key=WHOLE_FILE, first=None, last=None, digest="0" * 64)]
+    return {row.key: row for row in sorted(found)}
+
+
+def _unchanged(
+    earlier: Document | None, columns: Mapping[str, str], contents: Mapping[str, Row]
+) -> dict[str, Document]:
+    """The entries of the earlier release's table that have exactly these contents."""
+    if earlier is None or earlier["columns"] != columns:
+        return {}
+    fields = ("url", "content_sha256", "sha256", "bytes", "rows")
+    return {
+        key: {field: entry[field] for field in fields}
+        for key, entry in earlier.get("partitions", {WHOLE_FILE: earlier}).items()
+        if key in contents and entry["content_sha256"] == contents[key].digest
     }
-    counted = union_labelled("name", seasons).groupBy("name", "season").count().collect()
-    counts: dict[str, dict[int | None, int]] = {}
-    for name, season, n_rows in counted:
-        counts.setdefault(name, {})[season] = n_rows
-    return counts
 
 
-def _declared_columns(schema: T.StructType) -> dict[str, str]:
-    return {field.name: schemas.manifest_type(field.dataType) for field in schema}
+def _write(spec: TableSpec, rows: DataFrame, keys: list[str], path: str) -> None:
+    if not spec.split:
+        rows.write.parquet(path)
+        return
+    chosen = in_seasons(rows, spec.name, spec.season_column, keys)
+    keyed = chosen.withColumn(_SEASON_KEY, F.col(spec.season_column))
+    # Rebalancing merges the scraps of small seasons and spreads a large one over tasks.
+    keyed.hint("rebalance", _SEASON_KEY).write.partitionBy(_SEASON_KEY).parquet(path)
 
 
 def _declare(
     spec: TableSpec,
-    schema: T.StructType,
-    counts: Mapping[int | None, int],
+    columns: Mapping[str, str],
+    contents: Mapping[str, Row],
     entries: Mapping[str, Document],
 ) -> Document:
-    years = [season for season in counts if season is not None]
+    years = {year for row in contents.values() for year in (row.first, row.last)} - {None}
     table = {
-        "columns": _declared_columns(schema),
+        "columns": columns,
         "primary_key": list(spec.primary_key),
         "season_column": spec.season_column,
         "min_year": min(years, default=None),
         "max_year": max(years, default=None),
-        "rows": sum(counts.values()),
+        "rows": sum(entry["rows"] for entry in entries.values()),
     }
     if not spec.split:
         return {**table, **entries[WHOLE_FILE]}
-    partitions = {key: {**entry, "rows": counts[int(key)]} for key, entry in entries.items()}
-    return {**table, "partitioned": True, "partitions": partitions}
+    return {**table, "partitioned": True, "partitions": {key: entries[key] for key in contents}}

@@ -16,10 +16,10 @@ from pressbox.releases.catalog import (
     declared_tables,
     has_split_table,
 )
-from pressbox.releases.notices import announce_outcomes
-from pressbox.releases.serving import serve, served_files
+from pressbox.releases.notices import announce, entry_findings
+from pressbox.releases.serving import serve
 from pressbox.sources.mirror import Mirror
-from pressbox.sources.payloads import read_cells
+from pressbox.sources.payloads import choice, read_cells
 from pressbox.sources.specs import REGISTER_FILTERS
 from pressbox.workspace import materialize
 
@@ -37,23 +37,21 @@ def find_register_rows(mirror: Mirror, seasons: Seasons | None = None, **filters
 
     tables = materialize(declared_tables(current_manifests(mirror).where(~has_split_table())))
     served = serve(mirror, declared_entries(tables))
-    announce_outcomes(served)
+    announce([entry_findings(served.entries)])
 
     primary_key = F.coalesce("primary_key", F.array())
-    offered = F.array_intersect(F.map_keys("columns"), F.lit(list(wanted)))
-    names = F.concat(primary_key, F.coalesce(offered, F.array()), F.array("season_column"))
+    season_column = F.col("season_column")
+    choices = [
+        F.when(F.map_contains_key("columns", name), choice(F.lit([name]), values))
+        for name, values in wanted.items()
+    ]
+    if keys is not None:
+        choices.append(F.when(season_column.isNotNull(), choice(F.array(season_column), keys)))
     labels = ["source", "table_name", "season_column", "primary_key"]
-    files = served_files(
-        mirror, served, *labels, F.array_distinct(F.array_compact(names)).alias("wanted")
-    )
-    rows = read_cells(files, labels, F.col("wanted"))
+    names = F.array_distinct(F.array_compact(F.array_append(primary_key, season_column)))
+    rows = read_cells(served.copies(*labels, "columns"), labels, names, choices)
 
-    season = _cell(F.col("season_column"))
-    if keys is not None:
-        rows = rows.where(F.col("season_column").isNull() | season.isin(keys))
-    for name, values in wanted.items():
-        matches = _cell(F.lit(name)).isin([str(value) for value in values])
-        rows = rows.where(~F.map_contains_key("cells", name) | matches)
+    season = _cell(season_column)
     key_text = F.array_join(F.transform(primary_key, _cell), SEPARATOR, NULL_TEXT)
     return rows.select(
         "source",

@@ -6,17 +6,26 @@ exception, so that it never holds up the others.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.errors import DataUnavailableError, RequestError, UnsupportedReleaseError
+from pressbox.functions.arguments import require_seasons, season_numbers
 from pressbox.functions.numbers import is_true
 from pressbox.functions.text import describe_seasons
+from pressbox.operators.reshaping import union_all
 from pressbox.releases import resolution
-from pressbox.releases.catalog import RELEASE, describe_table, parse_manifests, requested_keys
-from pressbox.releases.notices import announce_stale, announce_unserved
+from pressbox.releases.catalog import (
+    RELEASE,
+    declared_entries,
+    describe_table,
+    parse_manifests,
+    requested_keys,
+)
+from pressbox.releases.notices import DOUBTFUL, FAILED, SKIPPED
+from pressbox.releases.pointers import is_supported
 from pressbox.releases.serving import UNPUBLISHED
 from pressbox.sources.mirror import Mirror
 from pressbox.sources.readers import TableRequest
@@ -27,6 +36,8 @@ UNKNOWN_TABLE = "unknown_table"
 OTHER_LAYOUT = "other_layout"
 NO_SEASON_COLUMN = "no_season_column"
 SEASONS_REQUIRED = "seasons_required"
+NOT_A_YEAR = "not_a_year"
+VALUE_RANGE = "value_range"
 
 _UNRESOLVED = {
     resolution.NO_POINTER: "it has never delivered a pointer",
@@ -42,6 +53,7 @@ _ERRORS = {
     OTHER_LAYOUT: RequestError,
     NO_SEASON_COLUMN: RequestError,
     SEASONS_REQUIRED: RequestError,
+    NOT_A_YEAR: RequestError,
 }
 # Among many sources, it is normal that some publish other tables.
 _NOT_CONCERNED = (UNKNOWN_TABLE, OTHER_LAYOUT)
@@ -56,39 +68,121 @@ def failure(reason: str, template: str, *details: Column | str) -> Column:
 def choose_releases(
     mirror: Mirror, version: str | None, supported: Collection[int], offline: bool = False
 ) -> DataFrame:
-    """Per source, its chosen release's parsed manifest and ``notice``, or a ``failure``."""
-    resolved = resolution.resolve(mirror, version, supported)
+    """Per source, its chosen release's parsed manifest and ``notice``, or a ``failure``.
+
+    A release that the pointer does not list must show a supported schema version in its manifest.
+    If the pointer vouches for one whose manifest names another, that is a notice.
+    """
+    foreign = ~is_supported("schema_version", supported)
     failures = [
         *(
             F.when(F.col("status") == status, failure(status, text))
             for status, text in _UNRESOLVED.items()
         ),
+        F.when(F.lit(offline) & ~is_true("cached"), failure(NOT_CACHED, "%s is not cached", "tag")),
         F.when(~F.col("readable"), failure(NO_MANIFEST, "%s has no readable manifest", "tag")),
-        F.when(F.lit(offline) & ~F.col("cached"), failure(NOT_CACHED, "%s is not cached", "tag")),
+        F.when(
+            foreign & ~F.col("listed"),
+            failure(resolution.INCOMPATIBLE, _UNRESOLVED[resolution.INCOMPATIBLE]),
+        ),
     ]
-    releases = parse_manifests(resolved.join(mirror.manifests, RELEASE, "left"))
-    return releases.withColumn("failure", F.coalesce(*failures)).drop("status", "readable")
+    disputed = F.expr("tag || ' says that it has schema version ' || schema_version || '.'")
+    notice = F.coalesce(F.when(foreign, disputed), "notice")
+    resolved = resolution.resolve(mirror, version, supported)
+    return (
+        parse_manifests(resolved.join(mirror.manifests, RELEASE, "left"))
+        .withColumns({"failure": F.coalesce(*failures), "notice": notice})
+        .drop("status", "readable", "listed")
+    )
 
 
-def choose_table(releases: DataFrame, request: TableRequest, split: bool | None) -> DataFrame:
-    """Narrow :func:`choose_releases` to one table, and fail the sources where it doesn't fit.
+def require_sound(request: TableRequest) -> None:
+    """Refuse what is wrong with a request whatever the releases hold."""
+    if request.split:
+        require_seasons(request.table, request.seasons, request.all_seasons)
+    if request.spec and request.spec.season_column is None and request.seasons is not None:
+        raise RequestError(f"{request.table} has no season column, so it takes no seasons.")
 
-    ``split`` insists on one layout; None takes the table however it is published.
-    """
+
+def choose_tables(releases: DataFrame, requests: Sequence[TableRequest]) -> DataFrame:
+    """A row of :func:`choose_releases` for each table. If one doesn't fit, its source fails."""
+    name = F.col("table_name")
+    known = F.array_join(F.sort_array(F.map_keys("tables")), ", ")
+    unknown = failure(UNKNOWN_TABLE, "it has no table %s, only %s", name, known)
+    tables = (
+        releases.withColumn("table_name", F.explode(F.lit([request.table for request in requests])))
+        .withColumn("table", F.col("tables")[name])
+        .withColumn("failure", F.coalesce("failure", F.when(F.col("table").isNull(), unknown)))
+    )
+    own = F.coalesce("failure", *(F.when(name == r.table, _misfit(r)) for r in requests))
+    shared = F.max(own).over(Window.partitionBy("source")) if len(requests) > 1 else own
+    return describe_table(tables).withColumn("failure", shared)
+
+
+def requested_entries(chosen: DataFrame, requests: Sequence[TableRequest]) -> DataFrame:
+    """The entries that the requests need of the tables in :func:`choose_tables`."""
+    return union_all(
+        declared_entries(chosen.where(F.col("table_name") == request.table), request.seasons)
+        for request in requests
+    )
+
+
+def failures_of(chosen: DataFrame) -> DataFrame:
+    """The ``source``, ``reason`` and ``message`` of every failed source."""
+    failed = chosen.dropna(subset="failure").groupBy("source")
+    return failed.agg(F.min("failure").alias("failure")).select("source", "failure.*")
+
+
+def as_findings(failures: DataFrame) -> DataFrame:
+    """Failures as rows of a report."""
+    reason = F.col("reason")
+    kind = F.when(reason.isin(*_NOT_CONCERNED), SKIPPED).when(reason == DOUBTFUL, DOUBTFUL)
+    return failures.withColumn("kind", kind.otherwise(FAILED))
+
+
+def source_findings(chosen: DataFrame) -> DataFrame:
+    """The report's rows for the sources that failed, or whose release came with a notice."""
+    doubt = F.struct(F.lit(DOUBTFUL).alias("reason"), F.col("notice").alias("message"))
+    either = F.coalesce("failure", F.when(F.isnotnull("notice"), doubt))
+    return as_findings(failures_of(chosen.withColumn("failure", either)))
+
+
+def require_served(chosen: DataFrame, source: str) -> str | None:
+    """Raise the failure of the one source that was asked for; otherwise return its notice."""
+    found = chosen.select("failure.*", "notice").first()
+    if found is None:
+        raise DataUnavailableError(f"Nothing is known of a source {source!r}.")
+    if found.reason is not None:
+        raise _ERRORS.get(found.reason, DataUnavailableError)(found.message)
+    return found.notice
+
+
+def raise_first(failures: DataFrame, reason: str | None = None) -> None:
+    """Raise one of the failures, or one of those with a given reason, if there is any."""
+    found = (failures if reason is None else failures.where(F.col("reason") == reason)).first()
+    if found is not None:
+        raise _ERRORS.get(found.reason, DataUnavailableError)(found.message)
+
+
+def _misfit(request: TableRequest) -> Column:
+    """The failure of a declared table that cannot answer the request."""
     has_seasons = F.lit(request.seasons is not None)
     is_split = F.col("is_split")
-    known = F.array_join(F.sort_array(F.map_keys("tables")), ", ")
-    unknown = failure(UNKNOWN_TABLE, "it has no table %s, only %s", "table_name", known)
     absent = F.array_except(requested_keys(request.seasons), F.map_keys("files"))
-    misfit = (
+    no_years = [key for key in request.seasons or () if not season_numbers([key])]
+    return (
         F.when(
-            is_true(is_split != F.lit(split)),
+            is_true(is_split != F.lit(request.split)),
             failure(OTHER_LAYOUT, "its %s has the other layout", "table_name"),
         )
         .when(
             ~is_split & has_seasons & F.col("season_column").isNull(),
             failure(NO_SEASON_COLUMN, "its %s has no season column", "table_name"),
         )
+        .when(
+            ~is_split & F.lit(bool(no_years)),
+            failure(NOT_A_YEAR, "%s is not a year", F.lit(", ".join(no_years))),
+        )
         .when(
             is_split & ~has_seasons & F.lit(not request.all_seasons),
             failure(SEASONS_REQUIRED, "give seasons, or all_seasons=True, for %s", "table_name"),
@@ -104,35 +198,3 @@ def choose_table(releases: DataFrame, request: TableRequest, split: bool | None)
             ),
         )
     )
-    with_table = releases.withColumns(
-        {"table_name": F.lit(request.table), "table": F.col("tables")[request.table]}
-    ).withColumn("failure", F.coalesce("failure", F.when(F.col("table").isNull(), unknown)))
-    return describe_table(with_table).withColumn("failure", F.coalesce("failure", misfit))
-
-
-def failures_of(chosen: DataFrame) -> DataFrame:
-    """The ``source``, ``reason`` and ``message`` of every failed source."""
-    return chosen.where(F.col("failure").isNotNull()).select("source", "failure.*")
-
-
-def announce_choices(chosen: DataFrame, source: str | None, strict: bool) -> None:
-    """Warn once per kind of failure, or raise if the request named its one ``source``."""
-    summary = (
-        chosen.groupBy("failure.reason")
-        .agg(F.count("*"), F.min("failure.message"), F.count("notice"), F.min("notice"))
-        .collect()
-    )
-    if source is not None and not summary:
-        raise DataUnavailableError(f"Nothing is known of a source {source!r}.")
-    for reason, n_sources, message, n_notices, notice in summary:
-        if reason is None:
-            if n_notices:
-                announce_stale(notice + _and_others(n_notices), strict)
-        elif source is not None or reason == SEASONS_REQUIRED:
-            raise _ERRORS.get(reason, DataUnavailableError)(message)
-        elif reason not in _NOT_CONCERNED:
-            announce_unserved(message + _and_others(n_sources), strict)
-
-
-def _and_others(n_sources: int) -> str:
-    return f" The like holds for {n_sources - 1} more sources." if n_sources > 1 else ""

@@ -122,7 +122,8 @@ def resolve(
 ) -> DataFrame:
     """Each source's ``tag`` and ``status`` for any pin, or for none.
 
-    ``notice`` is set where the release can be used but may not be what the caller expects.
+    ``notice`` is set where the release can be used but may not be what the caller expects, and
+    ``listed`` is false where the pointer does not know it.
     """
     states = source_states(mirror.polls)
     if version is None:
@@ -137,8 +138,9 @@ def resolve(
     else:
         resolved = resolve_versions(states, [str(version)], supported)
         notice = F.lit(None)
+    listed = "listed" if "listed" in resolved.columns else F.lit(True).alias("listed")
     return resolved.select(
-        "source", "tag", "status", F.concat("tag", F.lit(" "), notice).alias("notice")
+        "source", "tag", "status", listed, F.concat("tag", F.lit(" "), notice).alias("notice")
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +12,20 @@ from pressbox.functions.numbers import is_true
 from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import SLOT, all_entries
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS, is_supported, withdrawn_releases
-from pressbox.sources.mirror import Files, Mirror
+from pressbox.sources.files import Files, FileTable
+from pressbox.sources.mirror import Mirror
 from pressbox.sources.payloads import inspect_files
 from pressbox.workspace import materialize
 
 CACHED = "cached"
 FETCHED = "fetched"
 FALLBACK = "fallback"
+REFUSED = "refused"
 UNAVAILABLE = "unavailable"
 UNPUBLISHED = "unpublished"
+UNSERVED = (REFUSED, UNAVAILABLE)
 
-# What the release that a copy belongs to declares of it, and the copy with these facts.
-_DECLARED = ("tag", "schema_version", "sha256", "columns")
-_COPY = """struct<
-    served_tag string, served_schema_version bigint, served_sha256 string,
-    served_columns map<string, string>,
-    outcome string, path string, modified_at timestamp_ltz, n_bytes bigint, n_rows bigint
->"""
+_WORST_FIRST = [REFUSED, FALLBACK, FETCHED, CACHED]
 
 
 @dataclass(frozen=True)
@@ -36,7 +33,7 @@ class Reach:
     """Where copies may come from, tried in this order.
 
     A fallback copy is the same table and season in another cached release, the greatest tag
-    first. See :func:`with_admissibility` for ``admissible_only``.
+    first. With ``admissible_only``, one that fails :func:`with_admissibility` is refused.
     """
 
     cache: bool = True
@@ -51,13 +48,30 @@ OUTAGE = Reach(origin=False)
 EMPTY_CACHE = Reach(cache=False, fallback=False)
 
 
+@dataclass(frozen=True)
+class Served:
+    """Entries with the copies chosen for them, and the few files among which those are."""
+
+    entries: DataFrame
+    files: FileTable
+
+    def copies(self, *keep: str | Column) -> DataFrame:
+        """The file that serves each entry that has one, with the entry's columns in ``keep``."""
+        return self.files.fetch(self.entries.where("path IS NOT NULL").select("path", *keep))
+
+    def where(self, condition: Column | str) -> Served:
+        """Only the entries that meet a condition."""
+        return replace(self, entries=self.entries.where(condition))
+
+
 def copy_fault() -> Column:
-    """Why an inspected copy fails its entry: missing, checksum or columns. Null if verified."""
+    """Why an inspected copy fails its entry: missing, checksum, columns or pages; else null."""
     return F.expr(
         """
         CASE WHEN n_bytes IS NULL THEN 'missing'
              WHEN (actual_sha256 = sha256) IS NOT TRUE THEN 'checksum'
              WHEN (actual_layout = layout) IS NOT TRUE THEN 'columns'
+             WHEN NOT decodes THEN 'pages'
         END
         """
     )
@@ -66,8 +80,9 @@ def copy_fault() -> Column:
 def check_copies(files: Files, candidates: DataFrame) -> DataFrame:
     """Add the file's facts and ``fault`` to rows of ``path``, declared ``sha256`` and ``layout``.
 
-    Only these files are hashed, each once however many candidates name it. ``candidates`` should
-    be cheap to read again.
+    Only these files are opened, each once however many candidates name it. All their pages are
+    decoded, so that a copy without a fault cannot stop whoever reads it. ``candidates`` should be
+    cheap to read again.
     """
     facts = inspect_files(files.at(candidates)).drop("actual_columns")
     return candidates.join(facts, "path", "left").withColumn("fault", copy_fault())
@@ -78,37 +93,31 @@ def serve(
     entries: DataFrame,
     reach: Reach = ONLINE,
     supported: Collection[int] = SUPPORTED_SCHEMAS,
-) -> DataFrame:
+) -> Served:
     """Choose the copy that serves each entry. ``entries`` come from one release per source.
 
     Adds ``outcome`` and, where there is a copy, its ``path``, ``modified_at``, ``n_bytes`` and
-    ``n_rows``, and as ``served_tag`` and so on what its own release declares. ``origin_fault``
-    says what was wrong with the publisher's copy, which is looked at only if the cache has no
-    verified one. ``entries`` should be cheap to read again.
-    """
-    if reach.cache:
-        own = check_copies(mirror.files, _as_candidates(entries, CACHED, "cache_path"))
-        served = materialize(own.select(*entries.columns, _verified_copy().alias("copy")))
-    else:
-        served = entries.withColumn("copy", F.lit(None).cast(_COPY))
-
-    wanting = served.where("published AND copy IS NULL")
-    if (reach.origin or reach.fallback) and not wanting.isEmpty():
-        found = _best_copies(mirror.files, _further_candidates(mirror, wanting, reach, supported))
-        served = served.join(found, SLOT, "left").withColumn("copy", F.coalesce("copy", "best"))
-        served = materialize(served.drop("best"))
-    else:
-        served = served.withColumn("origin_fault", F.lit(None).cast("string"))
+    ``n_rows``, and as ``served_tag`` and so on what its own release declares. ``cache_fault`` and
+    ``origin_fault`` say what was wrong with the entry's own copies. The publisher's is opened
+    only if the cache has no verified one. ``entries`` should be cheap to read again.
 
-    lacking = F.when(F.col("published"), UNAVAILABLE).otherwise(UNPUBLISHED)
-    unpacked = served.select("*", "copy.*").drop("copy")
-    return unpacked.withColumn("outcome", F.coalesce("outcome", lacking))
+    The mirror's files are searched once, for all candidates. Checking, storing and decoding then
+    work on those alone, so their cost follows the request and not the mirror.
+    """
+    candidates = _candidates(mirror, entries, reach, supported)
+    files = (mirror.files if reach.origin else mirror.files.cache_only()).narrowed(candidates)
+    if not (reach.cache and reach.origin):
+        return Served(_with_best(entries, check_copies(files, candidates)), files)
+    is_own = F.col("outcome") == CACHED
+    own = materialize(check_copies(files, candidates.where(is_own)))
+    further = materialize(candidates.where(~is_own).join(own.where("fault IS NULL"), SLOT, "anti"))
+    return Served(_with_best(entries, own.unionByName(check_copies(files, further))), files)
 
 
-def served_files(mirror: Mirror, served: DataFrame, *keep: str | Column) -> DataFrame:
-    """The content of the copies that :func:`serve` chose, with the columns in ``keep``."""
-    chosen = served.where("path IS NOT NULL")
-    return mirror.files.fetch(chosen.select("path", F.col("served_sha256").alias("sha256"), *keep))
+def cached_copies(mirror: Mirror, entries: DataFrame, reach: Reach) -> DataFrame:
+    """The entries of :func:`serve` for a reach without publishers, where no rows are wanted."""
+    candidates = _candidates(mirror, entries, reach, SUPPORTED_SCHEMAS)
+    return _with_best(entries, check_copies(mirror.files.cache_only(), candidates))
 
 
 def with_admissibility(
@@ -129,43 +138,45 @@ def with_admissibility(
     )
 
 
-def _as_candidates(entries: DataFrame, outcome: str, path: str) -> DataFrame:
-    return entries.withColumns({"outcome": F.lit(outcome), "path": F.col(path)})
+def _candidates(
+    mirror: Mirror, entries: DataFrame, reach: Reach, supported: Collection[int]
+) -> DataFrame:
+    """Every copy within reach, with what its own release declares and the outcome it would be."""
 
+    def offer(declared: DataFrame, outcome: str, path: str) -> DataFrame:
+        return declared.selectExpr(
+            *(*SLOT, "sha256", "layout", f"{path} AS path", f"'{outcome}' AS outcome"),
+            *(f"{name} AS served_{name}" for name in ("tag", "schema_version", "columns")),
+        )
 
-def _further_candidates(
-    mirror: Mirror, wanting: DataFrame, reach: Reach, supported: Collection[int]
-) -> DataFrame:
-    groups = [_as_candidates(wanting, FETCHED, "url")] if reach.origin else []
+    wanted = entries.where("published")
+    groups = [offer(wanted, CACHED, "cache_path")] if reach.cache else []
+    if reach.origin:
+        groups.append(offer(wanted, FETCHED, "url"))
     if reach.fallback:
-        others = (
-            all_entries(mirror.manifests.where("cached"))
-            .withColumnRenamed("tag", "served_tag")
-            .withColumn("served_schema_version", F.col("schema_version"))
-            .join(wanting.select(*SLOT, "tag"), SLOT)
-            .where("served_tag <> tag")
-        )
+        offered = offer(all_entries(mirror.manifests.where("cached")), FALLBACK, "cache_path")
+        others = offered.join(wanted.select(*SLOT, "tag"), SLOT).where("served_tag <> tag")
         if reach.admissible_only:
-            others = with_admissibility(others, mirror.polls, supported).where("admissible")
-        others = others.withColumn("tag", F.col("served_tag"))
-        groups.append(_as_candidates(others, FALLBACK, "cache_path"))
-    fields = [*SLOT, *_DECLARED, "layout", "outcome", "path"]
-    return materialize(union_all(group.select(*fields) for group in groups))
+            others = with_admissibility(others, mirror.polls, supported).withColumn(
+                "outcome", F.when(F.col("admissible"), FALLBACK).otherwise(REFUSED)
+            )
+        groups.append(others.select(*offered.columns))
+    return materialize(union_all(groups))
 
 
-def _best_copies(files: Files, candidates: DataFrame) -> DataFrame:
-    from_origin = F.col("outcome") == FETCHED
-    preference = F.when(F.isnull("fault"), F.struct(from_origin, "tag"))
-    return (
-        check_copies(files, candidates)
-        .groupBy(*SLOT)
-        .agg(
-            F.max_by(_verified_copy(), preference).alias("best"),
-            F.max(F.when(from_origin, F.col("fault"))).alias("origin_fault"),
-        )
+def _with_best(entries: DataFrame, checked: DataFrame) -> DataFrame:
+    copy = F.struct(
+        *("served_tag", "served_schema_version", "served_columns"),
+        *("path", "modified_at", "n_bytes", "n_rows"),
     )
-
-
-def _verified_copy() -> Column:
-    copy = F.struct(*_DECLARED, "outcome", "path", "modified_at", "n_bytes", "n_rows")
-    return F.when(F.isnull("fault"), copy.cast(_COPY))
+    verdict = F.struct("outcome", F.when(F.col("outcome") != REFUSED, copy).alias("copy"))
+    preference = F.struct(F.array_position(F.lit(_WORST_FIRST), F.col("outcome")), "served_tag")
+    best = checked.groupBy(*SLOT).agg(
+        F.max_by(verdict, F.when(F.isnull("fault"), preference)).alias("best"),
+        F.max(F.when(F.col("outcome") == FETCHED, F.col("fault"))).alias("origin_fault"),
+        F.max(F.when(F.col("outcome") == CACHED, F.col("fault"))).alias("cache_fault"),
+    )
+    lacking = F.when(F.col("published"), UNAVAILABLE).otherwise(UNPUBLISHED)
+    outcome = F.coalesce("best.outcome", lacking).alias("outcome")
+    chosen = entries.join(best, SLOT, "left").select("*", outcome, "best.copy.*")
+    return materialize(chosen.drop("best"))

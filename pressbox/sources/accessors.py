@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError, require_known
@@ -25,7 +25,7 @@ from pressbox.functions.baseball import BEST_ESTIMATE, REGULAR_SEASON
 from pressbox.functions.text import quoted
 from pressbox.operators.joins import broadcast_if_small, keep_matching
 from pressbox.operators.reshaping import names_that_hold
-from pressbox.sources.readers import ParquetFolder, TableReader, TableRequest
+from pressbox.sources.readers import Filter, ParquetFolder, TableReader, TableRequest, any_among
 from pressbox.sources.specs import GAME_TABLES, REGISTER_FILTERS, REGISTER_TABLES, TableSpec
 from pressbox.workspace import materialize
 
@@ -55,9 +55,9 @@ def settle_filters(offered: Offered, given: Mapping[str, Any]) -> Wanted:
     }
 
 
-def any_among(columns: Iterable[str], values: list) -> Column:
-    """True where one of ``columns`` holds one of ``values``."""
-    return reduce(or_, (F.col(column).isin(values) for column in columns))
+def listed_filters(offered: Offered, wanted: Wanted) -> list[Filter]:
+    """The settled filters whose values are a list, in the form that a reader can apply."""
+    return [(offered[name], kept) for name, kept in wanted.items() if isinstance(kept, list)]
 
 
 def apply_filters(rows: DataFrame, offered: Offered, wanted: Wanted) -> DataFrame:
@@ -93,9 +93,12 @@ class _Tables:
         self.reader = reader
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The tables of a folder that holds one ``<table>.parquet`` for each."""
-        return cls(ParquetFolder(spark, data_dir))
+    def at(cls, spark: SparkSession, data_dir: str, check_seasons: bool = True) -> Self:
+        """The tables of a folder that holds one ``<table>.parquet`` for each.
+
+        Without ``check_seasons``, a year that a split table lacks just gives no rows.
+        """
+        return cls(ParquetFolder(spark, data_dir, check_seasons))
 
     def load(self, table: str, seasons: Seasons | None = None, **request: Any) -> Any:
         """Any table, also one newer than this library, without default filters.
@@ -158,6 +161,8 @@ class _Tables:
             arguments.season_keys(seasons, all_seasons),
             all_seasons,
             None if columns is None else list(dict.fromkeys([*columns, *tested])),
+            listed_filters(offered, wanted),
+            span=isinstance(seasons, range),
         )
         options = {name: keywords[name] for name in self.reader.options if name in keywords}
         rows, provenance = self.reader.read(request, **options)

@@ -1,16 +1,24 @@
-"""The part of reading Parquet files held in a binary column that runs inside tasks.
+"""The part of inspecting, decoding and copying release files that runs inside tasks.
 
-Spark's own reader takes paths, not bytes, so this one step uses Arrow. The module imports
-nothing from the package and travels with the task: executors need only pyarrow and numpy.
+A *piece* is a file's bytes in the column ``content``, or one plain file described by ``part``.
+Spark's own readers take neither bytes nor paths that a task has worked out, so these steps use
+Arrow. The module imports nothing from the package and travels with the task: executors need only
+pyarrow and numpy.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 
 # Arrow's types under the names that manifests use.
 TYPE_NAMES = {
@@ -30,64 +38,98 @@ OTHER_TYPE = "Other"
 
 # Large files are decoded, and small ones gathered, in blocks of about this many rows.
 BLOCK_ROWS = 16_384
+# Plain files are hashed and copied in blocks of this many bytes, so their size has no limit.
+BLOCK_BYTES = 2**22
+
+# Hadoop's schemes for the stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_ERRORS = (pa.ArrowException, OSError, ValueError)
+_PART = pa.struct({"location": pa.string(), "n_bytes": pa.int64(), "modified_ns": pa.int64()})
+_FACTS = pa.struct(
+    {
+        "part_sha256": pa.string(),
+        "key": pa.list_(pa.string()),
+        "value": pa.list_(pa.string()),
+        "n_rows": pa.int64(),
+        "decodes": pa.bool_(),
+    }
+)
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 Shape = Callable[[pa.RecordBatch, list[str | None]], list[pa.Array]]
 
 
-def describe_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``footer`` by column names, their types and the row count; null if not Parquet."""
+def list_parts(locations: pa.Array) -> pa.Array:
+    """For each list of locations, the files there and the Parquet files in the folders there."""
+    found = ([part for at in own for part in _parts_at(at)] for own in locations.to_pylist())
+    return pa.array((parts or None for parts in found), pa.list_(_PART))
+
+
+def read_documents(locations: pa.Array) -> pa.Array:
+    """The text of the file at each location; null if it cannot be read."""
+
+    def read(location: str) -> str | None:
+        system, path = _resolve(location)
+        try:
+            with system.open_input_file(path) as file:
+                return file.read().decode()
+        except _READ_ERRORS:
+            return None
+
+    return pa.array([place and read(place) for place in locations.to_pylist()], pa.string())
+
+
+def describe_pieces(batches: Iterator[pa.RecordBatch], decode: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each piece by a plain file's checksum, its columns, its rows and if they decode."""
     for batch in batches:
-        described = [_describe(footer) for footer in batch["footer"]]
-        names, types, counts = ([file[part] for file in described] for part in range(3))
-        yield (
-            batch.drop_columns("footer")
-            .append_column("names", pa.array(names, pa.list_(pa.string())))
-            .append_column("types", pa.array(types, pa.list_(pa.string())))
-            .append_column("n_rows", pa.array(counts, pa.int64()))
-        )
+        facts = pa.array([_describe(piece, decode) for piece in batch.to_struct_array()], _FACTS)
+        kept = batch.drop_columns(["content", "part"])
+        yield pa.record_batch([*kept.columns, *facts.flatten()], kept.schema.names + _FACTS.names)
 
 
-def _describe(footer: pa.BinaryScalar) -> tuple[list[str] | None, list[str] | None, int | None]:
-    try:
-        file = pq.ParquetFile(pa.BufferReader(footer.as_py() or b""))
-        schema = file.schema_arrow
-        types = [TYPE_NAMES.get(kind, OTHER_TYPE) for kind in schema.types]
-        return schema.names, types, file.metadata.num_rows
-    except (pa.ArrowException, OSError, ValueError):
-        return None, None, None
+def copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each piece to its ``target``, where it appears whole or not at all, as ``part``."""
+    for batch in batches:
+        parts = pa.array([_copy(piece) for piece in batch.to_struct_array()], _PART)
+        yield batch.drop_columns(["content", "part", "target"]).append_column("part", parts)
 
 
-def decode_files(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
-    """Turn each input row into its file's rows.
+def decode_pieces(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
+    """Turn each piece into its rows that meet its ``choices``.
 
-    ``content`` is the file, and ``names`` lists the columns to decode, null for all. The input's
-    other columns are repeated in front of what ``shape`` makes of the decoded ones.
+    ``names`` lists the columns to decode, null for all. The input's other columns are repeated in
+    front of what ``shape`` makes of the decoded ones.
     """
     for batch in batches:
-        labels = batch.drop_columns(["content", "names"])
-        owners, pieces, gathered = [], [], 0
-        for index, (content, wanted) in enumerate(zip(batch["content"], batch["names"])):
-            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-            present = file.schema_arrow.names
-            names = wanted.as_py() if wanted.is_valid else sorted(present)
-            columns = [name for name in present if name in names]
-            for chunk in file.iter_batches(BLOCK_ROWS, columns=columns, use_threads=False):
+        labels = batch.drop_columns(["content", "part", "names", "choices"])
+        owners, shaped, gathered = [], [], 0
+        for index, piece in enumerate(batch.to_struct_array()):
+            for chunk, names in _chosen_rows(piece):
                 owners.append(np.full(chunk.num_rows, index))
-                pieces.append(shape(chunk, names))
+                shaped.append(shape(chunk, names))
                 gathered += chunk.num_rows
                 if gathered >= BLOCK_ROWS:
-                    yield _block(labels, owners, pieces)
-                    owners, pieces, gathered = [], [], 0
+                    yield _block(labels, owners, shaped)
+                    owners, shaped, gathered = [], [], 0
         if gathered:
-            yield _block(labels, owners, pieces)
+            yield _block(labels, owners, shaped)
 
 
-def _block(
-    labels: pa.RecordBatch, owners: list[np.ndarray], pieces: list[list[pa.Array]]
-) -> pa.RecordBatch:
-    repeated = labels.take(np.concatenate(owners)).columns
-    arrays = [*repeated, *(pa.concat_arrays(column) for column in zip(*pieces))]
-    return pa.RecordBatch.from_arrays(arrays, [str(index) for index in range(len(arrays))])
+def try_pieces(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
+    """Like :func:`decode_pieces`, but give for each piece only the ``error`` that ``shape`` met."""
+
+    def error_in(piece: pa.StructScalar) -> str | None:
+        try:
+            for chunk, names in _chosen_rows(piece):
+                shape(chunk, names)
+        except pa.ArrowException as error:
+            return str(error)
+        return None
+
+    for batch in batches:
+        errors = pa.array(map(error_in, batch.to_struct_array()), pa.string())
+        labels = batch.drop_columns(["content", "part", "names", "choices"])
+        yield labels.append_column("error", errors)
 
 
 def as_typed_columns(
@@ -109,3 +151,122 @@ def as_text_map(chunk: pa.RecordBatch, names: list[str]) -> list[pa.Array]:
     values = pa.chunked_array(columns, pa.string()).combine_chunks().take(row_major)
     keys = pa.array(names, pa.string()).take(np.tile(np.arange(width), height))
     return [pa.MapArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, keys, values)]
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop writes it."""
+    scheme, host, path = re.fullmatch(r"(?s)([^:/]+):(?://([^/]*))?(/.*)", location).groups("")
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    system, base = _file_systems[root]
+    return system, base.rstrip("/") + path
+
+
+def _part(location: str, info: fs.FileInfo) -> dict:
+    return {"location": location, "n_bytes": info.size, "modified_ns": info.mtime_ns}
+
+
+def _parts_at(location: str) -> list[dict]:
+    system, path = _resolve(location)
+    try:
+        found = system.get_file_info(path)
+        if found.type != fs.FileType.Directory:
+            return [_part(location, found)] if found.is_file else []
+        inside = {info.base_name: info for info in system.get_file_info(fs.FileSelector(path))}
+    except _READ_ERRORS:
+        return []
+    names = sorted(name for name in inside if re.fullmatch(r"[^._].*\.parquet", name))
+    return [_part(f"{location}/{name}", inside[name]) for name in names]
+
+
+def _open(piece: pa.StructScalar) -> pa.NativeFile:
+    part = piece["part"].as_py()
+    if part is None:
+        return pa.BufferReader(piece["content"].as_buffer() or b"")
+    system, path = _resolve(part["location"])
+    # Rows are decoded lazily, so a file may have been replaced since it was listed and checked.
+    if _part(part["location"], system.get_file_info(path)) != part:
+        raise OSError(f"{part['location']} has changed since it was verified.")
+    return system.open_input_file(path)
+
+
+def _describe(piece: pa.StructScalar, decode: bool) -> dict:
+    """As much as can be found out before the first error."""
+    facts = {}
+    try:
+        with _open(piece) as source:
+            if piece["part"].is_valid:
+                digest = hashlib.sha256()
+                while block := source.read(BLOCK_BYTES):
+                    digest.update(block)
+                facts["part_sha256"] = digest.hexdigest()
+            file = pq.ParquetFile(source)
+            facts["key"] = file.schema_arrow.names
+            facts["value"] = [TYPE_NAMES.get(kind, OTHER_TYPE) for kind in file.schema_arrow.types]
+            facts["n_rows"] = remaining = file.metadata.num_rows
+            for chunk in file.iter_batches(BLOCK_ROWS, use_threads=False) if decode else ():
+                chunk.validate(full=True)
+                remaining -= chunk.num_rows
+            facts["decodes"] = remaining == 0 or not decode
+    except _READ_ERRORS:
+        facts["decodes"] = False
+    return facts
+
+
+def _copy(piece: pa.StructScalar) -> dict:
+    target = piece["target"].as_py()
+    system, path = _resolve(target)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with _open(piece) as source, system.open_output_stream(draft, compression=None) as sink:
+        while block := source.read(BLOCK_BYTES):
+            sink.write(block)
+    system.move(draft, path)
+    return _part(target, system.get_file_info(path))
+
+
+def _chosen_rows(piece: pa.StructScalar) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The rows in which, for each choice, one of its ``columns`` reads as one of its ``texts``."""
+    with _open(piece) as source:
+        file = pq.ParquetFile(source)
+        present = file.schema_arrow.names
+        names = piece["names"].as_py() if piece["names"].is_valid else sorted(present)
+        choices = [
+            (set(choice["columns"].as_py()).intersection(present), choice["texts"].values)
+            for choice in piece["choices"]
+        ]
+        needed = set(names).union(*(tested for tested, _ in choices))
+        columns = [name for name in present if name in needed]
+        for number in range(file.num_row_groups):
+            group = file.metadata.row_group(number)
+            if not all(_may_hold(group, *choice) for choice in choices):
+                continue
+            for chunk in file.iter_batches(BLOCK_ROWS, [number], columns, use_threads=False):
+                for tested, texts in choices:
+                    among = (pc.is_in(chunk[name].cast(texts.type), texts) for name in tested)
+                    chunk = chunk.filter(reduce(pc.or_, among))
+                yield chunk, names
+
+
+def _may_hold(group: pq.RowGroupMetaData, tested: set[str], texts: pa.Array) -> bool:
+    """Whether the least and greatest values of the tested columns leave room for a text."""
+    values = {str: texts.to_pylist()}
+    values[int] = [int(text) for text in values[str] if re.fullmatch("-?[0-9]+", text)]
+    columns = map(group.column, range(group.num_columns))
+    for known in (column.statistics for column in columns if column.path_in_schema in tested):
+        if known is None or not known.has_min_max or known.logical_type.type == "DATE":
+            return True
+        low, high = known.min, known.max
+        if type(low) not in values or any(low <= value <= high for value in values[type(low)]):
+            return True
+    return False
+
+
+def _block(
+    labels: pa.RecordBatch, owners: list[np.ndarray], shaped: list[list[pa.Array]]
+) -> pa.RecordBatch:
+    repeated = labels.take(np.concatenate(owners)).columns
+    arrays = [*repeated, *(pa.concat_arrays(column) for column in zip(*shaped))]
+    return pa.RecordBatch.from_arrays(arrays, [str(index) for index in range(len(arrays))])

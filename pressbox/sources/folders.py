@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any, NamedTuple
 
@@ -10,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.errors import ConcurrentWriteError
+from pressbox.operators.reshaping import no_rows
+
+_FILES = "path string, modified_at timestamp_ltz, n_bytes bigint, content binary"
+
+
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -21,6 +30,8 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._qualified = self._files.makeQualified(self._hadoop_path(self.path))
+        self.uri = self._qualified.toString()
 
     def child(self, name: str) -> str:
         """The path of something in the folder."""
@@ -42,15 +53,20 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def files(self) -> DataFrame:
-        """All files below the folder: relative ``path``, ``modified_at``, ``n_bytes``, ``content``.
+    def files(self, *patterns: str) -> DataFrame:
+        """The relative ``path``, ``modified_at``, ``n_bytes`` and ``content`` of the files below.
 
-        A filter on ``path`` applies to the listing, before any file is opened.
+        With ``patterns``, only those that match one are listed. A filter on ``path`` applies to
+        the listing, and no file is opened unless its content is used.
         """
-        root = self._files.makeQualified(self._hadoop_path(self.path)).toUri().getRawPath()
+        globs = [f"{as_pattern(self.path)}/{pattern}" for pattern in patterns or [""]]
+        found = [glob for glob in globs if self._files.globStatus(self._hadoop_path(glob))]
+        if not found:
+            return no_rows(self.spark, _FILES)
+        root = self._qualified.toUri().getRawPath()
         absolute = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
         relative = F.substr(absolute, F.lit(len(root.rstrip("/")) + 2))
-        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(
+        return self.spark.read.load(found, "binaryFile", recursiveFileLookup=True).select(
             F.url_decode(F.regexp_replace(relative, r"\+", "%2B")).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("n_bytes"),
@@ -91,8 +107,9 @@ class CommitLog:
     that stops in between has therefore changed nothing that a reader can see.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
         self.folder = Folder(spark, path)
+        self.prefix = prefix
 
     def latest(self) -> Commit:
         """The current version, found by bisection because versions are numbered without gaps."""
@@ -112,7 +129,6 @@ class CommitLog:
         """Make ``state`` the version after ``base``; fails if another writer got there first."""
         self.folder.create_document(self.file_name(base.number + 1), state)
 
-    @staticmethod
-    def file_name(number: int) -> str:
+    def file_name(self, number: int) -> str:
         """The name of a version's document."""
-        return f"{number:010d}.json"
+        return f"{self.prefix}{number:010d}.json"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +17,29 @@ from pressbox.workspace import run_together
 
 # The column that says which commit added a row.
 COMMIT = "_commit"
+# So many folders of one level are folded into one of the next.
+FOLD_WIDTH = 8
 
 
 class Journal:
-    """Named tables, each a list of Parquet folders, that change together."""
+    """Named tables, each a list of Parquet folders, that change together.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Recent folders are folded like the digits of a counter, so after n commits a table has some
+    log n folders and no row was rewritten more often than that. A table with ``keys`` keeps only
+    the latest row of each key when it is folded.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Mapping[str, Sequence[str]] | None = None
+    ):
         self.spark = spark
+        self.keys = keys or {}
         self.data = Folder(spark, f"{path}/data")
         self.log = CommitLog(spark, f"{path}/commits")
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table; none if it was never written."""
-        return self.log.latest().state.get("tables", {}).get(table, {}).get("folders", [])
+        return list(self.log.latest().state.get("tables", {}).get(table, {}).get("folders", {}))
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in. After a stop, Spark delivers the last again."""
@@ -39,8 +49,7 @@ class Journal:
         """A table's rows and ``_commit``. Given a ``schema``, an unwritten table is empty."""
         stored = self.log.latest().state.get("tables", {}).get(table)
         if stored is not None:
-            reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
-            return reader.parquet(*map(self.data.child, stored["folders"]))
+            return self._scan(StructType.fromJson(stored["schema"]), stored["folders"])
         if schema is None:
             raise DataUnavailableError(f"{self.data.path} holds no table {table} yet.")
         return no_rows(self.spark, schema).withColumn(COMMIT, F.lit(0).cast("bigint"))
@@ -59,8 +68,13 @@ class Journal:
         for name, rows in {**append, **replace}.items():
             folder = f"{name}-{uuid.uuid4().hex}"
             stamped = rows.withColumn(COMMIT, F.lit(base.number + 1).cast("bigint"))
-            earlier = tables[name]["folders"] if name in append and name in tables else []
-            tables[name] = {"schema": stamped.schema.jsonValue(), "folders": [*earlier, folder]}
+            levels = tables[name]["folders"] if name in append and name in tables else {}
+            level, folded = _carry(levels)
+            kept = {old: levels[old] for old in levels if old not in folded}
+            tables[name] = {"schema": stamped.schema.jsonValue(), "folders": kept | {folder: level}}
+            if folded:
+                stamped = stamped.unionByName(self._scan(stamped.schema, folded))
+                stamped = latest_per_key(stamped, self.keys[name]) if name in self.keys else stamped
             writes.append(partial(stamped.write.parquet, self.data.child(folder)))
         run_together(self.spark, writes)
         progress = {} if batch_id is None else {"batch_id": batch_id}
@@ -72,6 +86,17 @@ class Journal:
         used = {folder for table in tables.values() for folder in table["folders"]}
         return [self.data.child(name) for name in self.data.names() if name not in used]
 
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.data.child, folders))
+
+
+def _carry(levels: Mapping[str, int]) -> tuple[int, list[str]]:
+    """The level of a new folder, and the earlier folders that it takes in."""
+    level, folded = 0, []
+    while len(peers := [name for name in levels if levels[name] == level]) == FOLD_WIDTH - 1:
+        level, folded = level + 1, [*folded, *peers]
+    return level, folded
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of a journal table's rows, the one that the latest commit wrote for each key."""
@@ -83,24 +108,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 class UpsertTable:
     """A stored table with one row per key.
 
-    An upsert writes only the changed rows, and a read picks the latest for each key. After
-    ``max_folders`` upserts they are folded into one folder, which keeps reads cheap.
+    An upsert writes only the changed rows, and a read picks the latest for each key.
     """
 
     _TABLE = "rows"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        max_folders: int = 16,
-    ):
-        self.journal = Journal(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+        self.journal = Journal(spark, path, {self._TABLE: key})
         self.schema = schema
         self.key = list(key)
-        self.max_folders = max_folders
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the scan."""
@@ -115,7 +131,5 @@ class UpsertTable:
             # A stream saves its state only when the batch is read to the end.
             changed.write.format("noop").mode("append").save()
             return
-        if len(self.journal.folders(self._TABLE)) >= self.max_folders:
-            self.journal.commit(replace={self._TABLE: self.read().sortWithinPartitions(*self.key)})
         ordered = changed.sortWithinPartitions(*self.key)
         self.journal.commit(append={self._TABLE: ordered}, batch_id=batch_id)

@@ -2,64 +2,24 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import join_matching, keep_matching
-from pressbox.operators.reshaping import union_all
+from pressbox.operators.reshaping import no_rows, union_all
 from pressbox.sources import schemas
+from pressbox.sources.files import FileFolders, Files, FileTable, source_in_path
 from pressbox.sources.folders import Folder
-from pressbox.sources.payloads import content_size
 from pressbox.sources.readers import table_path
 
-ORIGIN = "origin"
-CACHE = "cache"
-
-POINTER_FILE = "latest.json"
+# A source's pointer is the last, by name, of its files that begin with this.
+POINTER_STEM = "latest"
 MANIFEST_FILE = "manifest.json"
 CHECKS_FILE = "metadata.json"
 
 
-class Files(ABC):
-    """Published and cached files, each under a path of its own.
-
-    The tables of paths that the methods take are read more than once, so they should be cheap.
-    """
-
-    @abstractmethod
-    def listing(self) -> DataFrame:
-        """Every file's ``path``, ``source``, ``place``, ``modified_at`` and ``n_bytes``."""
-
-    @abstractmethod
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """The requests whose ``path`` exists, with ``modified_at`` and ``content`` added."""
-
-    def at(self, paths: DataFrame) -> DataFrame:
-        """``path``, ``modified_at`` and ``content`` of the files at these paths, each once."""
-        return self.fetch(paths.select("path").distinct())
-
-
-@dataclass(frozen=True)
-class FileTable(Files):
-    """Files as the rows of a table. Where a request can be broadcast, no content is shuffled."""
-
-    rows: DataFrame
-
-    def listing(self) -> DataFrame:
-        size = F.col("n_bytes") if "n_bytes" in self.rows.columns else content_size()
-        return self.rows.select("path", "source", "place", "modified_at", size.alias("n_bytes"))
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        return join_matching(self.rows.select("path", "modified_at", "content"), requests, "path")
-
-    def at(self, paths: DataFrame) -> DataFrame:
-        return keep_matching(self.rows.select("path", "modified_at", "content"), paths, "path")
-
-
 @dataclass(frozen=True)
 class Mirror:
     """The input of all release jobs. They never change it.
@@ -67,11 +27,14 @@ class Mirror:
     polls: one row per request for a source's release index, its *pointer*.
     manifests: one row per release; ``cached`` says whether the cache holds that manifest.
     files: a publisher's files under their URLs and the cache's under their relative paths.
+    publishers: folders with further pointers and manifests. A client looks into them when it is
+    online, and its ``mirror()`` holds what it found.
     """
 
     polls: DataFrame
     manifests: DataFrame
     files: Files
+    publishers: tuple[Folder, ...] = ()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Mirror:
@@ -84,30 +47,24 @@ class Mirror:
 
     @classmethod
     def from_folders(
-        cls, spark: SparkSession, cache: str, origins: Mapping[str, str] | None = None
+        cls, spark: SparkSession, cache: str | None, origins: Mapping[str, str] | None = None
     ) -> Mirror:
-        """The mirror in plain folders.
+        """The mirror in plain folders, of which only the cache is looked at for now.
 
-        ``cache`` holds ``<source>/latest.json``, ``<source>/<tag>/manifest.json``, the cached
-        files, and perhaps ``metadata.json`` with each source's ``etag`` and ``last_checked``.
-        ``origins`` maps the beginnings of URLs to folders that hold a copy of what is published
-        there, manifests as ``<tag>/manifest.json``.
+        ``cache``, which may be empty or None, holds ``<source>/latest.json``, the cached files,
+        ``<source>/<tag>/manifest.json``, and perhaps ``metadata.json`` with each source's ``etag``
+        and ``last_checked``. ``origins`` maps the beginnings of URLs to publishers' folders. These
+        hold ``<source>/latest*.json``, and each ``manifest.json`` in ``[<source>/]<tag>``.
         """
-        cached = Folder(spark, cache).files()
-        cached = cached.withColumns(
-            {"source": F.substring_index("path", "/", 1), "place": F.lit(CACHE)}
-        )
-        published = [_published(Folder(spark, f), url) for url, f in (origins or {}).items()]
-        everything = union_all([cached, *published])
-        manifests = (
-            _documents(everything, MANIFEST_FILE)
-            .groupBy(F.split_part("path", F.lit("/"), F.lit(-2)).alias("tag"))
-            .agg(F.max(F.struct((F.col("place") == CACHE).alias("cached"), "source", "body")))
-            .toDF("tag", "copy")
-            .select("tag", "copy.source", "copy.cached", "copy.body")
-        )
-        data = everything.where(F.col("path").endswith(".parquet"))
-        return cls(_polls_from(cached), manifests, FileTable(data))
+        origins = origins or {}
+        publishers = tuple(Folder(spark, path) for path in origins.values())
+        roots = tuple(zip((f"{url.removesuffix('/')}/" for url in origins), publishers))
+        if cache is None:
+            nothing = no_rows(spark, schemas.POINTER_POLLS), no_rows(spark, schemas.MANIFESTS)
+            return cls(*nothing, FileFolders(spark, None, roots), publishers)
+        cached = Folder(spark, cache)
+        files = FileFolders(spark, cached, roots)
+        return cls(_polls_in(cached), _manifests_in(cached, cached=True), files, publishers)
 
     def of_source(self, source: str | None) -> Mirror:
         """The mirror narrowed to one source; None keeps all."""
@@ -116,6 +73,25 @@ class Mirror:
         chosen = F.col("source") == source
         return replace(self, polls=self.polls.where(chosen), manifests=self.manifests.where(chosen))
 
+    def with_published_manifests(self) -> Mirror:
+        """The mirror with the manifests that its publishers' folders hold just now."""
+        manifests = self.manifests
+        for folder in self.publishers:
+            further = _manifests_in(folder, cached=False).join(manifests, "tag", "left_anti")
+            manifests = manifests.unionByName(further)
+        return replace(self, manifests=manifests)
+
+    def published_pointers(self) -> DataFrame:
+        """Each ``source`` in the publishers' folders, with the ``location`` of its pointer."""
+        found = (
+            folder.files(f"*/{POINTER_STEM}*.json").select(
+                F.substring_index("path", "/", 1).alias("source"),
+                F.concat(F.lit(f"{folder.uri}/"), "path").alias("location"),
+            )
+            for folder in self.publishers
+        )
+        return union_all(found).groupBy("source").agg(F.max("location").alias("location"))
+
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's table of pointer polls."""
@@ -134,32 +110,31 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_polls(pointers: DataFrame) -> DataFrame:
     """Stored pointers, one ``body`` per ``source``, as the polls that delivered them."""
-    delivered = pointers.withColumns({"poll_id": F.xxhash64("source"), "status": F.lit(200)})
-    return delivered.to(schemas.POINTER_POLLS)
-
-
-def _published(folder: Folder, url: str) -> DataFrame:
-    source = F.regexp_extract("path", r"([^/]+)-\d{4}-\d{2}-\d{2}(-\d+)?/[^/]+\z", 1)
-    return folder.files().withColumns(
-        {
-            "path": F.concat(F.lit(f"{url.rstrip('/')}/"), "path"),
-            "source": source,
-            "place": F.lit(ORIGIN),
-        }
-    )
+    number = F.shiftrightunsigned(F.xxhash64("source"), 2)
+    return pointers.withColumns({"poll_id": number, "status": F.lit(200)}).to(schemas.POINTER_POLLS)
+
 
+def _documents(folder: Folder, *patterns: str) -> DataFrame:
+    return folder.files(*patterns).select("path", F.col("content").cast("string").alias("body"))
 
-def _documents(files: DataFrame, name: str) -> DataFrame:
-    named = files.where(F.substring_index("path", "/", -1) == name)
-    return named.withColumn("body", F.col("content").cast("string"))
+
+def _manifests_in(folder: Folder, cached: bool) -> DataFrame:
+    return _documents(folder, f"*/{MANIFEST_FILE}", f"*/*/{MANIFEST_FILE}").select(
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("tag"),
+        source_in_path().alias("source"),
+        F.lit(cached).alias("cached"),
+        "body",
+    )
 
 
-def _polls_from(cached: DataFrame) -> DataFrame:
+def _polls_in(cache: Folder) -> DataFrame:
     by_source = F.from_json("body", "map<string, struct<etag string, last_checked string>>")
     checks = (
-        _documents(cached.where(F.col("path") == CHECKS_FILE), CHECKS_FILE)
+        _documents(cache, CHECKS_FILE)
         .select(F.explode(by_source).alias("source", "check"))
         .select("source", "check.etag", F.col("check.last_checked").alias("checked_at"))
     )
-    pointers = _documents(cached, POINTER_FILE).select("source", "body")
+    pointers = _documents(cache, f"*/{POINTER_STEM}.json").select(
+        F.substring_index("path", "/", 1).alias("source"), "body"
+    )
     return as_polls(pointers.join(checks, "source", "left"))

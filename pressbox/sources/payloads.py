@@ -1,11 +1,12 @@
-"""Inspecting and decoding Parquet files that are held in a binary column ``content``.
+"""Inspecting, decoding and copying Parquet files that a DataFrame holds or names.
 
-Both happen in the task that reads the bytes, and only their narrow results travel on.
+A row has its file's bytes as ``content``, or names the plain files that make it up as ``parts``.
+The work happens in the task that reads the bytes, and only its narrow results travel on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pressbox.functions.text import combined_digest
+from pressbox.operators.reshaping import union_all
 from pressbox.sources import arrow_tasks
 
 cloudpickle.register_pickle_by_value(arrow_tasks)
 
+_PART = "struct<location string, n_bytes bigint, modified_ns bigint>"
+PARTS = f"array<{_PART}>"
+_CHOICE = "struct<columns array<string>, texts array<string>>"
 # A Parquet file ends with its footer's length in four little-endian bytes, then four magic ones.
 _TRAILER_BYTES = 8
 
@@ -27,79 +33,158 @@ def content_size() -> Column:
     return F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
 
 
-def content_sha256() -> Column:
-    """A file's SHA-256 in lower-case hex; null if it has no content."""
-    return F.sha2("content", 256)
-
-
 def layout_signature(columns: Column) -> Column:
     """A short stand-in for an array of (key, value) pairs of column name and type, in any order."""
     return F.sha2(F.to_json(F.sort_array(columns)), 256)
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """What each file really is, without decoding any of its rows.
+def parts_at(locations: Column) -> Column:
+    """The ``parts`` that are at an array of locations now; null if none. Nothing is opened."""
+    return F.arrow_udf(arrow_tasks.list_parts, PARTS).asNondeterministic()(locations)
+
+
+def document_at(location: Column) -> Column:
+    """The text of the file at a location; null if it cannot be read."""
+    return F.arrow_udf(arrow_tasks.read_documents, "string").asNondeterministic()(location)
+
+
+def choice(columns: Column, values: Iterable[object]) -> Column:
+    """For :func:`read_columns`: keep the rows where one of ``columns`` has one of ``values``."""
+    texts = F.array(*(F.lit(value).cast("string") for value in values if value is not None))
+    return F.struct(columns, texts).cast(_CHOICE)
+
+
+def checksums(files: DataFrame) -> DataFrame:
+    """Each file's ``path`` and ``actual_sha256``, which is null if it has no content."""
+    if "parts" in files.columns:
+        return inspect_files(files, decode=False).select("path", "actual_sha256")
+    return files.select("path", F.sha2("content", 256).alias("actual_sha256"))
+
 
-    Returns ``path``, ``modified_at``, ``n_bytes`` and ``actual_sha256``, and from the footer
-    ``n_rows``, ``actual_columns`` and ``actual_layout``, which are null unless it is Parquet.
+def inspect_files(files: DataFrame, decode: bool = True) -> DataFrame:
+    """What each file really is.
+
+    Returns ``path``, ``modified_at``, ``n_bytes`` and ``actual_sha256``; from the footer
+    ``n_rows``, ``actual_columns`` and ``actual_layout``, which are null unless it is Parquet; and
+    whether every page ``decodes``. Without ``decode``, the pages are taken on trust.
+
+    Several parts count as one file, with their checksums combined, if they agree in layout.
     """
-    facts = files.select(
+    pieces = _pieces(files).select(
         "path",
         "modified_at",
-        content_size().alias("n_bytes"),
-        content_sha256().alias("actual_sha256"),
-        _footer().alias("footer"),
-    )
-    described = facts.mapInArrow(
-        arrow_tasks.describe_footers,
-        "path string, modified_at timestamp_ltz, n_bytes bigint, actual_sha256 string, "
-        "key array<string>, value array<string>, n_rows bigint",
+        F.coalesce("part.n_bytes", content_size()).alias("n_bytes"),
+        F.sha2("content", 256).alias("content_sha256"),
+        (F.col("content") if decode else _footer()).alias("content"),
+        "part",
     )
     columns = F.arrays_zip("key", "value")
-    return described.withColumns(
-        {"actual_columns": columns, "actual_layout": layout_signature(columns)}
-    ).drop("key", "value")
+    facts = pieces.mapInArrow(
+        partial(arrow_tasks.describe_pieces, decode=decode),
+        "path string, modified_at timestamp_ltz, n_bytes long, content_sha256 string, "
+        "part_sha256 string, key array<string>, value array<string>, n_rows long, decodes boolean",
+    ).select(
+        *("path", "modified_at", "n_bytes", "n_rows", "decodes"),
+        F.coalesce("content_sha256", "part_sha256").alias("actual_sha256"),
+        columns.alias("actual_columns"),
+        layout_signature(columns).alias("actual_layout"),
+    )
+    if "parts" not in files.columns:
+        return facts
+    layout = F.coalesce("actual_layout", F.lit(""))
+    return facts.groupBy("path").agg(
+        F.max("modified_at").alias("modified_at"),
+        *(F.sum(count).alias(count) for count in ("n_bytes", "n_rows")),
+        F.bool_and("decodes").alias("decodes"),
+        combined_digest("actual_sha256").alias("actual_sha256"),
+        F.max("actual_columns").alias("actual_columns"),
+        F.when(F.min(layout) == F.max(layout), F.max("actual_layout")).alias("actual_layout"),
+    )
+
+
+def copy_files(files: DataFrame, labels: Sequence[str], stem: Column) -> DataFrame:
+    """When it is computed, write each file as plain files ``<stem>-<number>.parquet``.
+
+    Returns a row with the ``labels`` and the new ``part`` for each.
+    """
+    target = F.format_string("%s-%05d.parquet", stem, "part_number")
+    pieces = _pieces(files).select(*labels, "content", "part", target.alias("target"))
+    return pieces.mapInArrow(arrow_tasks.copy_pieces, pieces.drop("content", "target").schema)
 
 
 def read_columns(
-    files: DataFrame, labels: Sequence[str], schema: T.StructType, names: Column | None = None
+    files: DataFrame,
+    labels: Sequence[str],
+    schema: T.StructType,
+    names: Column | None = None,
+    choices: Sequence[Column] = (),
 ) -> DataFrame:
     """The rows of verified files as ``schema``, each led by its file's ``labels``.
 
-    ``files`` has ``content`` and the ``sha256`` it was verified against. ``names`` is an array
-    that gives, per file, the column behind each field; by default they have the fields' names.
+    ``names`` is an array that gives, per file, the column behind each field; by default they have
+    the fields' names. Rows must meet every :func:`choice` that is not null for their file, and row
+    groups that cannot are not read.
     """
-    shape = partial(arrow_tasks.as_typed_columns, types=to_arrow_schema(schema).types)
-    return _decode(files, labels, F.lit(schema.names) if names is None else names, shape, schema)
+    inputs = _inputs(files, labels, F.lit(schema.names) if names is None else names, choices)
+    task = partial(arrow_tasks.decode_pieces, shape=_typed(schema))
+    return inputs.mapInArrow(task, T.StructType([*inputs.schema[: len(labels)], *schema]))
 
 
-def read_cells(files: DataFrame, labels: Sequence[str], names: Column | None = None) -> DataFrame:
+def misfits(
+    files: DataFrame, labels: Sequence[str], schema: T.StructType, choices: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``labels`` and an ``error`` for each file with a value that ``schema`` cannot hold."""
+    inputs = _inputs(files, labels, F.lit(schema.names), choices)
+    task = partial(arrow_tasks.try_pieces, shape=_typed(schema))
+    tried = inputs.mapInArrow(task, inputs.schema[: len(labels)].add("error", "string"))
+    return tried.where("error IS NOT NULL")
+
+
+def read_cells(
+    files: DataFrame,
+    labels: Sequence[str],
+    names: Column | None = None,
+    choices: Sequence[Column] = (),
+) -> DataFrame:
     """Like :func:`read_columns`, for files of any mix of schemas.
 
     Each row is a map ``cells`` from column name to text, over ``names`` or else over all of its
     file's columns in sorted order.
     """
-    schema = T.StructType().add("cells", T.MapType(T.StringType(), T.StringType()))
-    names = F.lit(None) if names is None else names
-    return _decode(files, labels, names, arrow_tasks.as_text_map, schema)
+    inputs = _inputs(files, labels, F.lit(None) if names is None else names, choices)
+    task = partial(arrow_tasks.decode_pieces, shape=arrow_tasks.as_text_map)
+    cells = T.MapType(T.StringType(), T.StringType())
+    return inputs.mapInArrow(task, inputs.schema[: len(labels)].add("cells", cells))
 
 
-def _decode(
-    files: DataFrame,
-    labels: Sequence[str],
-    names: Column,
-    shape: arrow_tasks.Shape,
-    schema: T.StructType,
+def _typed(schema: T.StructType) -> arrow_tasks.Shape:
+    return partial(arrow_tasks.as_typed_columns, types=to_arrow_schema(schema).types)
+
+
+def _inputs(
+    files: DataFrame, labels: Sequence[str], names: Column, choices: Sequence[Column]
 ) -> DataFrame:
-    # Rows are decoded lazily, so a file may have been replaced since it was verified.
-    unchanged = F.when(content_sha256() == F.col("sha256"), F.col("content")).otherwise(
-        F.raise_error(F.format_string("%s has changed since it was verified.", "path"))
-    )
-    inputs = files.select(
-        *labels, unchanged.alias("content"), names.cast("array<string>").alias("names")
+    return _pieces(files).select(
+        *labels,
+        "content",
+        "part",
+        names.cast("array<string>").alias("names"),
+        F.array_compact(F.array(*choices).cast(f"array<{_CHOICE}>")).alias("choices"),
     )
-    output = T.StructType([*inputs.schema.fields[: len(labels)], *schema.fields])
-    return inputs.mapInArrow(partial(arrow_tasks.decode_files, shape=shape), output)
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """A row per ``content`` or ``part``. Parts are dealt out to all tasks; contents never move."""
+    kinds = []
+    if "content" in files.columns:
+        held = files.where("parts IS NULL") if "parts" in files.columns else files
+        kinds.append(held.withColumns({"part_number": F.lit(0), "part": F.lit(None).cast(_PART)}))
+    if "parts" in files.columns:
+        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        named = files.select("*", F.posexplode("parts").alias("part_number", "part"))
+        dealt = named.drop("content", "parts").repartition(tasks, "part.location")
+        kinds.append(dealt.withColumn("content", F.lit(None).cast("binary")))
+    return union_all(kinds)
 
 
 def _footer() -> Column:

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import warnings
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import Any, ClassVar, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pressbox.errors import RequestError, require_known
+from pyspark.sql.types import StructType
+
+from pressbox.errors import (
+    DataUnavailableError,
+    RequestError,
+    SchemaMismatchError,
+    UnservedDataWarning,
+    require_known,
+)
 from pressbox.functions.arguments import require_seasons, season_numbers
+from pressbox.functions.text import quoted
 from pressbox.sources.folders import Folder
-from pressbox.sources.specs import DECLARED_TABLES, TableSpec
+from pressbox.sources.specs import DECLARED_TABLES, GAME_TABLES, REGISTER_TABLES, TableSpec
 from pressbox.workspace import run_together
 
+# Some columns, and the values of which one of them must hold one.
+Filter = tuple[Sequence[str], list]
+
 TABLE_SUFFIX = ".parquet"
 
 
@@ -25,6 +38,9 @@ class TableRequest:
 
     ``columns`` are those the caller will use, or None for all; a reader may return more.
     ``spec`` is None for a table that the library has never heard of.
+    ``filters`` say which rows the caller will use, so that a reader can leave the others unread.
+    ``span`` means that the seasons were given as a range, which may well have gaps.
+    ``schema`` and ``split`` insist on the types and the layout of a table from a release.
     """
 
     table: str
@@ -32,6 +48,10 @@ class TableRequest:
     seasons: list[str] | None = None
     all_seasons: bool = False
     columns: list[str] | None = None
+    filters: Sequence[Filter] = ()
+    span: bool = False
+    schema: StructType | None = None
+    split: bool | None = None
 
 
 class Reading(NamedTuple):
@@ -50,17 +70,39 @@ class TableReader(Protocol):
         """The requested seasons of a table."""
 
 
+def any_among(columns: Iterable[str], values: list) -> Column:
+    """True where one of ``columns`` holds one of ``values``."""
+    return reduce(or_, (F.col(quoted(column)).isin(values) for column in columns), F.lit(False))
+
+
 def in_seasons(
     rows: DataFrame, table: str, season_column: str | None, seasons: list[str] | None
 ) -> DataFrame:
-    """Filter by season. A season that does not occur gives no rows and is no error."""
+    """Filter by season. A year that does not occur gives no rows; other text is refused."""
     if seasons is None:
         return rows
     if season_column is None:
         raise RequestError(f"{table} has no season column, so it takes no seasons.")
+    if no_years := [key for key in seasons if not season_numbers([key])]:
+        raise RequestError(f"A season of {table} is a year, which {no_years[0]!r} is not.")
     return rows.where(F.col(season_column).isin(season_numbers(seasons)))
 
 
+def require_present(request: TableRequest, present: Collection[str]) -> None:
+    """Refuse seasons that aren't there, so that a total never silently lacks one.
+
+    A range may have gaps, as history has. Those are named in a warning.
+    """
+    absent = [key for key in request.seasons or () if key not in present]
+    if not absent:
+        return
+    known = ", ".join(sorted(present)) or "none"
+    message = f"{request.table} has no season {', '.join(absent)}. It has: {known}."
+    if not request.span or len(absent) == len(request.seasons):
+        raise DataUnavailableError(message)
+    warnings.warn(message, UnservedDataWarning, stacklevel=2)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: a Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{table}{TABLE_SUFFIX}"
@@ -91,10 +133,15 @@ def read_delivery(
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with one ``<table>.parquet`` per table. Filters and columns reach the scan."""
+    """A folder with one ``<table>.parquet`` per table. Filters and columns reach the scan.
+
+    A register table that has the name of a per-game one is kept as ``season_<table>.parquet``.
+    ``check_seasons`` reads a split table's season column once, to refuse seasons that it lacks.
+    """
 
     spark: SparkSession
     data_dir: str
+    check_seasons: bool = True
 
     options: ClassVar[tuple[str, ...]] = ()
 
@@ -105,10 +152,29 @@ class ParquetFolder:
 
     def read(self, request: TableRequest) -> Reading:
         """The requested seasons of a table."""
-        require_known("table", [request.table], self.tables())
         spec = request.spec or TableSpec(request.table, primary_key=(), season_column=None)
         if spec.split:
             require_seasons(spec.name, request.seasons, request.all_seasons)
-        reader = self.spark.read if spec.schema is None else self.spark.read.schema(spec.schema)
-        rows = reader.parquet(table_path(self.data_dir, spec.name))
+        rows = self._open(spec)
+        if spec.split and request.seasons and self.check_seasons:
+            # The column's type bounds its distinct values.
+            seasons = rows.select(spec.season_column).dropna().distinct()
+            found = seasons.where(F.col(spec.season_column).isin(season_numbers(request.seasons)))
+            if len(found.collect()) < len(request.seasons):
+                require_present(request, [str(season) for (season,) in seasons.collect()])
         return Reading(in_seasons(rows, spec.name, spec.season_column, request.seasons))
+
+    def _open(self, spec: TableSpec) -> DataFrame:
+        tables, name = self.tables(), spec.name
+        is_namesake = name in GAME_TABLES and spec is REGISTER_TABLES.get(name)
+        if is_namesake and f"season_{name}" in tables:
+            name = f"season_{name}"
+        require_known("table", [name], tables)
+        if spec.schema is not None:
+            return self.spark.read.schema(spec.schema).parquet(table_path(self.data_dir, name))
+        rows = self.spark.read.parquet(table_path(self.data_dir, name))
+        if lacking := [column for column in spec.primary_key if column not in rows.columns]:
+            raise SchemaMismatchError(
+                f"{name}{TABLE_SUFFIX} is some other table: it lacks {', '.join(lacking)}."
+            )
+        return rows

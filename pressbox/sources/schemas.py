@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressbox.errors import SchemaMismatchError
+from pressbox.functions.text import quoted
 
 # The type names that manifests use.
 MANIFEST_TYPES = {
@@ -225,9 +226,24 @@ def merged_types(declarations: DataFrame) -> dict[str, T.DataType]:
     return {column.name: common_type(column.types) for column in ordered}
 
 
-def as_declared(columns: Iterable[str], declared: T.StructType) -> list[Column]:
-    """The named columns cast to the types that a schema declares for them."""
-    return [F.col(name).cast(declared[name].dataType) for name in columns]
+def manifest_schema(columns: Mapping[str, str]) -> T.StructType:
+    """The columns that a manifest declares, without those of a type that it has no name for."""
+    known = {name: MANIFEST_TYPES[kind] for name, kind in columns.items() if kind in MANIFEST_TYPES}
+    return T.StructType([T.StructField(*field) for field in known.items()])
+
+
+def as_types(rows: DataFrame, types: Mapping[str, T.DataType]) -> list[Column]:
+    """Columns of ``rows`` widened to the given types. One that they lack is null."""
+    present = set(rows.columns)
+    return [
+        (F.col(quoted(name)) if name in present else F.lit(None)).cast(kind).alias(name)
+        for name, kind in types.items()
+    ]
+
+
+def declared_part(declared: T.StructType, columns: Iterable[str]) -> T.StructType:
+    """The named columns, in that order, with the types that a schema declares for them."""
+    return T.StructType([declared[name] for name in columns])
 
 
 def require_schema(rows: DataFrame, declared: T.StructType, table: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pressbox.functions.arguments import Seasons, require_seasons, season_keys,
 from pressbox.functions.text import combined_digest, quoted, row_digest
 from pressbox.operators.reshaping import no_rows, union_all, union_labelled
 from pressbox.sources.folders import Commit, CommitLog, Folder
-from pressbox.sources.readers import Reading, TableRequest, in_seasons
+from pressbox.sources.readers import Reading, TableRequest, in_seasons, require_present
 from pressbox.sources.schemas import require_schema
 from pressbox.sources.specs import DECLARED_TABLES, SPLIT_TABLES
 from pressbox.workspace import run_together
@@ -215,7 +215,7 @@ class SeasonStore:
         if not spec.split:
             return Reading(in_seasons(table.read(), spec.name, spec.season_column, request.seasons))
         require_seasons(spec.name, request.seasons, request.all_seasons)
-        require_stored(spec.name, request.seasons, table.season_folders())
+        require_present(request, table.season_folders())
         return Reading(table.read(request.seasons))
 
     def summary(self) -> DataFrame:
@@ -231,12 +231,3 @@ class SeasonStore:
             )
 
         return union_labelled("table_name", {name: per_season(name) for name in self.tables()})
-
-
-def require_stored(table: str, seasons: list[str] | None, stored: Collection[str]) -> None:
-    """Refuse seasons that aren't there, so that a total never silently lacks one."""
-    absent = [key for key in seasons or () if key not in stored]
-    if absent:
-        raise DataUnavailableError(
-            f"{table} has no season {', '.join(absent)}. It has: {', '.join(sorted(stored))}."
-        )

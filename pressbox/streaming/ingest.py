@@ -1,54 +1,75 @@
-"""A store of every source's newest good rows, fed by a stream of release manifests."""
+"""A store of every source's newest good rows, fed by a stream of release manifests.
+
+    <path>/rows/<table>-<layout>/_season=2024/_source=<source>/_sha256=<checksum>/*.parquet
+
+A verified file is typed Parquet already, so it is copied as it is into a partition of its own.
+A change therefore writes that one version and nothing else. A journal says which versions count.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pressbox.functions.arguments import Seasons, season_keys
+from pressbox.functions.text import parent_path, quoted
 from pressbox.operators.joins import broadcast_if_small, keep_matching
 from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import (
     RELEASE,
     SLOT,
+    WHOLE_FILE,
     declared_entries,
     declared_tables,
     parse_manifests,
 )
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS, is_supported, withdrawn_releases
 from pressbox.releases.serving import check_copies
+from pressbox.sources.files import Files
+from pressbox.sources.folders import Folder, as_pattern
 from pressbox.sources.journal import COMMIT, Journal
-from pressbox.sources.mirror import Files
-from pressbox.sources.payloads import read_cells
-from pressbox.sources.schemas import merged_types
+from pressbox.sources.payloads import copy_files
+from pressbox.sources.schemas import as_types, manifest_schema, merged_types
 from pressbox.streaming.jobs import StreamJob
 from pressbox.workspace import materialize
 
-# One version of one table and season, and one published file with what is declared of it.
+# One version of one table and season, and one release's entry for it.
 _VERSION = [*SLOT, "sha256"]
-_FILE = ["path", "sha256", "layout"]
+_ENTRY = [*SLOT, "tag"]
 
-_VERSION_SCHEMA = "source string, table_name string, season_key string, sha256 string"
+_SLOT_SCHEMA = "source string, table_name string, season_key string"
 _SCHEMAS = {
-    "accepted": f"{_VERSION_SCHEMA}, tag string, path string, layout string",
-    "stored": f"{_VERSION_SCHEMA}, columns map<string, string>",
-    "rows": f"{_VERSION_SCHEMA}, cells map<string, string>",
-    "rejected": "source string, tag string, table_name string, season_key string, reason string",
+    "accepted": (
+        f"{_SLOT_SCHEMA}, sha256 string, tag string, path string, layout string, "
+        "columns map<string, string>, n_rows bigint"
+    ),
+    "stored": f"{_SLOT_SCHEMA}, sha256 string",
+    "withdrawn": "source string, tag string",
+    # Entries whose file failed when it arrived, and those whose file failed when it was needed.
+    "rejected": f"{_SLOT_SCHEMA}, tag string, reason string",
+    "lost": f"{_SLOT_SCHEMA}, tag string, reason string",
 }
+_PARTITIONS = {"_season": "season_key", "_source": "source", "_sha256": "sha256"}
+# How Spark writes a partition's value when it is empty.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IngestStore:
     """Rows by source, table and season, each from the greatest tag with a verified file.
 
-    A file that later releases drop, or publish damaged, keeps its last good version. Tables and
-    their columns are not known in advance, so rows are kept as maps and typed when they are read.
+    A file that later releases drop, or publish damaged, keeps its last good version, and when a
+    release is withdrawn, the good version before it comes back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path)
         self.journal = Journal(spark, f"{path}/store")
+        self.data = Folder(spark, f"{path}/rows")
 
     def job(
         self,
@@ -57,48 +78,90 @@ class IngestStore:
         files: Files,
         supported: Collection[int] = SUPPORTED_SCHEMAS,
     ) -> StreamJob:
-        """The job that takes a stream of ``manifests`` in. ``polls`` tell what was withdrawn."""
-        apply = partial(self._take, withdrawn_releases(polls), files, supported)
-        return StreamJob(manifests, self.path, apply, self.summary)
-
-    def current(self) -> DataFrame:
-        """Per source, table and season: its ``tag``, ``sha256`` and how many versions were good."""
-        slots = self._read("accepted").groupBy(*SLOT)
-        return slots.agg(
-            F.max("tag").alias("tag"),
-            F.max_by("sha256", "tag").alias("sha256"),
-            F.count_distinct("sha256").alias("n_versions"),
-        )
+        """The job that takes a stream of ``manifests`` in.
+
+        ``polls`` tell what was withdrawn. They are consulted at each start and with each batch.
+        """
+
+        def prepare() -> None:
+            if self.journal.folders("accepted"):
+                self.follow_pointers(polls, files)
+
+        apply = partial(self._take, polls, files, supported)
+        return StreamJob(manifests, self.path, apply, self.summary, prepare)
 
     def summary(self) -> DataFrame:
-        """:meth:`current` with ``n_rows``, counted from the stored rows."""
-        counts = self._read("rows").groupBy(*_VERSION).agg(F.count("*").alias("n_rows"))
+        """Per source, table and season: ``tag``, ``sha256``, ``n_rows`` and its good versions."""
         return (
-            self.current()
-            .join(counts, _VERSION, "left")
-            .fillna(0, "n_rows")
-            .select(*SLOT, "tag", "sha256", "n_rows", "n_versions")
+            self._standing(self._read("withdrawn"))
+            .groupBy(*SLOT)
+            .agg(
+                F.max(F.struct("tag", "sha256", "n_rows")).alias("newest"),
+                F.count_distinct("sha256").alias("n_versions"),
+            )
+            .select(*SLOT, "newest.*", "n_versions")
         )
 
-    def rows(self, table: str) -> DataFrame:
-        """A table's current rows from all sources, as declared, after source and season key."""
-        versions = self._current_part("stored", table)
-        types = merged_types(versions.selectExpr("posexplode(columns) AS (position, name, type)"))
-        typed = (F.col("cells")[name].cast(kind).alias(name) for name, kind in types.items())
-        return self._current_part("rows", table).select("source", "season_key", *typed)
+    def rows(self, table: str, seasons: Seasons | None = None) -> DataFrame:
+        """A table's current rows from all sources, after ``source`` and ``season_key``.
+
+        Filters on those two skip the files of other partitions. With ``seasons``, the other
+        seasons of a split table are not even listed.
+        """
+        chosen = F.col("table_name") == table
+        if seasons is not None:
+            chosen &= F.col("season_key").isin(WHOLE_FILE, *season_keys(seasons))
+        current = materialize(_newest(self._standing(self._read("withdrawn")).where(chosen)))
+        types = merged_types(current.selectExpr("posexplode(columns) AS (position, name, type)"))
+        layouts = current.groupBy(self._folder(levels=0).alias("folder")).agg(
+            F.first("columns").alias("columns"),
+            F.collect_set(self._folder(levels=1)).alias("seasons"),
+        )
+        scans = [self._scan(layout, types) for layout in layouts.collect()]
+        if not scans:
+            return current.select("source", "season_key")
+        versions = broadcast_if_small(current.select(*_PARTITIONS.values()).toDF(*_PARTITIONS))
+        rows = union_all(scans).join(versions, list(_PARTITIONS), "left_semi")
+        return rows.selectExpr("_source AS source", "_season AS season_key", *map(quoted, types))
 
     def rejected(self) -> DataFrame:
-        """The releases, and the files of other releases, that were not taken, with the reason."""
-        return self._read("rejected").distinct()
-
-    def compact(self) -> list[str]:
-        """Rewrite the store without replaced versions, and return the folders now unused."""
-        self.journal.commit(replace={part: self._current_part(part) for part in ("rows", "stored")})
-        return self.journal.unused_folders()
+        """The releases, and the files of other releases, that do not count, with the reason."""
+        withdrawn = self._read("withdrawn").join(self._read("accepted"), RELEASE, "left_semi")
+        kinds = [self._read("rejected"), self._read("lost"), withdrawn]
+        return union_all(kinds).fillna("withdrawn", "reason").distinct()
+
+    def follow_pointers(self, polls: DataFrame, files: Files) -> None:
+        """Bring the store into line with what the pointers now list as withdrawn.
+
+        A version that comes back and is not in store is fetched and verified again. If that
+        fails, it is lost and the one before it is tried.
+        """
+        withdrawn, recorded = withdrawn_releases(polls), self._read("withdrawn")
+        if self.journal.folders("accepted"):
+            withdrawn = materialize(withdrawn)
+            if withdrawn.subtract(recorded).union(recorded.subtract(withdrawn)).isEmpty():
+                return
+            while not (needed := self._unstored(self._standing(withdrawn))).isEmpty():
+                at_hand = files.narrowed(needed)
+                checked = materialize(_with_faults(at_hand, needed))
+                copied = self._copy(at_hand, checked.where("reason IS NULL"))
+                lost = checked.select(*_ENTRY, "reason").dropna(subset="reason")
+                self.journal.commit(append={"stored": copied, "lost": lost})
+        self.journal.commit(replace={"withdrawn": withdrawn})
+
+    def compact(self) -> DataFrame:
+        """Give up the replaced versions, and return each one's ``folder``. No rows are rewritten.
+
+        The folders may be deleted before the store's next job starts.
+        """
+        current = _newest(self._standing(self._read("withdrawn")))
+        self.journal.commit(replace={"stored": current.select(*_VERSION)})
+        folder = F.concat(F.lit(f"{self.data.uri}/"), parent_path("path")).alias("folder")
+        return self.data.files().select(folder).subtract(current.select(self._folder()))
 
     def _take(
         self,
-        withdrawn: DataFrame,
+        polls: DataFrame,
         files: Files,
         supported: Collection[int],
         manifests: DataFrame,
@@ -106,63 +169,85 @@ class IngestStore:
     ) -> None:
         if self.journal.has_applied(batch_id):
             return
-        releases = materialize(_with_refusals(manifests, withdrawn, supported))
-        earlier = keep_matching(self._read("accepted"), releases, "source")
-        judged = materialize(_with_faults(releases.where("reason IS NULL"), earlier, files))
-        good = judged.where("reason IS NULL")
-        accepted = good.select(*earlier.columns)
-
-        newest = earlier.union(accepted).groupBy(*SLOT).agg(F.max("tag").alias("tag"))
-        needed = materialize(
-            good.join(newest, [*SLOT, "tag"], "left_semi")
-            .select(*_VERSION, "path", "columns")
-            .join(self._read("stored"), _VERSION, "left_anti")
-            .dropDuplicates(SLOT)
+        self.follow_pointers(polls, files)
+        releases = materialize(_with_refusals(manifests, supported))
+        earlier = self._sound()
+        if self.journal.folders("accepted"):
+            earlier = materialize(keep_matching(earlier, releases, "source"))
+
+        # A file that was verified before, and whose rows are in store, is not opened again.
+        file = [*_VERSION, "path", "layout"]
+        known = earlier.join(self._read("stored"), _VERSION, "left_semi").select(*file, "n_rows")
+        entries = materialize(
+            declared_entries(declared_tables(releases.where("reason IS NULL")))
+            .select(*_VERSION, "tag", F.col("url").alias("path"), "layout", "columns")
+            .join(known.distinct(), file, "left")
         )
-        # Sorting keeps a table's rows together, so that reading one table skips the others.
-        contents = files.fetch(needed).sortWithinPartitions("table_name", "source", "season_key")
+        unknown, familiar = entries.where("n_rows IS NULL"), entries.where("n_rows IS NOT NULL")
+        at_hand = files.narrowed(unknown)
+        judged = materialize(union_all([_with_faults(at_hand, unknown), familiar]))
+
+        accepted = judged.where("reason IS NULL").select(*self._read("accepted").columns)
+        standing = accepted.unionByName(earlier).join(self._read("withdrawn"), RELEASE, "left_anti")
         rejected = union_all([judged, releases.select(*RELEASE, "reason")]).dropna(subset="reason")
-        self.journal.commit(
-            append={
-                "accepted": accepted,
-                "stored": needed.drop("path"),
-                "rows": read_cells(contents, _VERSION),
-                "rejected": rejected.select(*RELEASE, "table_name", "season_key", "reason"),
-            },
-            batch_id=batch_id,
-        )
+        changes = {
+            "accepted": accepted,
+            "stored": self._copy(at_hand, self._unstored(standing)),
+            "rejected": rejected.select(*_ENTRY, "reason"),
+        }
+        self.journal.commit(append=changes, batch_id=batch_id)
 
     def _read(self, part: str) -> DataFrame:
         return self.journal.read(part, _SCHEMAS[part]).drop(COMMIT)
 
-    def _current_part(self, part: str, table: str | None = None) -> DataFrame:
-        chosen = F.lit(True) if table is None else F.col("table_name") == table
-        versions = broadcast_if_small(self.current().where(chosen).select(*_VERSION))
-        return self._read(part).where(chosen).join(versions, _VERSION, "left_semi")
+    def _sound(self) -> DataFrame:
+        return self._read("accepted").join(self._read("lost"), _ENTRY, "left_anti")
+
+    def _standing(self, withdrawn: DataFrame) -> DataFrame:
+        return self._sound().join(withdrawn, RELEASE, "left_anti")
+
+    def _unstored(self, entries: DataFrame) -> DataFrame:
+        return materialize(_newest(entries).join(self._read("stored"), _VERSION, "left_anti"))
+
+    def _copy(self, files: Files, versions: DataFrame) -> DataFrame:
+        """The versions, whose files are copied as they are computed. A repeat writes the same."""
+        wanted = versions.select(*_VERSION, "path", "layout")
+        stem = F.concat(self._folder(), F.lit("/part"))
+        return copy_files(files.fetch(wanted), _VERSION, stem).select(*_VERSION)
+
+    def _folder(self, levels: int = len(_PARTITIONS)) -> Column:
+        """A version's folder, or the one above it that has so many levels of partitions."""
+        names = [F.concat_ws("-", F.url_encode("table_name"), F.substring("layout", 1, 16))]
+        for level, column in list(_PARTITIONS.items())[:levels]:
+            # Spark undoes one layer of escapes when it lists the partitions.
+            escaped = F.regexp_replace(F.url_encode(column), "%", "%25")
+            value = F.when(escaped != "", escaped).otherwise(_EMPTY_PARTITION)
+            names.append(F.concat(F.lit(f"{level}="), value))
+        return F.concat_ws("/", F.lit(self.data.uri), *names)
 
+    def _scan(self, layout: Row, types: dict[str, T.DataType]) -> DataFrame:
+        """The stored versions that have one set of columns, in the table's common types."""
+        schema = manifest_schema({**layout.columns, **dict.fromkeys(_PARTITIONS, "String")})
+        reader = self.spark.read.schema(schema).option("basePath", layout.folder)
+        rows = reader.parquet(*map(as_pattern, layout.seasons))
+        levels = (F.url_decode(F.coalesce(level, F.lit(""))).alias(level) for level in _PARTITIONS)
+        return rows.select(*levels, *as_types(rows, types))
 
-def _with_refusals(
-    manifests: DataFrame, withdrawn: DataFrame, supported: Collection[int]
-) -> DataFrame:
+
+def _newest(entries: DataFrame) -> DataFrame:
+    rest = F.struct(*(name for name in entries.columns if name not in SLOT))
+    return entries.groupBy(*SLOT).agg(F.max_by(rest, "tag").alias("rest")).select(*SLOT, "rest.*")
+
+
+def _with_refusals(manifests: DataFrame, supported: Collection[int]) -> DataFrame:
     """The parsed manifests, with a ``reason`` where the whole release is refused."""
-    reason = (
-        F.when(~F.col("readable"), "unreadable_manifest")
-        .when(~is_supported("schema_version", supported), "unsupported")
-        .when(F.col("withdrawn"), "withdrawn")
+    reason = F.when(~F.col("readable"), "unreadable_manifest").when(
+        ~is_supported("schema_version", supported), "unsupported"
     )
-    marked = withdrawn.withColumn("withdrawn", F.lit(True)).join(manifests, RELEASE, "right")
-    return parse_manifests(marked).withColumn("reason", reason)
+    return parse_manifests(manifests).withColumn("reason", reason)
 
 
-def _with_faults(releases: DataFrame, accepted: DataFrame, files: Files) -> DataFrame:
-    """The releases' entries, with a ``reason`` where the file fails. Known files aren't opened."""
-    known = materialize(accepted.select(*_FILE).distinct()).withColumn("known", F.lit(True))
-    entries = materialize(
-        declared_entries(declared_tables(releases))
-        .select(*_VERSION, "tag", F.col("url").alias("path"), "layout", "columns")
-        .join(known, _FILE, "left")
-    )
-    checked = check_copies(files, entries.where("known IS NULL"))
-    return union_all(
-        [entries.where("known"), checked.select(*entries.columns, F.col("fault").alias("reason"))]
-    )
+def _with_faults(files: Files, entries: DataFrame) -> DataFrame:
+    """The entries with their files' ``n_rows``, and with a ``reason`` where a file fails."""
+    checked = check_copies(files, entries.drop("n_rows"))
+    return checked.select(*entries.columns, F.col("fault").alias("reason"))

@@ -64,13 +64,14 @@ class StreamJob:
 
     Spark's checkpoint records which files each batch held, and the store records the last batch
     that it took. A job that is made again with the same path therefore resumes with no row lost
-    or counted twice.
+    or counted twice. ``prepare`` runs at each start, even if nothing has arrived.
     """
 
     updates: DataFrame
     path: str
     apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    prepare: Callable[[], None] | None = None
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the stored result."""
@@ -86,6 +87,8 @@ class StreamJob:
         return self._start(processingTime=every)
 
     def _start(self, **trigger: Any) -> StreamingQuery:
+        if self.prepare is not None:
+            self.prepare()
         writer = (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")

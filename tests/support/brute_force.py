@@ -124,7 +124,9 @@ class Archive:
             return "checksum"
         return None if self.columns(path) == entry.table.get("columns", {}) else "columns"
 
-    def serve(self, entry: Entry | None, online: bool = True) -> Copy | None:
+    def serve(
+        self, entry: Entry | None, online: bool = True, admissible: bool = False
+    ) -> Copy | None:
         if entry is None:
             return None
         if not self.fault(entry, entry.cache_path):
@@ -134,6 +136,8 @@ class Archive:
         for tag, release in sorted(self.releases.items(), reverse=True):
             if release["cached"] and release["source"] == entry.source and tag != entry.tag:
                 other = self.entries(tag, entry.name).get(entry.key)
+                if admissible and not (tag < entry.tag and self.is_usable(tag)):
+                    continue
                 if other and not self.fault(other, other.cache_path):
                     return Copy("fallback", tag, other.cache_path)
         return None
@@ -178,6 +182,36 @@ def load_pinned_release(archive: Archive) -> Rows:
                 yield source, key, pinned["tag"], copy.tag, len(rows), _total(rows, "b_hr")
 
 
+def load_team_box_scores(archive: Archive) -> Rows:
+    for tag in archive.current:
+        slots = [("game_info", ""), ("batting", "2024"), ("pitching", "2024")]
+        copies = [archive.serve(archive.entries(tag, name).get(key)) for name, key in slots]
+        if not all(copies):
+            continue
+        games, *lines = (archive.rows(copy.path) for copy in copies)
+        own = [row for rows in lines for row in rows if _counts(row) and row["team"] == "ROV"]
+        fell_back = any(copy.outcome == "fallback" for copy in copies)
+        for game in games:
+            plays = "ROV" in (game["visteam"], game["hometeam"])
+            if plays and (game["gametype"], game["season"]) == ("regular", 2024):
+                of_game = [row for row in own if row["gid"] == game["gid"] is not None]
+                facts = map(game.get, "gid date visteam hometeam vruns hruns".split())
+                sums = (_total(of_game, name) for name in ("b_h", "b_hr", "p_ipouts", "p_k"))
+                yield archive.releases[tag]["source"], *facts, *sums, fell_back
+
+
+def load_with_admissible_fallback(archive: Archive) -> Rows:
+    counters = {"batting": "b_hr", "season_batting": "hr"}
+    for entry in archive.all_entries(archive.current):
+        if entry.name not in counters:
+            continue
+        verdict = "refused" if archive.serve(entry) else "unavailable", None, None, None
+        if copy := archive.serve(entry, admissible=True):
+            rows = archive.rows(copy.path)
+            verdict = copy.outcome, copy.tag, len(rows), _total(rows, counters[entry.name])
+        yield entry.source, entry.name, entry.key, entry.tag, *verdict
+
+
 def load_provenance(archive: Archive) -> Rows:
     for load in archive.batting_loads(["2024", "2023"]):
         copies = [copy for _, copy in load]
@@ -352,6 +386,8 @@ JOBS = (
     load_season_partitions,
     load_whole_file_table,
     load_pinned_release,
+    load_team_box_scores,
+    load_with_admissible_fallback,
     load_provenance,
     load_offline,
     partition_fallback,

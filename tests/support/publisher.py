@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pressbox.sources import schemas
 from pressbox.sources.arrow_tasks import TYPE_NAMES
-from pressbox.sources.mirror import FileTable, Mirror
+from pressbox.sources.files import FileTable
+from pressbox.sources.mirror import Mirror
 from tests.support.frames import frame
 
 DOWNLOADS = "https://releases.invalid/download"
@@ -76,6 +77,13 @@ class Publisher:
         declared = self.manifests[tag]["tables"][table]
         return declared if season is None else declared["partitions"][str(season)]
 
+    def damage_pages(self, tag: str, table: str, season: int | None = None) -> None:
+        """Ruin a file's first page on purpose, but keep its footer and declare its new checksum."""
+        entry = self.entry(tag, table, season)
+        content = self.files[entry["url"]]
+        self.files[entry["url"]] = damaged = content[:4] + b"\xff" * 24 + content[28:]
+        entry["sha256"] = hashlib.sha256(damaged).hexdigest()
+
     def rows(self) -> dict[str, list[tuple]]:
         """The three tables of a mirror."""
         return {
@@ -107,7 +115,11 @@ class Publisher:
         return str(folder)
 
     def write_folders(self, cache: Path, downloads: Path) -> None:
-        contents = {cache / f"{s}/latest.json": pointer for s, pointer in self.pointers.items()}
+        contents = {
+            root / source / "latest.json": pointer
+            for source, pointer in self.pointers.items()
+            for root in (cache, downloads)
+        }
         checks = {source: {"last_checked": START.isoformat()} for source in self.pointers}
         contents[cache / "metadata.json"] = checks
         for tag, manifest in self.manifests.items():

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from pressbox import GameTables, RegisterTables
-from pressbox.errors import RequestError
+from pressbox.errors import (
+    DataUnavailableError,
+    RequestError,
+    SchemaMismatchError,
+    UnservedDataWarning,
+)
 from pressbox.plans import lookups, statistics
 from pressbox.sources.readers import Reading, in_seasons, read_delivery
 from pressbox.sources.specs import DECLARED_TABLES, REGISTER_FILTERS, REGISTER_TABLES
@@ -132,6 +137,27 @@ def test_a_folder_refuses_unknown_names_and_accidental_full_scans(spark, tiny_di
         games.load("play")
 
 
+def test_a_folder_refuses_mistyped_and_absent_seasons(spark, small_dir):
+    games = GameTables.at(spark, small_dir)
+    for seasons, absent in [([2023, "2O24"], "2O24"), (1850, "1850"), (range(1, 3), "1, 2")]:
+        with pytest.raises(DataUnavailableError, match=f"no season {absent}. It has: .*2023, 2024"):
+            games.batting(seasons)
+    with pytest.warns(UnservedDataWarning, match="no season 2026"):
+        assert not games.batting(range(2024, 2027)).isEmpty()
+    with pytest.raises(RequestError, match="'2O24' is not"):
+        games.game_info("2O24")
+    assert games.game_info(1850).isEmpty()
+    assert GameTables.at(spark, small_dir, check_seasons=False).batting(1850).isEmpty()
+
+
+def test_the_register_never_reads_a_per_game_table_of_the_same_name(spark, tiny_dir):
+    register = RegisterTables.at(spark, tiny_dir)
+    assert rows_of(register.batting(2024)) == rows_of(register.season_batting(2024)) != []
+    for accessor in (register.pitching, register.fielding):
+        with pytest.raises(SchemaMismatchError, match="lacks player_id, year_id"):
+            accessor()
+
+
 @pytest.mark.parametrize("family", [GameTables, RegisterTables])
 def test_every_table_has_a_documented_accessor(family):
     for name, spec in family.specs.items():

@@ -56,5 +56,8 @@ def test_publish_and_sync(tiny_dir, tmp_path, capsys):
     release = ["--source", "s", "--tag", "s-2026-01-01", "--version", "1", "--tables", "people"]
     assert cli.main(["publish", tiny_dir, str(tmp_path), *release]) == 0
     assert (tmp_path / "s/s-2026-01-01/manifest.json").exists()
+    load = ["load", str(tmp_path), "people", "--publisher", "--report-dir", str(tmp_path / "notes")]
+    assert cli.main(load) == 0
+    assert f"listed in {tmp_path}/notes/report-" in capsys.readouterr().out
     assert cli.main(["sync", tiny_dir, "pitching", str(tmp_path / "store")]) == 0
     assert "added" in capsys.readouterr().out

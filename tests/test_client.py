@@ -21,9 +21,10 @@ from pressbox.errors import (
     UnsupportedReleaseError,
 )
 from pressbox.releases import availability
-from pressbox.sources.mirror import Files
+from pressbox.sources.files import Files
 from tests.support.frames import assert_rows, frame, rows_of
 from tests.support.publisher import DOWNLOADS, START, Publisher, batting
+from tests.support.reads import reads_below
 
 OLD, NEW = "east-a-2026-01-01", "east-a-2026-02-01"
 # Stands for whatever a broken server sends in place of a file.
@@ -52,8 +53,11 @@ def publisher() -> Publisher:
 class WatchedFiles(Files):
     """Files that note which paths were asked for."""
 
-    def __init__(self, files: Files):
-        self.files, self.asked = files, []
+    def __init__(self, files: Files, asked: list[str]):
+        self.files, self.asked = files, asked
+
+    def cache_only(self):
+        return WatchedFiles(self.files.cache_only(), self.asked)
 
     def listing(self):
         return self.files.listing()
@@ -67,7 +71,7 @@ class WatchedFiles(Files):
 
 
 def watched(mirror: Mirror) -> Mirror:
-    return replace(mirror, files=WatchedFiles(mirror.files))
+    return replace(mirror, files=WatchedFiles(mirror.files, []))
 
 
 def home_runs(client: ReleaseClient, seasons=(2023, 2024), **request):
@@ -75,16 +79,19 @@ def home_runs(client: ReleaseClient, seasons=(2023, 2024), **request):
 
 
 def test_only_changed_seasons_are_fetched_and_only_once(spark, publisher, tmp_path):
-    mirror = watched(publisher.mirror(spark))
-    client = ReleaseClient(mirror, str(tmp_path))
-    first = client.load("batting", [2024, "2023"], columns=["b_hr"]).rows(["from_cache"])
-    assert_rows(first, [(True, 1), (False, 3), (False, 4)])
-    assert mirror.files.asked_publisher() == [publisher.entry(NEW, "batting", 2024)["url"]]
-
-    mirror.files.asked.clear()
-    with warnings.catch_warnings(action="error", category=PressboxWarning):
+    cache, downloads = tmp_path / "cache", tmp_path / "downloads"
+    publisher.write_folders(cache, downloads)
+    mirror = Mirror.from_folders(spark, str(cache), {DOWNLOADS: str(downloads)})
+    client = ReleaseClient(mirror, str(tmp_path / "store"), now=START)
+    with reads_below(downloads, "*.parquet") as read:
+        first = client.load("batting", [2024, "2023"], columns=["b_hr"]).rows(["from_cache"])
+        assert_rows(first, [(True, 1), (False, 3), (False, 4)])
+    assert read == [f"{NEW}/batting2024.parquet"]
+
+    no_warnings = warnings.catch_warnings(action="error", category=PressboxWarning)
+    with reads_below(downloads, "*.parquet") as read, no_warnings:
         assert_rows(home_runs(client), [(NEW, 1), (NEW, 3), (NEW, 4)])
-    assert mirror.files.asked_publisher() == []
+    assert read == []
     assert client.store().journal.log.latest().number == 1
 
 
@@ -222,6 +229,17 @@ def test_bad_requests_fail_before_any_file_is_read(spark, publisher, table, requ
     assert mirror.files.asked == []
 
 
+def test_a_date_pin_cannot_pass_the_schema_gate_unlisted(spark, publisher):
+    publisher.release("east-a-2026-03-01", {"batting": {2024: batting(2024, 9)}}, schema_version=2)
+    publisher.pointers["east-a"]["releases"].pop()
+    publisher.manifests[OLD]["schema_version"] = 2
+    client = ReleaseClient(publisher.mirror(spark))
+    with pytest.raises(UnsupportedReleaseError):
+        home_runs(client, 2024, source="east-a", version="2026-03-01")
+    with pytest.raises(StaleDataError, match="has schema version 2"):
+        replace(client, strict=True).source("east-a").version("2024")
+
+
 def test_bad_settings_are_refused(spark, publisher):
     mirror = publisher.mirror(spark)
     with pytest.raises(RequestError):
@@ -270,11 +288,15 @@ def test_a_purge_keeps_shared_seasons_and_can_be_repeated(spark, publisher, tmp_
     assert_rows(client.purge("east-a", OLD).select("action"), [("kept",)] * 3)
     assert client.store().journal.log.latest() == commits
 
-    assert len(client.store().compact()) == 2
+    assert client.store().unused_files().isEmpty()
     held = client.cache_contents().select("tag", "table_name", "n_partitions", "last_checked")
     assert_rows(held, [(NEW, "batting", 2, START), (NEW, "teams", None, START)])
     assert_rows(home_runs(replace(client, offline=True)), [(NEW, 1), (NEW, 3), (NEW, 4)])
 
+    client.purge("east-a", NEW)
+    freed = [publisher.entry(NEW, "teams"), publisher.entry(NEW, "batting", 2024)]
+    assert_rows(client.store().unused_files().select("n_bytes"), [(e["bytes"],) for e in freed])
+
 
 def test_a_source_or_everything_can_be_purged(spark, publisher, tmp_path):
     publisher.release("west-2026-01-01", {"teams": teams(1)}, cached=True)

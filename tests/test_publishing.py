@@ -5,16 +5,20 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pressbox import GameTables, PublishedSource, RegisterTables
-from pressbox.errors import ChecksumError, DataUnavailableError, RequestError, SchemaMismatchError
+from pressbox.errors import DataUnavailableError, RequestError, SchemaMismatchError
 from pressbox.plans.storage import publish_release
+from pressbox.releases import audit
+from pressbox.releases.canary import KnownFigure, run_canary
+from pressbox.releases.rollout import Delivery, roll_out
 from pressbox.sources.specs import DECLARED_TABLES
-from tests.support.frames import assert_rows, records, rows_of, table
+from tests.support.frames import assert_rows, physical_plan, records, rows_of, table
 from tests.support.stops import stop_before
 
 FIRST, SECOND = "house-2026-01-01", "house-2026-01-01-2"
@@ -50,7 +54,7 @@ def test_the_manifest_describes_the_input_and_the_files(spark, tiny_dir, tmp_pat
         groups = {str(year): {year: n} for year, n in years.items()} if spec.split else {"": years}
         for key, group in groups.items():
             url = (declared["partitions"][key] if spec.split else declared)["url"]
-            files = [path.read_bytes() for path in (tmp_path / "house" / url).glob("*.parquet")]
+            files = [path.read_bytes() for path in Path(url[len("file:") :]).glob("*.parquet")]
             facts = sum(group.values()), len(spec.schema), min(group), max(group)
             expected.append((name, key, *facts, sum(map(len, files)), checksum(files)))
     assert_rows(result, expected)
@@ -71,29 +75,82 @@ def test_releases_can_be_pinned_and_are_never_altered(spark, tmp_path):
     assert_rows(games.batting(2024, columns=["b_hr"]), [(2,)])
     rows, provenance = games.batting(2024, columns=["b_hr"], version="2024", return_provenance=True)
     assert_rows(rows, [(1,)])
-    assert_rows(provenance.select("tag", "season_key", "n_rows"), [(FIRST, "2024", 1)])
-    with pytest.raises(DataUnavailableError, match="It has: 2023, 2024"):
-        games.batting(1999)
+    assert_rows(provenance.select("tag", "partitions.season_key"), [(FIRST, ["2024"])])
+    with pytest.raises(DataUnavailableError, match="for 2O24, only for 2023, 2024"):
+        games.batting([2023, "2O24"])
 
+    source.withdraw(SECOND)
+    assert source.catalog().version() == FIRST
 
-@pytest.mark.parametrize("place", ["commits", "manifest.json", "pointer"])
+
+def test_filters_and_columns_reach_a_releases_files(spark, tmp_path):
+    source = PublishedSource(spark, str(tmp_path / "my [releases]"), "house")
+    source.publish(FIRST, "2024", batting(spark, 1))
+    rows = GameTables(source).batting(2024, team="ROV", columns=["b_hr"])
+    plan = physical_plan(rows)
+    assert "EqualTo(team,ROV)" in plan and "Arrow" not in plan
+    assert "ReadSchema: struct<" in plan and "b_ab" not in plan
+    assert ["season_key=2024" in file for file in rows.inputFiles()] == [True]
+
+
+def test_an_update_shares_its_unchanged_seasons_and_is_audited_like_any_other(spark, tmp_path):
+    def delivery(date: str, *lines: tuple) -> Delivery:
+        rows = [dict(zip(("season", "team", "b_hr"), line)) for line in lines]
+        return Delivery(date, "2025", {"batting": table(spark, "batting", rows)})
+
+    same = [(2022, "ROV", 1), (2022, None, None)]
+    first = delivery("2026-01-01", *same, (2023, "ROV", 2))
+    update = delivery("2026-02-01", *same[::-1], (2023, "ROV", 2), (2023, "ROV", 2), (2024, "A", 3))
+    source = PublishedSource(spark, str(tmp_path / "releases"), "house")
+    old, new = "house-2026-01-01", "house-2026-02-01"
+    assert_rows(
+        roll_out(source, str(tmp_path / "cache"), first, update, "ROV").drop("table_name"),
+        [("2022", False, old, 2, 2, 1), ("2023", True, new, 1, 2, 2), ("2024", True, new, None, 1, 0)],
+    )
+    assert len(list(tmp_path.glob("cache/copies/*/*"))) == 4
+
+    client = source.client(str(tmp_path / "cache"))
+    mirror = client.mirror()
+    assert_rows(audit.checksum_report(mirror).select("status"), [("ok",)] * 10)
+    assert_rows(audit.row_count_report(mirror).select("rows_ok", "seasons_ok"), [(True, True)] * 5)
+    canary = run_canary(mirror, 2023, KnownFigure("batting", "b_hr", {"team": "ROV"}, 4))
+    assert_rows(canary.select("ok"), [(True,)] * 3)
+
+    [published] = tmp_path.glob(f"releases/house/{new}/*/season_key=2023/*.parquet")
+    copies = [path for path in tmp_path.glob("cache/copies/*/*") if path.read_bytes() == published.read_bytes()]
+    for path in (published, *copies):
+        path.write_bytes(b"damaged for the test")
+    load = client.load("batting", 2023, source="house", columns=["b_hr"])
+    assert_rows(load.rows(["served_tag"]), [(old, 2)])
+
+
+@pytest.mark.parametrize("place", ["manifest.json", "latest-"])
 def test_a_stopped_run_publishes_nothing_and_can_be_finished(spark, tmp_path, place):
     source = PublishedSource(spark, str(tmp_path), "house")
     with stop_before(place):
         source.publish(FIRST, "2024", batting(spark, 1))
     with pytest.raises(DataUnavailableError):
-        source.catalog()
+        source.catalog().version()
     source.publish(FIRST, "2024", batting(spark, 1))
     assert rows_of(GameTables(source).batting(all_seasons=True, columns=["b_hr"])) == [(1,), (1,)]
 
 
+def test_a_restart_publishes_the_input_as_it_is_then(spark, tmp_path):
+    source = PublishedSource(spark, str(tmp_path), "house")
+    with stop_before("manifest.json"):
+        source.publish(FIRST, "2024", {"batting": table(spark, "batting", [{"season": 2023}])})
+    source.publish(FIRST, "2024", batting(spark, 7))
+    rows = GameTables(source).batting(all_seasons=True, columns=["season", "b_hr"])
+    assert_rows(rows, [(2023, 7), (2024, 7)])
+
+
 def test_a_file_slipped_into_a_release_is_noticed(spark, tmp_path):
     source = PublishedSource(spark, str(tmp_path), "house")
     source.publish(FIRST, "2024", batting(spark, 1))
-    [file] = tmp_path.rglob("season=2023/*.parquet")
+    [file] = tmp_path.rglob("season_key=2023/*.parquet")
     file.with_name("copy.parquet").write_bytes(file.read_bytes())
     assert GameTables(source).batting(2024).count() == 1
-    with pytest.raises(ChecksumError, match="season=2023"):
+    with pytest.raises(DataUnavailableError, match="no verified copy of 2023"):
         GameTables(source).batting(2023)
 
 

@@ -16,6 +16,7 @@ from pressbox.errors import (
 )
 from pressbox.quality import quarantine
 from pressbox.sources.folders import CommitLog
+from pressbox.sources import journal
 from pressbox.sources.journal import UpsertTable
 from pressbox.sources.readers import read_delivery
 from pressbox.sources.season_store import SeasonTable
@@ -135,14 +136,26 @@ def test_upserts_replace_rows_ignore_repeated_batches_and_are_folded(spark, tmp_
     def rows(*pairs: tuple):
         return frame(spark, "value int, key string", pairs)
 
-    upserts = UpsertTable(spark, str(tmp_path), rows().schema, ["key"], max_folders=2)
+    upserts = UpsertTable(spark, str(tmp_path), rows().schema, ["key"])
     assert_rows(upserts.read(), [])
     upserts.upsert(rows((1, "a"), (1, "b"), (1, None)), batch_id=0)
     upserts.upsert(rows((None, "a")), batch_id=1)
     upserts.upsert(rows((9, "a")), batch_id=1)
     upserts.upsert(rows((3, None)), batch_id=2)
     assert_rows(upserts.read(), [(None, "a"), (1, "b"), (3, None)])
-    assert len(upserts.journal.unused_folders()) == 2
+    assert upserts.journal.unused_folders() == []
+
+
+def test_a_journal_folds_only_its_recent_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FOLD_WIDTH", 2)
+    upserts = UpsertTable(spark, str(tmp_path), frame(spark, "key int, n int", []).schema, ["key"])
+    folders = []
+    for batch in range(6):
+        upserts.upsert(frame(spark, "key int, n int", [(batch % 3, batch)]), batch)
+        folders.append(upserts.journal.folders("rows"))
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2] and folders[3][0] == folders[5][0]
+    assert upserts.journal.read("rows").count() == 5
+    assert_rows(upserts.read(), [(0, 3), (1, 4), (2, 5)])
 
 
 def test_each_batting_row_lands_once_in_one_of_the_two_outputs(spark, tmp_path, monkeypatch):

@@ -17,8 +17,9 @@ from pressbox.streaming.ingest import IngestStore
 from pressbox.streaming.jobs import STATE_SETTINGS, arriving_files
 from pressbox.streaming.pointers import pointer_records
 from tests.support import brute_force
-from tests.support.frames import assert_rows, frame, query, table
+from tests.support.frames import assert_rows, frame, physical_plan, query, rows_of, table
 from tests.support.publisher import Publisher, batting
+from tests.support.reads import reads_below
 from tests.support.stops import stop_after, stop_before
 
 # Each job with the table that it streams and the store that it commits last.
@@ -113,9 +114,40 @@ def test_ingest_stores_each_good_version_once_and_records_the_rest(spark, tmp_pa
             ("s-2026-07-01", None, "unreadable_manifest"),
         ],
     )
-    assert store.journal.read("rows").count() == 4
-    store.compact()
-    assert store.journal.read("rows").count() == 3
+    assert len(list(tmp_path.glob("out/rows/**/*.parquet"))) == 4
+    [(replaced,)] = store.compact().collect()
+    assert replaced.endswith(publisher.entry("s-2026-02-01", "batting", 2024)["sha256"])
     typed = store.rows("batting").select("source", "season_key", "b_hr")
     assert typed.dtypes[-1] == ("b_hr", "tinyint")
     assert_rows(typed, [("s", "2023", 9), ("s", "2023", 9), ("s", "2024", 3)])
+
+    one_season = typed.where("season_key = '2023'")
+    assert "PartitionFilters" in physical_plan(one_season)
+    with reads_below(tmp_path / "out/rows", "*.parquet") as read:
+        assert one_season.count() == store.rows("batting", 2023).count() == 2
+    assert ["_season=2023" in path for path in read] == [True]
+
+
+def test_ingest_follows_withdrawals_and_carries_on_past_damaged_pages(spark, tmp_path):
+    publisher = Publisher().release("é b+%-2026-01-01", {"whole": batting(2024, 7)})
+    tags = [f"s-2026-0{month}-01" for month in (1, 2, 3, 4)]
+    for home_runs, tag in enumerate(tags):
+        publisher.release(tag, {"batting": {2024: batting(2024, home_runs)}})
+    publisher.damage_pages(tags[3], "batting", 2024)
+    landing = str(tmp_path / "landing")
+    publisher.mirror(spark).manifests.write.parquet(landing)
+    store = IngestStore(spark, str(tmp_path / "out"))
+
+    def run(target: IngestStore) -> list[tuple]:
+        mirror, stream = publisher.mirror(spark), arriving_files(spark, landing, schemas.MANIFESTS)
+        return rows_of(target.job(stream, mirror.polls, mirror.files).catch_up())
+
+    assert run(store)[0][3] == tags[2]
+    assert_rows(store.rows("whole").select("source", "season_key", "b_hr"), [("é b+%", "", 7)])
+
+    publisher.pointers["s"]["releases"][2]["withdrawn"] = True
+    del publisher.files[publisher.entry(tags[1], "batting", 2024)["url"]]
+    assert run(store) == run(IngestStore(spark, str(tmp_path / "fresh")))
+    assert_rows(store.rows("batting").select("b_hr"), [(0,)])
+    reasons = zip(tags[1:], ["missing", "withdrawn", "pages"])
+    assert_rows(store.rejected().select("tag", "reason"), reasons)

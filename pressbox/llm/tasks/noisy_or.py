@@ -25,9 +25,9 @@ CUE_BYTES = (5, 6, 7)
 CUE_BITS = 22
 
 STEPS, STEP_SIZE = 400, 0.1
-# The logits of the two intercepts before any example is seen.
-PRIOR_BIAS, PRIOR_LEAK = -9.0, -5.0
-# One over the variance of the normal priors on the intercepts and the weights.
+# The bias, the leak and the dilution before any example is seen.
+PRIOR_TERMS = (-9.0, -5.0, 0.0)
+# One over the variance of the normal priors on those and on the weights.
 PRIOR_STRENGTH = 1.0
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -36,11 +36,14 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 class ToxicityModel(NamedTuple):
     """A sentence offends with the logit ``bias`` plus the ``weights`` of the ``cues`` it has.
 
-    A document is toxic if any sentence offends, or for no visible reason with the logit ``leak``.
+    A cue that clean texts also have will turn up by chance in a long one, so it loses its
+    ``dilution`` times the log of the text's number of sentences. A sentence without cues never
+    offends. A document is toxic if any sentence offends, or for no reason with the logit ``leak``.
     """
 
     cues: np.ndarray
     weights: np.ndarray
+    dilution: np.ndarray
     bias: float
     leak: float
 
@@ -49,7 +52,10 @@ class ToxicityModel(NamedTuple):
         sentences, offsets = cut_texts(texts, _sentence_starts)
         sentence, cue = _sightings(sentences, self.cues)
         owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        hazard = _softplus(self.bias + np.bincount(sentence, self.weights[cue], len(sentences)))
+        log_length = np.log(np.diff(offsets)[owner[sentence]])
+        weights = self.weights[cue] - self.dilution[cue] * log_length
+        logits = self.bias + np.bincount(sentence, weights, len(sentences))
+        hazard = _softplus(logits) * (np.bincount(sentence, minlength=len(sentences)) > 0)
         score = -np.expm1(-np.bincount(owner, hazard, len(texts)) - _softplus(self.leak))
 
         chance, worst = -np.expm1(-hazard), np.zeros(len(texts))
@@ -103,21 +109,23 @@ def fit(cues: np.ndarray, prior_weights: np.ndarray, examples: pa.Table) -> Toxi
     instances = by_document.flatten()
     owner = pc.list_parent_indices(by_document).to_numpy()
     instance, cue = pc.list_parent_indices(instances).to_numpy(), instances.flatten().to_numpy()
-    plain = examples["n_sentences"].to_numpy() - np.bincount(owner, minlength=len(labels))
+    # Each cue is diluted in proportion to the share of its sightings that are in clean texts.
+    sightings = np.maximum(np.bincount(cue, minlength=len(cues)), 1)
+    innocence = np.bincount(cue, ~labels[owner[instance]], len(cues)) / sightings
+    log_length = np.log(examples["n_sentences"].to_numpy()[owner])
+    doubt = np.bincount(instance, innocence[cue], len(instances)) * log_length
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        bias, leak, weights = values[0], values[1], values[2:]
-        logits = bias + np.bincount(instance, weights[cue], len(instances))
-        hazard = plain * _softplus(bias) + _softplus(leak)
-        hazard = hazard + np.bincount(owner, _softplus(logits), len(labels))
+        (bias, leak, dilution), weights = values[:3], values[3:]
+        logits = bias + np.bincount(instance, weights[cue], len(instances)) - dilution * doubt
+        hazard = _softplus(leak) + np.bincount(owner, _softplus(logits), len(labels))
         by_hazard = np.where(labels, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[owner] * _sigmoid(logits)
-        by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
+        by_term = [by_logit.sum(), by_hazard.sum() * _sigmoid(leak), -by_logit @ doubt]
         by_weight = np.bincount(cue, by_logit[instance], len(cues))
-        by_value = np.append([by_bias, by_hazard.sum() * _sigmoid(leak)], by_weight)
-        return by_value + PRIOR_STRENGTH * (values - prior)
+        return np.append(by_term, by_weight) + PRIOR_STRENGTH * (values - prior)
 
-    prior = np.append([PRIOR_BIAS, PRIOR_LEAK], prior_weights)
+    prior = np.append(PRIOR_TERMS, prior_weights)
     values = prior.copy()
     mean, square = np.zeros((2, len(values)))
     for step in range(1, STEPS + 1):
@@ -126,8 +134,8 @@ def fit(cues: np.ndarray, prior_weights: np.ndarray, examples: pa.Table) -> Toxi
         square += 0.05 * (slope**2 - square)
         values -= STEP_SIZE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-9)
         np.maximum(values[2:], 0, out=values[2:])
-    used = values[2:] > 0
-    return ToxicityModel(cues[used], values[2:][used], float(values[0]), float(values[1]))
+    (bias, leak, dilution), weights = values[:3].tolist(), values[3:]
+    return ToxicityModel(cues, weights, dilution * innocence, bias, leak)
 
 
 def _sentence_starts(data: np.ndarray) -> np.ndarray:

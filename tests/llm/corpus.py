@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support.frames import frame
+from tests.support.frames import frame, physical_plan
 
 Document = tuple[int | None, str | None]
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu".split()
+INSULTS = ("grobnick", "snarfwit", "blorgth")
 # Names that the operators use while they work, and one that needs quoting.
 WORKING_NAMES = ("row", "variant", "measured", "added", "node", "key", "blob", "result", "a.b c")
 
@@ -38,6 +43,21 @@ def edited(words: Sequence[str], places: Iterable[int], mark: object = "") -> li
     return [f"{word}q{mark}" if at in changed else word for at, word in enumerate(words)]
 
 
+def story(seed: object, insult: str | None = None, sentences: int = 8) -> str:
+    """Some sentences, of which one may end in an insult."""
+    parts = [prose((seed, number), 9) for number in range(sentences)]
+    random.Random(str(seed)).choice(parts).extend([insult] if insult else [])
+    return " ".join(f"{text(part).capitalize()}." for part in parts)
+
+
+def awkward_texts(*further: str) -> list[str]:
+    """Random runs of the characters on which tokenizers are apt to differ."""
+    pieces = [*"  \n\t\r\x0b\x1c\x7f\x85\xa0\u2003\u3000\u0301\u030c.,!)'<|#07²JAaΣİé漢😀", *further]
+    pieces += [" the", "The", "'s", "'LL", "  ", "ing", "e\u0301"]
+    chance = random.Random(7)
+    return ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(1500)]
+
+
 def odd_documents() -> list[Document]:
     """Nulls, blanks, unusual characters, very long texts, and repeated rows and ids."""
     twin = text(prose("twin", 40))
@@ -64,6 +84,36 @@ def documents(spark: SparkSession, rows: Iterable[Document], partitions: int = 3
     return frame(spark, "doc_id long, text string", rows).repartition(partitions)
 
 
+def data_folder(
+    folder: Path, rows: Sequence[tuple], labels: Sequence[tuple] = (), items: Sequence[tuple] = ()
+) -> str:
+    """Write the three tables that the jobs read. A document may have its language third."""
+    number, words = pa.int64(), pa.string()
+    docs = [(i, body, *(lang or [None]), None, len(body or "")) for i, body, *lang in rows]
+    described = dict(lang=words, source=words, n_chars=number)
+    tables = {
+        "documents": (docs, dict(doc_id=number, text=words, **described)),
+        "labels": (labels, dict(doc_id=number, quality=pa.int32(), toxic=pa.int32())),
+        "benchmark": (items, dict(item_id=number, text=words)),
+    }
+    for name, (records, columns) in tables.items():
+        table = pa.Table.from_pylist([dict(zip(columns, r)) for r in records], pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def assert_native(result: DataFrame) -> None:
+    assert not re.search(r"EvalPython|In(Arrow|Pandas)", physical_plan(result))
+
+
+def assert_gapless(packed: pa.Table, capacity: int) -> None:
+    fills = Counter()
+    for piece in packed.sort_by("offset").to_pylist():
+        assert piece["offset"] == fills[piece["sequence_id"]]
+        fills[piece["sequence_id"]] += piece["length"]
+    assert max(fills.values()) <= capacity
+
+
 def with_working_names(docs: DataFrame, *more: str) -> DataFrame:
     """The table with further columns that each hold their own name."""
     return docs.select("*", *(F.lit(name).alias(name) for name in (*WORKING_NAMES, *more)))

@@ -41,7 +41,7 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384) -> DataFrame:
     """Add to each row the ``sequence_id`` and the gapless ``offset`` where its ``length`` goes.
 
-    The rows are dealt at random into groups of about ``group_size``, whatever they hold, so a
+    The lengths alone are dealt at random into groups of about ``group_size``, so that a
     task's memory is bounded and no key is hot. Each group is packed by best fit, longest first,
     and then improved by exchanges. A group's share of the loss is its last, part-filled sequence.
 
@@ -59,11 +59,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384) -> D
         return pack_group(group, capacity)
 
     groups = max(-(-count // group_size), 1)
-    schema = items.selectExpr("row", "0L AS group", "0L AS bin", "0L AS offset").schema.toNullable()
     placed = (
-        items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups)))
+        items.select("item", "length", F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group"))
         .groupBy("group")
-        .applyInArrow(pack, schema)
+        .applyInArrow(pack, "item long, group long, bin long, offset long")
+        .hint("merge")
+        .join(items, "item")
     )
     sequence_id = F.shiftleft("group", _GROUP_SHIFT) + F.col("bin")
     return unboxed(placed, sequence_id.alias("sequence_id"), "offset")

@@ -37,6 +37,10 @@ class SizeIndex:
             if not self.bins[size]:
                 self.sizes ^= 1 << size
 
+    def holds(self, size: int) -> bool:
+        """Whether a size is in use."""
+        return bool(self.bins.get(size))
+
     def smallest_from(self, low: int) -> int | None:
         """The smallest size in use that is at least ``low``."""
         above = self.sizes >> low
@@ -52,7 +56,7 @@ class SizeIndex:
 
 
 def pack_group(items: pa.Table, capacity: int) -> pa.Table:
-    """Give each ``row`` of one ``group`` a ``bin`` and an ``offset`` there by its ``length``."""
+    """Give each ``item`` of one ``group`` a ``bin`` and an ``offset`` there by its ``length``."""
     items = items.sort_by([("length", "descending"), ("item", "ascending")])
     bins = improve(best_fit(items["length"].to_pylist(), capacity), capacity)
     places = sorted(
@@ -61,7 +65,8 @@ def pack_group(items: pa.Table, capacity: int) -> pa.Table:
         for size, end in zip(content, np.cumsum(content).tolist(), strict=True)
     )
     _, numbers, offsets = np.array(places, np.int64).T
-    return pa.table({"row": items["row"], "group": items["group"], "bin": numbers, "offset": offsets})
+    placed = items.select(["item", "group"]).append_column("bin", pa.array(numbers))
+    return placed.append_column("offset", pa.array(offsets))
 
 
 def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
@@ -86,6 +91,8 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
     A bin gives none, one or two items for one or two of an emptier bin that together are larger.
     Every such move raises the sum of squared fills, which drives the free room into few bins.
+    A bin that can gain no more gives two items for one of the same total, since small items are
+    what the bins after it need.
     """
     fewest = max(-(-sum(map(sum, bins)) // capacity), 1)
     idle = 0
@@ -96,33 +103,48 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
 
 def _sweep(bins: list[Bin], capacity: int) -> bool:
-    """Fill each underfull bin, the fullest first, from those that are still waiting."""
+    """Fill each bin, the fullest first, from the underfull ones that are still waiting."""
     waiting = sorted((capacity - sum(content), number) for number, content in enumerate(bins))
-    waiting = [(room, number) for room, number in waiting if room]
-    offers = SizeIndex()
-    for _, number in waiting:
-        offers.add(_bundles(bins[number]), number)
+    bundles, singles = SizeIndex(), SizeIndex()
+
+    def offer(number: int) -> None:
+        bundles.add(_bundles(bins[number]), number)
+        singles.add(set(bins[number]), number)
+
+    def withdraw(number: int) -> None:
+        bundles.remove(_bundles(bins[number]), number)
+        singles.remove(set(bins[number]), number)
+
+    def exchange(taker: Bin) -> bool:
+        own, room = _bundles(taker) | {0: ()}, capacity - sum(taker)
+        gain, _, given = max((bundles.largest_step(s, room), len(own[s]), s) for s in own)
+        if not gain:
+            given = max((s for s in own if len(own[s]) == 2 and singles.holds(s)), default=None)
+            if given is None:
+                return False
+        taken = given + gain
+        other = (singles if singles.holds(taken) else bundles).latest(taken)
+        withdraw(other)
+        _hand_over(_bundles(bins[other])[taken], bins[other], taker)
+        _hand_over(own[given], taker, bins[other])
+        if bins[other]:
+            offer(other)
+        if bins[other] and gain:
+            heapq.heappush(waiting, (capacity - sum(bins[other]), other))
+        return True
+
+    for room, number in waiting:
+        if room:
+            offer(number)
     changed = False
     while waiting:
         room, number = heapq.heappop(waiting)
-        taker = bins[number]
-        if room != capacity - sum(taker):
+        if room != capacity - sum(bins[number]):
             continue
-        offers.remove(_bundles(taker), number)
-        while room:
-            own = _bundles(taker) | {0: ()}
-            gain, given = max((offers.largest_step(size, room), -size) for size in own)
-            if not gain:
-                break
-            other = offers.latest(gain - given)
-            giver, theirs = bins[other], _bundles(bins[other])
-            offers.remove(theirs, other)
-            _hand_over(theirs[gain - given], giver, taker)
-            _hand_over(own[-given], taker, giver)
-            if giver:
-                offers.add(_bundles(giver), other)
-                heapq.heappush(waiting, (capacity - sum(giver), other))
-            room, changed = room - gain, True
+        if room:
+            withdraw(number)
+        while exchange(bins[number]):
+            changed = True
     return changed
 
 

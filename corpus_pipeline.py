@@ -43,11 +43,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and recount ``n_chars`` there. All rows stay, the others unchanged."""
     scanned = SecretLedger(spark, new_folder(spark, "ledger")).scan(boxed(docs, F.col("text")))
-    masked = scanned.withColumn("text", redacted(F.col("row.text"), F.col("findings")))
-    row = F.col("row").withField("text", F.col("text"))
+    text = F.col("text")
+    masked = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return unboxed(masked.select(F.when(F.size("findings") > 0, row).otherwise(F.col("row")).alias("row")))
+        masked = masked.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    row = F.when(F.size("findings") > 0, masked).otherwise(F.col("row")).alias("row")
+    cleared = scanned.withColumn("text", redacted(F.col("row.text"), F.col("findings")))
+    return unboxed(cleared.select(row))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

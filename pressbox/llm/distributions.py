@@ -37,7 +37,8 @@ def hypergeometric(marked: Column, total: Column, draws: Column, seed: Column) -
         time = F.log(-F.log(_uniform(F.xxhash64(seed, k)))) - state["log_rate"]
         ratio = ((marked - k) / (k + 1)) * ((draws - k) / (others - draws + k + 1))
         winner = F.least(state["winner"], F.struct(time.alias("time"), k.alias("count")))
-        return F.struct((state["log_rate"] + F.log(ratio)).alias("log_rate"), winner.alias("winner"))
+        log_rate = state["log_rate"] + F.log(ratio)
+        return F.struct(log_rate.alias("log_rate"), winner.alias("winner"))
 
     start = F.expr("struct(0D AS log_rate, struct(double('inf') AS time, 0L AS count) AS winner)")
     return F.aggregate(counts, start, race)["winner"]["count"]

@@ -43,8 +43,9 @@ def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     Few other texts are shuffled, and of repeated rows only one from each task.
     """
     key = F.struct(*DOCUMENT_KEY).alias("key")
-    texts = sieve(keyed_texts(docs), wanted, DOCUMENT_KEY).select(key, "text").dropDuplicates(["key"])
-    return wanted.select("*", key).hint("merge").join(texts, "key").drop("key")
+    texts = sieve(keyed_texts(docs), wanted, DOCUMENT_KEY).select(key, "text")
+    keyed = wanted.select("*", key).hint("merge")
+    return keyed.join(texts.dropDuplicates(["key"]), "key").drop("key")
 
 
 def boxed(docs: DataFrame, *columns: Column) -> DataFrame:

@@ -146,7 +146,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def token_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of the ids that sequences are made of."""
-    return cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return cut_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS, by_word=True)
 
 
 def held_out() -> Column:

@@ -91,10 +91,10 @@ def _examples(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame
     )
     return (
         measured.where("NOT base_failed AND doc_id IS NOT NULL")
-        .select("doc_id", F.col(stratum).alias("stratum"), F.map_entries("signals").alias("signals"))
+        .select("doc_id", F.col(stratum).alias("stratum"), F.map_entries("signals").alias("pairs"))
         .distinct()
         .join(verdicts, "doc_id")
-        .withColumn("signals", F.map_from_entries("signals"))
+        .select("doc_id", "stratum", "good", F.map_from_entries("pairs").alias("signals"))
     )
 
 

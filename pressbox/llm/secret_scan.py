@@ -87,16 +87,17 @@ class SecretLedger:
         text has none, and repeated rows each get their blob's.
         """
         self._spans(self.unseen(versions)).write.mode("append").parquet(self.folder.path)
-        rows = boxed(versions, _blob()).join(stored(self._findings()), "blob", "left")
+        findings = stored(self._findings(), "findings").hint("merge")
+        rows = boxed(versions, _blob()).join(findings, "blob", "left")
         return unboxed(rows, F.coalesce("findings", F.array()).alias("findings"))
 
     def entries(self) -> DataFrame:
-        """All that is recorded: ``blob``, ``rule`` version and ``spans``, also if there are none."""
+        """Every scan so far: ``blob``, ``rule`` version and ``spans``, which may be empty."""
         folders = [self.folder.path] if self.folder.names() else []
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*folders)
 
     def unseen(self, versions: DataFrame) -> DataFrame:
-        """Each ``blob`` that some rule has not seen, once, with its ``text`` and those ``rules``."""
+        """Each ``blob`` that some ``rules`` have not seen, once, with its ``text``."""
         texts = versions.select(_blob(), whole_text().alias("text"))
         if not self.folder.names():
             return texts.dropDuplicates(["blob"]).withColumn("rules", F.lit(self._versions))

@@ -76,11 +76,10 @@ def communication_matrix(sizes: DataFrame, partitions: int, shards: int, seed: i
     The shards' sizes are divided between two halves of the partitions by one draw, and so on down
     to single partitions. The halves are independent, so Spark draws them in parallel.
     """
+    quota = f"(sum(size) + {shards} - number) div {shards}"
     whole = sizes.agg(
         F.sort_array(F.collect_list(F.struct("partition", "size"))).alias("members"),
-        F.expr(
-            f"transform(sequence(1, {shards}), shard -> (sum(size) + {shards} - shard) div {shards})"
-        ).alias("quotas"),
+        F.expr(f"transform(sequence(1, {shards}), number -> {quota})").alias("quotas"),
     )
     halves = F.inline(_halves(F.col("members"), F.col("quotas"), seed))
     parts = whole.where(F.size("members") > 0)
@@ -125,9 +124,9 @@ def _running_totals(counts: Column) -> Column:
 
 def _last_at_most(ascending: Column, value: Column, length: int) -> Column:
     """The index of the last element that does not exceed ``value``, found by bisection."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
+    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
     return F.aggregate(
-        strides,
+        steps,
         F.lit(0),
-        lambda at, stride: F.when(F.get(ascending, at + stride) <= value, at + stride).otherwise(at),
+        lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at),
     )

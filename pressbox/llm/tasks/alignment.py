@@ -69,7 +69,7 @@ def align_candidates(texts: pa.Array, candidates: pa.ListArray) -> pa.ListArray:
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and where it first ends in the item and the passage."""
+    """The best local alignment's score, and where it first ends in the item and the passage."""
     ramp = GAP * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1, np.int64)
     best = (0, 0, 0)

@@ -78,7 +78,9 @@ def _may_repeat(words: Column) -> Column:
     def doubled(hashes: Column, width: Column) -> Column:
         count = F.size(hashes) - width
         halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
-        return F.zip_with(*halves, lambda a, b: a.bitwiseXOR(F.call_function("shiftleft", b, width)))
+        return F.zip_with(
+            *halves, lambda a, b: a.bitwiseXOR(F.call_function("shiftleft", b, width))
+        )
 
     widths = F.lit([2**power for power in range(REPEAT_WINDOW.bit_length() - 1)])
     collide = F.aggregate(

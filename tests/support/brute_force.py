@@ -50,7 +50,7 @@ class Copy(NamedTuple):
     path: str
 
 
-def _document(body: str | None) -> dict | None:
+def read_document(body: str | None) -> dict | None:
     try:
         document = json.loads(body)
     except (TypeError, ValueError):
@@ -74,13 +74,13 @@ class Archive:
         self.releases = {
             row["tag"]: {**document, **row}
             for row in records(data_dir, "manifests")
-            if (document := _document(row["body"])) is not None
+            if (document := read_document(row["body"])) is not None
         }
         self.pointers = {}
         for poll in sorted(records(data_dir, "pointer_polls"), key=lambda row: row["poll_id"]):
             self.pointers.setdefault(poll["source"], {})
-            if poll["status"] == 200 and _document(poll["body"]) is not None:
-                self.pointers[poll["source"]] = _document(poll["body"])
+            if poll["status"] == 200 and read_document(poll["body"]) is not None:
+                self.pointers[poll["source"]] = read_document(poll["body"])
         tags = (pointer.get("by_schema", {}).get("1") for pointer in self.pointers.values())
         self.current = [tag for tag in tags if tag in self.releases]
 

@@ -55,8 +55,8 @@ def test_a_large_load_opens_no_file_but_its_own(spark, tmp_path):
         return {year: batting(year, home_runs) for year in range(1700, 2000)}
 
     cache, downloads = tmp_path / "cache", tmp_path / "downloads"
-    publisher = Publisher().release(OLD, {"batting": seasons(1), "pitching": seasons(2)}, cached=True)
-    publisher.write_folders(cache, downloads)
+    tables = {"batting": seasons(1), "pitching": seasons(2)}
+    Publisher().release(OLD, tables, cached=True).write_folders(cache, downloads)
     origins = {DOWNLOADS: str(downloads)}
 
     client = ReleaseClient(Mirror.from_folders(spark, str(tmp_path / "empty"), origins))

@@ -105,7 +105,11 @@ def test_an_update_shares_its_unchanged_seasons_and_is_audited_like_any_other(sp
     old, new = "house-2026-01-01", "house-2026-02-01"
     assert_rows(
         roll_out(source, str(tmp_path / "cache"), first, update, "ROV").drop("table_name"),
-        [("2022", False, old, 2, 2, 1), ("2023", True, new, 1, 2, 2), ("2024", True, new, None, 1, 0)],
+        [
+            ("2022", False, old, 2, 2, 1),
+            ("2023", True, new, 1, 2, 2),
+            ("2024", True, new, None, 1, 0),
+        ],
     )
     assert len(list(tmp_path.glob("cache/copies/*/*"))) == 4
 
@@ -117,9 +121,10 @@ def test_an_update_shares_its_unchanged_seasons_and_is_audited_like_any_other(sp
     assert_rows(canary.select("ok"), [(True,)] * 3)
 
     [published] = tmp_path.glob(f"releases/house/{new}/*/season_key=2023/*.parquet")
-    copies = [path for path in tmp_path.glob("cache/copies/*/*") if path.read_bytes() == published.read_bytes()]
-    for path in (published, *copies):
-        path.write_bytes(b"damaged for the test")
+    content = published.read_bytes()
+    for path in (published, *tmp_path.glob("cache/copies/*/*")):
+        if path.read_bytes() == content:
+            path.write_bytes(b"damaged for the test")
     load = client.load("batting", 2023, source="house", columns=["b_hr"])
     assert_rows(load.rows(["served_tag"]), [(old, 2)])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import warnings
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -101,7 +102,7 @@ def test_a_load_reads_a_table_of_files_once(spark, small_dir, tmp_path):
             yield batch
 
     rows = mirror.files.rows
-    watched = Mirror(mirror.polls, mirror.manifests, FileTable(rows.mapInArrow(counted, rows.schema)))
+    watched = replace(mirror, files=FileTable(rows.mapInArrow(counted, rows.schema)))
     assert ReleaseClient(watched, str(tmp_path)).load("batting", [2023, 2024]).rows().count() > 0
     assert seen.value == rows.count()
 

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -58,9 +61,24 @@ def stored(rows: DataFrame, purpose: str = "table") -> DataFrame:
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _steps.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, and then remove the tables that it stored on the way."""
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(token)
+    result, spark = stored(rows, purpose), rows.sparkSession
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, steps):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

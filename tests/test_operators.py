@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pressbox.operators import joins
 from pressbox.operators.neighbours import nearest_neighbours
 from pressbox.operators.ordering import top, with_previous, with_rank
+from pressbox.workspace import stored, stored_result
 from tests.support.frames import assert_rows, frame, physical_plan
 
 
@@ -52,6 +55,19 @@ def test_the_sieve_keeps_every_wanted_row_and_few_others(spark, numbers):
     assert wanted <= passed and len(passed) < len(wanted) + 10
 
 
+def test_only_the_steps_of_a_stored_result_are_removed(spark):
+    given, steps = stored(spark.range(3)), []
+
+    def compute():
+        steps.append(stored(given.union(given)))
+        steps.append(stored_result(lambda: stored(steps[0]), "inner"))
+        return steps[1]
+
+    assert stored_result(compute, "outer").count() == 6 and given.count() == 3
+    files = [Path(urlparse(file).path) for step in steps for file in step.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+
+
 def test_top_breaks_ties_and_copes_with_few_rows(spark):
     rows = frame(spark, "name string, score int", [("b", 2), ("a", 2), ("c", 5), ("d", 1)])
     assert_rows(top(rows, "score", "name", 2), [(1, "c", 5), (2, "a", 2)])

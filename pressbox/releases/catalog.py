@@ -20,7 +20,7 @@ MANIFEST_SCHEMA = f"""
     tables map<string, struct<
         columns map<string, string>, primary_key array<string>,
         season_column string, min_year bigint, max_year bigint,
-        partitioned boolean, partitions map<string, struct<{_FILE}>>,
+        shared boolean, partitioned boolean, partitions map<string, struct<{_FILE}>>,
         {_FILE}
     >>
 """
@@ -29,9 +29,10 @@ MANIFEST_SCHEMA = f"""
 WHOLE_FILE = ""
 # The folder, within a source's cache, of the season files that its releases share.
 OBJECTS = "objects"
-# A season file is named by its checksum, so that releases share it; a whole file isn't.
+# A season file is named by its checksum, so that releases share it. A whole file is only if its
+# manifest calls it shared.
 _CACHE_PATH = f"""
-    source || if(is_split, '/{OBJECTS}/' || sha256, '/' || tag || '/' || table_name) || '.parquet'
+    source || if(is_shared, '/{OBJECTS}/' || sha256, '/' || tag || '/' || table_name) || '.parquet'
 """
 
 RELEASE = ["source", "tag"]
@@ -62,6 +63,7 @@ def describe_table(releases: DataFrame) -> DataFrame:
         *("table.season_column", "table.min_year", "table.max_year"),
         layout_signature(F.map_entries("table.columns")).alias("layout"),
         F.expr("table.partitioned IS TRUE AS is_split"),
+        F.expr("(table.partitioned OR table.shared) IS TRUE AS is_shared"),
         F.expr(f"{files} AS files"),
     )
 

@@ -49,16 +49,19 @@ def cache_contents(mirror: Mirror, ttl: timedelta = POINTER_TTL) -> DataFrame:
         )
         .join(folders, "folder")
     )
-    split_tables = (
-        _season_entries(cached)
+    shared_tables = (
+        _shared_entries(cached)
         .join(sizes, "path")
         .groupBy(*RELEASE, "table_name")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_partitions"))
+        .agg(
+            F.sum("n_bytes").alias("n_bytes"),
+            F.sum(F.when(F.col("is_split"), 1)).alias("n_partitions"),
+        )
     )
     return (
-        union_all([split_tables, whole_files])
+        union_all([shared_tables, whole_files])
         .join(broadcast_if_small(check_times(mirror.polls, ttl)), "source", "left")
-        .select(*split_tables.columns, "last_checked", "next_check")
+        .select(*shared_tables.columns, "last_checked", "next_check")
     )
 
 
@@ -163,12 +166,12 @@ def purge_plan(mirror: Mirror, targets: DataFrame) -> tuple[DataFrame, DataFrame
     return files, releases.where(purged).select(*RELEASE)
 
 
-def _season_entries(manifests: DataFrame) -> DataFrame:
-    return all_entries(manifests).where("is_split").withColumnRenamed("cache_path", "path")
+def _shared_entries(manifests: DataFrame) -> DataFrame:
+    return all_entries(manifests).where("is_shared").withColumnRenamed("cache_path", "path")
 
 
 def _objects_in_use(manifests: DataFrame) -> DataFrame:
-    return _season_entries(manifests).select("path").distinct()
+    return _shared_entries(manifests).select("path").distinct()
 
 
 def _cached_files(mirror: Mirror) -> DataFrame:

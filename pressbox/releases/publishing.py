@@ -259,5 +259,5 @@ def _declare(
         "rows": sum(entry["rows"] for entry in entries.values()),
     }
     if not spec.split:
-        return {**table, **entries[WHOLE_FILE]}
+        return {**table, "shared": True, **entries[WHOLE_FILE]}
     return {**table, "partitioned": True, "partitions": {key: entries[key] for key in contents}}

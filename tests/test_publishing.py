@@ -96,7 +96,8 @@ def test_filters_and_columns_reach_a_releases_files(spark, tmp_path):
 def test_an_update_shares_its_unchanged_seasons_and_is_audited_like_any_other(spark, tmp_path):
     def delivery(date: str, *lines: tuple) -> Delivery:
         rows = [dict(zip(("season", "team", "b_hr"), line)) for line in lines]
-        return Delivery(date, "2025", {"batting": table(spark, "batting", rows)})
+        tables = {"batting": rows, "game_info": [{"visteam": "ROV"}]}
+        return Delivery(date, "2025", {name: table(spark, name, tables[name]) for name in tables})
 
     same = [(2022, "ROV", 1), (2022, None, None)]
     first = delivery("2026-01-01", *same, (2023, "ROV", 2))
@@ -106,19 +107,20 @@ def test_an_update_shares_its_unchanged_seasons_and_is_audited_like_any_other(sp
     assert_rows(
         roll_out(source, str(tmp_path / "cache"), first, update, "ROV").drop("table_name"),
         [
+            ("", False, old, 1, 1, 1),
             ("2022", False, old, 2, 2, 1),
             ("2023", True, new, 1, 2, 2),
             ("2024", True, new, None, 1, 0),
         ],
     )
-    assert len(list(tmp_path.glob("cache/copies/*/*"))) == 4
+    assert len(list(tmp_path.glob("cache/copies/*/*"))) == 5
 
     client = source.client(str(tmp_path / "cache"))
     mirror = client.mirror()
-    assert_rows(audit.checksum_report(mirror).select("status"), [("ok",)] * 10)
-    assert_rows(audit.row_count_report(mirror).select("rows_ok", "seasons_ok"), [(True, True)] * 5)
+    assert_rows(audit.checksum_report(mirror).select("status"), [("ok",)] * 14)
+    assert_rows(audit.row_count_report(mirror).select("rows_ok", "seasons_ok"), [(True, True)] * 7)
     canary = run_canary(mirror, 2023, KnownFigure("batting", "b_hr", {"team": "ROV"}, 4))
-    assert_rows(canary.select("ok"), [(True,)] * 3)
+    assert_rows(canary.select("ok"), [(True,)] * 4)
 
     [published] = tmp_path.glob(f"releases/house/{new}/*/season_key=2023/*.parquet")
     content = published.read_bytes()

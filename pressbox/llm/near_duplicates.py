@@ -23,11 +23,12 @@ from pressbox.llm.frames import (
     unboxed,
 )
 from pressbox.llm.tasks import minhash
-from pressbox.llm.tiles import spanning_links
+from pressbox.llm.tiles import link_tiles, spanning_links
 from pressbox.operators.graphs import connected_components
-from pressbox.operators.joins import broadcast_if_small, join_matching
-from pressbox.workspace import materialize, stored
+from pressbox.workspace import stored
 
+# The posting lists up to this length that one set heads always fit a task together.
+_SHORT_LIST = 128
 # In a tile, each set counts as this many shingles more than it has.
 _SET_WEIGHT = 512
 
@@ -43,10 +44,11 @@ class NearDuplicates:
        signature. Linked sets collide in ``min_matches`` or more, but for ``miss_chance``.
     2. So they meet in one of their shortest posting lists, the *prefix*. The ``min_matches`` - 1
        longest lists of each set are skipped, and collisions there are counted on the signatures.
-    3. Sets that collide often enough form families, within which the full sets decide.
+    3. Sets that collide often enough form families, within which the full sets decide. A long
+       list is a family as it stands, and its collisions are counted there.
 
-    Lists and families are worked on in tiles of about ``tile_sets`` sets, and fewer if they are
-    large. A task returns a spanning forest, never pairs.
+    Families are worked on in tiles of about ``tile_sets`` sets, and fewer if those are large. A
+    task returns a spanning forest, never pairs.
     """
 
     shingle_words: int = 5
@@ -84,78 +86,106 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row, unchanged, of each class: one with its smallest id."""
-        keepers = self._keepers(docs).select("keeper").distinct()
+        keepers = self._keepers(docs).where(F.struct(*DOCUMENT_KEY) == F.col("keeper"))
         rows = boxed(docs, F.struct(*document_key()).alias("keeper")).dropDuplicates(["keeper"])
-        return unboxed(rows.join(keepers.hint("merge"), "keeper", "left_semi"))
+        return unboxed(rows.join(keepers.select("keeper").distinct(), "keeper", "left_semi"))
 
     def _keepers(self, docs: DataFrame) -> DataFrame:
         """Each row's key and set size, with the key of its class's first document as ``keeper``."""
         sketch = partial(minhash.sketch, width=self.shingle_words, coordinates=self.coordinates)
-        sketches = stored(
-            annotate(keyed_texts(docs), sketch, "n_shingles long, digest binary, signature array<long>")
-            .drop("text")
-            .withColumn("node", F.monotonically_increasing_id()),
-            "sketches",
-        )
+        schema = "n_shingles long, digest binary, signature array<long>"
+        sketches = stored(annotate(keyed_texts(docs), sketch, schema).drop("text"), "sketches")
         first = F.min(F.struct(F.isnull("doc_id"), F.struct(*DOCUMENT_KEY).alias("key")))
-        distinct = materialize(
+        sets = stored(
             sketches.where("n_shingles > 0")
+            .groupBy("digest", "n_shingles")
+            .agg(first.alias("first"), F.any_value("signature").alias("signature"))
+            .withColumn("node", F.monotonically_increasing_id()),
+            "sets",
+        )
+        families = self._families(self._prefixes(sets)).join(sets.drop("signature"), "node")
+        components = self._confirmed(stored(families.select("*", "first.key.*")), docs)
+
+        linked = stored(components.join(sets.select("node", "digest", "first"), "node"))
+        firsts = stored(linked.groupBy("component").agg(F.min("first").alias("first")))
+        keepers = (
+            sets.select("digest", "first")
+            .unionByName(linked.drop("first").join(firsts, "component").select("digest", "first"))
             .groupBy("digest")
-            .agg(F.min("node").alias("node"), first.alias("first"))
+            .agg(F.min("first")["key"].alias("keeper"))
         )
-        sets = stored(sketches.drop("digest").join(distinct.select("node"), "node"), "sets")
+        keeper = F.coalesce("keeper", F.struct(*DOCUMENT_KEY)).alias("keeper")
+        rows = sketches.join(stored(keepers), "digest", "left")
+        return rows.select(*DOCUMENT_KEY, "n_shingles", keeper)
 
-        families = self._families(sets)
-        classes = materialize(distinct.join(self._confirmed(families, docs), "node", "left"))
-        firsts = classes.dropna(subset="component").groupBy("component").agg(F.min("first").alias("best"))
-        keepers = classes.where("component IS NULL").select("digest", "first").union(
-            classes.join(broadcast_if_small(firsts), "component").select("digest", "best")
-        )
-        empty = sketches.where("n_shingles = 0").withColumn("keeper", F.struct(*DOCUMENT_KEY))
-        filled = sketches.join(keepers, "digest").withColumn("keeper", F.col("first.key"))
-        columns = (*DOCUMENT_KEY, "n_shingles", "keeper")
-        return filled.select(*columns).union(empty.select(*columns))
-
-    def _families(self, sets: DataFrame) -> DataFrame:
-        """The sets that collide often enough with another, each with its family's ``group``."""
-        postings = sets.select("node", F.explode("signature").alias("value"))
-        lengths = materialize(postings.groupBy("value").count().where("count > 1"))
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """The sets that share enough coordinates with others, and the ``groups`` of their prefix.
+
+        Lists with the same first set hold much the same sets, so they are merged into one group.
+        Groups of long lists have negative numbers.
+        """
+        postings = sets.select("node", F.posexplode("signature").alias("coordinate", "value"))
+        lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("node").alias("head"))
+        group = F.when(F.col("n") <= _SHORT_LIST, F.col("head")).otherwise(-1 - F.col("head"))
+        # Sixteen bits of each value can only add to the collisions, and are a quarter to move.
+        short = F.shiftright("value", 48).cast("short")
+        posting = F.struct("n", "coordinate", group.alias("group"), short.alias("short"))
         # Lists of one set are the shortest of all, but nothing can meet there.
-        shared = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-        prefixes = (
-            join_matching(postings, lengths, "value")
+        prefix = F.slice("shared.group", 1, F.size("shared") - self.min_matches + 1)
+        signature = f"""transform(sequence(0, {self.coordinates - 1}), at -> coalesce(
+            get(shared, int(array_position(shared.coordinate, at)) - 1).short,
+            smallint(shiftright(xxhash64(node, at), 48))
+        ))"""
+        return stored(
+            postings.join(stored(lists.where("n > 1"), "lists"), "value")
             .groupBy("node")
-            .agg(shared.alias("lists"), F.sum("count").alias("centrality"))
-            .where(F.size("lists") >= self.min_matches)
-            .withColumn("lists", F.slice("lists", 1, F.size("lists") - self.min_matches + 1))
+            .agg(F.sort_array(F.collect_list(posting)).alias("shared"), F.sum("n").alias("total"))
+            .where(F.size("shared") >= self.min_matches)
+            .select(
+                "node",
+                F.col("total").alias("centrality"),
+                F.expr(signature).alias("signature"),
+                F.array_distinct(prefix).alias("groups"),
+            ),
+            "prefixes",
         )
-        # Sixteen bits of each value can only add to the collisions, and are a quarter to move.
-        short = F.transform("signature", lambda value: F.shiftright(value, 48).cast("short"))
-        candidates = materialize(sets.join(prefixes, "node").withColumn("signature", short))
-        members = candidates.select(
-            F.explode("lists").alias("group"),
-            F.lit(1).alias("weight"),
-            "centrality",
-            F.struct("node", "signature").alias("member"),
+
+    def _families(self, prefixes: DataFrame) -> DataFrame:
+        """The sets that may collide often enough with another, and their families as ``groups``."""
+        members = prefixes.withColumns(
+            {"member": F.struct("node", "signature"), "group": F.explode("groups")}
+        )
+        link = partial(minhash.spanning_forests, min_matches=self.min_matches, similarity=None)
+        collided = link_tiles(members.where("group >= 0"), F.array(F.lit(0)), link).select(
+            F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("family")
+        )
+        # The long lists of one hot family all join the group that comes first for most of them.
+        crowded = members.where("group < 0")
+        usual = F.mode(F.array_max(F.filter("groups", lambda group: group < 0)), deterministic=True)
+        homes = stored(crowded.groupBy("group").agg(usual.alias("family")))
+        return (
+            collided.union(crowded.join(homes, "group").select("node", "family"))
+            .groupBy("node")
+            .agg(F.collect_set("family").alias("groups"))
+            .join(prefixes.drop("groups"), "node")
         )
-        link = partial(minhash.link_tiles, min_matches=self.min_matches, similarity=None)
-        families = connected_components(spanning_links(members, link, self.tile_sets))
-        return materialize(candidates.drop("lists").join(families.toDF("node", "group"), "node"))
 
     def _confirmed(self, families: DataFrame, docs: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that is linked to another by their full sets."""
         packed = partial(minhash.packed_sets, width=self.shingle_words)
-        members = (
+        full_sets = stored(
             texts_of(families, docs)
             .withColumn("shingles", blockwise(packed, "binary", F.col("text")))
             .select(
-                "group",
-                (F.col("n_shingles") + _SET_WEIGHT).alias("weight"),
+                "groups",
                 "centrality",
+                (F.col("n_shingles") + _SET_WEIGHT).alias("weight"),
                 F.struct("node", "signature", "shingles").alias("member"),
-            )
+            ),
+            "families",
         )
+        members = full_sets.withColumn("group", F.explode("groups")).drop("groups")
         exact = Fraction(self.similarity).limit_denominator(10**6)
-        link = partial(minhash.link_tiles, min_matches=self.min_matches, similarity=exact)
-        links = spanning_links(stored(members, "families"), link, self.tile_sets * _SET_WEIGHT)
-        return connected_components(links)
+        link = partial(minhash.spanning_forests, min_matches=self.min_matches, similarity=exact)
+        links = spanning_links(members, link, self.tile_sets * _SET_WEIGHT)
+        return connected_components(links, keep=stored)

@@ -65,7 +65,7 @@ def sketch(texts: pa.Array, width: int, coordinates: int) -> pa.StructArray:
     )
 
 
-def link_tiles(
+def spanning_forests(
     batches: Iterator[pa.RecordBatch], min_matches: int, similarity: Fraction | None
 ) -> Iterator[pa.RecordBatch]:
     """For each tile, each ``node`` that is linked to an earlier one, with the first as ``root``.

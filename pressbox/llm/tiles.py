@@ -8,25 +8,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import broadcast_if_small
-from pressbox.workspace import materialize
+from pressbox.functions.numbers import total
+from pressbox.workspace import stored
 
 Linker = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# A very large group's fringe is met in parts of up to so many tiles, which saves as many copies.
+_MAX_TILES_PER_PART = 8
+
 
 def spanning_links(members: DataFrame, link: Linker, tile_weight: int) -> DataFrame:
     """Edges (``node``, ``root``) that connect exactly what the links within the groups connect.
 
-    ``members`` is cheap to read again and has ``group``, ``weight``, ``centrality`` and a struct
-    ``member`` that begins with ``node``. ``link`` gets rows of ``group`` and ``members``, the most
-    central first, and returns a spanning forest for each; pairs are never listed.
+    ``members`` is cheap to read again, and has a ``weight`` besides what :func:`link_tiles` needs.
 
     A group heavier than ``tile_weight`` is dealt into tiles that all get its most central member.
     Those that reach this pivot are its *core* and need not meet each other. Only the others, the
     *fringe*, go on to meet every member, tile by tile, so no link is lost.
     """
     node = F.col("member.node")
-    groups = broadcast_if_small(
+    groups = stored(
         members.groupBy("group")
         .agg(
             F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
@@ -38,39 +39,47 @@ def spanning_links(members: DataFrame, link: Linker, tile_weight: int) -> DataFr
     sized = members.join(groups, "group")
     own_tile = F.array(F.pmod(F.xxhash64(node), "tiles"))
     tiles = F.when(node == F.col("pivot"), _below(F.col("tiles"))).otherwise(own_tile)
-    forest = materialize(_link_by_tile(sized, tiles, link))
+    forest = stored(link_tiles(sized, tiles, link))
     if groups.where("tiles > 1").isEmpty():
         return forest.drop("group")
-    heavy = sized.where("tiles > 1").withColumn("node", node).join(forest, ["group", "node"], "left")
-    return forest.unionByName(_fringe_links(heavy, link, tile_weight)).drop("group")
+    heavy = sized.where("tiles > 1").withColumn("node", node)
+    fringe = _fringe_links(heavy.join(forest, ["group", "node"], "left"), link, tile_weight)
+    return forest.unionByName(fringe).drop("group")
 
 
-def _fringe_links(heavy: DataFrame, link: Linker, tile_weight: int) -> DataFrame:
-    """Number the fringe's parts first and the core's after them; a tile is a pair of parts."""
-    in_core = F.coalesce("root", "node") == F.col("pivot")
-    heavy = materialize(heavy.withColumn("in_core", in_core))
-    parts = heavy.groupBy("group").agg(
-        F.expr(f"ceil(sum(if(in_core, 0, weight)) / {tile_weight})").alias("fringe_parts"),
-        F.expr(f"ceil(sum(if(in_core, weight, 0)) / {tile_weight})").alias("core_parts"),
-    )
-    draw, fringe, core = F.xxhash64("node"), F.col("fringe_parts"), F.col("core_parts")
-    part = F.when(F.col("in_core"), fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
-    partners = _below(F.when(F.col("in_core"), fringe).otherwise(fringe + core))
-    tiles = F.transform(partners, lambda other: F.sort_array(F.array(part, other)))
-    return _link_by_tile(heavy.join(broadcast_if_small(parts.where(fringe > 0)), "group"), tiles, link)
+def link_tiles(members: DataFrame, tiles: Column, link: Linker) -> DataFrame:
+    """Send each member to an array of its group's ``tiles``, and link the members of each tile.
 
-
-def _link_by_tile(members: DataFrame, tiles: Column, link: Linker) -> DataFrame:
+    ``members`` has ``group``, ``centrality`` and a struct ``member`` that begins with ``node``.
+    ``link`` gets rows of ``group`` and ``members``, the most central first, and returns a spanning
+    forest as ``group``, ``node`` and ``root``. Pairs are never listed.
+    """
     ranked = F.sort_array(F.collect_list(F.struct("centrality", "member")), asc=False)
     return (
         members.withColumn("tile", F.explode(tiles))
         .repartition("group", "tile")
         .groupBy("group", "tile")
         .agg(ranked["member"].alias("members"))
+        .where("size(members) > 1")
         .drop("tile")
         .mapInArrow(link, "group long, node long, root long")
     )
 
 
+def _fringe_links(heavy: DataFrame, link: Linker, tile_weight: int) -> DataFrame:
+    """Number the fringe's parts first and the core's after them; a tile is a pair of parts."""
+    heavy = stored(heavy.withColumn("in_core", F.coalesce("root", "node") == F.col("pivot")))
+    part_weight = tile_weight * F.least(F.sqrt(F.max("tiles")) / 2, F.lit(_MAX_TILES_PER_PART))
+    parts = heavy.groupBy("group").agg(
+        F.ceil(total("weight", ~F.col("in_core")) / part_weight).alias("fringe_parts"),
+        F.ceil(total("weight", F.col("in_core")) / part_weight).alias("core_parts"),
+    )
+    draw, fringe, core = F.xxhash64("node"), F.col("fringe_parts"), F.col("core_parts")
+    part = F.when(F.col("in_core"), fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
+    partners = _below(F.when(F.col("in_core"), fringe).otherwise(fringe + core))
+    tiles = F.transform(partners, lambda other: F.sort_array(F.array(part, other)))
+    return link_tiles(heavy.join(stored(parts.where(fringe > 0)), "group"), tiles, link)
+
+
 def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)

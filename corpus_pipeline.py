@@ -8,6 +8,8 @@ is neither toxic, a duplicate nor a leak, so it ends as a piece of one token.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from pressbox.llm.near_duplicates import NearDuplicates
 from pressbox.llm.packing import pack_pieces
 from pressbox.llm.secret_scan import SecretLedger, redacted
 from pressbox.llm.toxicity import score_toxicity
-from pressbox.workspace import new_folder, stored
+from pressbox.workspace import new_folder, stored_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = jobs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_result(partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -25,7 +25,7 @@ from pressbox.llm.frames import (
 from pressbox.llm.tasks import minhash
 from pressbox.llm.tiles import link_tiles, spanning_links
 from pressbox.operators.graphs import connected_components
-from pressbox.workspace import stored
+from pressbox.workspace import stored, stored_result
 
 # The posting lists up to this length that one set heads always fit a task together.
 _SHORT_LIST = 128
@@ -92,6 +92,9 @@ class NearDuplicates:
 
     def _keepers(self, docs: DataFrame) -> DataFrame:
         """Each row's key and set size, with the key of its class's first document as ``keeper``."""
+        return stored_result(partial(self._find_keepers, docs), "keepers")
+
+    def _find_keepers(self, docs: DataFrame) -> DataFrame:
         sketch = partial(minhash.sketch, width=self.shingle_words, coordinates=self.coordinates)
         schema = "n_shingles long, digest binary, signature array<long>"
         sketches = stored(annotate(keyed_texts(docs), sketch, schema).drop("text"), "sketches")

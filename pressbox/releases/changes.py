@@ -141,7 +141,7 @@ def _republished_files(mirror: Mirror, table: str, supported: Collection[int]) -
     )
     files = mirror.files.narrowed(republished)
     verified = materialize(
-        check_copies(files, republished)
+        check_copies(files.rows, republished)
         .where("fault IS NULL")
         .groupBy(*_SEASON)
         .agg(F.collect_list(F.struct("sign", "path")).alias("sides"))

@@ -12,7 +12,7 @@ from pressbox.functions.numbers import is_true
 from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import SLOT, all_entries
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS, is_supported, withdrawn_releases
-from pressbox.sources.files import Files, FileTable
+from pressbox.sources.files import FileTable
 from pressbox.sources.mirror import Mirror
 from pressbox.sources.payloads import inspect_files
 from pressbox.workspace import materialize
@@ -77,14 +77,13 @@ def copy_fault() -> Column:
     )
 
 
-def check_copies(files: Files, candidates: DataFrame) -> DataFrame:
+def check_copies(files: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add the file's facts and ``fault`` to rows of ``path``, declared ``sha256`` and ``layout``.
 
-    Only these files are opened, each once however many candidates name it. All their pages are
-    decoded, so that a copy without a fault cannot stop whoever reads it. ``candidates`` should be
-    cheap to read again.
+    ``files`` are those at these paths, so each is opened once however many candidates name it.
+    All their pages are decoded, so that a copy without a fault cannot stop whoever reads it.
     """
-    facts = inspect_files(files.at(candidates)).drop("actual_columns")
+    facts = inspect_files(files).drop("actual_columns")
     return candidates.join(facts, "path", "left").withColumn("fault", copy_fault())
 
 
@@ -107,17 +106,18 @@ def serve(
     candidates = _candidates(mirror, entries, reach, supported)
     files = (mirror.files if reach.origin else mirror.files.cache_only()).narrowed(candidates)
     if not (reach.cache and reach.origin):
-        return Served(_with_best(entries, check_copies(files, candidates)), files)
-    is_own = F.col("outcome") == CACHED
-    own = materialize(check_copies(files, candidates.where(is_own)))
-    further = materialize(candidates.where(~is_own).join(own.where("fault IS NULL"), SLOT, "anti"))
-    return Served(_with_best(entries, own.unionByName(check_copies(files, further))), files)
+        return Served(_with_best(entries, check_copies(files.rows, candidates)), files)
+    own, others = (candidates.where(f"outcome {test} '{CACHED}'") for test in ("=", "<>"))
+    checked = materialize(check_copies(files.at(own), own))
+    further = materialize(others.join(checked.where("fault IS NULL"), SLOT, "left_anti"))
+    checked = checked.unionByName(check_copies(files.at(further), further))
+    return Served(_with_best(entries, checked), files)
 
 
 def cached_copies(mirror: Mirror, entries: DataFrame, reach: Reach) -> DataFrame:
     """The entries of :func:`serve` for a reach without publishers, where no rows are wanted."""
     candidates = _candidates(mirror, entries, reach, SUPPORTED_SCHEMAS)
-    return _with_best(entries, check_copies(mirror.files.cache_only(), candidates))
+    return _with_best(entries, check_copies(mirror.files.cache_only().at(candidates), candidates))
 
 
 def with_admissibility(

@@ -29,7 +29,7 @@ from pressbox.releases.catalog import (
 )
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS, is_supported, withdrawn_releases
 from pressbox.releases.serving import check_copies
-from pressbox.sources.files import Files
+from pressbox.sources.files import Files, FileTable
 from pressbox.sources.folders import Folder, as_pattern
 from pressbox.sources.journal import COMMIT, Journal
 from pressbox.sources.payloads import copy_files
@@ -247,7 +247,7 @@ def _with_refusals(manifests: DataFrame, supported: Collection[int]) -> DataFram
     return parse_manifests(manifests).withColumn("reason", reason)
 
 
-def _with_faults(files: Files, entries: DataFrame) -> DataFrame:
+def _with_faults(files: FileTable, entries: DataFrame) -> DataFrame:
     """The entries with their files' ``n_rows``, and with a ``reason`` where a file fails."""
-    checked = check_copies(files, entries.drop("n_rows"))
+    checked = check_copies(files.rows, entries.drop("n_rows"))
     return checked.select(*entries.columns, F.col("fault").alias("reason"))

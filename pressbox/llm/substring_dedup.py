@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
 from pressbox.functions.text import quoted
-from pressbox.llm.frames import DOCUMENT_KEY, blockwise, document_key, join_documents, whole_text
+from pressbox.llm.frames import DOCUMENT_KEY, blockwise, document_key, whole_text
 from pressbox.llm.tasks.anchors import Anchoring
-from pressbox.operators.joins import broadcast_if_small
-from pressbox.workspace import materialize
+from pressbox.workspace import stored
 
-_ANCHORS = "doc_id long, variant long, settled boolean, hash long, position int"
-_WINDOWS = "doc_id long, variant long, settled boolean, hash long, check long, position int"
+# Anchors name their document by a hash of this many bits. Documents that share such a *slot* get
+# each other's candidates, which changes no result.
+_SLOT_BITS = 40
+_ANCHORS = "slot long, settled boolean, hash long, position int"
+_WINDOWS = "doc_id long, variant long, settled boolean, check long, hash long, position int"
 _RESULT = {
     "n_words": "long",
     "n_removed": "long",
@@ -32,7 +34,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Short anchors are hashed at the positions of a difference cover only, 4 in 13 for 20 words.
     Two equal windows always hold such an anchor at the same offset, so only anchors that repeat
-    are extended to the windows around them, which are compared by 128-bit hashes. Occurrences are
+    are extended to the windows around them, which are compared by 96-bit hashes. Occurrences are
     never paired, and a hot passage reaches its task once per block of texts.
 
     A null or empty text gives an empty one, and a text shorter than the window loses nothing.
@@ -44,26 +46,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     method = Anchoring(window)
     others = [quoted(name) for name in docs.columns if name.lower() not in ("doc_id", *_RESULT)]
     box = [F.struct(*others).alias("others")] if others else []
-    rows = docs.select(*document_key(), whole_text().alias("text"), *box)
-    # The three joins below have the same keys, so the texts are shuffled once for all of them.
+    rows = docs.select(*document_key(), whole_text().alias("text"), *box).select("*", _slot())
     texts = rows.drop("others")
     copies = _later_copies(texts)
+    # In a fixed order, a task that is run again cuts the same blocks and sends the same rows.
+    in_order = (F.asc_nulls_last("doc_id"), "variant")
 
-    sightings = F.count("*").over(Window.partitionBy("hash"))
     repeated_anchors = (
-        join_documents(texts, copies, "left_anti")
+        _join_by_slot(texts, copies, "left_anti")
+        .sortWithinPartitions(*in_order)
         .mapInArrow(method.anchors, _ANCHORS)
-        .withColumn("sightings", sightings)
+        .withColumn("sightings", F.count("*").over(Window.partitionBy("hash")))
         .where("settled OR sightings > 1")
-        .groupBy(*DOCUMENT_KEY)
+        .groupBy("slot")
         .agg(F.collect_set("position").alias("positions"))
     )
-
-    by_place = Window.partitionBy("hash", "check").orderBy(
-        F.asc_nulls_last("doc_id"), "variant", "position"
-    )
+    by_place = Window.partitionBy("hash", "check").orderBy(*in_order, "position")
     cuts = (
-        join_documents(texts, repeated_anchors.hint("merge"))
+        texts.join(repeated_anchors.hint("merge"), "slot")
+        .sortWithinPartitions(*in_order)
         .mapInArrow(method.windows, _WINDOWS)
         .withColumn("place", F.rank().over(by_place))
         .where("settled OR place > 1")
@@ -80,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     is_copy = F.coalesce("is_copy", F.lit(False))
     result = blockwise(method.cut, schema, F.col("text"), F.col("starts"), is_copy)
     return (
-        join_documents(rows, cuts.hint("merge"), "left")
+        _join_by_slot(rows, cuts, "left")
         .withColumn("result", result)
         .select("doc_id", *(["others.*"] if others else []), "result.*")
     )
@@ -88,12 +89,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def _later_copies(texts: DataFrame) -> DataFrame:
     """The documents whose whole text has a smaller id too. They need no anchors."""
-    digests = materialize(texts.select(*DOCUMENT_KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
+    digests = stored(texts.select(*DOCUMENT_KEY, F.unhex(F.sha2("text", 256)).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     return (
-        digests.join(broadcast_if_small(firsts.where("n > 1")), "digest")
+        digests.join(stored(firsts.where("n > 1")), "digest")
         .where("doc_id IS DISTINCT FROM first")
         .select(*DOCUMENT_KEY)
         .distinct()
-        .hint("merge")
     )
+
+
+def _slot() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY), 64 - _SLOT_BITS).alias("slot")
+
+
+def _join_by_slot(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join on the document with only its slot as the key, so that the texts are shuffled once."""
+    document = F.struct(*DOCUMENT_KEY)
+    keyed = facts.select("*", _slot().alias("own_slot"), F.array(document).alias("owner"))
+    same = (F.col("slot") == F.col("own_slot")) & F.array_contains("owner", document)
+    return texts.join(keyed.drop(*DOCUMENT_KEY).hint("merge"), same, how)

@@ -21,6 +21,8 @@ COVERS = {
 }
 # Shorter anchors would often repeat by chance.
 MIN_ANCHOR_WORDS = 8
+# Anchors that merely hash alike cost a few windows more, and change no result.
+ANCHOR_BITS = 48
 
 
 class Anchoring:
@@ -28,6 +30,8 @@ class Anchoring:
 
     Whatever the distance between two equal windows, one of their first ``period`` words stands at
     a cover position in both. The ``anchor`` words from there on still lie inside the windows.
+
+    The first two passes expect their rows in the order of the documents.
     """
 
     def __init__(self, window: int):
@@ -38,28 +42,45 @@ class Anchoring:
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each anchor. It is ``settled`` if its own block already shows it to repeat."""
-        for block in row_blocks(batches):
+        for block in map(_without_repeats, row_blocks(batches)):
             words = Words.split(block["text"])
             positions, starts = words.positions(), words.window_starts(self.anchor)
             starts = starts[self.in_cover[positions[starts] % self.period]]
-            hashes = hash_windows(words.hashes(), starts, self.anchor)
+            owners = words.owners()[starts]
+            hashes = hash_windows(words.hashes(), starts, self.anchor) << (64 - ANCHOR_BITS)
             later = _repeats_earlier(np.argsort(hashes), hashes)
-            settled = np.isin(hashes, hashes[later])
-            yield _rows(block, words, starts, settled, hash=_scattered(hashes, later))
+            yield pa.record_batch(
+                {
+                    "slot": block["slot"].take(owners),
+                    "settled": np.isin(hashes, hashes[later]),
+                    "hash": _scattered(hashes, later, owners),
+                    "position": positions[starts].astype(np.int32),
+                }
+            )
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each window around the anchors at ``positions``, with a 128-bit hash.
+        """A row for each window around the anchors at ``positions``, with 96 bits of hash.
 
         It is ``settled`` if its own block already has the same window at an earlier place.
         """
-        for block in map(_in_document_order, row_blocks(batches)):
+        for block in map(_without_repeats, row_blocks(batches)):
             words = Words.split(block["text"])
             reach = words.places(block["positions"]) - self.period + 1
             starts = words.window_starts(self.window)
             starts = starts[_covered(reach, self.period, len(words.codes))[starts]]
-            high, low = (hash_windows(words.hashes(seed), starts, self.window) for seed in (0, 1))
-            later = _repeats_earlier(np.lexsort((low, high)), high, low)
-            yield _rows(block, words, starts, later, hash=_scattered(high, later), check=low)
+            owners = words.owners()[starts]
+            hashes, checks = (hash_windows(words.hashes(s), starts, self.window) for s in (0, 1))
+            later = _repeats_earlier(np.lexsort((checks, hashes)), hashes, checks)
+            yield pa.record_batch(
+                {
+                    "doc_id": block["doc_id"].take(owners),
+                    "variant": block["variant"].take(owners),
+                    "settled": later,
+                    "check": np.where(later, 0, checks << 32).view(np.int64),
+                    "hash": _scattered(hashes, later, owners),
+                    "position": (starts - words.offsets[owners]).astype(np.int32),
+                }
+            )
 
     def cut(self, texts: pa.Array, starts: pa.ListArray, is_copy: pa.Array) -> pa.StructArray:
         """Take out the windows at ``starts``, and all windows of a text that is a later copy."""
@@ -81,26 +102,9 @@ class Anchoring:
         )
 
 
-def _rows(
-    block: pa.RecordBatch, words: Words, starts: np.ndarray, settled: np.ndarray, **hashes
-) -> pa.RecordBatch:
-    owners = words.owners()[starts]
-    return pa.record_batch(
-        {
-            "doc_id": block["doc_id"].take(owners),
-            "variant": block["variant"].take(owners),
-            "settled": settled,
-            **{name: values.view(np.int64) for name, values in hashes.items()},
-            "position": (starts - words.offsets[owners]).astype(np.int32),
-        }
-    )
-
-
-def _in_document_order(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Each document once, ordered by id with null last, and then by variant."""
+def _without_repeats(block: pa.RecordBatch) -> pa.RecordBatch:
     keys = zip(block["doc_id"].to_pylist(), block["variant"].to_pylist(), strict=True)
-    rows = {(id_ is None, id_ or 0, variant): row for row, (id_, variant) in enumerate(keys)}
-    return block.take([rows[key] for key in sorted(rows)])
+    return block.take(list({key: row for row, key in enumerate(keys)}.values()))
 
 
 def _repeats_earlier(order: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
@@ -110,9 +114,10 @@ def _repeats_earlier(order: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
     return later
 
 
-def _scattered(hashes: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Random hashes for all but a block's first of a kind, so that no hot passage fills a task."""
-    return np.where(later, scramble(hashes + np.arange(len(hashes), dtype=np.uint64)), hashes)
+def _scattered(hashes: np.ndarray, later: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Only a block's first of a kind keeps its hash, so that no hot passage fills a task."""
+    salts = scramble(hashes.sum() + owners.astype(np.uint64))
+    return np.where(later, salts, hashes).view(np.int64)
 
 
 def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:

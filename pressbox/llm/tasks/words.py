@@ -67,9 +67,10 @@ class Words:
         return ranges(np.zeros_like(self.counts), self.counts)
 
     def places(self, positions: pa.ListArray) -> np.ndarray:
-        """The places of the words that a list of positions for each text names."""
+        """The places of the words that a list of positions for each text names, if it has them."""
         counts = pc.list_value_length(positions).fill_null(0).to_numpy()
-        return np.repeat(self.offsets[:-1], counts) + positions.flatten().to_numpy()
+        owners, named = np.repeat(np.arange(len(counts)), counts), positions.flatten().to_numpy()
+        return (self.offsets[owners] + named)[named < self.counts[owners]]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The places where ``width`` words of one text begin."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -71,7 +73,8 @@ def test_strikeout_chances_rank_and_are_calibrated(spark, sample_dir):
 
 def test_plays_are_never_shuffled_by_their_hands(spark, tiny_dir, no_broadcasts):
     plan = physical_plan(forecasts.strikeout_model(spark, tiny_dir))
-    assert "hashpartitioning(batter" in plan and "hashpartitioning(hands" not in plan
+    single_keys = set(re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan))
+    assert single_keys == {"batter", "pitcher"}
 
 
 def test_projections_beat_last_years_rate(spark, sample_dir):

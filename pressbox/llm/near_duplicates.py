@@ -55,7 +55,7 @@ class NearDuplicates:
     similarity: float = 0.8
     coordinates: int = 64
     miss_chance: float = 1e-7
-    tile_sets: int = 1024
+    tile_sets: int = 64
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:

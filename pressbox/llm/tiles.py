@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.functions.numbers import total
+from pressbox.functions.numbers import clamp, total
 from pressbox.workspace import stored
 
 Linker = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-# A very large group's fringe is met in parts of up to so many tiles, which saves as many copies.
-_MAX_TILES_PER_PART = 8
+# To meet its fringe, a group is cut into about so many parts, which is also how often a member is
+# copied, or into more if a part would otherwise exceed so many tiles.
+_PARTS, _MAX_TILES_PER_PART = 10, 128
 
 
 def spanning_links(members: DataFrame, link: Linker, tile_weight: int) -> DataFrame:
@@ -30,7 +31,7 @@ def spanning_links(members: DataFrame, link: Linker, tile_weight: int) -> DataFr
     groups = stored(
         members.groupBy("group")
         .agg(
-            F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
+            F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*") - 1).alias("tiles"),
             F.max(F.struct("centrality", node))["node"].alias("pivot"),
             F.count("*").alias("size"),
         )
@@ -69,10 +70,14 @@ def link_tiles(members: DataFrame, tiles: Column, link: Linker) -> DataFrame:
 def _fringe_links(heavy: DataFrame, link: Linker, tile_weight: int) -> DataFrame:
     """Number the fringe's parts first and the core's after them; a tile is a pair of parts."""
     heavy = stored(heavy.withColumn("in_core", F.coalesce("root", "node") == F.col("pivot")))
-    part_weight = tile_weight * F.least(F.sqrt(F.max("tiles")) / 2, F.lit(_MAX_TILES_PER_PART))
+    part_weight = clamp(F.sum("weight") / _PARTS, tile_weight, tile_weight * _MAX_TILES_PER_PART)
+
+    def parts_of(side: Column) -> Column:
+        return F.least(F.ceil(total("weight", side) / part_weight), F.count_if(side))
+
     parts = heavy.groupBy("group").agg(
-        F.ceil(total("weight", ~F.col("in_core")) / part_weight).alias("fringe_parts"),
-        F.ceil(total("weight", F.col("in_core")) / part_weight).alias("core_parts"),
+        parts_of(~F.col("in_core")).alias("fringe_parts"),
+        parts_of(F.col("in_core")).alias("core_parts"),
     )
     draw, fringe, core = F.xxhash64("node"), F.col("fringe_parts"), F.col("core_parts")
     part = F.when(F.col("in_core"), fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tomllib
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import cache
@@ -65,6 +66,13 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted)
 
 
+def assert_columns(job: str, schema: StructType) -> None:
+    """The names, order and types that users of the job rely on, where those are fixed."""
+    fixed = tomllib.loads(Path(__file__).with_name("job_columns.toml").read_text("utf-8"))
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    assert columns.split() == fixed.get(job, columns).split(), columns
+
+
 def physical_plan(result: DataFrame) -> str:
     """The text of a result's plan, with pushed filters and read columns in full."""
     explainer = result.sparkSession._jvm.PythonSQLUtils

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import tomllib
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,12 +11,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pressbox.plans.registry import jobs
 from pressbox.plans.sql import equivalent_sql
 from tests.support import brute_force
-from tests.support.frames import assert_rows, database, query
+from tests.support.frames import assert_columns, assert_rows, database, query
 
 JOBS = jobs()
 SQL = equivalent_sql()
 BRUTE_FORCE = {job.__name__: job for job in brute_force.JOBS}
-COLUMNS = tomllib.loads(Path(__file__).with_name("job_columns.toml").read_text("utf-8"))
 
 # The jobs that choose a join by measuring one side.
 MEASURING_JOBS = (
@@ -58,10 +55,7 @@ def runs(request, spark):
 def test_job(request, runs, name, tables):
     data_dir, result = request.getfixturevalue(tables), runs[name, tables].result()
     assert_rows(result, expected_rows(name, data_dir))
-    if name in COLUMNS:
-        fields = from_arrow_schema(result.schema)
-        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
-        assert columns.split() == COLUMNS[name].split()
+    assert_columns(name, from_arrow_schema(result.schema))
     if name in SQL:
         assert result.column_names == database(data_dir).sql(SQL[name]).columns
     if tables == "small_dir":

@@ -240,8 +240,7 @@ def _chosen_rows(piece: pa.StructScalar) -> Iterator[tuple[pa.RecordBatch, list[
         needed = set(names).union(*(tested for tested, _ in choices))
         columns = [name for name in present if name in needed]
         for number in range(file.num_row_groups):
-            group = file.metadata.row_group(number)
-            if not all(_may_hold(group, *choice) for choice in choices):
+            if not all(_may_hold(file, number, *choice) for choice in choices):
                 continue
             for chunk in file.iter_batches(BLOCK_ROWS, [number], columns, use_threads=False):
                 for tested, texts in choices:
@@ -250,15 +249,16 @@ def _chosen_rows(piece: pa.StructScalar) -> Iterator[tuple[pa.RecordBatch, list[
                 yield chunk, names
 
 
-def _may_hold(group: pq.RowGroupMetaData, tested: set[str], texts: pa.Array) -> bool:
-    """Whether the least and greatest values of the tested columns leave room for a text."""
+def _may_hold(file: pq.ParquetFile, group: int, tested: set[str], texts: pa.Array) -> bool:
+    """Whether the tested columns' least and greatest values in a row group allow for a text."""
     values = {str: texts.to_pylist()}
     values[int] = [int(text) for text in values[str] if re.fullmatch("-?[0-9]+", text)]
-    columns = map(group.column, range(group.num_columns))
-    for known in (column.statistics for column in columns if column.path_in_schema in tested):
-        if known is None or not known.has_min_max or known.logical_type.type == "DATE":
+    for name in tested:
+        try:
+            known = file.metadata.row_group(group).column(file.schema.names.index(name)).statistics
+            low, high = (known.min, known.max) if known and known.has_min_max else (None, None)
+        except (*_READ_ERRORS, OverflowError):
             return True
-        low, high = known.min, known.max
         if type(low) not in values or any(low <= value <= high for value in values[type(low)]):
             return True
     return False

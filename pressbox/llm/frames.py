@@ -25,6 +25,14 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant")]
 
 
+def as_one_key(*columns: Column | str) -> Column:
+    """A ``DOCUMENT_KEY`` as one value, in which a null id equals a null id.
+
+    It always has the same type, or a join would cast it and so shuffle its rows once more.
+    """
+    return F.struct(*columns).cast("struct<doc_id long, variant long>")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only the ``DOCUMENT_KEY`` and the ``text`` of each row."""
     return docs.select(*document_key(), whole_text().alias("text"))
@@ -42,7 +50,7 @@ def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
     Few other texts are shuffled, and of repeated rows only one from each task.
     """
-    key = F.struct(*DOCUMENT_KEY).alias("key")
+    key = as_one_key(*DOCUMENT_KEY).alias("key")
     texts = sieve(keyed_texts(docs), wanted, DOCUMENT_KEY).select(key, "text")
     keyed = wanted.select("*", key).hint("merge")
     return keyed.join(texts.dropDuplicates(["key"]), "key").drop("key")

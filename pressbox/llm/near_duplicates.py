@@ -15,6 +15,7 @@ from pressbox.errors import RequestError
 from pressbox.llm.frames import (
     DOCUMENT_KEY,
     annotate,
+    as_one_key,
     blockwise,
     boxed,
     document_key,
@@ -87,7 +88,7 @@ class NearDuplicates:
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row, unchanged, of each class: one with its smallest id."""
         keepers = self._keepers(docs).where(F.struct(*DOCUMENT_KEY) == F.col("keeper"))
-        rows = boxed(docs, F.struct(*document_key()).alias("keeper")).dropDuplicates(["keeper"])
+        rows = boxed(docs, as_one_key(*document_key()).alias("keeper")).dropDuplicates(["keeper"])
         return unboxed(rows.join(keepers.select("keeper").distinct(), "keeper", "left_semi"))
 
     def _keepers(self, docs: DataFrame) -> DataFrame:

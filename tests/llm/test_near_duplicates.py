@@ -23,7 +23,7 @@ from tests.llm.corpus import (
     with_working_names,
     words_of,
 )
-from tests.support.frames import assert_rows, query
+from tests.support.frames import assert_rows, physical_plan, query
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -69,12 +69,13 @@ def test_a_hot_family_loses_no_link_in_small_tiles(spark, many_tasks):
     assert_rows(NearDuplicates(tile_sets=32).classes(documents(spark, rows)), expected)
 
 
-def test_one_unchanged_row_of_each_class_stays(spark):
+def test_one_unchanged_row_of_each_class_stays(spark, no_broadcasts):
     base = prose("base", 100)
     rows = [(7, text(base)), (3, text(edited(base, [0]))), (None, text(base)), *odd_documents()]
     docs = with_working_names(documents(spark, rows), "keeper", "digest")
     kept = NearDuplicates().drop(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept).count("Arguments: hashpartitioning") == 2
     found = kept.collect()
     assert len(found) == len(set(rows[1:2] + rows[3:]))
     assert {(row.doc_id, row.text) for row in found} == set(rows[1:2] + rows[3:])

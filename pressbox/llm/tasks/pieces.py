@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -19,6 +19,9 @@ _WORDS_PER_CALL = 256
 _DIVIDER = "\x7f"
 # Whole texts go to it so many at a time, as it keeps far more than the id of each token.
 _TEXTS_PER_CALL = 32
+# Marks that never share a token with a letter before them.
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*)"))
+_FIRST_ACCENT_BYTE = 0xCC
 
 
 class PieceCutter:
@@ -53,7 +56,8 @@ class PieceCutter:
         if self.word_ids is None:
             encoded = self._encode_each(as_list(texts))
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
-        words = Words.split(texts)
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = Words.split(_with_fewer_forms(texts, special))
         encoded = self.word_ids.of(words.vocabulary)
         sizes = pc.list_value_length(encoded).to_numpy()
         counts = sizes[words.codes]
@@ -62,7 +66,7 @@ class PieceCutter:
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """The ids of each word. A call for each would take twice as long."""
-        groups = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
+        groups = _in_groups(words, _WORDS_PER_CALL)
         divider, *encoded = self._encode_each([_DIVIDER, *map(f" {_DIVIDER} ".join, groups)])
         parts = [self._encode_each([])]
         for group, joined in zip(groups, encoded, strict=True):
@@ -76,10 +80,8 @@ class PieceCutter:
         return pa.concat_arrays(parts)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-        )
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, _in_groups(texts, _TEXTS_PER_CALL)))
         return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()))
 
     @cached_property
@@ -90,3 +92,25 @@ class PieceCutter:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _in_groups(texts: list[str], size: int) -> list[list[str]]:
+    return [texts[at : at + size] for at in range(0, len(texts), size)]
+
+
+def _with_fewer_forms(texts: pa.Array, special: list[str]) -> pa.Array:
+    """Texts with the same tokens but fewer distinct words: ``Word,`` becomes ``word ,``.
+
+    Only ASCII is touched, and no capital that a combining accent may follow. Special tokens are
+    matched exactly, so a block that has one in any case is left alone.
+    """
+    raw = b"".join(as_list(texts.cast(pa.large_binary())))
+    if any(token.lower().encode() in raw.lower() for token in special):
+        return texts
+    data, lower = np.frombuffer(raw, np.uint8), np.frombuffer(raw.lower(), np.uint8)
+    is_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    cuts = np.flatnonzero(is_letter[:-1] & _IS_MARK[data[1:]]) + 1
+    data = np.insert(np.where(np.roll(data, -1) < _FIRST_ACCENT_BYTE, lower, data), cuts, ord(" "))
+    edges = offsets_of(pc.binary_length(texts).to_numpy())
+    edges += np.searchsorted(cuts, edges)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(edges), pa.py_buffer(data))

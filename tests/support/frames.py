@@ -49,7 +49,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def query(data_dir: str, sql: str) -> list[tuple]:
     """The result of SQL over a data folder."""
-    return database(data_dir).execute(sql).fetchall()
+    return database(data_dir).cursor().execute(sql).fetchall()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

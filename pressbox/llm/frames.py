@@ -5,15 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.llm.tasks.words import text_blocks
+from pressbox.llm.tasks.words import BLOCK_BYTES, text_blocks
 from pressbox.operators.joins import sieve
 
 # With the id, a hash of the text tells documents apart, also where ids repeat or are null.
 DOCUMENT_KEY = ("doc_id", "variant")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python about two blocks at a time, unless the session names a size.
+
+    Each task holds a batch several times over, outside the heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * BLOCK_BYTES - 2**16)
+
 
 def whole_text() -> Column:
     """The column ``text`` with null as empty and broken UTF-8 as replacement characters."""
@@ -86,6 +97,7 @@ def blockwise(measure: Callable[..., pa.Array], schema: str, text: Column, *more
 
 def annotate(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], schema: str) -> DataFrame:
     """Add the fields of the struct that ``measure`` gives for each text. No other column moves."""
+    send_small_batches(docs.sparkSession)
     measured = blockwise(measure, schema, whole_text())
     return unboxed(boxed(docs, measured.alias("measured")), "measured.*")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
-from pressbox.llm.frames import boxed, unboxed, whole_text
+from pressbox.llm.frames import boxed, send_small_batches, unboxed, whole_text
 from pressbox.llm.tasks.bins import pack_group
 from pressbox.llm.tasks.pieces import PieceCutter
 from pressbox.workspace import stored
@@ -33,6 +33,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise RequestError("A sequence must hold at least one token.")
+    send_small_batches(docs.sparkSession)
     cutter = PieceCutter(Path(tokenizer_file).read_text("utf-8"), end_id, capacity, by_word)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cutter, "doc_id long, piece int, start long, length long, ids binary")

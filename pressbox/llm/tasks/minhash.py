@@ -17,6 +17,7 @@ from pressbox.llm.tasks.words import (
     lists,
     offsets_of,
     ranges,
+    release_memory,
     run_sums,
     scramble,
     struct,
@@ -86,6 +87,7 @@ def spanning_forests(
             roots[first:stop] = first + _first_reachable(stop - first, tests)
         links = {"group": np.repeat(batch["group"].to_numpy(), sizes), "node": nodes}
         yield pa.record_batch({**links, "root": nodes[roots]}).filter(nodes != nodes[roots])
+        release_memory()
 
 
 def _first_reachable(size: int, tests: list[Test]) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -109,7 +111,15 @@ def text_blocks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of ``texts`` that hold about ``BLOCK_BYTES`` each."""
     block = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // BLOCK_BYTES
     edges = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(texts)]
-    return (slice(start, stop) for start, stop in pairwise(edges))
+    yield from (slice(start, stop) for start, stop in pairwise(edges))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or a Python worker holds its peak through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

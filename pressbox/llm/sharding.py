@@ -50,12 +50,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         "partition", _running_totals(F.col("quotas")).alias("cuts")
     )
 
-    # A shard may be far too large for one task, so it is permuted in random sections.
-    draw = F.xxhash64(F.lit(seed), "partition", "rank")
+    # A shard may be far too large for one task, so its random order is sorted section by section.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "partition", "rank"), 11) / 2.0**53
     sent = permuted.join(broadcast_if_small(cuts), "partition").select(
         "row",
         _last_at_most(F.col("cuts"), F.col("rank"), shards).alias("shard"),
-        F.pmod(F.xxhash64(draw), F.lit(_sections(rows, partitions, shards))).alias("section"),
+        F.floor(draw * _sections(rows, partitions, shards)).alias("section"),
         F.struct(draw, "partition", "rank").alias("draw"),
     )
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
@@ -108,9 +108,9 @@ def _halves(members: Column, quotas: Column, seed: int) -> Column:
 
 
 def _sections(rows: DataFrame, partitions: int, shards: int) -> int:
-    """Enough sections per shard for every task of the exchange to get several."""
+    """Enough sections per shard for the tasks of the exchange to get about equal shares."""
     tasks = max(partitions, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return -(-8 * tasks // shards)
+    return -(-64 * tasks // shards)
 
 
 def _running_totals(counts: Column) -> Column:

@@ -2,81 +2,143 @@
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pressbox.llm.tasks.words import Memo, cut_texts, run_sums, struct
+from pressbox.llm.tasks.words import Memo, cut_texts, offsets_of, run_sums, struct
 
 # Every white-space character begins with one of these bytes in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin or Cyrillic letters after at most one space are one piece, and need no splitter.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſА-я]+")
+# A special token counts as one, as any piece of one byte does.
+_SPECIAL_PIECE = b"\0"
+# So many words share one linked list, which then stays in the processor's cache.
+_WORDS_PER_LIST = 512
+# An entry of a heap is a pair's rank, followed by this many bits for its place. Zero is no pair.
+_PLACE_BITS = 32
 
 
-def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many merges apply to a piece whose characters are its initial symbols.
+class MergeTable:
+    """The ``merges`` of a vocabulary, spelled as in its file, the first having the lowest rank.
 
-    The symbols form a doubly linked list and their adjacent pairs wait in a heap, lowest rank and
-    then leftmost first. A pair that a merge beside it has changed is discarded when it comes up.
+    Symbols are numbered: the 256 bytes, a border that merges with nothing, and then the rest.
     """
-    symbols: list[str | None] = [None, *piece, None]
-    before, after = list(range(-1, len(piece) + 1)), list(range(1, len(piece) + 3))
-    heap = [(ranks[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in ranks]
-    heapq.heapify(heap)
-    merges = 0
-    while heap:
-        rank, left = heapq.heappop(heap)
-        right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
-            continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        merges += 1
-        if (rank := ranks.get((symbols[previous], merged))) is not None:
-            heapq.heappush(heap, (rank, previous))
-        if (rank := ranks.get((merged, symbols[following]))) is not None:
-            heapq.heappush(heap, (rank, left))
-    return merges
+
+    BORDER = 256
+
+    def __init__(self, merges: Sequence[tuple[str, str]]):
+        spellings = chain(_byte_spellings(), [""], map("".join, merges), *merges)
+        numbers = {symbol: number for number, symbol in enumerate(dict.fromkeys(spellings))}
+        self.products = [self.BORDER, *(numbers[left + right] for left, right in merges)]
+        self.ranks: list[dict[int, int]] = [{} for _ in numbers]
+        for rank, (left, right) in enumerate(merges, 1):
+            self.ranks[numbers[left]][numbers[right]] = rank << _PLACE_BITS
+        initial = range(self.BORDER + 1)
+        self.byte_ranks = np.array([[self.ranks[a].get(b, 0) for b in initial] for a in initial])
+
+    def count_tokens(self, pieces: Sequence[bytes]) -> np.ndarray:
+        """For each piece, the number of its bytes less the number of merges that apply."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        symbols = np.insert(data, offsets_of(lengths), self.BORDER)
+        ranks = self.byte_ranks[symbols[:-1], symbols[1:]]
+        pairs = np.where(ranks > 0, ranks | np.arange(len(ranks)), 0)
+        borders = offsets_of(lengths + 1)
+        return lengths - self._count_merges(symbols.tolist(), pairs.tolist(), borders.tolist())
+
+    def _count_merges(self, symbols: list[int], pairs: list[int], borders: list[int]) -> np.ndarray:
+        """Merge the symbols between each two borders for as long as a pair has a rank.
+
+        The symbols form a doubly linked list, and a piece's adjacent pairs wait in a heap, lowest
+        rank and then leftmost first. ``pairs`` has the entry that holds for each place just now,
+        so one that a merge beside it has outdated is discarded when it comes up.
+        """
+        ranks, products, place = self.ranks, self.products, 2**_PLACE_BITS - 1
+        before = list(range(-1, len(symbols) + 1))
+        after, counts = before[2:], []
+        for first, stop in pairwise(borders):
+            heap, merges = list(filter(None, pairs[first:stop])), 0
+            heapify(heap)
+            while heap:
+                entry = heappop(heap)
+                left = entry & place
+                if pairs[left] != entry:
+                    continue
+                right = after[left]
+                previous, following = before[left], after[right]
+                after[left], before[following] = following, left
+                merged = symbols[left] = products[entry >> _PLACE_BITS]
+                pairs[previous] = pairs[left] = pairs[right] = 0
+                merges += 1
+                if rank := ranks[symbols[previous]].get(merged):
+                    pairs[previous] = entry = rank | previous
+                    heappush(heap, entry)
+                if rank := ranks[merged].get(symbols[following]):
+                    pairs[left] = entry = rank | left
+                    heappush(heap, entry)
+            counts.append(merges)
+        return np.array(counts, np.int64)
 
 
 class TokenCounter:
     """Gives ``n_bytes`` and ``n_tokens`` for a block of texts, merging each distinct word once."""
 
     def __init__(self, merges: Sequence[tuple[str, str]], special: Sequence[str]):
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.table = MergeTable(merges)
         longest_first = sorted(special, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self.splitter = ByteLevel(add_prefix_space=False)
         self.opens_word = np.ones(256, bool)
         self.opens_word[[*_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
+        self.is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+        self.closes_word = ~self.is_letter & (np.arange(256) < 128)
+        self.closes_word[list(" ".join([" ", *special]).encode())] = False
         self.counts = Memo(self._count_all)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        chunks, offsets = cut_texts(texts, self._word_starts)
+        chunks, offsets = cut_texts(texts, self._word_edges)
         coded = chunks.dictionary_encode()
         counts = self.counts.of(coded.dictionary).to_numpy()[coded.indices.to_numpy()]
         sizes = pc.binary_length(texts).cast(pa.int64())
         return struct(n_bytes=sizes, n_tokens=run_sums(counts, offsets))
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The spaces that lead a word. No token reaches across the start of one."""
+    def _word_edges(self, data: np.ndarray) -> np.ndarray:
+        """The spaces that lead a word and the marks that end one. No token reaches across them."""
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        return spaces[self.opens_word[data[spaces + 1]]]
+        marks = np.flatnonzero(self.closes_word[data[1:]]) + 1
+        starts = spaces[self.opens_word[data[spaces + 1]]]
+        return np.concatenate([starts, marks[self.is_letter[data[marks - 1]]]])
 
     def _count_all(self, chunks: list[str]) -> pa.Array:
-        return pa.array(map(self._count, chunks), pa.int64())
+        counts = np.empty(len(chunks), np.int64)
+        for at in range(0, len(chunks), _WORDS_PER_LIST):
+            split = list(map(self._pieces, chunks[at : at + _WORDS_PER_LIST]))
+            tokens = self.table.count_tokens(list(chain.from_iterable(split)))
+            counts[at : at + len(split)] = run_sums(tokens, offsets_of(list(map(len, split))))
+        return pa.array(counts)
 
-    def _count(self, chunk: str) -> int:
+    def _pieces(self, chunk: str) -> list[bytes]:
+        if _ONE_PIECE.fullmatch(chunk) and not self.special.search(chunk):
+            return [chunk.encode()]
         ordinary = self.special.split(chunk)
-        tokens = len(ordinary) - 1
+        pieces = [_SPECIAL_PIECE] * (len(ordinary) - 1)
         for part in ordinary:
-            for piece, _ in self.splitter.pre_tokenize_str(part):
-                tokens += len(piece) - count_merges(piece, self.ranks)
-        return tokens
+            raw, spelled = part.encode(), self.splitter.pre_tokenize_str(part)
+            edges = accumulate((len(piece) for piece, _ in spelled), initial=0)
+            pieces += [raw[start:end] for start, end in pairwise(edges)]
+        return pieces
+
+
+def _byte_spellings() -> list[str]:
+    """A printable byte stands for itself, and the others take the characters from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = map(chr, range(256, 512))
+    return [chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256)]

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from pressbox.errors import RequestError
 from pressbox.llm import jobs
 from pressbox.llm.tasks import words
-from pressbox.llm.tasks.byte_pairs import count_merges
+from pressbox.llm.tasks.byte_pairs import MergeTable
 from pressbox.llm.token_counts import count_tokens
 from tests.llm.corpus import (
     assert_working_names_kept,
@@ -22,11 +22,22 @@ from tests.llm.corpus import (
 from tests.support.frames import assert_rows, physical_plan, records
 
 
+def count_merges(piece: bytes, *merges: tuple[str, str]) -> int:
+    return len(piece) - MergeTable(merges).count_tokens([piece]).item()
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
-    assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
-    assert count_merges("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 2
-    assert count_merges("aaa", {("a", "a"): 0, ("a", "aa"): 1}) == 1
-    assert count_merges("", {}) == 0
+    assert count_merges(b"abc", ("b", "c"), ("a", "b"), ("ab", "c")) == 1
+    assert count_merges(b"aaa", ("a", "a"), ("aa", "a")) == 2
+    assert count_merges(b"aaa", ("a", "a"), ("a", "aa")) == 1
+    assert count_merges(b"") == 0
+
+
+def test_no_merge_reaches_into_the_next_piece():
+    table = MergeTable([("a", "b"), ("ab", "ab")])
+    pieces = [b"a", b"b", b"", b"ab", b"ab", b"ababa"]
+    assert table.count_tokens(pieces).tolist() == [1, 1, 0, 1, 1, 2]
+    assert table.count_tokens([]).tolist() == []
 
 
 def test_counts_equal_the_librarys(spark, tiny_dir, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
+from pressbox.llm.distributions import array_sum
 from pressbox.llm.frames import (
     DOCUMENT_KEY,
     annotate,
@@ -25,8 +26,10 @@ from pressbox.workspace import stored
 
 # An n-gram is rare if at most so many texts have it, or at most this share of all documents.
 RARE_TEXTS, RARE_SHARE = 20, 1e-5
-# At most this share of an item's n-grams is set aside as common.
+# At most this share of an item's n-grams is set aside as common, apart from a template.
 COMMON_SHARE = 0.25
+# A common n-gram that more different items than this have is part of their template.
+TEMPLATE_ITEMS = 20
 # A match must be worth so many equal words, or the whole item; and so many are always enough.
 FEWEST_WORDS, ENOUGH_WORDS = 7, 13
 
@@ -46,6 +49,10 @@ def find_leaks(
     its rarest three quarters are seeds in any case: a copy is missed only if all n-grams that it
     has left are both common and among the item's commonest quarter.
 
+    Common wording that many items share, such as an instruction, is their *template*, and quoting
+    it is no leak. It is a seed only as an item's rarest n-gram, and its words score nothing in an
+    item that has 7 words of its own.
+
     Null and empty texts, and items shorter than a seed, match nothing. Repeated rows of either
     table give one row, and items with equal texts give one each.
     """
@@ -66,17 +73,19 @@ def _matches(
 ) -> DataFrame:
     if seed_words < 1 or not 0 < min_similarity <= 1:
         raise RequestError("A seed needs a word, and min_similarity must lie between 0 and 1.")
-    items = _items(benchmark, seed_words, min_similarity)
-    grams = items.select("item", F.posexplode("seeds").alias("offset", "seed"))
+    items = _items(benchmark, seed_words)
+    grams = items.select("item", "wording", F.posexplode("seeds").alias("offset", "seed"))
     hits = _hits(docs, grams, seed_words)
-    seeds = _rare_seeds(grams, hits, max(RARE_TEXTS, RARE_SHARE * docs.count()))
+    rated = stored(_rated(grams, hits, max(RARE_TEXTS, RARE_SHARE * docs.count())))
+    targets = _targets(items, rated.where("in_template"), seed_words, min_similarity)
+    target = F.struct("item_id", "words", "points", "needs", "origins")
     candidates = stored(
-        hits.join(stored(seeds), "seed")
+        hits.join(rated.where("is_seed"), "seed")
         .groupBy(*DOCUMENT_KEY, "item")
         .agg(F.collect_set(F.col("position") - F.col("offset")).alias("origins"))
-        .join(items.drop("seeds"), "item")
+        .join(targets, "item")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("item_id", "words", "needs", "origins")).alias("candidates"))
+        .agg(F.collect_list(target).alias("candidates"))
     )
     schema = "array<struct<score long, start long, end long>>"
     aligned = blockwise(alignment.align_candidates, schema, F.col("text"), F.col("candidates"))
@@ -89,23 +98,21 @@ def _matches(
             *DOCUMENT_KEY,
             "candidates.item_id",
             "found.*",
-            (F.col("found.score") / (MATCH * F.size("candidates.words"))).alias("similarity"),
+            (F.col("found.score") / array_sum(F.col("candidates.points"))).alias("similarity"),
         )
     )
 
 
-def _items(benchmark: DataFrame, seed_words: int, min_similarity: float) -> DataFrame:
+def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     describe = partial(alignment.describe_items, seed_words=seed_words)
     texts = benchmark.select("item_id", "text").distinct()
-    length = F.size("words")
-    share = F.greatest(length * min_similarity, F.lit(FEWEST_WORDS))
     return stored(
         annotate(texts, describe, "words array<long>, seeds array<long>").select(
             F.monotonically_increasing_id().alias("item"),
             "item_id",
             "words",
             "seeds",
-            F.ceil(MATCH * F.least(share, length, F.lit(ENOUGH_WORDS))).alias("needs"),
+            F.xxhash64("words").alias("wording"),
         )
     )
 
@@ -123,12 +130,40 @@ def _hits(docs: DataFrame, grams: DataFrame, seed_words: int) -> DataFrame:
     return stored(keyed_texts(docs).mapInArrow(scan, schema))
 
 
-def _rare_seeds(grams: DataFrame, hits: DataFrame, rare_texts: float) -> DataFrame:
+def _rated(grams: DataFrame, hits: DataFrame, rare_texts: float) -> DataFrame:
+    """The items' n-grams that some text has, each with ``is_seed`` and ``in_template``."""
     spread = hits.groupBy("seed").agg(F.count_distinct("variant").alias("n_texts"))
+    sharing = grams.groupBy("seed").agg(F.count_distinct("wording").alias("n_items"))
     commonest_first = Window.partitionBy("item").orderBy(F.desc("n_texts"), "offset")
+    rare, standing = F.col("n_texts") <= rare_texts, F.col("standing")
+    in_template = ~rare & (F.col("n_items") > TEMPLATE_ITEMS)
+    is_seed = rare | (standing == 1) | ((standing > COMMON_SHARE) & ~in_template)
     return (
-        grams.join(spread, "seed", "left")
+        grams.join(sharing.join(spread, "seed"), "seed", "left")
         .withColumn("standing", F.cume_dist().over(commonest_first))
-        .where(f"n_texts <= {rare_texts} OR (n_texts > 0 AND standing > {COMMON_SHARE})")
-        .select("item", "offset", "seed")
+        .where("n_texts > 0")
+        .withColumns({"is_seed": is_seed, "in_template": in_template})
+        .select("item", "offset", "seed", "is_seed", "in_template")
+    )
+
+
+def _targets(
+    items: DataFrame, template_grams: DataFrame, seed_words: int, min_similarity: float
+) -> DataFrame:
+    """Each item with the ``points`` of each of its words, and the score that a match ``needs``."""
+    places = F.sequence("offset", F.col("offset") + seed_words - 1)
+    templates = template_grams.groupBy("item").agg(
+        F.array_distinct(F.flatten(F.collect_list(places))).alias("template")
+    )
+    template = F.when(F.size("words") - F.size("template") >= FEWEST_WORDS, F.col("template"))
+    points = F.transform(
+        "words", lambda _, at: F.when(F.array_contains(template, at), 0).otherwise(MATCH)
+    )
+    whole = array_sum(F.col("points"))
+    share = F.greatest(whole * min_similarity, F.lit(MATCH * FEWEST_WORDS))
+    needs = F.ceil(F.least(share, whole, F.lit(MATCH * ENOUGH_WORDS)))
+    return (
+        items.join(templates, "item", "left")
+        .select("item", "item_id", "words", points.alias("points"))
+        .withColumn("needs", needs)
     )

@@ -49,8 +49,8 @@ def screened_seeds(
 def align_candidates(texts: pa.Array, candidates: pa.ListArray) -> pa.ListArray:
     """For each candidate item of each text, the ``score``, ``start`` and ``end`` of its best match.
 
-    A candidate has the item's ``words``, the score it ``needs``, and the ``origins`` at which its
-    seeds would have it begin. If it falls short, its score is 0.
+    A candidate has the item's ``words`` and their ``points``, the score it ``needs``, and the
+    ``origins`` at which its seeds would have it begin. If it falls short, its score is 0.
     """
     every_word = Words.split(texts).folded()
     places = every_word.filled()
@@ -60,21 +60,25 @@ def align_candidates(texts: pa.Array, candidates: pa.ListArray) -> pa.ListArray:
     for first, stop, items in zip(words.offsets[:-1], words.offsets[1:], candidates, strict=True):
         found.append([])
         for candidate in items:
-            item, origins = (candidate[name].values.to_numpy() for name in ("words", "origins"))
-            needs = candidate["needs"].as_py()
-            score, start, end = _best_match(item, hashes[first:stop], origins, needs)
+            arrays = (candidate[name].values.to_numpy() for name in ("words", "points", "origins"))
+            score, start, end = _best_match(hashes[first:stop], *arrays, candidate["needs"].as_py())
             found[-1].append((score, positions[first + start], positions[first + end - 1] + 1))
     fields = [(name, pa.int64()) for name in ("score", "start", "end")]
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and where it first ends in the item and the passage."""
+def smith_waterman(
+    item: np.ndarray, passage: np.ndarray, points: np.ndarray | int = MATCH
+) -> tuple[int, int, int]:
+    """The best local alignment's score, and where it first ends in the item and the passage.
+
+    ``points`` is what each word of the item gains where the passage has it too.
+    """
     ramp = GAP * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1, np.int64)
     best = (0, 0, 0)
-    for number, word in enumerate(item, 1):
-        across = row[:-1] + np.where(passage == word, MATCH, -MISMATCH)
+    for number, (word, gain) in enumerate(np.broadcast(item, points), 1):
+        across = row[:-1] + np.where(passage == word, gain, -MISMATCH)
         row[1:] = np.maximum(np.maximum(across, row[1:] - GAP), 0)
         # A running maximum settles all gaps along the row at once.
         row = np.maximum.accumulate(row + ramp) - ramp
@@ -85,7 +89,7 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _best_match(
-    item: np.ndarray, text: np.ndarray, origins: np.ndarray, needs: int
+    text: np.ndarray, item: np.ndarray, points: np.ndarray, origins: np.ndarray, needs: int
 ) -> tuple[int, int, int]:
     best = (0, 0, 1)
     for first, stop in _passages(np.sort(origins), len(item)):
@@ -93,9 +97,10 @@ def _best_match(
         present = set(passage.tolist())
         if MATCH * sum(word in present for word in item.tolist()) < needs:
             continue
-        score, item_end, end = smith_waterman(item, passage)
+        score, item_end, end = smith_waterman(item, passage, points)
         if score >= needs:
-            _, _, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
+            matched = item[:item_end], passage[:end], points[:item_end]
+            _, _, length = smith_waterman(*map(np.flip, matched))
             best, needs = (score, first + end - length, first + end), score + 1
     return best
 

@@ -83,6 +83,16 @@ def test_an_item_that_leaked_everywhere_is_dropped_everywhere(spark):
     assert_working_names_kept(kept.collect())
 
 
+def test_a_common_instruction_that_many_items_share_is_no_leak(spark):
+    instruction = prose("instruction", 20)
+    items = [(100 + n, text(instruction, prose(("question", n), 20))) for n in range(40)]
+    quoting = [(n, text(prose(n, 30), instruction, prose(-n, 30))) for n in range(1, 60)]
+    leaked = [(100, items[0][1]), (101, text(edited(words_of(items[1][1]), range(2, 40, 5))))]
+    leaked.append((102, text(prose(("question", 2), 20))))
+    leaks = find_leaks(documents(spark, [*quoting, *leaked]), benchmark(spark, *items))
+    assert_rows(leaks.select("doc_id", "item_id"), [(100, 100), (101, 101), (102, 102)])
+
+
 def test_the_job_finds_the_verbatim_items_and_few_others(spark, small_dir):
     items = {row["item_id"]: text(words_of(row["text"])) for row in records(small_dir, "benchmark")}
     texts = {row["doc_id"]: text(words_of(row["text"])) for row in records(small_dir, "documents")}

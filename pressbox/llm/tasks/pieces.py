@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ _TEXTS_PER_CALL = 32
 # Marks that never share a token with a letter before them.
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*)"))
 _FIRST_ACCENT_BYTE = 0xCC
+# The lower-case letters of Latin-1. A word of nothing else is *plain*.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 class PieceCutter:
@@ -65,7 +67,19 @@ class PieceCutter:
         return ids, offsets_of(counts)[words.offsets]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        """The ids of each word. A call for each would take twice as long."""
+        """The ids of each word. Plain ones go straight to the tokenizer's model."""
+        spelling, tokenize = self._plain_spelling, self._tokenizer.model.tokenize
+        if spelling is None:
+            return self._encode_joined(words)
+        is_plain = np.array([not word.strip(_PLAIN_LETTERS) for word in words], bool)
+        spelled = (word.translate(spelling) for word in compress(words, is_plain.tolist()))
+        plain = ([token.id for token in tokenize(word)] for word in spelled)
+        others = self._encode_joined(list(compress(words, (~is_plain).tolist())))
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        return pa.concat_arrays([pa.array(plain, others.type), others]).take(places)
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """The ids of each word by the whole tokenizer. A call for each would take twice as long."""
         groups = _in_groups(words, _WORDS_PER_CALL)
         divider, *encoded = self._encode_each([_DIVIDER, *map(f" {_DIVIDER} ".join, groups)])
         parts = [self._encode_each([])]
@@ -93,6 +107,21 @@ class PieceCutter:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """How each letter of a plain word reaches the model; None if more than that happens."""
+        tokenizer = self._tokenizer
+        special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or any(map(str.isalpha, special)):
+            return None
+
+        def prepared(word: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+
+        spelling = {ord(letter): "".join(prepared(letter)) for letter in _PLAIN_LETTERS}
+        return spelling if prepared(_PLAIN_LETTERS) == ["".join(spelling.values())] else None
+
 
 def _in_groups(texts: list[str], size: int) -> list[list[str]]:
     return [texts[at : at + size] for at in range(0, len(texts), size)]

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from pressbox.errors import RequestError
 from pressbox.llm import jobs
@@ -77,6 +77,22 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(special):
     assert_rows(pieces, expected_pieces(rows, jobs.PACKING_TOKENIZER, 16))
 
 
+@pytest.mark.parametrize("change", ["none", "added word", "prefix"])
+def test_plain_words_skip_only_steps_that_would_leave_them_whole(change):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.PACKING_TOKENIZER))
+    if change == "added word":
+        tokenizer.add_tokens(["ez"])
+    if change == "prefix":
+        steps = [pre_tokenizers.Whitespace(), pre_tokenizers.ByteLevel(add_prefix_space=True)]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    chance = random.Random(3)
+    body = "".join(chance.choices("aeinstzßàäçéñöüþÿÉ7   ", k=5000))
+    cutter = PieceCutter(tokenizer.to_str(), end_id=1, capacity=10**5, by_word=True)
+    [pieces] = cutter(iter([pa.record_batch({"doc_id": [1], "text": [body]})]))
+    expected = tokenizer.encode(body, add_special_tokens=False).ids
+    assert np.frombuffer(pieces["ids"][0].as_py(), "<u4").tolist() == [*expected, 1]
+
+
 def test_sequences_give_back_every_document(spark, many_tasks):
     file = jobs.COUNTING_TOKENIZER
     docs = with_working_names(documents(spark, odd_documents()), "length")

@@ -26,8 +26,6 @@ from pressbox.workspace import stored
 
 # An n-gram is rare if at most so many texts have it, or at most this share of all documents.
 RARE_TEXTS, RARE_SHARE = 20, 1e-5
-# At most this share of an item's n-grams is set aside as common, apart from a template.
-COMMON_SHARE = 0.25
 # A common n-gram that more different items than this have is part of their template.
 TEMPLATE_ITEMS = 20
 # A match must be worth so many equal words, or the whole item; and so many are always enough.
@@ -39,15 +37,14 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (item_id, text) that it contains.
 
-    Words are compared without case and punctuation. An item's rare n-grams of ``seed_words`` lead
+    Words are compared without case and punctuation. An item's n-grams of ``seed_words`` lead
     to passages, and Smith-Waterman alignment gives each a ``score``: 2 for an equal word, -1 for a
     changed, missing or extra one. ``similarity`` is its share of a verbatim copy's score. A match
     needs ``min_similarity`` and the score of 7 equal words, or else the score of 13. ``start`` and
     ``end`` give the best match in the document's words; of equally good ones, the first.
 
-    Rarity is counted over all documents. An item that leaked everywhere has no rare n-grams, so
-    its rarest three quarters are seeds in any case: a copy is missed only if all n-grams that it
-    has left are both common and among the item's commonest quarter.
+    An n-gram is a seed however many texts have it, so a copy needs only one intact seed to be
+    found. A passage is left unaligned only where its words cannot add up to the score it needs.
 
     Common wording that many items share, such as an instruction, is their *template*, and quoting
     it is no leak. It is a seed only as an item's rarest n-gram, and its words score nothing in an
@@ -135,13 +132,11 @@ def _rated(grams: DataFrame, hits: DataFrame, rare_texts: float) -> DataFrame:
     spread = hits.groupBy("seed").agg(F.count_distinct("variant").alias("n_texts"))
     sharing = grams.groupBy("seed").agg(F.count_distinct("wording").alias("n_items"))
     commonest_first = Window.partitionBy("item").orderBy(F.desc("n_texts"), "offset")
-    rare, standing = F.col("n_texts") <= rare_texts, F.col("standing")
-    in_template = ~rare & (F.col("n_items") > TEMPLATE_ITEMS)
-    is_seed = rare | (standing == 1) | ((standing > COMMON_SHARE) & ~in_template)
+    in_template = (F.col("n_texts") > rare_texts) & (F.col("n_items") > TEMPLATE_ITEMS)
+    is_seed = ~in_template | (F.col("standing") == 1)
     return (
-        grams.join(sharing.join(spread, "seed"), "seed", "left")
+        grams.join(sharing.join(spread, "seed"), "seed")
         .withColumn("standing", F.cume_dist().over(commonest_first))
-        .where("n_texts > 0")
         .withColumns({"is_seed": is_seed, "in_template": in_template})
         .select("item", "offset", "seed", "is_seed", "in_template")
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from pressbox.llm.tasks.words import Words, hash_windows, lists, row_blocks, struct
+from pressbox.llm.tasks.words import Words, hash_windows, lists, offsets_of, row_blocks, struct
 
 # The points for an equal word, and what a different word and a missing or extra word cost.
 MATCH, MISMATCH, GAP = 2, 1, 1
@@ -88,12 +88,25 @@ def smith_waterman(
     return best
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no local alignment exceeds, at a small part of the cost of aligning.
+
+    It is that of the passage's best stretch if the item's words may come in any order and number.
+    """
+    known = np.sort(item)
+    shared = known.take(known.searchsorted(passage), mode="clip") == passage
+    totals = offsets_of(np.where(shared, MATCH, -min(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _best_match(
     text: np.ndarray, item: np.ndarray, points: np.ndarray, origins: np.ndarray, needs: int
 ) -> tuple[int, int, int]:
     best = (0, 0, 1)
     for first, stop in _passages(np.sort(origins), len(item)):
         passage = text[first:stop]
+        if score_bound(item, passage) < needs:
+            continue
         present = set(passage.tolist())
         if MATCH * sum(word in present for word in item.tolist()) < needs:
             continue

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pressbox.llm import jobs
 from pressbox.llm.decontamination import drop_leaks, find_leaks
-from pressbox.llm.tasks.alignment import smith_waterman
+from pressbox.llm.tasks.alignment import score_bound, smith_waterman
 from tests.llm.corpus import (
     assert_working_names_kept,
     documents,
@@ -46,6 +47,12 @@ def test_alignment_equals_the_textbook_table(item, passage):
     assert smith_waterman(np.array(item), np.array(passage))[0] == best_score(item, passage)
 
 
+@given(st.lists(st.integers(0, 5), min_size=1), st.lists(st.integers(0, 9)))
+@settings(deadline=None, database=None)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(np.array(item), np.array(passage)) >= best_score(item, passage)
+
+
 def test_edited_copies_are_found_with_their_best_scores(spark, many_tasks):
     first, second, third, fourth = ITEMS
     passages = [
@@ -83,6 +90,17 @@ def test_an_item_that_leaked_everywhere_is_dropped_everywhere(spark):
     assert_working_names_kept(kept.collect())
 
 
+@pytest.mark.parametrize("copies", [1, 21, 1000])
+def test_edited_and_partial_leaks_are_found_however_often_they_are_copied(spark, copies):
+    # Made-up leaks: one item with every fourth word changed, and 13 words of another.
+    passages = [edited(ITEMS[0], range(3, 30, 4)), prose("long item", 60)[20:33]]
+    rows = [(n, text([f"page{n}"], passage)) for n in range(copies) for passage in passages]
+    items = benchmark(spark, (10, text(prose("long item", 60))))
+    leaks = find_leaks(documents(spark, rows), items).drop("similarity")
+    matches = [(0, best_score(ITEMS[0], passages[0]), 1, 31), (10, 26, 1, 14)]
+    assert_rows(leaks, [(n, *match) for n in range(copies) for match in matches])
+
+
 def test_a_common_instruction_that_many_items_share_is_no_leak(spark):
     instruction = prose("instruction", 20)
     items = [(100 + n, text(instruction, prose(("question", n), 20))) for n in range(40)]

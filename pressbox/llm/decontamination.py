@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError
@@ -47,8 +47,8 @@ def find_leaks(
     found. A passage is left unaligned only where its words cannot add up to the score it needs.
 
     Common wording that many items share, such as an instruction, is their *template*, and quoting
-    it is no leak. It is a seed only as an item's rarest n-gram, and its words score nothing in an
-    item that has 7 words of its own.
+    it is no leak: in an item that has 7 words of its own, it scores nothing and gives no seeds. An
+    item with fewer is sought and scored by its whole wording.
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated rows of either
     table give one row, and items with equal texts give one each.
@@ -74,10 +74,11 @@ def _matches(
     grams = items.select("item", "wording", F.posexplode("seeds").alias("offset", "seed"))
     hits = _hits(docs, grams, seed_words)
     rated = stored(_rated(grams, hits, max(RARE_TEXTS, RARE_SHARE * docs.count())))
-    targets = _targets(items, rated.where("in_template"), seed_words, min_similarity)
+    targets = stored(_targets(items, rated.where("in_template"), seed_words, min_similarity))
+    seeds = rated.join(targets, "item").where("scores_whole OR NOT in_template")
     target = F.struct("item_id", "words", "points", "needs", "origins")
     candidates = stored(
-        hits.join(rated.where("is_seed"), "seed")
+        hits.join(stored(seeds.select("item", "offset", "seed")), "seed")
         .groupBy(*DOCUMENT_KEY, "item")
         .agg(F.collect_set(F.col("position") - F.col("offset")).alias("origins"))
         .join(targets, "item")
@@ -128,24 +129,22 @@ def _hits(docs: DataFrame, grams: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _rated(grams: DataFrame, hits: DataFrame, rare_texts: float) -> DataFrame:
-    """The items' n-grams that some text has, each with ``is_seed`` and ``in_template``."""
+    """The items' n-grams that some text has, each with whether it is ``in_template``."""
     spread = hits.groupBy("seed").agg(F.count_distinct("variant").alias("n_texts"))
     sharing = grams.groupBy("seed").agg(F.count_distinct("wording").alias("n_items"))
-    commonest_first = Window.partitionBy("item").orderBy(F.desc("n_texts"), "offset")
     in_template = (F.col("n_texts") > rare_texts) & (F.col("n_items") > TEMPLATE_ITEMS)
-    is_seed = ~in_template | (F.col("standing") == 1)
-    return (
-        grams.join(sharing.join(spread, "seed"), "seed")
-        .withColumn("standing", F.cume_dist().over(commonest_first))
-        .withColumns({"is_seed": is_seed, "in_template": in_template})
-        .select("item", "offset", "seed", "is_seed", "in_template")
+    return grams.join(sharing.join(spread, "seed"), "seed").select(
+        "item", "offset", "seed", in_template.alias("in_template")
     )
 
 
 def _targets(
     items: DataFrame, template_grams: DataFrame, seed_words: int, min_similarity: float
 ) -> DataFrame:
-    """Each item with the ``points`` of each of its words, and the score that a match ``needs``."""
+    """Each item with the ``points`` of each of its words, and the score that a match ``needs``.
+
+    It ``scores_whole`` unless it has both a template and enough words of its own.
+    """
     places = F.sequence("offset", F.col("offset") + seed_words - 1)
     templates = template_grams.groupBy("item").agg(
         F.array_distinct(F.flatten(F.collect_list(places))).alias("template")
@@ -159,6 +158,7 @@ def _targets(
     needs = F.ceil(F.least(share, whole, F.lit(MATCH * ENOUGH_WORDS)))
     return (
         items.join(templates, "item", "left")
-        .select("item", "item_id", "words", points.alias("points"))
+        .withColumn("scores_whole", template.isNull())
+        .select("item", "item_id", "words", "scores_whole", points.alias("points"))
         .withColumn("needs", needs)
     )

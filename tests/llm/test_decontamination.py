@@ -111,6 +111,19 @@ def test_a_common_instruction_that_many_items_share_is_no_leak(spark):
     assert_rows(leaks.select("doc_id", "item_id"), [(100, 100), (101, 101), (102, 102)])
 
 
+@pytest.mark.parametrize("copies", [1, 21])
+def test_variants_of_one_question_are_found_however_many_texts_quote_it(spark, copies):
+    # A made-up question whose variants, and whose copies, differ in two words.
+    question = prose("question", 24)
+    variants = {100 + n: edited(question, [5, 17], n) for n in range(25)}
+    texts = [[f"page{n}", *edited(question, [5, 17], "other")] for n in range(copies)]
+    texts.append(variants[100])
+    items = benchmark(spark, *((k, text(item)) for k, item in variants.items()))
+    leaks = find_leaks(documents(spark, [*enumerate(map(text, texts))]), items)
+    scores = [(n, k, best_score(i, t)) for n, t in enumerate(texts) for k, i in variants.items()]
+    assert_rows(leaks.select("doc_id", "item_id", "score"), scores)
+
+
 def test_the_job_finds_the_verbatim_items_and_few_others(spark, small_dir):
     items = {row["item_id"]: text(words_of(row["text"])) for row in records(small_dir, "benchmark")}
     texts = {row["doc_id"]: text(words_of(row["text"])) for row in records(small_dir, "documents")}

@@ -8,6 +8,7 @@ Tokenizer files are looked for in the folder that the variable ``TOKENIZER_DIR``
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pressbox.llm.language_id import identify_languages, learn_dictionaries
 from pressbox.llm.near_duplicates import NearDuplicates
 from pressbox.llm.packing import cut_pieces, pack_pieces
 from pressbox.llm.quality_rules import apply_cutoffs, calibrate
-from pressbox.llm.secret_scan import BASE_RULES, SecretLedger
+from pressbox.llm.secret_scan import BASE_RULES, DEFAULT_RULES, SecretLedger
 from pressbox.llm.sharding import shuffle_into_shards
 from pressbox.llm.substring_dedup import remove_repeated_passages
 from pressbox.llm.text_statistics import COUNTS, measure_texts
@@ -45,9 +46,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Count and locate the secrets in each document. With a ``ledger``, scan only what is new."""
+    """Count and locate the secrets in each document. With a ``ledger``, scan only what is new.
+
+    The base rules report whole matches, so the span of an assignment begins at its name.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    scanned = SecretLedger(spark, ledger or new_folder(spark, "ledger")).scan(docs)
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in DEFAULT_RULES]
+    scanned = SecretLedger(spark, ledger or new_folder(spark, "ledger"), rules).scan(docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))

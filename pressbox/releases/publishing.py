@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.errors import RequestError, require_known
-from pressbox.functions.text import combined_digest, row_digest
+from pressbox.functions.text import packed_text, unordered_digest
 from pressbox.releases.catalog import WHOLE_FILE, all_entries
 from pressbox.releases.client import ReleaseClient, SourceReader
 from pressbox.releases.pointers import SUPPORTED_SCHEMAS
@@ -202,13 +202,14 @@ def _contents(spec: TableSpec, rows: DataFrame) -> dict[str, Row]:
     """Per season key, its ``first`` and ``last`` year and a ``digest`` of its rows in any order."""
     season = F.col(spec.season_column) if spec.season_column else F.lit(None).cast("int")
     key = season.cast("string") if spec.split else F.lit(WHOLE_FILE)
+    digest = F.sha2(packed_text(rows.schema), 256)
     found = (
-        rows.select(key.alias("key"), season.alias("year"), row_digest(rows.columns).alias("row"))
+        rows.select(key.alias("key"), season.alias("year"), digest.alias("row"))
         .groupBy("key")
         .agg(
             F.min("year").alias("first"),
             F.max("year").alias("last"),
-            combined_digest("row").alias("digest"),
+            unordered_digest("row").alias("digest"),
         )
         .collect()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pressbox.operators.reshaping import union_all
 from pressbox.releases.catalog import RELEASE
-from pressbox.releases.serving import FETCHED, Served
+from pressbox.releases.serving import DECODED_BEFORE, FETCHED, Served
 from pressbox.sources.files import CACHE, Files
 from pressbox.sources.folders import Folder
 from pressbox.sources.journal import COMMIT, Journal, latest_per_key
@@ -127,7 +127,13 @@ class _ChangedFiles(Files):
         routed = materialize(requests.join(self.changes.drop("source"), "path", "left"))
         unchanged = routed.where("modified_at IS NULL").drop("modified_at", "parts")
         present = parts_at(F.col("parts.location"))
-        stored = routed.dropna(subset="parts").withColumn("parts", present)
+        stored = (
+            routed.dropna(subset="parts")
+            .withColumns({"parts": present, "recorded": F.col("parts")})
+            # Only verified files are ever stored.
+            .withColumn(DECODED_BEFORE, F.col("parts") == F.col("recorded"))
+            .drop("recorded")
+        )
         return union_all([self.base.fetch(unchanged), stored.dropna(subset="parts")])
 
     def cache_only(self) -> Files:

@@ -25,6 +25,9 @@ UNAVAILABLE = "unavailable"
 UNPUBLISHED = "unpublished"
 UNSERVED = (REFUSED, UNAVAILABLE)
 
+# The column that marks a file as the untouched copy of one whose pages all decoded.
+DECODED_BEFORE = "decoded_before"
+
 _WORST_FIRST = [REFUSED, FALLBACK, FETCHED, CACHED]
 
 
@@ -82,8 +85,10 @@ def check_copies(files: DataFrame, candidates: DataFrame) -> DataFrame:
 
     ``files`` are those at these paths, so each is opened once however many candidates name it.
     All their pages are decoded, so that a copy without a fault cannot stop whoever reads it.
+    For a file that was ``DECODED_BEFORE``, the checksum proves that they still do.
     """
-    facts = inspect_files(files).drop("actual_columns")
+    trusted = DECODED_BEFORE if DECODED_BEFORE in files.columns else None
+    facts = inspect_files(files, trusted=trusted).drop("actual_columns")
     return candidates.join(facts, "path", "left").withColumn("fault", copy_fault())
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from pressbox.plans.storage import publish_release
 from pressbox.releases import audit
 from pressbox.releases.canary import KnownFigure, run_canary
 from pressbox.releases.rollout import Delivery, roll_out
+from pressbox.sources import arrow_tasks
 from pressbox.sources.specs import DECLARED_TABLES
 from tests.support.frames import assert_rows, physical_plan, records, rows_of, table
 from tests.support.stops import stop_before
@@ -131,6 +135,31 @@ def test_an_update_shares_its_unchanged_seasons_and_is_audited_like_any_other(sp
     assert_rows(load.rows(["served_tag"]), [(old, 2)])
 
 
+def test_an_untouched_cached_copy_is_hashed_but_not_decoded_again(spark, tmp_path, monkeypatch):
+    source = PublishedSource(spark, str(tmp_path / "releases"), "house")
+    lines = [{"season": season} for season in (2022, 2023, 2024)]
+    source.publish(FIRST, "2024", {"batting": table(spark, "batting", lines)})
+    source.client(str(tmp_path / "cache")).prefetch("house")
+
+    _, touched, damaged = tmp_path.glob("cache/copies/*/*")
+    os.utime(touched, (1, 1))
+    # Damage made up for the test, which keeps the file's size and time.
+    before = damaged.stat()
+    damaged.write_bytes(b"PAR1" + b"\xff" * 8 + damaged.read_bytes()[12:])
+    os.utime(damaged, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    class Undecodable(pq.ParquetFile):
+        def iter_batches(self, *args, **options):
+            raise OSError("refused by the test")
+
+    monkeypatch.setattr(arrow_tasks, "pq", SimpleNamespace(ParquetFile=Undecodable))
+    entries = source.client(str(tmp_path / "cache"), offline=True).prefetch("house")
+    assert_rows(
+        entries.select("outcome", "cache_fault"),
+        [("cached", None), ("unavailable", "pages"), ("unavailable", "checksum")],
+    )
+
+
 @pytest.mark.parametrize("place", ["manifest.json", "latest-"])
 def test_a_stopped_run_publishes_nothing_and_can_be_finished(spark, tmp_path, place):
     source = PublishedSource(spark, str(tmp_path), "house")

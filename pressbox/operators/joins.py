validate_and_quarantine: shuffle only the doubtful rows

Symptom: Validating 0.006 GB of tables wrote and read 123 MB of shuffle, some twenty times the input.
Evidence: Every row crossed whole to find repeats (52 MB) and again for the write by season (51 MB, gone since the season store stopped shuffling). Keys and game ids made up the rest.
Fix: Count a hash of each key, and flag recurring keys and unknown games through bitmaps of bounded size. Only rows that are flagged or break a rule are compared whole, exactly as before. The others go from the scan to the files, and the list of all games is no longer broadcast.
Effect: at 1 GB of input CPU 514 -> 351 s, shuffle 1.60 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.12 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1940 -> 1132 s, shuffle 9.62 -> 2.93 GB, spill 2.25 -> 0.00 GB, read 0.32 -> 0.74 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1510 -> 738 MB; with hot keys, at 1 GB of input CPU 495 -> 407 s, shuffle 1.59 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -94,6 +94,23 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def flag_candidates(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """All ``rows``, without a shuffle, with a ``flag`` for whether ``wanted`` may hold their key.
+
+    False is certain, and true is not: keys share the bits of a bitmap of the sieve's fixed size.
+    Equal keys get the same flag. The key must have the same type on both sides.
+    """
+    digest = f"xxhash64({quoted(key)})"
+    word = F.expr(f"pmod({digest}, {SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(shiftright({digest}, 40) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
+        .drop("_word", "_bits")
+    )
+
+
 def _field_bytes(field: T.StructField) -> str:
     value = quoted(field.name)
     if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.operators.joins import broadcast_if_small
+from pressbox.operators.joins import broadcast_if_small, flag_candidates
 from pressbox.operators.reshaping import union_all
 from pressbox.sources.schemas import require_schema
 from pressbox.sources.season_store import SeasonTable
@@ -32,24 +32,21 @@ def with_verdicts(batting: DataFrame, game_info: DataFrame) -> DataFrame:
     """
     require_schema(batting, _BATTING.schema, "batting")
     require_schema(game_info, GAME_TABLES["game_info"].schema, "game_info")
-    key = list(_BATTING.primary_key)
-    rows = materialize(batting.groupBy(*batting.columns).agg(F.count("*").alias("copies")))
-    rivals = rows.groupBy(*key).agg((F.count("*") > 1).alias("has_rival")).where("has_rival")
-    unknown = rows.select("gid").distinct().subtract(game_info.select("gid").distinct())
-    rivals, unknown = run_together(
-        batting.sparkSession,
-        [
-            partial(broadcast_if_small, rivals),
-            partial(broadcast_if_small, unknown.withColumn("lacks_game", F.lit(True))),
-        ],
+    hashed = batting.withColumn("key_hash", F.xxhash64(*_BATTING.primary_key))
+    recurring = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
+    # The games grow with the data, and Spark underestimates their size from a compressed file.
+    games = game_info.select("gid").distinct().hint("merge")
+    unknown = batting.select("gid").distinct().join(games, "gid", "left_anti")
+    recurring, unknown = run_together(
+        batting.sparkSession, [partial(materialize, recurring), partial(materialize, unknown)]
     )
-    firsts = (
-        rows.join(rivals, key, "left")
-        .join(unknown, "gid", "left")
-        .select(*batting.columns, _verdict().alias("verdict"))
-    )
-    repeats = _further_copies(rows).select(*batting.columns, F.lit(REPEAT).alias("verdict"))
-    return firsts.union(repeats)
+    flagged = flag_candidates(hashed, recurring, "key_hash", "has_rival")
+    flagged = flag_candidates(flagged, unknown, "gid", "lacks_game")
+    # A row that is clean even if every suspicion is true need not be compared with any other.
+    is_sound = _verdict() == CLEAN
+    sound = flagged.where(is_sound).select(*batting.columns, F.lit(CLEAN).alias("verdict"))
+    doubtful = flagged.where(~is_sound).select(*batting.columns)
+    return sound.union(_compare_and_judge(doubtful, unknown))
 
 
 def quarantine_batting(
@@ -72,6 +69,27 @@ def quarantine_batting(
     return written.groupBy("season", "verdict").agg(F.count("*").alias("n_rows"))
 
 
+def _compare_and_judge(batting: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The exact verdicts, which take a shuffle of whole rows. Each key needs all its rows here."""
+    key = list(_BATTING.primary_key)
+    rows = materialize(batting.groupBy(*batting.columns).agg(F.count("*").alias("copies")))
+    rivals = rows.groupBy(*key).agg((F.count("*") > 1).alias("has_rival")).where("has_rival")
+    rivals, unknown = run_together(
+        batting.sparkSession,
+        [
+            partial(broadcast_if_small, rivals),
+            partial(broadcast_if_small, unknown.withColumn("lacks_game", F.lit(True))),
+        ],
+    )
+    firsts = (
+        rows.join(rivals, key, "left")
+        .join(unknown, "gid", "left")
+        .select(*batting.columns, _verdict().alias("verdict"))
+    )
+    repeats = _further_copies(rows).select(*batting.columns, F.lit(REPEAT).alias("verdict"))
+    return firsts.union(repeats)
+
+
 def _verdict() -> Column:
     extra_base_hits = F.col("b_d").cast("int") + F.col("b_t") + F.col("b_hr")
     return (
